@@ -1,0 +1,198 @@
+"""Writing runs, logged values and model versions to the tables of a workspace."""
+
+import time
+import uuid
+from collections.abc import Iterable, Mapping
+from datetime import datetime, timezone
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from rxtract.names import ACTIVE, DELETED
+from rxtract.operators.scoring import macro_means
+from rxtract.sources.dataset import SCHEMAS
+from rxtract.sources.local import local_rows
+from rxtract.sources.workspace import Workspace
+from rxtract.tracking.losses import EVAL_LOSS, TRAIN_LOSS, loss_writes, standing_writes
+from rxtract.tracking.runs import METRIC, PARAM, TEXT, WRITE_ORDER, is_active, search
+from rxtract.tracking.versions import FIRST_VERSION, next_versions, version_number
+
+RUNS, LOGS, VERSIONS = "experiment_runs", "run_logs", "model_versions"
+RUN_VALUES, MERGED_WRITES = "run_values", "run_value_writes"
+
+# The columns under which :meth:`Tracker.search` finds what :func:`evaluation` logs.
+EVALUATION = {
+    "example_count": (METRIC, "example_count"),
+    "macro_precision": (METRIC, "precision"),
+    "macro_recall": (METRIC, "recall"),
+}
+
+
+class Entry(NamedTuple):
+    """One value to log."""
+
+    log_kind: str
+    log_key: str
+    step: int | None = None
+    value_num: float | None = None
+    value_text: str | None = None
+
+
+def params(**values: object) -> list[Entry]:
+    """Entries for the settings of a run."""
+    return [Entry(PARAM, k, value_text=None if v is None else str(v)) for k, v in values.items()]
+
+
+def metrics(step: int = 0, **values: float | None) -> list[Entry]:
+    """Entries for measurements, taken at a step of training or after it."""
+    return [Entry(METRIC, k, step, None if v is None else float(v)) for k, v in values.items()]
+
+
+def texts(files: Mapping[str, str | None]) -> list[Entry]:
+    """Entries for text files that belong to a run, such as its prompt."""
+    return [Entry(TEXT, name, value_text=text) for name, text in files.items()]
+
+
+def evaluation(scored: DataFrame, **more: Column) -> list[Entry]:
+    """Entries for the number of scored rows, their macro scores and any ``more`` aggregates."""
+    values = scored.agg(F.count("*"), *macro_means(), *more.values()).first()
+    return metrics(**dict(zip(["example_count", "precision", "recall", *more], values, strict=True)))
+
+
+class Tracker:
+    """The runs of a workspace and the values logged to them."""
+
+    def __init__(self, workspace: Workspace):
+        self._workspace = workspace
+
+    @property
+    def runs(self) -> DataFrame:
+        """All runs, deleted ones too."""
+        return self._workspace.read_or_empty(RUNS, SCHEMAS[RUNS])
+
+    @property
+    def logs(self) -> DataFrame:
+        """Every value that was ever logged."""
+        return self._workspace.read_or_empty(LOGS, SCHEMAS[LOGS])
+
+    def import_runs(self, runs: DataFrame) -> None:
+        """Start from a copy of these runs, unless the workspace has runs of its own."""
+        self._workspace.create_if_missing(RUNS, runs)
+
+    def reset_experiment(self, experiment: str) -> None:
+        """Mark all runs of the experiment deleted. Nothing is written if they already are."""
+        affected = (F.col("experiment") == experiment) & (F.col("lifecycle") != DELETED)
+        runs = self.runs
+        if not runs.where(affected).isEmpty():
+            lifecycle = F.when(affected, DELETED).otherwise(F.col("lifecycle"))
+            self._workspace.overwrite(RUNS, runs.withColumn("lifecycle", lifecycle))
+
+    def start_run(self, experiment: str, run_name: str, base_model: str | None = None) -> int:
+        """Add an active run and return its id."""
+        run_id = uuid.uuid4().int >> 65
+        run = (run_id, experiment, run_name, base_model, None, _now(), ACTIVE)
+        _append(self._workspace, RUNS, [run])
+        return run_id
+
+    def open_run(self, experiment: str, run_name: str) -> int:
+        """The id of the newest active run of this name, which is started if there is none."""
+        named = (F.col("experiment") == experiment) & (F.col("run_name") == run_name)
+        newest_first = self.runs.orderBy(F.desc("started_at"), F.desc("run_id"))
+        run = newest_first.where(is_active() & named).first()
+        return run.run_id if run else self.start_run(experiment, run_name)
+
+    def log(self, run_id: int, entries: Iterable[Entry]) -> None:
+        """Log the entries in one write. They take the place of earlier values of their keys."""
+        first_id, now = time.time_ns(), _now()
+        rows = [(first_id + index, run_id, now, *entry) for index, entry in enumerate(entries)]
+        _append(self._workspace, LOGS, rows)
+
+    def has_logged(self, run_id: int, key: str) -> bool:
+        """Whether the run has a value for this key."""
+        writes = self.logs.where((F.col("run_id") == run_id) & (F.col("log_key") == key))
+        return not writes.isEmpty()
+
+    def search(self, experiment: str, **wanted: tuple[str, str]) -> DataFrame:
+        """The active runs of the experiment, with a column per wanted ``(log_kind, log_key)``."""
+        return search(self.runs.where(F.col("experiment") == experiment), self.logs, **wanted)
+
+    def loss_curves(self, run_id: int) -> DataFrame:
+        """The training and the evaluation loss that the run logged for each ``epoch``."""
+        writes = loss_writes(self.logs.where(F.col("run_id") == run_id), TRAIN_LOSS, EVAL_LOSS)
+        epochs = standing_writes(writes).groupBy(F.col("step").alias("epoch"))
+        return epochs.pivot("log_key", [TRAIN_LOSS, EVAL_LOSS]).max("value_num")
+
+
+class Registry:
+    """The model versions of a workspace. A run is never registered twice."""
+
+    def __init__(self, workspace: Workspace):
+        self._workspace = workspace
+
+    @property
+    def versions(self) -> DataFrame:
+        """All versions of all models."""
+        return self._workspace.read_or_empty(VERSIONS, SCHEMAS[VERSIONS])
+
+    def import_versions(self, versions: DataFrame) -> None:
+        """Start from a copy of these versions, unless the workspace has versions of its own."""
+        self._workspace.create_if_missing(VERSIONS, versions)
+
+    def register_all(self, models: DataFrame) -> None:
+        """Give each unregistered row of ``(run_id, model_name, created_at)`` the next version."""
+        self._workspace.append(VERSIONS, next_versions(models, self.versions))
+
+    def is_registered(self, run_id: int) -> bool:
+        """Whether the run has made a version."""
+        return not self.versions.where(F.col("run_id") == run_id).isEmpty()
+
+    def register(self, model_name: str, run_id: int) -> None:
+        """Make one run's model the next version of ``model_name``."""
+        if not self.is_registered(run_id):
+            latest = self.latest(model_name)
+            number = latest.number + 1 if latest else FIRST_VERSION
+            _append(self._workspace, VERSIONS, [(model_name, str(number), run_id, _now())])
+
+    def latest(self, model_name: str) -> Row | None:
+        """``number`` and ``run_id`` of the model's greatest positive version, if it has one."""
+        versions = self.versions.where(F.col("model_name") == model_name)
+        numbered = versions.select(version_number().alias("number"), "run_id")
+        return numbered.where(F.col("number") >= FIRST_VERSION).orderBy(F.desc("number")).first()
+
+
+def merge_run_values(workspace: Workspace, logs: DataFrame) -> None:
+    """Upsert a load of log rows into ``run_values``: each key's last write and number of writes.
+
+    Unseen writes are first recorded under the number of the load and then merged. The table says
+    which load it has reached, so a load that stops at any point or comes twice counts once.
+    """
+    keys, values = ["run_id", "log_kind", "log_key"], ["step", "value_num", "value_text"]
+    standing = workspace.read(RUN_VALUES) if workspace.exists(RUN_VALUES) else None
+    reached = 0 if standing is None else standing.agg(F.zeroifnull(F.max("load_no"))).first()[0]
+
+    unseen = logs.distinct()
+    if workspace.exists(MERGED_WRITES):
+        unseen = unseen.join(workspace.read(MERGED_WRITES), "log_id", "left_anti")
+    workspace.append(MERGED_WRITES, unseen.withColumn("load_no", F.lit(reached + 1)))
+
+    pending = workspace.read(MERGED_WRITES).where(F.col("load_no") > reached)
+    writes = pending.withColumn("write_count", F.lit(1))
+    if standing is not None:
+        writes = writes.unionByName(standing)
+    merged = writes.groupBy(*keys).agg(
+        F.max(F.struct(*WRITE_ORDER, *values)).alias("last"),
+        F.sum("write_count").alias("write_count"),
+        F.max("load_no").alias("load_no"),
+    )
+    last = [f"last.{name}" for name in (*values, *WRITE_ORDER)]
+    workspace.overwrite(RUN_VALUES, merged.select(*keys, *last, "write_count", "load_no"))
+
+
+def _append(workspace: Workspace, table: str, rows: list[tuple]) -> None:
+    # In a single file, the rows appear together or not at all.
+    workspace.append(table, local_rows(workspace.spark, rows, SCHEMAS[table]).coalesce(1))
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc)
