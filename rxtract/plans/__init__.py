@@ -3,3 +3,25 @@
 A job that writes tables takes a ``namespace``. Given one, it works on what earlier runs left there;
 without one it starts in a fresh namespace in the shared folder.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by its name, which is every public function of this package's modules."""
+    modules = [
+        importlib.import_module(f"{__name__}.{found.name}")
+        for found in pkgutil.iter_modules(__path__)
+        if not found.ispkg
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,25 +1,30 @@
 """The jobs' results stated a second time, in DuckDB SQL, as an independent check.
 
-``<job>.sql`` reads the input tables as views under their own names. A line ``-- include: <name>``
-stands for the common table expressions in ``shared/<name>.sql``.
+``<job>.sql`` reads the input tables as views under their own names. A line ``-- include: a, b``
+stands for the common table expressions in ``shared/a.sql`` and ``shared/b.sql``. The statements are
+written to be plainly right on small data, not to scale.
 """
 
 import re
 from importlib.resources import files
 
-_INCLUDE = re.compile(r"^-- include: (\w+)$", re.MULTILINE)
+_INCLUDE = re.compile(r"^-- include: (.+)$", re.MULTILINE)
 
 
 def statements() -> dict[str, str]:
     """The complete statement of each job that has one, by the job's name."""
     scripts = sorted(files(__name__).iterdir(), key=lambda script: script.name)
     return {
-        script.name.removesuffix(".sql"): _expand(script.read_text("utf-8"))
+        script.name.removesuffix(".sql"): expand(script.read_text("utf-8"))
         for script in scripts
         if script.name.endswith(".sql")
     }
 
 
-def _expand(text: str) -> str:
-    shared = files(__name__) / "shared"
-    return _INCLUDE.sub(lambda m: _expand((shared / f"{m[1]}.sql").read_text("utf-8")), text)
+def expand(text: str) -> str:
+    """The text with its include lines replaced."""
+    return _INCLUDE.sub(lambda line: ",\n".join(map(_shared, line[1].split(", "))), text)
+
+
+def _shared(name: str) -> str:
+    return expand((files(__name__) / "shared" / f"{name}.sql").read_text("utf-8")).rstrip()
