@@ -25,6 +25,10 @@ _GAP = r"[ \t\n]*+"
 _PLAIN_LIST = rf"\A[ \t]*+\n*+\[{_GAP}(?:{_PLAIN_STRING}{_GAP}(?:,{_GAP}|(?=\])))*+\][ \t]*+\n*+\z"
 _QUOTED_ITEM = r"""(?s)(["'])(.*?)\1"""
 
+# An empty reply, or prose or a list that opens with a bare word. The only words that can open a
+# literal are the constants, set() and the string prefixes, which have at most two letters.
+_NO_LITERAL = r"\A[\s\[]*+(?:\z|(?!Non|Tru|Fal|set)[A-Za-z]{3})"
+
 
 def strict_list(reply: Column | str) -> Column:
     """Split a reply that is wholly ``[a, b]`` at its commas.
@@ -50,14 +54,17 @@ def literal_list(reply: Column | str) -> Column:
     """Read the reply as a Python literal, without executing it.
 
     A list or tuple gives its items as text, any other literal gives null, and what is no literal
-    gives no items. Lists of plain quoted strings, nearly all that a tuned model writes, are read
-    in the JVM; only the other replies are shown to Python.
+    gives no items. Lists of plain quoted strings and replies that open with a bare word, nearly all
+    that models write, are settled in the JVM; only the others are shown to Python.
     """
     reply = or_empty(reply)
-    unusual = F.when(~reply.rlike(_PLAIN_LIST) & (reply != ""), reply)
+    unusual = F.when(~reply.rlike(rf"\A(?:{_PLAIN_LIST}|{_NO_LITERAL})"), reply)
     reading = F.arrow_udf(read_literals, "struct<items: array<string>>")(unusual)
-    plain_items = F.regexp_extract_all(reply, F.lit(_QUOTED_ITEM), 2)
-    return F.when(reading.isNull(), plain_items).otherwise(reading["items"])
+    return (
+        F.when(reading.isNotNull(), reading["items"])
+        .when(reply.rlike(_NO_LITERAL), no_items())
+        .otherwise(F.regexp_extract_all(reply, F.lit(_QUOTED_ITEM), 2))
+    )
 
 
 def embedded_json_list(reply: Column | str) -> Column:

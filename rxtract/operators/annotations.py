@@ -3,11 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtract.functions.text import is_blank
+from rxtract.functions.text import computed_once, is_blank
 from rxtract.names import SPLITS
 
-_SPAN_PROBLEMS = ("null_text", "bad_offsets", "text_mismatch")
-
 
 def split_summary(annotated: DataFrame) -> DataFrame:
     """Per split: its examples, those without a label, mentions, names and the longest sentence."""
@@ -31,34 +29,43 @@ def split_summary(annotated: DataFrame) -> DataFrame:
 
 
 def annotation_problems(annotated: DataFrame) -> DataFrame:
-    """One row per example and ``problem``, with the number of ``occurrences``. Needs no shuffle."""
-    # A span's verdict is its first problem or, if it has none, its place in the sentence. Sound
-    # spans at one place have one text, so they repeat each other exactly if their verdicts do.
-    judged = annotated.withColumn("chars", F.length("sentence")).withColumn(
-        "verdicts", F.transform("spans", _span_verdict)
+    """One row per example and ``problem``, with the number of ``occurrences``.
+
+    The table is scanned once, and only the problems are shuffled.
+    """
+    of_record = F.array(
+        F.when(~F.col("split").isin(*SPLITS), "unknown_split"),
+        F.when(is_blank("sentence"), "blank_sentence"),
+        F.when(F.col("spans").isNull(), "null_spans"),
+    )
+    index, starts = F.col("index"), F.col("spans.char_start")
+    spans = (
+        annotated.withColumn("chars", computed_once(F.length("sentence")))
+        .withColumn("may_repeat", computed_once(F.size(F.array_distinct(starts)) < F.size(starts)))
+        .select("*", F.posexplode_outer("spans").alias("index", "span"))
+    )
+    # A record's own problems travel with its first span, or with the null that stands in for none.
+    # In Spark 4.1 the code generated for array_append can append a stale value in place of null.
+    problems = F.concat(
+        F.when(F.zeroifnull(index) == 0, of_record).otherwise(F.array()),
+        F.array(F.when(index.isNotNull(), _span_problem())),
+    )
+    return (
+        spans.select("example_id", F.explode(problems).alias("problem"))
+        .where(F.col("problem").isNotNull())
+        .groupBy("example_id", "problem")
+        .agg(F.count("*").cast("int").alias("occurrences"))
     )
-    places = F.filter("verdicts", lambda verdict: ~verdict.isin(*_SPAN_PROBLEMS))
-    occurrences = {
-        "unknown_split": (~F.col("split").isin(*SPLITS)).cast("int"),
-        "blank_sentence": is_blank("sentence").cast("int"),
-        "null_spans": F.col("spans").isNull().cast("int"),
-        **{
-            problem: F.size("verdicts") - F.size(F.array_remove("verdicts", problem))
-            for problem in _SPAN_PROBLEMS
-        },
-        "repeated_span": F.size(places) - F.size(F.array_distinct(places)),
-    }
-    counts = F.map_from_arrays(F.lit(list(occurrences)), F.array(*occurrences.values()))
-    problems = judged.select("example_id", F.explode(counts).alias("problem", "occurrences"))
-    return problems.where(F.col("occurrences") > 0)
 
 
-def _span_verdict(span: Column) -> Column:
-    start, end = span["char_start"], span["char_end"]
+def _span_problem() -> Column:
+    text, start, end = F.col("span.text"), F.col("span.char_start"), F.col("span.char_end")
     in_range = (start >= 0) & (start < end) & (end <= F.col("chars"))
+    places = F.arrays_zip("spans.text", "spans.char_start", "spans.char_end")
+    first_index = F.array_position(places, F.get(places, "index")) - 1
     return (
-        F.when(span["text"].isNull(), "null_text")
+        F.when(text.isNull(), "null_text")
         .when(~in_range.eqNullSafe(True), "bad_offsets")
-        .when(F.substr("sentence", start + 1, end - start) != span["text"], "text_mismatch")
-        .otherwise(F.concat_ws("-", start, end))
+        .when(F.substr("sentence", start + 1, end - start) != text, "text_mismatch")
+        .when(F.col("may_repeat") & (first_index < F.col("index")), "repeated_span")
     )

@@ -19,6 +19,7 @@ from rxtract.operators.predictions import (
     with_model_kind,
 )
 from rxtract.operators.scoring import entity_sides, missed_names, with_scores, wrong_names
+from rxtract.relational.joins import join_skewed
 
 MAX_MISSPELLING_EDITS = 2
 
@@ -157,9 +158,8 @@ def frequent_wrong_names(
     keep out of the shuffle. The tasks' sketches are merged in a fixed number of lanes.
     """
     calls = of_untuned_models(replies.where(succeeded()), endpoints)
-    known = distinct_calls(calls, "example_id", "reply").join(
-        examples.select("example_id", TRUTH), "example_id"
-    )
+    once, truth = distinct_calls(calls, "example_id", "reply"), examples.select("example_id", TRUTH)
+    known = join_skewed(once, truth, "example_id", "reply_id", counted=calls)
     wrong = with_scores(known, strict_list("reply")).select(F.explode(wrong_names()).alias("name"))
     leaders = F.call_function(
         "approx_top_k", F.col("name"), F.lit(_NAMES_PER_LANE), F.lit(_TRACKED_NAMES)

@@ -7,7 +7,7 @@ from rxtract.functions.cleaning import list_for_kind
 from rxtract.functions.text import no_items
 from rxtract.names import BASELINE_KIND, STANDARD_PROMPT, STATUS_OK, TRUTH
 from rxtract.operators.scoring import with_scores
-from rxtract.relational.joins import join_aggregate
+from rxtract.relational.joins import join_skewed
 from rxtract.relational.rows import for_each_setting, latest_per_key
 
 # The id comes first because rows are sorted by these keys, and numbers compare faster than names.
@@ -49,14 +49,19 @@ def latest_replies(replies: DataFrame, prompt: str = STANDARD_PROMPT) -> DataFra
 
 
 def with_latest_reply(
-    rows: DataFrame, replies: DataFrame, endpoint: str, prompt: str = STANDARD_PROMPT
+    rows: DataFrame, row_id: str, replies: DataFrame, endpoint: str, prompt: str = STANDARD_PROMPT
 ) -> DataFrame:
-    """Add ``reply``, the endpoint's latest answer for each row's example, and ``answered``."""
+    """Add ``reply``, the endpoint's latest answer for each row's example, and ``answered``.
+
+    Unless ``row_id`` is the example's id itself, any number of rows may share an example.
+    """
     latest = latest_replies(replies.where(F.col("endpoint_name") == endpoint), prompt)
     found = latest.select("example_id", "reply", F.lit(True).alias("answered"))
-    return join_aggregate(rows, found, "example_id", "left").select(
-        *rows.columns, "reply", F.col("answered").isNotNull().alias("answered")
-    )
+    if row_id == "example_id":
+        joined = rows.join(found, "example_id", "left")
+    else:
+        joined = join_skewed(rows, found, "example_id", row_id, "left")
+    return joined.select(*rows.columns, "reply", F.isnotnull("answered").alias("answered"))
 
 
 def with_prediction(rows: DataFrame) -> DataFrame:
@@ -123,6 +128,6 @@ def preview(examples: DataFrame, replies: DataFrame, endpoint: str, size: int) -
     ids = [row.example_id for row in examples.select("example_id").orderBy("example_id").take(size)]
     # As a list of values the choice reaches both scans, which then skip most of their files.
     chosen = F.col("example_id").isin(ids)
-    rows = with_latest_reply(examples.where(chosen), replies.where(chosen), endpoint)
+    rows = with_latest_reply(examples.where(chosen), "example_id", replies.where(chosen), endpoint)
     row_no = F.row_number().over(Window.orderBy("example_id"))
     return rows.select(row_no.alias("row_no"), "example_id", "sentence", TRUTH, "reply")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtract.names import BASELINE_ENDPOINT, RESULTS_TABLE, STORED_PREDICTION, TRUTH
+from rxtract.names import BASELINE_ENDPOINT, RESULTS_TABLE
 from rxtract.operators import stored_results
 from rxtract.sources.dataset import Dataset
 from rxtract.sources.result_files import read_result_files, write_result_files
@@ -36,10 +36,7 @@ def import_baseline_csv(
     workspace = Workspace(spark, namespace)
     folder = workspace.new_folder("baseline_exports")
     write_result_files(Dataset(spark, data_dir).table("baseline_exports"), folder)
-    records = read_result_files(spark, folder, "file_id bigint")
-    workspace.overwrite(
-        RESULTS_TABLE, records.select("file_id", "sentence", TRUTH, STORED_PREDICTION)
-    )
+    workspace.overwrite(RESULTS_TABLE, read_result_files(spark, folder).hint("rebalance"))
     return workspace.read(RESULTS_TABLE)
 
 

@@ -48,7 +48,7 @@ def baseline_evaluation(
     the prompt and the scores. The result is that run as read back.
     """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
-    replies = with_latest_reply(data.eval_examples, data.replies, endpoint, prompt)
+    replies = with_latest_reply(data.eval_examples, "example_id", data.replies, endpoint, prompt)
     cleaned = replies.withColumn(STORED_PREDICTION, strict_list("reply")).drop("reply")
     workspace.overwrite(BASELINE_PREDICTIONS, cleaned)
     scored = with_scores(workspace.read(BASELINE_PREDICTIONS), STORED_PREDICTION)
@@ -95,8 +95,8 @@ def tuned_evaluation(
     """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
     if not (resume and workspace.exists(TUNED_REPLIES)):
-        replies = with_latest_reply(data.stored_results, data.replies, endpoint, prompt)
-        workspace.overwrite(TUNED_REPLIES, replies)
+        rows = with_latest_reply(data.stored_results, "result_id", data.replies, endpoint, prompt)
+        workspace.overwrite(TUNED_REPLIES, rows)
 
     saved, tracker = workspace.read(TUNED_REPLIES), Tracker(workspace)
     run_ids = []

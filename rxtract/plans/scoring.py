@@ -39,7 +39,7 @@ def side_by_side(
     """Put the tuned model's latest prediction beside the truth and the baseline of each result."""
     data = Dataset(spark, data_dir)
     tuned = literal_list("reply").alias(TUNED_PREDICTION)
-    rows = with_latest_reply(data.stored_results, data.replies, endpoint)
+    rows = with_latest_reply(data.stored_results, "result_id", data.replies, endpoint)
     return rows.select("result_id", "sentence", TRUTH, STORED_PREDICTION, tuned)
 
 

@@ -5,14 +5,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SALT_PIECES = 4096
+MAX_PIECES = 1024
+MAX_HOT_KEYS = 32
+ROWS_PER_PIECE = 2_000
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
-def salt(*columns: Column | str) -> Column:
-    """A number below ``SALT_PIECES`` that scatters rows, the same way when a task is retried."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALT_PIECES))
+def salt(row_id: Column | str, pieces: Column | int = MAX_PIECES) -> Column:
+    """A number below ``pieces`` that scatters rows, the same way when a task is retried."""
+    return F.pmod(F.xxhash64(row_id), F.lit(pieces)).cast("int")
 
 
 def with_group_totals(
@@ -36,12 +38,33 @@ def with_group_totals(
     return pieces.join(merged, [*keys, "piece"])
 
 
-def join_aggregate(
-    rows: DataFrame, aggregate: DataFrame, on: str | list[str], how: str = "inner"
+def join_skewed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    row_id: Column | str,
+    how: str = "inner",
+    *,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """Join skewed rows with the result of an aggregation by the join key.
+    """An inner, left or semi join with a table that has one row per key, salting the hot keys.
 
-    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Spark
-    would reuse the aggregation's partitions instead, so the aggregate is dealt out anew.
+    The keys are counted first, in ``counted`` if that is cheaper to read than ``rows``. The rows of
+    the hottest ones, null included, are scattered into pieces, and only their few partners are
+    copied. Any further skew is left to adaptive execution.
     """
-    return rows.join(aggregate.hint("rebalance"), on, how)
+    hot = _hot_keys(rows if counted is None else counted, key)
+    if not hot:
+        return rows.join(lookup, key, how)
+    pieces = F.lit(1)
+    for value, count in hot:
+        size = min(count // ROWS_PER_PIECE, MAX_PIECES)
+        pieces = F.when(F.col(key).eqNullSafe(value), size).otherwise(pieces)
+    copies = lookup.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    salted = rows.withColumn("piece", salt(row_id, pieces))
+    return salted.join(copies, [key, "piece"], how).drop("piece")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> list[tuple[object, int]]:
+    counts = rows.groupBy(key).count().where(F.col("count") >= 2 * ROWS_PER_PIECE)
+    return counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)

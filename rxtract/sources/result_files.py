@@ -1,9 +1,15 @@
 """Evaluation results as pipe-delimited text files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Iterable
+from pathlib import Path
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from rxtract.functions.cleaning import tolerant_list
 from rxtract.names import STORED_PREDICTION, TRUTH
+from rxtract.sources.storage import StoragePath
 
 _SCHEMA = f"sentence string, {TRUTH} string, {STORED_PREDICTION} string"
 
@@ -11,26 +17,38 @@ _SCHEMA = f"sentence string, {TRUTH} string, {STORED_PREDICTION} string"
 _FORMAT = {"header": True, "sep": "|", "multiLine": True, "quote": '"', "escape": "\\"}
 
 
-def read_result_files(
-    spark: SparkSession, folder: str, partition_schema: str | None = None
-) -> DataFrame:
-    """One row per record, with both list columns as arrays.
+def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per record of the files below the folder, with both list columns as arrays.
 
-    ``partition_schema`` declares columns that ``name=value`` subfolders add. Records can span
-    lines, so files are read in parallel but each by one task.
+    ``file_id`` is the number after the last ``file_id=`` in a file's path, if there is one. Records
+    can span lines, so files are read in parallel but each by one task.
     """
-    schema = f"{_SCHEMA}, {partition_schema}" if partition_schema else _SCHEMA
-    records = spark.read.schema(schema).options(**_FORMAT).csv(folder)
-    return records.withColumns({name: tolerant_list(name) for name in (TRUTH, STORED_PREDICTION)})
+    reader = spark.read.schema(_SCHEMA).options(**_FORMAT, inputBufferSize=1 << 16)
+    file_id = F.regexp_extract("_metadata.file_path", r".*file_id=(-?\d+)", 1).try_cast("bigint")
+    return reader.csv(folder, recursiveFileLookup=True).select(
+        file_id.alias("file_id"),
+        "sentence",
+        *[tolerant_list(name).alias(name) for name in (TRUTH, STORED_PREDICTION)],
+    )
 
 
 def write_result_files(exports: DataFrame, folder: str) -> None:
-    """Lay each non-null ``file_text`` out as the only file of a subfolder ``file_id=<id>``."""
-    texts = exports.select("file_id", "file_text").dropna()
+    """Lay each non-null ``file_text`` out as a file of its own, with its ``file_id`` in the path."""
+    spark = exports.sparkSession
     # Creating a file costs far more than its bytes suggest, so all task slots should share in it.
-    spread = texts.repartition(_writer_count(exports.sparkSession), "file_id")
-    spread.write.partitionBy("file_id").text(folder)
-
-
-def _writer_count(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = exports.select("file_id", "file_text").dropna().repartition(tasks, "file_id")
+    mounted = StoragePath(spark, folder).mounted_path()
+    if mounted is None:
+        texts.write.partitionBy("file_id").text(folder)
+        return
+
+    # Spark's writer needs a subfolder per file, which is many times slower to make and to list.
+    def write(rows: Iterable[Row]) -> None:
+        for file_id, text in rows:
+            draft = Path(mounted, f".{uuid.uuid4().hex}")
+            draft.write_bytes(text.encode())
+            draft.replace(draft.with_name(f"file_id={file_id}.csv"))
+
+    Path(mounted).mkdir(parents=True)
+    texts.foreachPartition(write)

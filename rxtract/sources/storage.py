@@ -37,6 +37,10 @@ class StoragePath:
         """Whether a folder lies here."""
         return self._files.isDirectory(self._path)
 
+    def mounted_path(self) -> str | None:
+        """The plain path if the file system is a mounted one, and None for HDFS or a bucket."""
+        return self._path.toUri().getPath() if self._files.getUri().getScheme() == "file" else None
+
     def children(self) -> list[str]:
         """The sorted names in the folder; none if there is no folder."""
         if not self.is_folder():

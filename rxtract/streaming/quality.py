@@ -14,6 +14,7 @@ from rxtract.operators.predictions import (
     with_prediction,
 )
 from rxtract.operators.scoring import macro_scores, with_scores
+from rxtract.relational.joins import join_skewed
 from rxtract.sources.storage import Scratch
 from rxtract.sources.workspace import Workspace
 from rxtract.streaming.deliveries import first_deliveries
@@ -90,11 +91,11 @@ class DailyQuality:
         empty = F.col("answered") & (F.size("predicted") == 0)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            # Stateful streams run without adaptive execution. Read back, the batch has it, and the
-            # calls about a hot example are split among tasks.
+            # The join reads the batch twice, and the state must be updated only once.
             with Scratch(self._workspace.spark) as scratch:
-                known = with_model_kind(scratch.save(batch), endpoints).join(truth, "example_id")
-                amounts = with_scores(with_prediction(known), "predicted").select(
+                known = join_skewed(scratch.save(batch), truth, "example_id", "reply_id")
+                cleaned = with_prediction(with_model_kind(known, endpoints))
+                amounts = with_scores(cleaned, "predicted").select(
                     *self._KEYS,
                     F.lit(1).alias("call_count"),
                     F.col("answered").cast("int").alias("scored_count"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from rxtract.relational.joins import join_aggregate
+from rxtract.relational.joins import join_skewed
 from rxtract.sources.workspace import Workspace
 from rxtract.streaming.running import StreamJob
 from rxtract.streaming.sinks import KeyedTable
@@ -33,7 +33,7 @@ class TrainingProgress:
     """The last and the best step of each run's loss curves.
 
     A step can be written again, which may take back the best value. The writes are therefore kept
-    in ``loss_writes``, and the curves that a batch touches are summarised anew from there.
+    in ``loss_writes``, and the runs that a batch touches are summarised anew from there.
     """
 
     def __init__(self, workspace: Workspace):
@@ -52,7 +52,7 @@ class TrainingProgress:
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A repeated batch adds copies of its writes, which change no summary.
         self._workspace.append(LOSS_WRITES, losses.standing_writes(batch))
-        touched = batch.select(*losses.CURVE_KEY).distinct()
+        touched = batch.select("run_id").distinct()
         writes = self._workspace.read(LOSS_WRITES)
-        curves = join_aggregate(writes, touched, losses.CURVE_KEY, "left_semi")
+        curves = join_skewed(writes, touched, "run_id", "log_id", "left_semi")
         self._table.upsert(losses.progress(curves), batch_id)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtract.functions.text import identifier
-from rxtract.relational.joins import join_aggregate
+from rxtract.relational.joins import join_skewed
 from rxtract.relational.ordering import with_previous, with_rank
 from rxtract.tracking.events import run_statuses
 from rxtract.tracking.runs import SCORES, is_active, run_values
@@ -65,7 +65,7 @@ def next_versions(models: DataFrame, versions: DataFrame) -> DataFrame:
     )
     taken = versions.groupBy("model_name").agg(F.max(version_number()).alias("taken"))
     number = F.greatest("taken", F.lit(FIRST_VERSION - 1)) + F.col("rank")
-    return join_aggregate(ranked, taken, "model_name", "left").select(
+    return join_skewed(ranked, taken, "model_name", "run_id", "left").select(
         "model_name", number.cast("string").alias("model_version"), "run_id", "created_at"
     )
 
@@ -98,7 +98,8 @@ def score_trend(versions: DataFrame, logs: DataFrame) -> DataFrame:
     numbered = versions.select(
         "model_name", "model_version", "run_id", version_number().alias("number")
     ).dropna()
-    scored = join_aggregate(numbered, run_values(logs, **SCORES).dropna(), "run_id")
+    version = F.struct("model_name", "model_version")
+    scored = join_skewed(numbered, run_values(logs, **SCORES).dropna(), "run_id", version)
     chained = with_previous(
         scored, ["model_name"], ["number", "model_version"], ["model_version", *SCORES], "previous"
     )

@@ -53,6 +53,7 @@ LITERALS = {
 PIECES = [
     *('"a"', "'b'", '""', "\"it's\"", '"x]"', '"[y"', '"\\n"', '" β"', '"\t"', '"\x0c"'),
     *("1", "-0", "01", "true", "null", "None", "NaN", "word", '"', "'", "[", "]", "\\", "#"),
+    *("True", "False", "Nonet", "set()", "r'a'", "Rb'a'", "u'a'"),
 ]
 GAPS = ["", "", "", "", " ", " ", "\n", "\t", "\r", "\x0c", " ", "\n ", ","]
 
@@ -69,7 +70,7 @@ def random_replies():
         return draw.choice(GAPS) + text + draw.choice(GAPS)
 
     def reply():
-        pieces = draw.choices(PIECES[: draw.choice([4, 10, 25])], k=draw.randrange(4))
+        pieces = draw.choices(PIECES[: draw.choice([4, 10, len(PIECES)])], k=draw.randrange(4))
         return padded(f"[{','.join(map(padded, pieces))}]")
 
     return [reply() + draw.choice(["", "", "", reply()]) for _ in range(20_000)]
