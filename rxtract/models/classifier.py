@@ -42,7 +42,7 @@ class Classifier:
 
     @classmethod
     def fit(
-        cls, cases: DataFrame, buckets: int = 2**16, iterations: int = 20, penalty: float = 1e-4
+        cls, cases: DataFrame, buckets: int = 2**16, iterations: int = 12, penalty: float = 1e-4
     ) -> "Classifier":
         """Learn from ``terms array<string>``, a boolean ``label`` and the ``count`` of each case."""
         spark = cases.sparkSession

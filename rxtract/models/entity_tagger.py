@@ -9,6 +9,7 @@ from rxtract.functions.text import computed_once, no_items, tokens, trim_space
 from rxtract.models.classifier import Classifier, endings, named_features, word_shape
 from rxtract.models.lexicon import token_counts
 from rxtract.names import TRUTH
+from rxtract.relational.joins import join_dictionary
 from rxtract.relational.rows import explode_items
 from rxtract.sources.storage import materialize
 
@@ -37,7 +38,8 @@ class EntityTagger:
             .select(F.col("token").alias("word"))
         )
         label = F.array_contains("name_words", F.col("word")).alias("label")
-        cases = _in_context(examples.withColumn("name_words", name_words), ordinary_words, label)
+        named = examples.withColumn("name_words", name_words)
+        cases = _in_context(named, ordinary_words, "example_id", label).drop("example_id")
         counted = cases.groupBy(*cases.columns).count()
         return cls(ordinary_words, Classifier.fit(counted.withColumn("terms", _features())))
 
@@ -80,17 +82,23 @@ class EntityTagger:
         )
 
 
-def _in_context(sentences: DataFrame, ordinary_words: DataFrame, *keep: Column | str) -> DataFrame:
+def _in_context(
+    sentences: DataFrame, ordinary_words: DataFrame, row_id: str, *keep: Column | str
+) -> DataFrame:
+    """The tokens that are no ordinary words, each with its lower-cased neighbours."""
     tokenised = sentences.withColumn("tokens", tokens("sentence"))
     neighbours = [
         F.get("tokens", F.col("position") + offset).alias(name)
         for name, offset in _NEIGHBOURS.items()
     ]
-    return (
+    words = (
         explode_items(tokenised, "tokens", "token")
         .withColumn("word", F.lower("token"))
-        .select(*keep, "token", "word", *neighbours)
-        .join(ordinary_words.withColumn("ordinary", F.lit(True)), "word", "left")
+        .select(row_id, *keep, "token", "word", *neighbours)
+    )
+    marked = ordinary_words.withColumn("ordinary", F.lit(True))
+    return (
+        join_dictionary(words, marked, "word", row_id, "left")
         # Spark would run an anti join before the neighbours are picked, with the whole sentence
         # still attached to each of its tokens.
         .where(F.col("ordinary").isNull())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rxtract.functions.metrics import entity_set, name_set
 from rxtract.functions.text import tokens
 from rxtract.names import TRUTH
+from rxtract.relational.joins import join_dictionary
 from rxtract.relational.rows import explode_items
 from rxtract.sources.local import local_rows
 from rxtract.sources.storage import materialize
@@ -42,19 +43,19 @@ def fit(examples: DataFrame, min_count: int = MIN_COUNT, min_rate: float = MIN_R
 def predict(sentences: DataFrame, lexicon: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and ``predicted``: the sentence's lexicon tokens, as written, in order.
 
-    ``keep`` must identify a row. The lexicon grows with the training data, so it is joined and
-    Spark decides by its size whether to broadcast it.
+    ``keep`` must identify a row.
     """
-    hits = lexicon.select(F.col("token").alias("hit"))
-    found = F.col("hit").isNotNull()
-    mention = F.when(found, F.struct("position", "token"))
+    words = sentences.select(
+        *keep, F.posexplode_outer(tokens("sentence")).alias("position", "written")
+    ).withColumn("token", F.lower("written"))
+    known = lexicon.select("token", F.lit(True).alias("found"))
+    mention = F.when(F.col("found"), F.struct("position", "written"))
     return (
-        sentences.select(*keep, F.posexplode_outer(tokens("sentence")).alias("position", "token"))
-        .join(hits, F.lower("token") == F.col("hit"), "left")
+        join_dictionary(words, known, "token", F.struct(*keep), "left")
         # The first token stays too, so that a sentence without hits needs no join back.
-        .where(found | (F.zeroifnull("position") == 0))
+        .where(F.col("found") | (F.zeroifnull("position") == 0))
         .groupBy(*keep)
-        .agg(F.sort_array(F.collect_list(mention))["token"].alias("predicted"))
+        .agg(F.sort_array(F.collect_list(mention))["written"].alias("predicted"))
     )
 
 
@@ -64,10 +65,11 @@ def mention_index(feed: DataFrame, lexicon: DataFrame) -> DataFrame:
     words = sentences.withColumn("words", F.sort_array(tokens(F.lower("sentence"))))
     # Among a sentence's sorted tokens, a repeat follows its like.
     first_in_sentence = ~F.col("token").eqNullSafe(F.get("words", F.col("position") - 1))
+    uses = explode_items(words, "words", "token").select(
+        "token", "sentence_id", "article_id", "published_at", first_in_sentence.alias("first")
+    )
     articles = (
-        explode_items(words, "words", "token")
-        .select("token", "article_id", "published_at", first_in_sentence.alias("first"))
-        .join(lexicon.select("token"), "token")
+        join_dictionary(uses, lexicon.select("token"), "token", "sentence_id")
         .groupBy("token", "article_id")
         .agg(
             F.count("*").alias("mentions"),
@@ -94,11 +96,11 @@ def threshold_sweep(
     lexicons = materialize(
         token_counts(train)
         .where(_qualifies(min(min_counts), min(min_percents) / 100))
-        .select("token", F.explode(F.array_compact(F.array(*fitting))).alias("setting"))
+        .select("token", F.array_compact(F.array(*fitting)).alias("trials"))
     )
     settings = local_rows(train.sparkSession, grid, "setting int, min_count int, min_percent int")
     settings = settings.withColumn("example_count", held_out.agg(F.count("*")).scalar())
-    hits = _candidates(held_out).join(lexicons, "token")
+    hits = _known_tokens(held_out, lexicons).withColumn("setting", F.explode("trials"))
     return _with_outcome(settings, lexicons, hits, "setting").drop("setting", "example_count")
 
 
@@ -108,18 +110,19 @@ def cross_validate(examples: DataFrame, folds: int) -> DataFrame:
     The sentences are tokenised and counted once, and each fold's counts serve all the others.
     """
     folded = examples.withColumn("fold", F.pmod("example_id", F.lit(folds)).cast("int"))
-    other_folds = F.array_remove(F.lit(list(range(folds))), F.col("counted_in"))
+    other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
     lexicons = materialize(
         token_counts(folded, "fold")
-        .withColumnRenamed("fold", "counted_in")
-        .withColumn("fold", F.explode(other_folds))
-        .groupBy("token", "fold")
+        .repartition("token")
+        .withColumn("trial", F.explode(other_folds))
+        .groupBy("token", "trial")
         .agg(*[F.sum(name).alias(name) for name in ("use_count", "labelled_count")])
         .where(_qualifies(MIN_COUNT, MIN_RATE))
-        .select("token", "fold")
+        .groupBy("token")
+        .agg(F.collect_list("trial").alias("trials"))
     )
     sizes = folded.groupBy("fold").agg(F.count("*").alias("example_count"))
-    hits = _candidates(folded, "fold").join(lexicons, ["token", "fold"])
+    hits = _known_tokens(folded, lexicons, "fold").where(F.array_contains("trials", F.col("fold")))
     return _with_outcome(sizes, lexicons, hits, "fold")
 
 
@@ -131,16 +134,17 @@ def _qualifies(min_count: int, min_rate: float) -> Column:
     return (F.col("use_count") >= min_count) & (_label_rate() >= min_rate)
 
 
-def _candidates(examples: DataFrame, *keep: str) -> DataFrame:
-    """Each example's distinct lower-cased tokens, with what it takes to score them."""
+def _known_tokens(examples: DataFrame, lexicons: DataFrame, *keep: str) -> DataFrame:
+    """Each example's distinct tokens that are in ``lexicons(token, trials)``, ready for scoring."""
     with_truth = examples.withColumn("true_set", entity_set(TRUTH))
-    return explode_items(with_truth, F.array_distinct(tokens(F.lower("sentence"))), "token").select(
+    uses = explode_items(with_truth, F.array_distinct(tokens(F.lower("sentence"))), "token").select(
         "example_id",
         "token",
         *keep,
         F.array_contains("true_set", F.col("token")).alias("right"),
         F.size("true_set").alias("true_count"),
     )
+    return join_dictionary(uses, lexicons, "token", "example_id")
 
 
 def _with_outcome(trials: DataFrame, lexicons: DataFrame, hits: DataFrame, trial: str) -> DataFrame:
@@ -151,8 +155,9 @@ def _with_outcome(trials: DataFrame, lexicons: DataFrame, hits: DataFrame, trial
         F.try_divide(right, F.max("true_count")).alias("recall"),
     )
     sums = rows.groupBy(trial).agg(*[F.sum(name).alias(name) for name in ("precision", "recall")])
+    sizes = lexicons.select(F.explode("trials").alias(trial)).groupBy(trial).count()
     return (
-        trials.join(lexicons.groupBy(trial).count(), trial, "left")
+        trials.join(sizes, trial, "left")
         .join(sums, trial, "left")
         .select(
             *trials.columns,

@@ -1,18 +1,19 @@
 """A small logistic token tagger that is trained epoch by epoch, with a loss curve to watch.
 
 A token's log-odds of being a name are the weight of its ending plus the weight of the token before
-it. The weights grow with the vocabulary, so they stay in a table and are joined, never collected.
+it. The weights grow with the vocabulary, so they are kept in a table and joined.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtract.functions.metrics import name_set, ratio
 from rxtract.functions.text import or_empty, tokens
 from rxtract.names import TRUTH
+from rxtract.relational.joins import fits_broadcast
 from rxtract.relational.rows import explode_items, union_all
 from rxtract.sources.storage import materialize
 
@@ -70,29 +71,29 @@ def _contexts(train_examples: DataFrame, eval_examples: DataFrame) -> DataFrame:
 
 
 def _passes(contexts: DataFrame) -> Iterator[DataFrame]:
-    """For each pass over the contexts, per feature: its weight, its next weight and its losses."""
-    log_odds = F.col("log_odds")
-    error = F.col("train_labelled") - F.col("train_uses") / (1 + F.exp(-log_odds))
-    step = LEARNING_RATE * ratio(F.sum(error), F.sum("train_uses"))
-    outcome = [F.max("weight").alias("weight"), (F.max("weight") + step).alias("next_weight")]
+    """For each pass over the contexts, per feature: the weight used, its error and its losses."""
+    weights = [F.zeroifnull(f"{name}_weight") for name in _FEATURES]
+    log_odds = sum(weights)
+    # The loss of a token that is no name. That of a name is smaller by the log-odds.
+    softplus = F.greatest(log_odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))
+    terms = {"error": F.col("train_labelled") - F.col("train_uses") / (1 + F.exp(-log_odds))}
     for part in _PARTS:
         uses, labelled = F.col(f"{part}_uses"), F.col(f"{part}_labelled")
-        loss = labelled * _softplus(-log_odds) + (uses - labelled) * _softplus(log_odds)
-        outcome += [F.sum(loss).alias(f"{part}_loss"), F.sum(uses).alias(f"{part}_uses")]
-
-    weights = [F.zeroifnull(f"{name}_weight") for name in _FEATURES]
+        terms |= {f"{part}_uses": uses, f"{part}_loss": uses * softplus - labelled * log_odds}
     both = F.explode(F.map_from_arrays(F.array(*_FEATURES), F.array(*weights)))
-    by_feature = [F.col("*"), sum(weights).alias("log_odds"), both.alias("feature", "weight")]
+    by_feature = [both.alias("feature", "weight"), *map(F.col, terms)]
+    sums = [F.max("weight").alias("weight"), *[F.sum(name).alias(name) for name in terms]]
+    next_weight = F.col("weight") + LEARNING_RATE * ratio("error", "train_uses")
 
-    weighted = contexts.withColumns({f"{name}_weight": F.lit(0.0) for name in _FEATURES})
+    def measure(weighted: DataFrame) -> DataFrame:
+        shares = weighted.withColumns(terms).select(*by_feature)
+        return materialize(shares.groupBy("feature").agg(*sums))
+
+    features = measure(contexts.withColumns({f"{name}_weight": F.lit(0.0) for name in _FEATURES}))
+    strategy = "broadcast" if fits_broadcast(features.select("feature", "weight")) else "merge"
     while True:
-        features = materialize(weighted.select(*by_feature).groupBy("feature").agg(*outcome))
         yield features
-        weighted = contexts
+        learnt, weighted = features.select("feature", next_weight).hint(strategy), contexts
         for name in _FEATURES:
-            learnt = features.select("feature", "next_weight").toDF(name, f"{name}_weight")
-            weighted = weighted.join(learnt, name, "left")
-
-
-def _softplus(value: Column) -> Column:
-    return F.greatest(value, F.lit(0.0)) + F.log1p(F.exp(-F.abs(value)))
+            weighted = weighted.join(learnt.toDF(name, f"{name}_weight"), name, "left")
+        features = measure(weighted)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxtract.functions.prompts import conversation, request_text
 from rxtract.names import TRUTH
-from rxtract.relational.rows import for_each_setting
+from rxtract.relational.settings import for_each_setting
 
 
 def chat_rows(examples: DataFrame, prompt: str | None, *keep: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """From the request log to each model's standing prediction per example."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtract.functions.cleaning import list_for_kind
@@ -8,7 +8,8 @@ from rxtract.functions.text import no_items
 from rxtract.names import BASELINE_KIND, STANDARD_PROMPT, STATUS_OK, TRUTH
 from rxtract.operators.scoring import with_scores
 from rxtract.relational.joins import join_skewed
-from rxtract.relational.rows import for_each_setting, latest_per_key
+from rxtract.relational.rows import latest_per_key
+from rxtract.relational.settings import for_each_setting, with_setting
 
 # The id comes first because rows are sorted by these keys, and numbers compare faster than names.
 PREDICTION_KEY = ["example_id", "endpoint_name"]
@@ -33,13 +34,12 @@ def distinct_calls(replies: DataFrame, *columns: Column | str) -> DataFrame:
 
 def with_model_kind(rows: DataFrame, endpoints: DataFrame) -> DataFrame:
     """The rows of listed endpoints, with their ``model_kind``."""
-    return rows.join(endpoints.select("endpoint_name", "model_kind"), "endpoint_name")
+    return with_setting(rows, endpoints, "endpoint_name", "model_kind")
 
 
 def of_untuned_models(rows: DataFrame, endpoints: DataFrame) -> DataFrame:
     """The rows of listed endpoints that serve a prompt-only model."""
-    untuned = endpoints.where(F.col("model_kind") == BASELINE_KIND)
-    return rows.join(untuned, "endpoint_name", "left_semi")
+    return with_model_kind(rows, endpoints.where(F.col("model_kind") == BASELINE_KIND))
 
 
 def latest_replies(replies: DataFrame, prompt: str = STANDARD_PROMPT) -> DataFrame:
@@ -129,5 +129,5 @@ def preview(examples: DataFrame, replies: DataFrame, endpoint: str, size: int) -
     # As a list of values the choice reaches both scans, which then skip most of their files.
     chosen = F.col("example_id").isin(ids)
     rows = with_latest_reply(examples.where(chosen), "example_id", replies.where(chosen), endpoint)
-    row_no = F.row_number().over(Window.orderBy("example_id"))
+    row_no = F.array_position(F.lit(ids).cast("array<bigint>"), F.col("example_id")).cast("int")
     return rows.select(row_no.alias("row_no"), "example_id", "sentence", TRUTH, "reply")

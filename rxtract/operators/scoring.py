@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtract.functions.metrics import entity_set, ratio
+from rxtract.functions.metrics import entity_set
 from rxtract.names import TRUTH
 from rxtract.relational.rows import uniform_sample
 
@@ -14,17 +14,13 @@ def with_scores(rows: DataFrame, predicted: Column | str, truth: Column | str =
     Adds ``predicted_set`` and ``true_set``, the counts ``tp``, ``fp`` and ``fn``, and
     ``row_precision`` and ``row_recall``, which are 0 where the divisor is.
     """
-    return (
-        rows.withColumns({"predicted_set": entity_set(predicted), "true_set": entity_set(truth)})
-        .withColumn("tp", F.size(F.array_intersect("predicted_set", "true_set")))
-        .withColumns(
-            {
-                "fp": F.size("predicted_set") - F.col("tp"),
-                "fn": F.size("true_set") - F.col("tp"),
-                "row_precision": ratio("tp", F.size("predicted_set")),
-                "row_recall": ratio("tp", F.size("true_set")),
-            }
-        )
+    sets = rows.withColumns({"predicted_set": entity_set(predicted), "true_set": entity_set(truth)})
+    return sets.selectExpr("*", "size(array_intersect(predicted_set, true_set)) AS tp").selectExpr(
+        "*",
+        "size(predicted_set) - tp AS fp",
+        "size(true_set) - tp AS fn",
+        "tp / greatest(size(predicted_set), 1) AS row_precision",
+        "tp / greatest(size(true_set), 1) AS row_recall",
     )
 
 

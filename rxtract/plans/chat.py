@@ -9,6 +9,7 @@ from rxtract.environment import write_chat_tables
 from rxtract.names import CHAT_TABLES, SPLITS, STANDARD_PROMPT
 from rxtract.operators.chat import chat_rows, prompted_requests
 from rxtract.relational.rows import union_all
+from rxtract.session import map_concurrently
 from rxtract.sources.chat_files import read_chat_files, write_chat_files
 from rxtract.sources.dataset import Dataset
 from rxtract.sources.workspace import Workspace
@@ -60,4 +61,4 @@ def export_chat_jsonl(
         folder = workspace.overwrite_export(f"chat_{split}", partial(write_chat_files, chats))
         return read_chat_files(spark, folder).select(F.lit(split).alias("split"), *contents)
 
-    return union_all(map(export, SPLITS))
+    return union_all(map_concurrently(spark, export, SPLITS))

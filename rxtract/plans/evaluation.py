@@ -21,10 +21,11 @@ from rxtract.names import (
 )
 from rxtract.operators.predictions import with_latest_reply
 from rxtract.operators.scoring import with_scores
+from rxtract.session import map_concurrently
 from rxtract.sources.dataset import Dataset
 from rxtract.sources.workspace import Workspace
 from rxtract.tracking.runs import METRIC, PARAM, TEXT
-from rxtract.tracking.store import EVALUATION, Registry, Tracker, evaluation, params, texts
+from rxtract.tracking.store import EVALUATION, Entry, Registry, Tracker, evaluation, params, texts
 
 PROMPT_FILE = "system_prompt.txt"
 BASELINE_PREDICTIONS = "baseline_predictions"
@@ -60,7 +61,8 @@ def baseline_evaluation(
     tracker.import_runs(data.table("experiment_runs"))
     tracker.reset_experiment(experiment)
     run_id = tracker.start_run(experiment, BASELINE_RUN, model)
-    tracker.log(run_id, [*params(model=model), *texts({PROMPT_FILE: data.prompt(prompt)}), *scores])
+    setup = [*params(model=model), *texts({PROMPT_FILE: data.prompt(prompt)})]
+    tracker.log({run_id: setup + scores})
 
     run = tracker.search(
         experiment,
@@ -99,10 +101,10 @@ def tuned_evaluation(
         workspace.overwrite(TUNED_REPLIES, rows)
 
     saved, tracker = workspace.read(TUNED_REPLIES), Tracker(workspace)
-    run_ids = []
-    for name, predicted in ((BASELINE_RUN, STORED_PREDICTION), (run, literal_list("reply"))):
-        run_ids.append(tracker.open_run(experiment, name))
-        tracker.log(run_ids[-1], evaluation(with_scores(saved, predicted)))
+    run_ids = tracker.open_runs(experiment, BASELINE_RUN, run)
+    scored = [with_scores(saved, STORED_PREDICTION), with_scores(saved, literal_list("reply"))]
+    scores = map_concurrently(spark, evaluation, scored)
+    tracker.log(dict(zip(run_ids, scores, strict=True)))
 
     def gain(score: str) -> Column:
         of_baseline = F.max(F.when(F.col("run_name") == BASELINE_RUN, F.col(score)))
@@ -137,8 +139,7 @@ def train_register_evaluate(
     load_examples_once(Dataset(spark, data_dir), workspace)
     train, held_out = (workspace.read(EXAMPLE_TABLES[split]) for split in (TRAIN_SPLIT, EVAL_SPLIT))
 
-    rule_run = tracker.open_run(experiment, BASELINE_RUN)
-    lexicon_run = tracker.open_run(experiment, "lexicon")
+    rule_run, lexicon_run = tracker.open_runs(experiment, BASELINE_RUN, "lexicon")
     workspace.create_if_missing(f"lexicon_{lexicon_run}", lexicon.fit(train))
     registry.register(LEXICON_MODEL, lexicon_run)
 
@@ -147,11 +148,15 @@ def train_register_evaluate(
         rule_run: held_out.select("example_id", capitalised_tokens("sentence").alias("predicted")),
         lexicon_run: lexicon.predict(held_out.drop(TRUTH), latest, ["example_id"]),
     }
-    for run_id, predicted in predictions.items():
-        workspace.create_if_missing(f"predictions_{run_id}", predicted)
-        if not tracker.has_logged(run_id, "recall"):
-            saved = workspace.read(f"predictions_{run_id}").join(held_out, "example_id")
-            tracker.log(run_id, evaluation(with_scores(saved, "predicted")))
+
+    def predict_and_score(run_id: int) -> list[Entry]:
+        workspace.create_if_missing(f"predictions_{run_id}", predictions[run_id])
+        saved = workspace.read(f"predictions_{run_id}").join(held_out, "example_id")
+        return evaluation(with_scores(saved, "predicted"))
+
+    if not all(tracker.has_logged(run_id, "recall") for run_id in predictions):
+        scores = map_concurrently(spark, predict_and_score, predictions)
+        tracker.log(dict(zip(predictions, scores, strict=True)))
 
     runs = tracker.search(experiment, **EVALUATION).where(F.col("run_id").isin(*predictions))
     return runs.join(registry.versions, "run_id", "left").select(

@@ -94,7 +94,7 @@ def train_tagger_epochs(
     entries = []
     for epoch, (train_loss, eval_loss) in enumerate(training.losses, start=1):
         entries += metrics(epoch, train_loss=train_loss, eval_loss=eval_loss)
-    tracker.log(run_id, entries)
+    tracker.log({run_id: entries})
     return tracker.loss_curves(run_id)
 
 
@@ -116,8 +116,9 @@ def learned_entity_tagger(
     workspace.overwrite("entity_tagger_predictions", found)
 
     predictions, tracker = workspace.read("entity_tagger_predictions"), Tracker(workspace)
-    scores = evaluation(with_scores(predictions.join(data.eval_examples, "example_id"), "predicted"))
-    tracker.log(tracker.start_run(experiment, "entity_tagger"), [*params(model=folder), *scores])
+    scored = with_scores(predictions.join(data.eval_examples, "example_id"), "predicted")
+    run_id = tracker.start_run(experiment, "entity_tagger")
+    tracker.log({run_id: [*params(model=folder), *evaluation(scored)]})
     return predictions
 
 

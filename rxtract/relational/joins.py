@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 MAX_PIECES = 1024
 MAX_HOT_KEYS = 32
 ROWS_PER_PIECE = 2_000
+MAX_BROADCAST_BYTES = 128 << 20
+
+_BYTES_PER_ENTRY = 64
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -27,7 +30,8 @@ def with_group_totals(
     ``max`` and ``sum`` can. The pieces are aggregated, only their summaries meet, and each piece
     joins its own copy of the outcome. Keys must not be null.
     """
-    pieces = rows.withColumn("piece", piece)
+    # For a nullable piece Spark would filter only one side, and then compute ``rows`` twice.
+    pieces = rows.withColumn("piece", F.coalesce(piece, F.lit(0)))
     summaries = pieces.groupBy(*keys, "piece").agg(
         *[merge(value).alias(name) for name, (merge, value) in totals.items()]
     )
@@ -65,6 +69,21 @@ def join_skewed(
     return salted.join(copies, [key, "piece"], how).drop("piece")
 
 
+def fits_broadcast(dictionary: DataFrame) -> bool:
+    """Whether the measured size of a table allows giving each executor a copy."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ENTRY
+    return (dictionary.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def join_dictionary(
+    rows: DataFrame, dictionary: DataFrame, key: str, row_id: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Look words up in a stored table: by broadcast while it fits, by a salted shuffle beyond."""
+    if fits_broadcast(dictionary):
+        return rows.join(F.broadcast(dictionary), key, how)
+    return join_skewed(rows, dictionary, key, row_id, how)
+
+
 def _hot_keys(rows: DataFrame, key: str) -> list[tuple[object, int]]:
     counts = rows.groupBy(key).count().where(F.col("count") >= 2 * ROWS_PER_PIECE)
     return counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)

@@ -1,14 +1,10 @@
-"""Choosing and multiplying rows."""
+"""Uniting, splitting, choosing and exploding rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-MAX_INLINE_SETTINGS = 100
-_LANES = 1024
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -43,21 +39,6 @@ def explode_items(
     return exploded.where(F.col(name).isNotNull())
 
 
-def for_each_setting(rows: DataFrame, settings: DataFrame, row_id: str) -> DataFrame:
-    """Repeat every row for each row of a settings table, such as the prompts or the endpoints.
-
-    A few settings become a constant of the plan, and nothing is shuffled. More than
-    ``MAX_INLINE_SETTINGS`` are copied to lanes over which ``row_id`` spreads the rows evenly.
-    """
-    head = settings.take(MAX_INLINE_SETTINGS + 1)
-    if 0 < len(head) <= MAX_INLINE_SETTINGS:
-        constants = F.array(*[_constant(setting, settings.schema) for setting in head])
-        return rows.select("*", F.inline(constants))
-    copies = settings.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
-    laned = rows.withColumn("lane", F.pmod(F.hash(row_id), F.lit(_LANES)))
-    return laned.join(copies.hint("merge"), "lane").drop("lane")
-
-
 def uniform_sample(rows: DataFrame, row_id: str, size: int, total: int, seed: int) -> DataFrame:
     """``size`` of the ``total`` rows, drawn without replacement by a hash of their unique ids.
 
@@ -70,7 +51,3 @@ def uniform_sample(rows: DataFrame, row_id: str, size: int, total: int, seed: in
     if share < 1:
         rows = rows.where(ticket < int((2 * share - 1) * 2**63))
     return rows.orderBy(ticket, row_id).limit(size)
-
-
-def _constant(row: Row, schema: StructType) -> Column:
-    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema])

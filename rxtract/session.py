@@ -1,7 +1,9 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session: starting it, and running several of its actions at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Jobs give the same rows under any settings. These let Spark choose each join from measured
@@ -23,3 +25,10 @@ def build_session(
     """Start or join a session. The master and the cluster's size come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """Apply an action to a few independent items at once, so that their Spark jobs overlap."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]

@@ -9,6 +9,7 @@ from rxtract.functions.cleaning import STRICT_JSON
 from rxtract.functions.text import computed_once, is_blank
 from rxtract.names import TRUTH
 from rxtract.relational.rows import union_all
+from rxtract.session import map_concurrently
 
 # Read as strings, numbers and objects would be turned into text silently; variants keep the type.
 RECORD_SCHEMA = "sentence: variant, spans: array<struct<text: variant>>"
@@ -59,10 +60,13 @@ def read_annotation_files(spark: SparkSession, folder: str, splits: Sequence[str
 
 def write_annotation_files(lines: DataFrame, folder: str, splits: Sequence[str]) -> None:
     """Lay each split's non-null ``json_line`` values out, unchanged, as files of a subfolder."""
-    for split in splits:
+
+    def write(split: str) -> None:
         of_split = lines.where(F.col("split") == split)
         of_split.select("json_line").dropna().write.text(f"{folder}/{split}")
 
+    map_concurrently(lines.sparkSession, write, splits)
+
 
 def _is_string(value: Column) -> Column:
     return F.schema_of_variant(value) == "STRING"

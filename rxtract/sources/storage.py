@@ -1,7 +1,9 @@
-"""The shared folder, and intermediate results in it that outlive lost executors."""
+"""The shared folder, and folders in it whose content outlives lost executors."""
 
+import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,13 +28,17 @@ class StoragePath:
     """A path on any file system that Spark can read."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether a file or a folder lies here."""
         return self._files.exists(self._path)
 
+    def touch(self) -> None:
+        """Make an empty file here unless there is one."""
+        self._files.createNewFile(self._path)
+
     def is_folder(self) -> bool:
         """Whether a folder lies here."""
         return self._files.isDirectory(self._path)
@@ -47,9 +53,9 @@ class StoragePath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
-    def parquet_file_count(self) -> int:
-        """The number of Parquet files directly in the folder."""
-        return len(self._files.globStatus(self._path.suffix("/*.parquet")))
+    def file_count(self) -> int:
+        """The number of files at any depth below the folder."""
+        return self._files.getContentSummary(self._path).getFileCount()
 
 
 class OwnFolder(StoragePath):
@@ -69,6 +75,41 @@ class OwnFolder(StoragePath):
         self._files.deleteOnExit(self._path)
 
 
+class ReplaceableFolder:
+    """Content that is replaced by writing a numbered subfolder; the newest complete one counts."""
+
+    _SUBFOLDER = re.compile(r"v(\d{9})-\w+")
+    # The current content, and the one before it for those who are still reading.
+    _KEPT = 2
+
+    def __init__(self, spark: SparkSession, home: str):
+        self._spark, self._home = spark, home
+        self._own: list[OwnFolder] = []
+
+    def current(self) -> str | None:
+        """The subfolder with the current content, if there is any."""
+        folders = (f"{self._home}/{name[0]}" for name in reversed(self._subfolders()))
+        return next((folder for folder in folders if self._marker(folder).exists()), None)
+
+    def replace(self, write: Callable[[str], None]) -> str:
+        """Have ``write`` fill the next subfolder. Of older ones, only this object's are removed."""
+        number = max((int(name[1]) for name in self._subfolders()), default=0) + 1
+        folder = OwnFolder(self._spark, f"{self._home}/v{number:09d}")
+        write(folder.location)
+        self._marker(folder.location).touch()
+        self._own.append(folder)
+        if len(self._own) > self._KEPT:
+            self._own.pop(0).remove()
+        return folder.location
+
+    def _subfolders(self) -> list[re.Match]:
+        names = StoragePath(self._spark, self._home).children()
+        return [match for match in map(self._SUBFOLDER.fullmatch, names) if match]
+
+    def _marker(self, folder: str) -> StoragePath:
+        return StoragePath(self._spark, f"{folder}/_SUCCESS")
+
+
 class Scratch:
     """Intermediate results in the shared folder.
 

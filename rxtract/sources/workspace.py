@@ -4,26 +4,21 @@ import logging
 import re
 import uuid
 import zlib
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rxtract.relational.rows import union_all
+from rxtract.session import map_concurrently
 from rxtract.sources.local import local_rows
-from rxtract.sources.storage import OwnFolder, StoragePath, shared_folder
+from rxtract.sources.storage import OwnFolder, ReplaceableFolder, StoragePath, shared_folder
 
 _log = logging.getLogger(__name__)
 
 _NAME = re.compile(r"[A-Za-z0-9]\w*", re.ASCII)
-_VERSION = re.compile(r"v(\d{9})-\w+")
-_COMPLETE = "_SUCCESS"
-_MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-# The current version of a table, and the one before it for queries that are still reading.
-_KEPT_VERSIONS = 2
 
 
 class Workspace:
@@ -44,16 +39,17 @@ class Workspace:
     ):
         self.spark = spark
         self.namespace = namespace or f"rxtract_{uuid.uuid4().hex}"
-        self._schema = ".".join(map(_quoted_name, self.namespace.split(".")))
-        self._own_versions: dict[str, list[OwnFolder]] = defaultdict(list)
+        self._prefix = ".".join(map(_quoted_name, self.namespace.split(".")))
+        self._homes: dict[str, ReplaceableFolder] = {}
+        self._schema_by_folder: dict[str, StructType] = {}
         location = location or f"{shared_folder(spark)}/{self.namespace}"
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {_quoted_text(location)}")
-        self.location = spark.catalog.getDatabase(self._schema).locationUri
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._prefix} LOCATION {_quoted_text(location)}")
+        self.location = unquote(spark.catalog.getDatabase(self._prefix).locationUri)
         self._attach_stored_tables()
 
     def qualified(self, table: str) -> str:
         """The table's name for use in SQL."""
-        return f"{self._schema}.{_quoted_name(table)}"
+        return f"{self._prefix}.{_quoted_name(table)}"
 
     def exists(self, table: str) -> bool:
         """Whether the table has been written."""
@@ -61,7 +57,6 @@ class Workspace:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now."""
-        self.spark.catalog.refreshTable(self.qualified(table))
         return self.spark.table(self.qualified(table))
 
     def read_all(self, tables: Iterable[str]) -> DataFrame:
@@ -72,102 +67,92 @@ class Workspace:
         """The table, or no rows of this schema if it has not been written yet."""
         return self.read(table) if self.exists(table) else local_rows(self.spark, [], schema)
 
+    def folder_of(self, table: str) -> str | None:
+        """The folder that holds the table's files, if it has been written."""
+        return self._home("tables", table).current()
+
     def overwrite(self, table: str, rows: DataFrame, **options: object) -> None:
         """Make the table hold these rows. ``options`` go to the Parquet writer."""
-        folder = self._write_table(table, rows, options)
-        if self.exists(table) and self.read(table).dtypes == rows.dtypes:
-            self._point(table, folder)
+        old, new = self.folder_of(table), self._write(table, rows, options)
+        if old and self.exists(table) and _same_types(self._schema(old), rows.schema):
+            self._point(table, new)
         else:
-            self._drop_and_create(table, rows, folder)
-        self._remove_superseded(f"tables/{table}")
+            self._drop_and_create(table, new)
 
     def overwrite_all(self, tables: Mapping[str, DataFrame]) -> None:
-        """Overwrite independent tables side by side, so that one's last tasks idle no executor."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(self.overwrite), table, rows)
-                for table, rows in tables.items()
-            ]
-        for write in writes:
-            write.result()
+        """Overwrite independent tables at the same time."""
+        map_concurrently(self.spark, lambda table: self.overwrite(table, tables[table]), tables)
 
     def rebuild(self, table: str, rows: DataFrame) -> None:
         """Drop the table and declare it anew with the columns, types and content of ``rows``."""
-        self._drop_and_create(table, rows, self._write_table(table, rows, {}))
-        self._remove_superseded(f"tables/{table}")
+        self._drop_and_create(table, self._write(table, rows, {}))
 
-    def create_if_missing(self, table: str, rows: DataFrame) -> bool:
-        """Write the table unless it exists, and tell whether it was written."""
-        missing = not self.exists(table)
-        if missing:
-            self.rebuild(table, rows)
-        return missing
+    def create_if_missing(self, table: str, rows: DataFrame) -> None:
+        """Write the table unless it exists."""
+        if not self.exists(table):
+            self._create(table, self._write(table, rows, {}))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matched by column name, to the table; the first rows create it."""
-        if not self.create_if_missing(table, rows):
-            rows.select(*self.read(table).columns).write.insertInto(self.qualified(table))
-
-    def folder_of(self, table: str) -> str | None:
-        """The newest completely written folder of the table."""
-        return self._newest_complete(f"tables/{table}")
+        folder = self.folder_of(table)
+        if folder is None:
+            self._create(table, self._write(table, rows, {}))
+            return
+        schema = self._schema(folder)
+        if not _same_types(schema, rows.schema):
+            rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+        # An insert by name would first list all the files that the table has.
+        rows.write.parquet(folder, mode="append")
+        self._point(table, folder)
 
     def overwrite_export(self, name: str, write: Callable[[str], None]) -> str:
         """Replace a set of files that other programs read, and return the folder that holds them.
 
         ``write`` fills a new folder, so whoever is reading the previous export can finish.
         """
-        folder = self._write_version(f"exports/{_checked_name(name)}", write)
-        self._remove_superseded(f"exports/{name}")
+        folder = self._home("exports", name).replace(write)
         _log.info("exported %s to %s", name, folder)
         return folder
 
     def export_folder(self, name: str) -> str | None:
-        """The folder that holds the current files of an export."""
-        return self._newest_complete(f"exports/{name}")
+        """The folder that holds the current files of an export, if it has been written."""
+        return self._home("exports", name).current()
 
     def new_folder(self, name: str) -> str:
-        """An unused path for files that are no table, such as an export or a saved model."""
+        """An unused path for files that are no table, such as a delivery or a saved model."""
         return OwnFolder(self.spark, f"{self.location}/files/{name}").location
 
     def checkpoint_folder(self, stream: str) -> str:
         """Where a stream keeps its progress and its state between runs."""
         return f"{self.location}/streams/{stream}"
 
-    def _versions(self, home: str) -> list[str]:
-        names = StoragePath(self.spark, f"{self.location}/{home}").children()
-        return [name for name in names if _VERSION.fullmatch(name)]
-
-    def _newest_complete(self, home: str) -> str | None:
-        for version in reversed(self._versions(home)):
-            folder = f"{self.location}/{home}/{version}"
-            if StoragePath(self.spark, f"{folder}/{_COMPLETE}").exists():
-                return folder
-        return None
-
-    def _write_version(self, home: str, write: Callable[[str], None]) -> str:
-        versions = self._versions(home)
-        number = int(_VERSION.fullmatch(versions[-1])[1]) + 1 if versions else 1
-        folder = OwnFolder(self.spark, f"{self.location}/{home}/v{number:09d}")
-        write(folder.location)
-        self._own_versions[home].append(folder)
-        return folder.location
-
-    def _write_table(self, table: str, rows: DataFrame, options: Mapping[str, object]) -> str:
-        writer = rows.write.options(**_MARK_COMPLETE, **options)
-        return self._write_version(f"tables/{_checked_name(table)}", writer.parquet)
+    def _home(self, area: str, name: str) -> ReplaceableFolder:
+        home = f"{self.location}/{area}/{_checked_name(name)}"
+        return self._homes.setdefault(home, ReplaceableFolder(self.spark, home))
+
+    def _write(self, table: str, rows: DataFrame, options: Mapping[str, object]) -> str:
+        folder = self._home("tables", table).replace(rows.write.options(**options).parquet)
+        self._schema_by_folder[folder] = rows.schema.toNullable()
+        return folder
+
+    def _schema(self, folder: str) -> StructType:
+        if folder not in self._schema_by_folder:
+            self._schema_by_folder[folder] = self.spark.read.parquet(folder).schema
+        return self._schema_by_folder[folder]
 
     def _point(self, table: str, folder: str) -> None:
+        """Make the catalog read the table from this folder, and forget the files that it knew."""
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION {_quoted_text(folder)}")
 
-    def _drop_and_create(self, table: str, rows: DataFrame, folder: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        self.spark.catalog.createTable(self.qualified(table), folder, "parquet", rows.schema)
+    def _create(self, table: str, folder: str) -> None:
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(table)} ({self._schema(folder).toDDL()}) "
+            f"USING parquet LOCATION {_quoted_text(folder)}"
+        )
 
-    def _remove_superseded(self, home: str) -> None:
-        own = self._own_versions[home]
-        while len(own) > _KEPT_VERSIONS:
-            own.pop(0).remove()
+    def _drop_and_create(self, table: str, folder: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self._create(table, folder)
 
     def _attach_stored_tables(self) -> None:
         for table in StoragePath(self.spark, f"{self.location}/tables").children():
@@ -175,7 +160,7 @@ class Workspace:
             if folder and self.exists(table):
                 self._point(table, folder)
             elif folder:
-                self.spark.catalog.createTable(self.qualified(table), folder, "parquet")
+                self._create(table, folder)
 
 
 def table_name(*parts: str) -> str:
@@ -184,6 +169,10 @@ def table_name(*parts: str) -> str:
     return f"{readable}_{zlib.crc32(repr(parts).encode()):08x}"
 
 
+def _same_types(one: StructType, other: StructType) -> bool:
+    return one.simpleString() == other.simpleString()
+
+
 def _checked_name(name: str) -> str:
     if not _NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a name of letters, digits and underscores")

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from rxtract.functions.cleaning import list_for_kind
 from rxtract.models import lexicon
-from rxtract.names import CHAT_TABLES, SPLITS
+from rxtract.names import CHAT_TABLES
 from rxtract.operators.chat import chat_rows
 from rxtract.operators.predictions import succeeded, with_model_kind
+from rxtract.session import map_concurrently
 from rxtract.sources.annotation_files import parse_annotations
 from rxtract.sources.storage import Scratch
 from rxtract.sources.workspace import Workspace
@@ -28,14 +29,14 @@ def clean_replies(workspace: Workspace, replies: DataFrame, endpoints: DataFrame
     cleaned = with_model_kind(calls, endpoints).select(
         *columns, list_for_kind("reply", "model_kind").alias("predicted")
     )
-    table = AppendedTable(workspace, CLEANED_REPLIES, "reply_id")
+    table = AppendedTable(workspace, CLEANED_REPLIES, ["reply_id"])
     return StreamJob(workspace, CLEANED_REPLIES, cleaned, table.append)
 
 
 def extract_names(workspace: Workspace, sentences: DataFrame, model: DataFrame) -> StreamJob:
     """Append the names that a saved lexicon finds in each sentence to ``extracted_names``."""
     columns = ["sentence_id", "article_id", "published_at"]
-    table = AppendedTable(workspace, EXTRACTED_NAMES, "sentence_id")
+    table = AppendedTable(workspace, EXTRACTED_NAMES, ["sentence_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # Stateful streams run without adaptive execution; read back, the batch has it for the join.
@@ -49,21 +50,25 @@ def extract_names(workspace: Workspace, sentences: DataFrame, model: DataFrame)
 def grow_chat_tables(workspace: Workspace, lines: DataFrame, prompt: str | None) -> StreamJob:
     """Append each good annotation line to its split's chat table, and quarantine the others."""
     tables = {
-        name: AppendedTable(workspace, name, "line_id")
+        name: AppendedTable(workspace, name, ["line_id"])
         for name in (*GROWING_CHAT_TABLES.values(), QUARANTINED_LINES)
     }
-    good = F.col("accepted") & F.col("split").isin(*SPLITS)
+    table = F.lit(QUARANTINED_LINES)
+    for split, name in GROWING_CHAT_TABLES.items():
+        table = F.when(F.col("accepted") & (F.col("split") == split), name).otherwise(table)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        def append(name: str) -> None:
+            content = "json_line" if name == QUARANTINED_LINES else "messages"
+            rows = batch.where(F.col("table") == name).select("line_id", "split", content)
+            tables[name].append(rows, batch_id)
+
         batch.persist()
         try:
-            for split, name in GROWING_CHAT_TABLES.items():
-                examples = batch.where(good & (F.col("split") == split))
-                tables[name].append(chat_rows(examples, prompt, "line_id", "split"), batch_id)
-            rejected = batch.where(~good).select("line_id", "split", "json_line")
-            tables[QUARANTINED_LINES].append(rejected, batch_id)
+            map_concurrently(batch.sparkSession, append, tables)
         finally:
             batch.unpersist()
 
     parsed = parse_annotations(lines.withColumn("line", F.col("json_line")), "line")
-    return StreamJob(workspace, "chat_arrivals", parsed, write_batch)
+    chats = chat_rows(parsed.withColumn("table", table), prompt, *lines.columns, "table")
+    return StreamJob(workspace, "chat_arrivals", chats, write_batch)

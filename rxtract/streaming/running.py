@@ -79,7 +79,7 @@ class Feed:
             folder = workspace.folder_of(deliveries)
             most = int(spark.conf.get("spark.sql.shuffle.partitions"))
             partitions = min(size // _ROWS_PER_TASK + 1, most)
-        files = StoragePath(spark, folder).parquet_file_count()
+        files = StoragePath(spark, folder).file_count()
         per_batch = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
         reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch)
         return cls(reader.parquet(folder), partitions)

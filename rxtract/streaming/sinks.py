@@ -1,7 +1,7 @@
 """Tables that take a stream's batches.
 
 After a stop Spark delivers the unfinished batch again, under the same id. Rows are stored with
-their batch's id, which is how both kinds of table let such a repeat count once.
+their batch's id, which is how a repeated batch finds what its first attempt has already saved.
 """
 
 from collections.abc import Sequence
@@ -16,10 +16,10 @@ BATCH = "batch_id"
 
 
 class AppendedTable:
-    """A table that receives each row, known by its unique ``row_id``, exactly once."""
+    """A table that receives each row exactly once. ``keys`` tell the rows of a batch apart."""
 
-    def __init__(self, workspace: Workspace, name: str, row_id: str):
-        self._workspace, self._name, self._row_id = workspace, name, row_id
+    def __init__(self, workspace: Workspace, name: str, keys: Sequence[str]):
+        self._workspace, self._name, self._keys = workspace, name, list(keys)
         self._last_batch: int | None = None
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -28,16 +28,16 @@ class AppendedTable:
         self._last_batch = batch_id
         if may_be_repeat and self._workspace.exists(self._name):
             saved = self._workspace.read(self._name).where(F.col(BATCH) == batch_id)
-            rows = rows.join(saved, self._row_id, "left_anti")
+            rows = rows.join(saved, self._keys, "left_anti")
         self._workspace.append(self._name, _stamped(rows, batch_id))
 
 
 class KeyedTable:
-    """A table whose rows a stream replaces by key.
+    """A table whose rows a stream replaces by key. Keys must not be null.
 
     Parquet cannot be updated in place, and rewriting the table would make each batch cost as much
     as the whole history. Changed rows are appended to ``<name>_changes`` instead, the view ``name``
-    shows the newest row of each key, and every ``compact_every`` batches the others are left behind.
+    shows the newest row of each key, and every ``compact_every`` batches the older ones are shed.
     """
 
     def __init__(
@@ -45,6 +45,7 @@ class KeyedTable:
     ):
         self._workspace, self._name, self._keys = workspace, name, list(keys)
         self._changes, self._compact_every = f"{name}_changes", compact_every
+        self._appender = AppendedTable(workspace, self._changes, keys)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -54,22 +55,22 @@ class KeyedTable:
     def before(self, batch_id: int, among: DataFrame | None = None) -> DataFrame | None:
         """The rows as they stood before this batch, or None if nothing has been written.
 
-        ``among`` holds the values of key columns that matter; the other rows are not shuffled.
+        ``among`` holds the values of key columns that matter; the other rows are not aggregated.
         """
         if not self._workspace.exists(self._changes):
             return None
         changes = self._workspace.read(self._changes).where(F.col(BATCH) < batch_id)
         if among is not None:
             changes = changes.join(among, among.columns, "left_semi")
-        return self._newest(changes)
+        return latest_per_key(changes, self._keys, [BATCH]).drop(BATCH)
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """The rows that this batch has written."""
-        return self._newest(self._workspace.read(self._changes).where(F.col(BATCH) == batch_id))
+        return self._workspace.read(self._changes).where(F.col(BATCH) == batch_id).drop(BATCH)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Let these rows, one per key, replace the standing ones."""
-        self._workspace.append(self._changes, _stamped(rows, batch_id))
+        self._appender.append(rows, batch_id)
         self._publish()
         if batch_id and batch_id % self._compact_every == 0:
             # This batch may still be repeated, so what stood before it has to remain visible.
@@ -87,9 +88,6 @@ class KeyedTable:
         totals = parts.groupBy(*self._keys).agg(*sums, F.bool_or("arrived").alias("arrived"))
         self.upsert(totals.where("arrived").drop("arrived"), batch_id)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return latest_per_key(changes, self._keys, [BATCH]).drop(BATCH)
-
     def _publish(self) -> None:
         if self._workspace.exists(self._name):
             return

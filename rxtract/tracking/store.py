@@ -1,7 +1,8 @@
 """Writing runs, logged values and model versions to the tables of a workspace."""
 
+import itertools
+import secrets
 import time
-import uuid
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from typing import NamedTuple
@@ -90,28 +91,34 @@ class Tracker:
 
     def start_run(self, experiment: str, run_name: str, base_model: str | None = None) -> int:
         """Add an active run and return its id."""
-        run_id = uuid.uuid4().int >> 65
-        run = (run_id, experiment, run_name, base_model, None, _now(), ACTIVE)
-        _append(self._workspace, RUNS, [run])
-        return run_id
-
-    def open_run(self, experiment: str, run_name: str) -> int:
-        """The id of the newest active run of this name, which is started if there is none."""
-        named = (F.col("experiment") == experiment) & (F.col("run_name") == run_name)
-        newest_first = self.runs.orderBy(F.desc("started_at"), F.desc("run_id"))
-        run = newest_first.where(is_active() & named).first()
-        return run.run_id if run else self.start_run(experiment, run_name)
-
-    def log(self, run_id: int, entries: Iterable[Entry]) -> None:
+        return self._start(experiment, [run_name], base_model)[run_name]
+
+    def open_runs(self, experiment: str, *run_names: str) -> list[int]:
+        """The id of the newest active run of each name; those that are missing are started."""
+        found = {}
+        if self._workspace.exists(RUNS):
+            wanted = (F.col("experiment") == experiment) & F.col("run_name").isin(*run_names)
+            by_name = self.runs.where(is_active() & wanted).groupBy("run_name")
+            found = dict(by_name.agg(F.max(F.struct("started_at", "run_id"))["run_id"]).collect())
+        missing = [name for name in run_names if name not in found]
+        if missing:
+            found |= self._start(experiment, missing, None)
+        return [found[name] for name in run_names]
+
+    def log(self, entries_by_run: Mapping[int, Iterable[Entry]]) -> None:
         """Log the entries in one write. They take the place of earlier values of their keys."""
-        first_id, now = time.time_ns(), _now()
-        rows = [(first_id + index, run_id, now, *entry) for index, entry in enumerate(entries)]
+        log_ids, now = itertools.count(time.time_ns()), _now()
+        rows = [
+            (next(log_ids), run_id, now, *entry)
+            for run_id, entries in entries_by_run.items()
+            for entry in entries
+        ]
         _append(self._workspace, LOGS, rows)
 
     def has_logged(self, run_id: int, key: str) -> bool:
         """Whether the run has a value for this key."""
-        writes = self.logs.where((F.col("run_id") == run_id) & (F.col("log_key") == key))
-        return not writes.isEmpty()
+        matches = (F.col("run_id") == run_id) & (F.col("log_key") == key)
+        return self._workspace.exists(LOGS) and not self.logs.where(matches).isEmpty()
 
     def search(self, experiment: str, **wanted: tuple[str, str]) -> DataFrame:
         """The active runs of the experiment, with a column per wanted ``(log_kind, log_key)``."""
@@ -123,6 +130,13 @@ class Tracker:
         epochs = standing_writes(writes).groupBy(F.col("step").alias("epoch"))
         return epochs.pivot("log_key", [TRAIN_LOSS, EVAL_LOSS]).max("value_num")
 
+    def _start(self, experiment: str, names: list[str], base_model: str | None) -> dict[str, int]:
+        # Random ids need no look at the table. They have 63 bits to fit a positive bigint.
+        ids = {name: secrets.randbits(63) for name in names}
+        runs = [(ids[name], experiment, name, base_model, None, _now(), ACTIVE) for name in ids]
+        _append(self._workspace, RUNS, runs)
+        return ids
+
 
 class Registry:
     """The model versions of a workspace. A run is never registered twice."""
@@ -145,7 +159,8 @@ class Registry:
 
     def is_registered(self, run_id: int) -> bool:
         """Whether the run has made a version."""
-        return not self.versions.where(F.col("run_id") == run_id).isEmpty()
+        made = F.col("run_id") == run_id
+        return self._workspace.exists(VERSIONS) and not self.versions.where(made).isEmpty()
 
     def register(self, model_name: str, run_id: int) -> None:
         """Make one run's model the next version of ``model_name``."""

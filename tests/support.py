@@ -1,19 +1,22 @@
-"""Writing small data folders, running SQL over them and comparing results."""
+"""Writing small data folders, running SQL over them, staging crashes and comparing results."""
 
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rxtract.sources.dataset import SCHEMAS
+from rxtract.sources.workspace import Workspace
 
 
 def write_rows(path: Path, table: str, rows: Iterable[tuple]) -> None:
@@ -73,6 +76,35 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def crashing(workspace: Workspace, method: str, table: str, *, after: int) -> Iterator[None]:
+    """Expect the block to die once ``after`` calls of a workspace method on a table are through.
+
+    With 0 it dies before the first call. The catalog is then wiped, as it is in a new application.
+    """
+    original, calls = getattr(Workspace, method), []
+
+    def failing(self, name, *args, **options):
+        if not name.startswith(table):
+            return original(self, name, *args, **options)
+        if after:
+            calls.append(original(self, name, *args, **options))
+        if len(calls) >= after:
+            raise RuntimeError("staged crash")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="staged crash"):
+        patch.setattr(Workspace, method, failing)
+        yield
+    forget_tables(workspace)
+
+
+def forget_tables(workspace: Workspace) -> None:
+    """Remove the namespace's tables and views from the catalog, but leave their files."""
+    for table in workspace.spark.catalog.listTables(workspace.namespace):
+        kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+        workspace.spark.sql(f"DROP {kind} {workspace.qualified(table.name)}")
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     """Any result as a list of dictionaries."""
     if isinstance(result, DataFrame):
