@@ -1,0 +1,85 @@
+"""The chat model that is tuned when no other is given. It is tiny, and it is not pretrained."""
+
+import json
+import zlib
+
+import numpy as np
+import pyarrow as pa
+
+_WEIGHTS = 1 << 16
+_FEATURES_PER_WORD = 5
+# The first weights rate the move to a word: back, forward by up to _FAR words, again, or stopping.
+_FAR = 16
+_AGAIN, _STOP, _MOVES = _FAR + 1, _FAR + 2, _FAR + 3
+
+
+class PointerModel:
+    """Writes its answer word by word, each time pointing at a word of the request or stopping.
+
+    The choice is a softmax over hashed features of each word and over the move from the word that
+    was written last. Place 0 of a request stands for stopping, and its words follow from place 1.
+    """
+
+    name = "pointer-64k"
+
+    def base_weights(self) -> np.ndarray:
+        """No knowledge at all: every choice is equally likely."""
+        return np.zeros(_WEIGHTS)
+
+    def encode(self, request: str, answer: str) -> tuple[np.ndarray, list[int]]:
+        """The features of each place, and the places of those answer words that the request has."""
+        words, places = ["", *request.lower().split()], [0]
+        for word in " ".join(filter(None, json.loads(answer))).lower().split():
+            onward = places[-1] + 1 if word in words[places[-1] + 1 :] else 0
+            if word in words:
+                places.append(words.index(word, onward))
+        return _features(words).ravel(), [*places[1:], 0]
+
+    def loss(self, weights: np.ndarray, batch: pa.RecordBatch) -> tuple[float, np.ndarray]:
+        """The negative log-likelihood of the answers, and its gradient."""
+        features = batch["context"].flatten().to_numpy().reshape(-1, _FEATURES_PER_WORD)
+        sizes = batch["context"].value_lengths().to_numpy() // _FEATURES_PER_WORD
+        chosen = batch["answer"].flatten().to_numpy()
+        chat = np.repeat(np.arange(len(sizes)), batch["answer"].value_lengths().to_numpy())
+
+        # One cell for each step of each answer and each place of its request.
+        first_word, first_cell = (sizes.cumsum() - sizes)[chat], sizes[chat].cumsum() - sizes[chat]
+        step = np.repeat(np.arange(len(chosen)), sizes[chat])
+        place = np.arange(len(step)) - first_cell[step]
+        word = first_word[step] + place
+        written_at = np.full(len(features), len(chosen))
+        np.minimum.at(written_at, first_word + chosen, np.arange(len(chosen)))
+        moves = _moves(place, np.roll(chosen, 1)[step], written_at[word] < step)
+
+        scores = weights[features].sum(axis=1)[word] + weights[moves]
+        scores -= np.maximum.reduceat(scores, first_cell)[step]
+        scores -= np.log(np.add.reduceat(np.exp(scores), first_cell))[step]
+        slopes = np.exp(scores)
+        slopes[first_cell + chosen] -= 1
+        by_feature = np.repeat(np.bincount(word, slopes), _FEATURES_PER_WORD)
+        gradient = np.bincount(np.r_[features.ravel(), moves], np.r_[by_feature, slopes], _WEIGHTS)
+        return -scores[first_cell + chosen].sum(), gradient
+
+    def reply(self, weights: np.ndarray, request: str) -> str:
+        """The likeliest words one after the other, as a JSON array; neighbours form one name."""
+        words = ["", *request.split()]
+        scores = weights[_features([word.lower() for word in words])].sum(axis=1)
+        names, last = [], 0
+        while place := np.argmax(scores + weights[_moves(np.arange(len(words)), last, False)]):
+            continues = names and place == last + 1
+            names.append(f"{names.pop()} {words[place]}" if continues else words[place])
+            scores[place], last = -np.inf, place
+        return json.dumps(names, ensure_ascii=False, separators=(",", ":"))
+
+
+def _features(words: list[str]) -> np.ndarray:
+    """Per word, the weights' indices for itself, two of its endings and its two neighbours."""
+    whole, short, long = (
+        np.array([zlib.crc32(word[start:].encode()) for word in words]) for start in (0, -3, -5)
+    )
+    hashes = np.column_stack([whole, short, long, np.roll(whole, 1), np.roll(whole, -1)])
+    return (_MOVES + (hashes + np.arange(_FEATURES_PER_WORD)) % (_WEIGHTS - _MOVES)).astype("int32")
+
+
+def _moves(place: np.ndarray, last: np.ndarray | int, again: np.ndarray | bool) -> np.ndarray:
+    return np.where(place == 0, _STOP, np.where(again, _AGAIN, np.clip(place - last, 0, _FAR)))

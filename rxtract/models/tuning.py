@@ -1,0 +1,120 @@
+"""Data-parallel tuning of a chat model by iterative parameter mixing.
+
+In each epoch every worker trains its own copy of the weights on its shard of the conversations, and
+Spark averages the changes (McDonald, Hall and Mann, NAACL 2010). Workers never wait for each other
+within an epoch, so a lost executor costs only its own shard's work.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Protocol
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rxtract.sources.storage import Scratch
+
+# The trainable weights are broadcast. A model with more than this should train an adapter.
+MAX_TRAINABLE_WEIGHTS = 1 << 25
+
+_ENCODED = pa.schema([("context", pa.list_(pa.int32())), ("answer", pa.list_(pa.int32()))])
+
+
+class ChatModel(Protocol):
+    """What tuning needs of a model. It is pickled, so frozen layers should be loaded lazily."""
+
+    name: str
+
+    def base_weights(self) -> np.ndarray:
+        """The trainable weights before tuning, as one vector."""
+
+    def encode(self, request: str, answer: str) -> tuple[Sequence[int], Sequence[int]]:
+        """The token ids of a request and of its answer."""
+
+    def loss(self, weights: np.ndarray, batch: pa.RecordBatch) -> tuple[float, np.ndarray]:
+        """The summed loss of the ``answer`` tokens given their ``context``, and its gradient."""
+
+    def reply(self, weights: np.ndarray, request: str) -> str:
+        """The model's answer to a request."""
+
+
+class Epoch(NamedTuple):
+    """The weights after an epoch, the mean token loss during it, and the held-out loss after it."""
+
+    weights: np.ndarray
+    train_loss: float | None
+    eval_loss: float | None
+
+
+@dataclass(frozen=True)
+class Tuner:
+    """A model and the settings with which it is tuned."""
+
+    model: ChatModel
+    workers: int
+    learning_rate: float
+    batch_size: int = 64
+
+    def epochs(self, weights: np.ndarray, train: DataFrame, held_out: DataFrame) -> Iterator[Epoch]:
+        """Tune on chat tables for as many epochs as the caller takes. They are encoded once."""
+        if weights.size > MAX_TRAINABLE_WEIGHTS:
+            raise ValueError(f"{weights.size} trainable weights are too many to broadcast")
+        with Scratch(train.sparkSession) as scratch:
+            train, held_out = (scratch.save(self._shards(chats)) for chats in (train, held_out))
+            while True:
+                weights, train_loss = self._pass(train, weights, self.learning_rate)
+                yield Epoch(weights, train_loss, self._pass(held_out, weights, 0.0)[1])
+
+    def _shards(self, chats: DataFrame) -> DataFrame:
+        def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                pairs = map(self.model.encode, *(column.to_pylist() for column in batch.columns))
+                rows = [{"context": context, "answer": answer} for context, answer in pairs]
+                yield pa.RecordBatch.from_pylist(rows, _ENCODED)
+
+        system, user, assistant = (F.col("messages")[index]["content"] for index in range(3))
+        return (
+            chats.where(assistant.isNotNull())
+            .repartition(self.workers, "example_id")
+            .sortWithinPartitions(F.xxhash64("example_id"))
+            .select(F.concat_ws("", system, user).alias("request"), assistant.alias("answer"))
+            .mapInArrow(encode, "context array<int>, answer array<int>")
+        )
+
+    def _pass(
+        self, shards: DataFrame, weights: np.ndarray, rate: float
+    ) -> tuple[np.ndarray, float | None]:
+        """The mean of the workers' weights, weighted by their tokens, and the mean token loss."""
+        shared = shards.sparkSession.sparkContext.broadcast(weights)
+        sums = (
+            shards.coalesce(self.workers)
+            .mapInArrow(lambda shard: [self._work(shard, shared.value, rate)], "at long, sum double")
+            .groupBy("at")
+            .agg(F.sum("sum").alias("sum"))
+            .toArrow()
+        )
+        shared.destroy()
+        totals = np.zeros(weights.size + 2)
+        totals[sums["at"].to_numpy()] = sums["sum"].to_numpy()
+        change, (loss, tokens) = totals[:-2], totals[-2:]
+        return (weights + change / tokens, float(loss / tokens)) if tokens else (weights, None)
+
+    def _work(
+        self, shard: Iterable[pa.RecordBatch], start: np.ndarray, rate: float
+    ) -> pa.RecordBatch:
+        """Run AdaGrad. Gives the sparse vector of the weighted changes, the loss and the tokens."""
+        weights, squares = start.copy(), np.full(start.size, 1.0)
+        loss, tokens = 0.0, 0
+        for rows in shard:
+            tokens += len(rows["answer"].flatten())
+            for first in range(0, rows.num_rows, self.batch_size):
+                batch_loss, gradient = self.model.loss(weights, rows.slice(first, self.batch_size))
+                loss += batch_loss
+                if rate:
+                    moved = np.flatnonzero(gradient)
+                    squares[moved] += gradient[moved] ** 2
+                    weights[moved] -= rate * gradient[moved] / np.sqrt(squares[moved])
+        sums = np.r_[(weights - start) * tokens, loss, tokens]
+        return pa.record_batch({"at": np.flatnonzero(sums), "sum": sums[sums != 0]})

@@ -1,6 +1,7 @@
 """Feeding stream jobs from files, and starting them."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -27,6 +28,8 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -53,7 +56,7 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.foreachBatch(self.write_batch).trigger(**trigger)
         # A query copies the session's settings when it starts.
-        with _settings(spark, settings):
+        with _STARTING, _settings(spark, settings):
             return writer.start(
                 outputMode=self.output_mode,
                 checkpointLocation=self.workspace.checkpoint_folder(self.name),

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rxtract.functions.times import seconds_between
 
-# Event types that matter: the two that mark a run's course, and the words that mark a failure.
-STARTED, COMPLETED = "STARTED", "COMPLETED"
+# Event types that mark a run's course, and the words that make any type a failure.
+STARTED, COMPLETED, TRAIN_FAILED = "STARTED", "COMPLETED", "TRAIN_FAILED"
 FAILURE_PATTERN = "FAILED|EXCEPTION"
 
 

@@ -3,7 +3,8 @@
 import itertools
 import secrets
 import time
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from typing import NamedTuple
 
@@ -15,11 +16,12 @@ from rxtract.operators.scoring import macro_means
 from rxtract.sources.dataset import SCHEMAS
 from rxtract.sources.local import local_rows
 from rxtract.sources.workspace import Workspace
+from rxtract.tracking.events import COMPLETED, STARTED, TRAIN_FAILED
 from rxtract.tracking.losses import EVAL_LOSS, TRAIN_LOSS, loss_writes, standing_writes
 from rxtract.tracking.runs import METRIC, PARAM, TEXT, WRITE_ORDER, is_active, search
 from rxtract.tracking.versions import FIRST_VERSION, next_versions, version_number
 
-RUNS, LOGS, VERSIONS = "experiment_runs", "run_logs", "model_versions"
+RUNS, LOGS, EVENTS, VERSIONS = "experiment_runs", "run_logs", "run_events", "model_versions"
 RUN_VALUES, MERGED_WRITES = "run_values", "run_value_writes"
 
 # The columns under which :meth:`Tracker.search` finds what :func:`evaluation` logs.
@@ -62,7 +64,7 @@ def evaluation(scored: DataFrame, **more: Column) -> list[Entry]:
 
 
 class Tracker:
-    """The runs of a workspace and the values logged to them."""
+    """The runs of a workspace, the values logged to them, and their events."""
 
     def __init__(self, workspace: Workspace):
         self._workspace = workspace
@@ -77,6 +79,11 @@ class Tracker:
         """Every value that was ever logged."""
         return self._workspace.read_or_empty(LOGS, SCHEMAS[LOGS])
 
+    @property
+    def events(self) -> DataFrame:
+        """The events of all training runs."""
+        return self._workspace.read_or_empty(EVENTS, SCHEMAS[EVENTS])
+
     def import_runs(self, runs: DataFrame) -> None:
         """Start from a copy of these runs, unless the workspace has runs of its own."""
         self._workspace.create_if_missing(RUNS, runs)
@@ -115,6 +122,22 @@ class Tracker:
         ]
         _append(self._workspace, LOGS, rows)
 
+    @contextmanager
+    def training(self, run_id: int) -> Iterator[None]:
+        """Record as events that the block starts, and that it completes or fails."""
+
+        def record(event_type: str, detail: str | None = None) -> None:
+            event = (time.time_ns(), run_id, _now(), _now(), event_type, detail)
+            _append(self._workspace, EVENTS, [event])
+
+        record(STARTED)
+        try:
+            yield
+        except Exception as error:
+            record(TRAIN_FAILED, ascii(error))
+            raise
+        record(COMPLETED)
+
     def has_logged(self, run_id: int, key: str) -> bool:
         """Whether the run has a value for this key."""
         matches = (F.col("run_id") == run_id) & (F.col("log_key") == key)
@@ -157,17 +180,16 @@ class Registry:
         """Give each unregistered row of ``(run_id, model_name, created_at)`` the next version."""
         self._workspace.append(VERSIONS, next_versions(models, self.versions))
 
-    def is_registered(self, run_id: int) -> bool:
-        """Whether the run has made a version."""
-        made = F.col("run_id") == run_id
-        return self._workspace.exists(VERSIONS) and not self.versions.where(made).isEmpty()
-
-    def register(self, model_name: str, run_id: int) -> None:
-        """Make one run's model the next version of ``model_name``."""
-        if not self.is_registered(run_id):
-            latest = self.latest(model_name)
-            number = latest.number + 1 if latest else FIRST_VERSION
-            _append(self._workspace, VERSIONS, [(model_name, str(number), run_id, _now())])
+    def register(self, model_name: str, run_id: int) -> str:
+        """The label of the run's version, which is the next of ``model_name`` if it has none yet."""
+        label = str(FIRST_VERSION)
+        if self._workspace.exists(VERSIONS):
+            if own := self.versions.where(F.col("run_id") == run_id).first():
+                return own.model_version
+            if latest := self.latest(model_name):
+                label = str(latest.number + 1)
+        _append(self._workspace, VERSIONS, [(model_name, label, run_id, _now())])
+        return label
 
     def latest(self, model_name: str) -> Row | None:
         """``number`` and ``run_id`` of the model's greatest positive version, if it has one."""

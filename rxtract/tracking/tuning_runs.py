@@ -1,0 +1,58 @@
+"""Tuning as a tracked run that can be resumed, and loading what it has registered."""
+
+from contextlib import closing
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from rxtract.inference.batch import TextModel
+from rxtract.models.tuning import ChatModel, Tuner
+from rxtract.names import CHAT_TABLES, EVAL_SPLIT, TRAIN_SPLIT
+from rxtract.sources.workspace import Workspace
+from rxtract.tracking.store import Registry, Tracker, metrics, params
+
+
+def tune(workspace: Workspace, run_id: int, tuner: Tuner, epochs: int, save_every: int) -> None:
+    """Tune on the workspace's chat tables, starting from the run's last saved epoch.
+
+    Every ``save_every`` epochs and after the last, the losses are logged and the weights saved.
+    """
+    tracker = Tracker(workspace)
+    done, weights = _saved_weights(workspace, run_id) or (0, tuner.model.base_weights())
+    if done >= epochs:
+        return
+    chats = [workspace.read(CHAT_TABLES[split]) for split in (TRAIN_SPLIT, EVAL_SPLIT)]
+    entries = params(
+        model=tuner.model.name, learning_rate=tuner.learning_rate, training_duration=f"{epochs}ep"
+    )
+    with tracker.training(run_id), closing(tuner.epochs(weights, *chats)) as results:
+        for number in range(done + 1, epochs + 1):
+            epoch = next(results)
+            entries += metrics(number, train_loss=epoch.train_loss, eval_loss=epoch.eval_loss)
+            if number % save_every == 0 or number == epochs:
+                tracker.log({run_id: entries})
+                _save_weights(workspace, run_id, number, epoch.weights)
+                entries = []
+
+
+def registered_model(workspace: Workspace, model_name: str, base_model: ChatModel) -> TextModel:
+    """The latest version of a tuned model, ready for batch inference."""
+    latest = Registry(workspace).latest(model_name)
+    if latest is None:
+        raise ValueError(f"{model_name!r} is not registered")
+    return partial(base_model.reply, _saved_weights(workspace, latest.run_id)[1])
+
+
+def _save_weights(workspace: Workspace, run_id: int, epoch: int, weights: np.ndarray) -> None:
+    table = pa.table({"position": np.arange(weights.size), "weight": weights})
+    rows = workspace.spark.createDataFrame(table).withColumn("epoch", F.lit(epoch))
+    workspace.overwrite(f"tuned_weights_{run_id}", rows)
+
+
+def _saved_weights(workspace: Workspace, run_id: int) -> tuple[int, np.ndarray] | None:
+    if not workspace.exists(f"tuned_weights_{run_id}"):
+        return None
+    saved = workspace.read(f"tuned_weights_{run_id}").toArrow().sort_by("position")
+    return saved["epoch"][0].as_py(), saved["weight"].to_numpy()

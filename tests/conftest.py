@@ -1,5 +1,6 @@
 """The session and the data folders that the tests share."""
 
+import contextlib
 import os
 
 import pytest
@@ -12,19 +13,18 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "rxtract-tests",
-        {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "4g",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-            "spark.sql.shuffle.partitions": "4",
-            # An awkward offset shows up any result that depends on the session's time zone.
-            "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {
+        "spark.master": "local[4]",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.shuffle.partitions": "4",
+        # An awkward offset shows up any result that depends on the session's time zone.
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    # Started elsewhere, the Python workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("session")):
+        session = build_session("rxtract-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,0 +1,76 @@
+"""Tuning a chat model. The conversations written out here are made up for the tests."""
+
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from rxtract.functions.cleaning import literal_list
+from rxtract.inference.batch import ask_model
+from rxtract.models.pointer import PointerModel
+from rxtract.models.tuning import Tuner
+from rxtract.operators.chat import chat_rows
+from rxtract.operators.scoring import macro_scores, with_scores
+from rxtract.plans.training import train_language_model
+from rxtract.sources.dataset import Dataset
+from rxtract.tracking.events import run_statuses
+from rxtract.tracking.store import Registry, Tracker
+from rxtract.tracking.tuning_runs import registered_model
+from tests.support import assert_same_rows, crashing
+
+MODEL = PointerModel()
+
+
+def encoded(conversations):
+    contexts, answers = zip(*(MODEL.encode(*conversation) for conversation in conversations))
+    return pa.record_batch({"context": list(contexts), "answer": list(answers)})
+
+
+def test_the_gradient_is_the_slope_of_the_loss():
+    batch = encoded([("a B c a", '["a","b c","a"]'), ("", "[]"), ("x y", '["absent",null,"y"]')])
+    assert MODEL.loss(MODEL.base_weights(), batch)[0] == pytest.approx(np.log(5**5 * 3**2))
+    weights, direction = np.random.default_rng(0).normal(size=(2, MODEL.base_weights().size))
+    ahead, behind = (MODEL.loss(weights + step * direction, batch)[0] for step in (1e-6, -1e-6))
+    assert (ahead - behind) / 2e-6 == pytest.approx(MODEL.loss(weights, batch)[1] @ direction)
+
+
+def test_the_held_out_loss_covers_every_conversation(spark, awkward_data):
+    data = Dataset(spark, awkward_data)
+    train = chat_rows(data.train_examples, "p ", "example_id")
+    held_out = chat_rows(data.eval_examples, "p ", "example_id")
+    turns = [[message.content for message in row.messages] for row in held_out.collect()]
+    batch = encoded((system + user, answer) for system, user, answer in turns if answer)
+    for epoch in islice(Tuner(MODEL, 3, 0.1).epochs(MODEL.base_weights(), train, held_out), 2):
+        total, _ = MODEL.loss(epoch.weights, batch)
+        assert epoch.eval_loss == pytest.approx(total / len(batch["answer"].flatten()))
+
+
+def test_the_registered_model_extracts_held_out_names(spark, sample_data, workspace):
+    curve = sorted(train_language_model(spark, sample_data, namespace=workspace.namespace).collect())
+    assert [(row.epoch, row.model_version) for row in curve] == [(n, "1") for n in range(1, 21)]
+    assert curve[-1].eval_loss < curve[0].eval_loss / 2
+    assert run_statuses(Tracker(workspace).events).first().status == "completed"
+
+    data = Dataset(spark, sample_data)
+    tuned = registered_model(workspace, "lab.drug_extraction_ft_pointer_64k", MODEL)
+    replies = ask_model(data.eval_examples, tuned, data.prompt())
+    scores = macro_scores(with_scores(replies, literal_list("reply"))).first()
+    assert scores.macro_precision >= 0.85 and scores.macro_recall >= 0.85
+
+
+def test_an_interrupted_run_ends_like_an_unbroken_one(spark, awkward_data, workspace):
+    settings = {"epochs": 3, "workers": 1, "save_every": 2}
+    with crashing(workspace, "overwrite", "tuned_weights", after=1):
+        train_language_model(spark, awkward_data, namespace=workspace.namespace, **settings)
+    unbroken = train_language_model(spark, awkward_data, **settings)
+    for _ in range(2):
+        resumed = train_language_model(spark, awkward_data, namespace=workspace.namespace, **settings)
+        assert_same_rows(resumed, unbroken)
+    assert Registry(workspace).versions.count() == 1
+    events = [row.event_type for row in sorted(Tracker(workspace).events.collect())]
+    assert events == ["STARTED", "TRAIN_FAILED", "STARTED", "COMPLETED"]
+
+
+def test_without_conversations_there_is_no_loss(spark, empty_data):
+    assert train_language_model(spark, empty_data, epochs=1).first()[:3] == (1, None, None)
