@@ -15,12 +15,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the named job, and write its result to ``--output`` or show its first rows."""
     options = vars(build_parser().parse_args(argv))
     job, data_dir = options.pop("job"), options.pop("data_dir")
-    output, show, location = options.pop("output"), options.pop("show"), options.pop("location", None)
+    output, show = options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("rxtract").setLevel(logging.INFO)
 
     spark = build_session(f"rxtract {job.__name__}")
-    if location:
+    if location := options.pop("location", None):
         options["namespace"] = Workspace(spark, options["namespace"], location).namespace
     result = job(spark, data_dir, **options)
     if output:

@@ -37,7 +37,7 @@ class ChatEndpoint:
             try:
                 return self._post(request)
             except OSError as error:
-                if isinstance(error, urllib.error.HTTPError) and error.code not in _PASSING_STATUSES:
+                if _is_lasting(error):
                     raise
             time.sleep(min(2.0**attempt, _LONGEST_PAUSE_SECONDS) * random.uniform(0.5, 1.0))
         return self._post(request)
@@ -79,3 +79,7 @@ def within_limit(model: TextModel, tokens_per_second: int | None, callers: int)
     """The model, slowed so that this many callers stay within a positive limit together."""
     limited = tokens_per_second is not None and tokens_per_second > 0
     return RateLimited(model, tokens_per_second / callers) if limited else model
+
+
+def _is_lasting(error: OSError) -> bool:
+    return isinstance(error, urllib.error.HTTPError) and error.code not in _PASSING_STATUSES

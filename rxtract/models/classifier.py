@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from rxtract.sources.local import local_rows
 from rxtract.sources.storage import Scratch
 
+_CASES = "terms array<string>, label boolean, count bigint"
+
 
 def named_features(**values: Column) -> Column:
     """An array of ``name=value`` texts. A null value is a feature too: the bare name."""
@@ -28,7 +30,7 @@ def endings(word: Column | str) -> dict[str, Column]:
 
 
 def word_shape(word: Column | str) -> Column:
-    """The word with each run of capitals as ``A``, of small letters as ``a``, of digits as ``0``."""
+    """The word with its runs of capitals, small letters and digits as ``A``, ``a`` and ``0``."""
     for run, mark in ((r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), (r"\d+", "0")):
         word = F.regexp_replace(word, run, mark)
     return word
@@ -44,12 +46,10 @@ class Classifier:
     def fit(
         cls, cases: DataFrame, buckets: int = 2**16, iterations: int = 12, penalty: float = 1e-4
     ) -> "Classifier":
-        """Learn from ``terms array<string>``, a boolean ``label`` and the ``count`` of each case."""
+        """Learn from ``terms array<string>``, a boolean ``label`` and each case's ``count``."""
         spark = cases.sparkSession
-        # One featureless case per class keeps the fit defined when a class, or all data, is missing.
-        prior = local_rows(
-            spark, [([], False, 1), ([], True, 1)], "terms array<string>, label boolean, count bigint"
-        )
+        # One featureless case per class keeps the fit defined when a class is missing.
+        prior = local_rows(spark, [([], False, 1), ([], True, 1)], _CASES)
         vectors = _hashed(cases.select(*prior.columns).unionByName(prior.coalesce(1)), buckets)
         learner = LogisticRegression(
             weightCol="count", maxIter=iterations, regParam=penalty, standardization=False

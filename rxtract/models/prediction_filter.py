@@ -41,7 +41,7 @@ def _candidates(replies: DataFrame) -> DataFrame:
     text = F.concat(space, F.regexp_replace(F.lower(or_empty("sentence")), r"\s+", " "), space)
     entity, start = F.col("entity"), F.col("start")
     left, right = F.left("text", start - 1), F.substr("text", start + F.length(entity) + 2)
-    occurrence = F.when(start > 0, "word").when(F.contains("text", entity), "part").otherwise("none")
+    occurrence = F.when(start > 0, "word").when(F.contains("text", entity), "part")
     return (
         explode_items(replies.withColumn("text", text), name_set(strict_list("reply")), "entity")
         .withColumn("start", F.instr("text", F.concat(space, entity, space)))

@@ -88,16 +88,13 @@ class Tuner:
     ) -> tuple[np.ndarray, float | None]:
         """The mean of the workers' weights, weighted by their tokens, and the mean token loss."""
         shared = shards.sparkSession.sparkContext.broadcast(weights)
-        sums = (
-            shards.coalesce(self.workers)
-            .mapInArrow(lambda shard: [self._work(shard, shared.value, rate)], "at long, sum double")
-            .groupBy("at")
-            .agg(F.sum("sum").alias("sum"))
-            .toArrow()
+        parts = shards.coalesce(self.workers).mapInArrow(
+            lambda shard: [self._work(shard, shared.value, rate)], "index bigint, value double"
         )
+        sums = parts.groupBy("index").agg(F.sum("value").alias("value")).toArrow()
         shared.destroy()
         totals = np.zeros(weights.size + 2)
-        totals[sums["at"].to_numpy()] = sums["sum"].to_numpy()
+        totals[sums["index"].to_numpy()] = sums["value"].to_numpy()
         change, (loss, tokens) = totals[:-2], totals[-2:]
         return (weights + change / tokens, float(loss / tokens)) if tokens else (weights, None)
 
@@ -117,4 +114,4 @@ class Tuner:
                     squares[moved] += gradient[moved] ** 2
                     weights[moved] -= rate * gradient[moved] / np.sqrt(squares[moved])
         sums = np.r_[(weights - start) * tokens, loss, tokens]
-        return pa.record_batch({"at": np.flatnonzero(sums), "sum": sums[sums != 0]})
+        return pa.record_batch({"index": np.flatnonzero(sums), "value": sums[sums != 0]})

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rxtract.functions.cleaning import list_for_kind
 from rxtract.functions.metrics import entity_set, ratio
-from rxtract.functions.text import no_items
+from rxtract.functions.text import no_items, tokens
+from rxtract.names import TRUTH
 from rxtract.operators.predictions import PREDICTION_KEY, answers, distinct_calls, with_model_kind
 from rxtract.operators.scoring import with_scores
 from rxtract.sources.storage import materialize
@@ -40,16 +41,8 @@ def pairwise_agreement(predictions: DataFrame) -> DataFrame:
 
 def majority_vote(predictions: DataFrame, examples: DataFrame) -> DataFrame:
     """Per example: the names that more than half of its voters give, and their scores."""
-    # Among sorted votes a name has the majority if it still stands half of the voters further on.
-    half = F.shiftright("voter_count", 1)
-    winners = F.filter("votes", lambda name, index: name == F.get("votes", index + half))
-    voted = (
-        _answers_by_example(predictions)
-        .withColumn("voter_count", F.size("answers"))
-        .withColumn("votes", F.sort_array(F.flatten("answers.names")))
-        .select("example_id", "voter_count", F.array_distinct(winners).alias("voted_entities"))
-    )
-    return with_scores(examples.join(voted, "example_id", "left"), "voted_entities").select(
+    voted = examples.join(_votes(predictions), "example_id", "left")
+    return with_scores(voted, "voted_entities").select(
         "example_id",
         F.zeroifnull("voter_count").alias("voter_count"),
         F.coalesce("voted_entities", no_items()).alias("voted_entities"),
@@ -58,6 +51,20 @@ def majority_vote(predictions: DataFrame, examples: DataFrame) -> DataFrame:
     )
 
 
+def unannotated_consensus(predictions: DataFrame, examples: DataFrame, min_votes: int) -> DataFrame:
+    """The words of each sentence that most voters give as a name but no annotation covers."""
+    entity = F.col("entity")
+    vote_count = F.size("votes") - F.size(F.array_remove("votes", entity))
+    annotated = tokens(F.lower(F.array_join(TRUTH, " ")))
+    unannotated = F.array_except(tokens(F.lower("sentence")), annotated)
+    return (
+        examples.join(_votes(predictions), "example_id")
+        .withColumn("entity", F.explode(F.array_intersect("voted_entities", unannotated)))
+        .select("example_id", entity, vote_count.alias("vote_count"), "voter_count")
+        .where(F.col("vote_count") >= min_votes)
+    )
+
+
 def answer_stability(replies: DataFrame, endpoints: DataFrame) -> DataFrame:
     """For each question that an endpoint answered more than once: how alike the answers are.
 
@@ -104,6 +111,18 @@ def _answers_by_example(predictions: DataFrame) -> DataFrame:
     return named.groupBy("example_id").agg(gathered.alias("answers"))
 
 
+def _votes(predictions: DataFrame) -> DataFrame:
+    # Among sorted votes a name has the majority if it still stands half of the voters further on.
+    half = F.shiftright("voter_count", 1)
+    winners = F.filter("votes", lambda name, index: name == F.get("votes", index + half))
+    return (
+        _answers_by_example(predictions)
+        .withColumn("voter_count", F.size("answers"))
+        .withColumn("votes", F.sort_array(F.flatten("answers.names")))
+        .withColumn("voted_entities", F.array_distinct(winners))
+    )
+
+
 def _ballot_counts(predictions: DataFrame) -> DataFrame:
     names = F.array_distinct(F.flatten("answers.names"))
     supporting = F.filter("answers", lambda one: F.array_contains(one["names"], F.col("name")))

@@ -8,7 +8,8 @@ from rxtract.relational.components import connected_components
 from rxtract.relational.joins import salt, with_group_totals
 from rxtract.sources.storage import materialize
 
-# Shorter names are too easily one edit from an unrelated one.
+# Shorter names are too easily one edit from an unrelated one. This also leaves out null items,
+# which scored rows spell as "none".
 MIN_NAME_CHARS = 6
 
 

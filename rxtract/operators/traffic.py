@@ -1,4 +1,4 @@
-"""Speed, load and idle time of the serving endpoints, from their request log."""
+"""Speed, load, cost and idle time of the serving endpoints, from their request log."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from rxtract.functions.times import (
     utc_minute,
 )
 from rxtract.names import STATUS_THROTTLED
-from rxtract.operators.predictions import distinct_calls, succeeded
+from rxtract.operators.predictions import answers, distinct_calls, succeeded
 from rxtract.relational.ordering import exact_percentiles
 from rxtract.sources.storage import materialize
 
@@ -69,9 +69,8 @@ def daily_latency(replies: DataFrame) -> DataFrame:
 def throughput_by_minute(replies: DataFrame, endpoints: DataFrame) -> DataFrame:
     """Per endpoint and minute: calls, throttled calls, tokens and the used share of the limit."""
     minute = utc_minute("requested_at").alias("minute_start")
-    tokens = F.zeroifnull("input_tokens").cast("bigint") + F.zeroifnull("output_tokens")
     minutes = (
-        distinct_calls(replies, "endpoint_name", minute, "status_code", tokens.alias("tokens"))
+        distinct_calls(replies, "endpoint_name", minute, "status_code", _tokens())
         .groupBy("endpoint_name", "minute_start")
         .agg(
             F.count("*").alias("call_count"),
@@ -87,6 +86,21 @@ def throughput_by_minute(replies: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
 
 
+def token_costs(replies: DataFrame, scored: DataFrame) -> DataFrame:
+    """Per endpoint: the tokens that its ``scored`` predictions took, per correctly found name."""
+    costs = distinct_calls(answers(replies), _tokens())
+    return (
+        scored.join(costs, "reply_id")
+        .groupBy("endpoint_name")
+        .agg(
+            F.count("*").alias("example_count"),
+            F.sum("tp").alias("found_count"),
+            F.sum("tokens").alias("token_count"),
+            F.try_divide(F.sum("tokens"), F.sum("tp")).alias("tokens_per_found_name"),
+        )
+    )
+
+
 def active_periods(replies: DataFrame, idle_seconds: int) -> DataFrame:
     """Each endpoint's busy periods, which end when it has been idle for over ``idle_seconds``.
 
@@ -121,5 +135,10 @@ def active_periods(replies: DataFrame, idle_seconds: int) -> DataFrame:
     )
 
 
+def _tokens() -> Column:
+    total = F.zeroifnull("input_tokens").cast("bigint") + F.zeroifnull("output_tokens")
+    return total.alias("tokens")
+
+
 def _timed() -> Column:
     return succeeded() & (F.col("latency_ms") >= 0)

@@ -1,4 +1,4 @@
-"""Jobs that compare the served models with each other instead of with the annotations."""
+"""Jobs that build on how far the served models agree with each other."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,19 @@ def ensemble_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.majority_vote(predictions, data.eval_examples)
 
 
+def suspected_annotation_gaps(
+    spark: SparkSession, data_dir: str, *, min_votes: int = 3
+) -> DataFrame:
+    """List the words that most models take for a drug although annotators did not mark them.
+
+    A name that annotators overlooked counts against every model that finds it, so these are the
+    labels to review first.
+    """
+    data = Dataset(spark, data_dir)
+    predictions = latest_predictions(data.replies, data.endpoints)
+    return agreement.unannotated_consensus(predictions, data.examples(), min_votes)
+
+
 def reply_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often an endpoint gives the same answer when it is asked the same again."""
     data = Dataset(spark, data_dir)

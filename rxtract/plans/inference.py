@@ -39,17 +39,20 @@ def resumable_batch_inference(
     model: TextModel = long_words,
     prompt: str = STANDARD_PROMPT,
     waves: int = 2,
+    restart_after: int = 1,
 ) -> DataFrame:
     """Apply any text model to every incoming sentence and save each outcome once.
 
-    The job stops after the first of the ``waves`` and then starts over, which picks up the
-    sentences that ``feed_replies`` does not hold yet, just as a restart after a crash does.
+    The work is saved in ``waves``, and only sentences that ``feed_replies`` lacks are sent. To show
+    that a restart is safe, the job stops and starts over after ``restart_after`` waves; with 0 it
+    runs straight through.
     """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
     feed = data.table("incoming_sentences")
     task = (workspace, FEED_REPLIES, feed, "sentence_id", model, data.prompt(prompt))
-    run_inference(*task, waves=waves, stop_after=1)
-    run_inference(*task, waves=max(waves - 1, 1))
+    if restart_after:
+        run_inference(*task, waves=waves, stop_after=restart_after)
+    run_inference(*task, waves=max(waves - restart_after, 1))
     return workspace.read(FEED_REPLIES).drop("error")
 
 
@@ -67,9 +70,9 @@ def served_model_inference(
 ) -> DataFrame:
     """Send every evaluation sentence to a served chat model and save each raw reply once.
 
-    ``callers`` tasks post to ``url`` and share the endpoint's provisioned tokens per second. Without
-    a ``url`` the job is a rehearsal: an offline model answers, no limit applies, and the replies go
-    to a table of their own. ``answered_by`` tells which it was.
+    ``callers`` tasks post to ``url`` and share the endpoint's provisioned tokens per second.
+    Without a ``url`` the job is a rehearsal: an offline model answers, no limit applies, and the
+    replies go to a table of their own. ``answered_by`` tells which it was.
     """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
     served = data.endpoint(endpoint)

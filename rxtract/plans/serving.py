@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxtract.names import BASELINE_ENDPOINT
 from rxtract.operators import traffic
+from rxtract.operators.predictions import scored_predictions
 from rxtract.sources.dataset import Dataset
 
 
 def processing_time_comparison(
     spark: SparkSession, data_dir: str, *, baseline: str = BASELINE_ENDPOINT
 ) -> DataFrame:
-    """Compare the endpoints' failures and exact latencies, to see whether tuning made them faster."""
+    """Compare the endpoints' failures and exact latencies, to see if tuning made them faster."""
     return traffic.latency_comparison(Dataset(spark, data_dir).replies, baseline)
 
 
@@ -25,6 +26,13 @@ def endpoint_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.throughput_by_minute(data.replies, data.endpoints)
 
 
+def endpoint_token_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the tokens that each endpoint spends per true name found in the evaluation split."""
+    data = Dataset(spark, data_dir)
+    scored = scored_predictions(data.replies, data.endpoints, data.eval_examples)
+    return traffic.token_costs(data.replies, scored)
+
+
 def endpoint_active_periods(
     spark: SparkSession, data_dir: str, *, idle_minutes: int = 30
 ) -> DataFrame:

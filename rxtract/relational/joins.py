@@ -20,6 +20,11 @@ def salt(row_id: Column | str, pieces: Column | int = MAX_PIECES) -> Column:
     return F.pmod(F.xxhash64(row_id), F.lit(pieces)).cast("int")
 
 
+def every_salt(pieces: Column | int = MAX_PIECES) -> Column:
+    """Repeats a row with each number that :func:`salt` can give."""
+    return F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)))
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], piece: Column, **totals: Total
 ) -> DataFrame:
@@ -64,7 +69,7 @@ def join_skewed(
     for value, count in hot:
         size = min(count // ROWS_PER_PIECE, MAX_PIECES)
         pieces = F.when(F.col(key).eqNullSafe(value), size).otherwise(pieces)
-    copies = lookup.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    copies = lookup.withColumn("piece", every_salt(pieces))
     salted = rows.withColumn("piece", salt(row_id, pieces))
     return salted.join(copies, [key, "piece"], how).drop("piece")
 

@@ -7,7 +7,7 @@ reach the scan. A settings table that turns out to be larger is joined instead.
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rxtract.relational.joins import MAX_PIECES, salt
+from rxtract.relational.joins import every_salt, salt
 
 MAX_INLINE_SETTINGS = 100
 
@@ -27,12 +27,12 @@ def for_each_setting(rows: DataFrame, settings: DataFrame, row_id: str) -> DataF
     """Every row once per setting, with that setting's columns."""
     few = _if_few(settings)
     if not few:
-        copies = settings.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(MAX_PIECES - 1))))
+        copies = settings.withColumn("piece", every_salt())
         pieces = rows.withColumn("piece", salt(row_id))
         return pieces.join(copies.hint("merge"), "piece").drop("piece")
 
     def constant(row: Row) -> Column:
-        return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in settings.schema])
+        return F.struct(*map(F.lit, row)).cast(settings.schema)
 
     return rows.select("*", F.inline(F.array(*map(constant, few))))
 

@@ -15,6 +15,8 @@ _SCHEMA = f"sentence string, {TRUTH} string, {STORED_PREDICTION} string"
 
 # A header line, | between fields, and quoted fields that may span lines.
 _FORMAT = {"header": True, "sep": "|", "multiLine": True, "quote": '"', "escape": "\\"}
+# Both are allocated per file. Surplus fields are dropped, but only after they have been counted.
+_BUFFERS = {"inputBufferSize": 1 << 16, "maxColumns": 1 << 17}
 
 
 def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +25,7 @@ def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
     ``file_id`` is the number after the last ``file_id=`` in a file's path, if there is one. Records
     can span lines, so files are read in parallel but each by one task.
     """
-    reader = spark.read.schema(_SCHEMA).options(**_FORMAT, inputBufferSize=1 << 16)
+    reader = spark.read.schema(_SCHEMA).options(**_FORMAT, **_BUFFERS)
     file_id = F.regexp_extract("_metadata.file_path", r".*file_id=(-?\d+)", 1).try_cast("bigint")
     return reader.csv(folder, recursiveFileLookup=True).select(
         file_id.alias("file_id"),
@@ -33,7 +35,7 @@ def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_result_files(exports: DataFrame, folder: str) -> None:
-    """Lay each non-null ``file_text`` out as a file of its own, with its ``file_id`` in the path."""
+    """Lay each non-null ``file_text`` out as its own file, with its ``file_id`` in the path."""
     spark = exports.sparkSession
     # Creating a file costs far more than its bytes suggest, so all task slots should share in it.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -47,6 +47,10 @@ class Workspace:
         self.location = unquote(spark.catalog.getDatabase(self._prefix).locationUri)
         self._attach_stored_tables()
 
+    def use(self) -> None:
+        """Make this the session's current namespace, so that SQL can name its tables plainly."""
+        self.spark.sql(f"USE {self._prefix}")
+
     def qualified(self, table: str) -> str:
         """The table's name for use in SQL."""
         return f"{self._prefix}.{_quoted_name(table)}"
@@ -95,15 +99,14 @@ class Workspace:
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matched by column name, to the table; the first rows create it."""
         folder = self.folder_of(table)
-        if folder is None:
+        if folder:
+            # An insert by name would first list all the files that the table has.
+            _conformed(rows, self._schema(folder)).write.parquet(folder, mode="append")
+            self._point(table, folder)
+        elif self.exists(table):
+            _conformed(rows, self.read(table).schema).write.insertInto(self.qualified(table))
+        else:
             self._create(table, self._write(table, rows, {}))
-            return
-        schema = self._schema(folder)
-        if not _same_types(schema, rows.schema):
-            rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
-        # An insert by name would first list all the files that the table has.
-        rows.write.parquet(folder, mode="append")
-        self._point(table, folder)
 
     def overwrite_export(self, name: str, write: Callable[[str], None]) -> str:
         """Replace a set of files that other programs read, and return the folder that holds them.
@@ -169,6 +172,12 @@ def table_name(*parts: str) -> str:
     return f"{readable}_{zlib.crc32(repr(parts).encode()):08x}"
 
 
+def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    if _same_types(rows.schema, schema):
+        return rows
+    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+
+
 def _same_types(one: StructType, other: StructType) -> bool:
     return one.simpleString() == other.simpleString()
 

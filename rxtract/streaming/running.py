@@ -47,7 +47,7 @@ class StreamJob:
     def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Process what has arrived and stop or, given an interval, keep running.
 
-        ``partitions`` overrides the session's shuffle partitions; the first start fixes it for good.
+        ``partitions`` overrides the session's shuffle partitions. The first start fixes them.
         """
         spark = self.workspace.spark
         settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
@@ -75,10 +75,11 @@ class Feed:
         """Follow a folder of files where it lies. A single file is first cut into deliveries."""
         spark, folder, partitions = dataset.spark, dataset.path(table), None
         if not StoragePath(spark, folder).is_folder():
-            size, deliveries = dataset.table(table).count(), f"{table}_deliveries"
+            rows, deliveries = dataset.table(table), f"{table}_deliveries"
+            size = rows.count()
             if not workspace.exists(deliveries):
                 rows_per_file = min(math.ceil(size / MIN_BATCHES), _ROWS_PER_TASK)
-                workspace.overwrite(deliveries, dataset.table(table), maxRecordsPerFile=rows_per_file)
+                workspace.overwrite(deliveries, rows, maxRecordsPerFile=rows_per_file)
             folder = workspace.folder_of(deliveries)
             most = int(spark.conf.get("spark.sql.shuffle.partitions"))
             partitions = min(size // _ROWS_PER_TASK + 1, most)

@@ -59,8 +59,9 @@ def texts(files: Mapping[str, str | None]) -> list[Entry]:
 
 def evaluation(scored: DataFrame, **more: Column) -> list[Entry]:
     """Entries for the number of scored rows, their macro scores and any ``more`` aggregates."""
+    keys = ["example_count", "precision", "recall", *more]
     values = scored.agg(F.count("*"), *macro_means(), *more.values()).first()
-    return metrics(**dict(zip(["example_count", "precision", "recall", *more], values, strict=True)))
+    return metrics(**dict(zip(keys, values, strict=True)))
 
 
 class Tracker:
@@ -181,7 +182,7 @@ class Registry:
         self._workspace.append(VERSIONS, next_versions(models, self.versions))
 
     def register(self, model_name: str, run_id: int) -> str:
-        """The label of the run's version, which is the next of ``model_name`` if it has none yet."""
+        """The label of the run's version: the next one of ``model_name`` if it has none yet."""
         label = str(FIRST_VERSION)
         if self._workspace.exists(VERSIONS):
             if own := self.versions.where(F.col("run_id") == run_id).first():

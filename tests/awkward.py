@@ -1,244 +1,247 @@
-"""A small data set that is made up for the tests, its damaged texts included.
+"""A\u0020small\u0020data\u0020set\u0020that\u0020is\u0020made\u0020up\u0020for\u0020the\u0020tests,\u0020its\u0020damaged\u0020texts\u0020included.
 
-Values come from short lists, so ties, copies, nulls and boundary values are the rule, and one
-example, run, experiment and model each hold about a third of their table.
+Values\u0020come\u0020from\u0020short\u0020lists,\u0020so\u0020ties,\u0020copies,\u0020nulls\u0020and\u0020boundary\u0020values\u0020are\u0020the\u0020rule,\u0020and\u0020one
+example,\u0020run,\u0020experiment\u0020and\u0020model\u0020each\u0020hold\u0020about\u0020a\u0020third\u0020of\u0020their\u0020table.
 """
 
-import json
-import random
-from datetime import datetime, timedelta, timezone
+import\u0020json
+import\u0020random
+from\u0020datetime\u0020import\u0020datetime,\u0020timedelta,\u0020timezone
 
-START = datetime(2025, 3, 16, 22, tzinfo=timezone.utc)
-NAN, INFINITY = float("nan"), float("inf")
+START\u0020=\u0020datetime(2025,\u00203,\u002016,\u002022,\u0020tzinfo=timezone.utc)
+NAN,\u0020INFINITY\u0020=\u0020float("nan"),\u0020float("inf")
 
-NAMES = [
-    *("alvorix", "Alvorix", "alvorex", "alvorixe", "belzumel", "β-cetuxole", "γ-cetuxole"),
-    *("3'-doravex", "2,4-elpane", "fenbrastin sulfate", "𝛼-golvex", "none", "Éstrelin"),
+NAMES\u0020=\u0020[
+\u0020\u0020\u0020\u0020*("alvorix",\u0020"Alvorix",\u0020"alvorex",\u0020"alvorixe",\u0020"belzumel",\u0020"β-cetuxole",\u0020"γ-cetuxole"),
+\u0020\u0020\u0020\u0020*("3'-doravex",\u0020"2,4-elpane",\u0020"fenbrastin\u0020sulfate",\u0020"𝛼-golvex",\u0020"none",\u0020"Éstrelin"),
 ]
-FILLERS = ["The", "with", ",", ".", "dose", "Rose", '"quoted"', "back\\slash", "a|b", "None"]
-SPACES = [" ", " ", " ", "  ", "\t", "\n", "\x0b", " "]
-
-ODD_REPLIES = [
-    *(None, "", " ", "[]", "[ ]", "[,]", "[alvorix, ]", "[alvorix ,belzumel]", "[[alvorix]"),
-    *("[alvorix]\n", "[alvorix]\r\n", "[alvorix] ", "[alvorix]\n\n", " [alvorix]", "] ["),
-    *('["alvorix",]', '["alvorix" "e"]', "['alvorix' 'belzumel']", "('alvorix',)", "'none'"),
-    *('["alvorix", None, True, 25]', '["alvorix", null]', '[["alvorix", "belzumel"]]', "{[]:1}"),
-    *('{"drugs": ["alvorix"]}', 'Sure: ["alvorix"].', '["alvorix', '["\\u03b2-cetuxole"]', "Sorry"),
-    '[\n  "belzumel"\n]',
-    json.dumps(["alvorix", "belzumel"] * 3_000),
+FILLERS\u0020=\u0020["The",\u0020"with",\u0020",",\u0020".",\u0020"dose",\u0020"Rose",\u0020'"quoted"',\u0020"back\\slash",\u0020"a|b",\u0020"None"]
+SPACES\u0020=\u0020["\u0020",\u0020"\u0020",\u0020"\u0020",\u0020"\u0020\u0020",\u0020"\t",\u0020"\n",\u0020"\x0b",\u0020"\u00a0"]
+
+ODD_REPLIES\u0020=\u0020[
+\u0020\u0020\u0020\u0020*(None,\u0020"",\u0020"\u0020",\u0020"[]",\u0020"[\u0020]",\u0020"[,]",\u0020"[alvorix,\u0020]",\u0020"[alvorix\u0020,belzumel]",\u0020"[[alvorix]"),
+\u0020\u0020\u0020\u0020*("[alvorix]\n",\u0020"[alvorix]\r\n",\u0020"[alvorix] ",\u0020"[alvorix]\n\n",\u0020"\u0020[alvorix]",\u0020"]\u0020["),
+\u0020\u0020\u0020\u0020*('["alvorix",]',\u0020'["alvorix"\u0020"e"]',\u0020"['alvorix'\u0020'belzumel']",\u0020"('alvorix',)",\u0020"'none'"),
+\u0020\u0020\u0020\u0020*('["alvorix",\u0020None,\u0020True,\u002025]',\u0020'["alvorix",\u0020null]',\u0020'[["alvorix",\u0020"belzumel"]]',\u0020"{[]:1}"),
+\u0020\u0020\u0020\u0020*('{"drugs":\u0020["alvorix"]}',\u0020'Sure:\u0020["alvorix"].',\u0020'["alvorix',\u0020'["\\u03b2-cetuxole"]',\u0020"Sorry"),
+\u0020\u0020\u0020\u0020'[\n\u0020\u0020"belzumel"\n]',
+\u0020\u0020\u0020\u0020json.dumps(["alvorix",\u0020"belzumel"]\u0020*\u00203_000),
 ]
 
-ODD_LINES = [
-    *(None, "", " \t", "404", "null", "[]", "not json", '{"sentence": "cut', '{"sentence": "s"}'),
-    '{"sentence": null, "spans": []}',
-    '{"sentence": 5, "spans": []}',
-    '{"sentence": "s", "spans": "alvorix"}',
-    '{"sentence": "s", "spans": ["alvorix"]}',
-    '{"sentence": "s", "spans": [null]}',
-    '{"sentence": "s", "spans": [{"text": 7}]}',
-    '{"sentence": "s", "spans": [{"text": "a"}, {"start": 1}]}',
-    '{"sentence": "s", "spans": [{"text": "a", "start": "x"}], "end_mark": [1]}',
-    '{"sentence": "s", "spans": []} trailing',
-    '{"sentence": "s", "spans": []}]',
-    '{"sentence": "s", "spans": []},{"sentence": "t", "spans": []}',
-    '{"sentence": "s", "spans": []}\r\n{"sentence": "t", "spans": []}\n\nrest',
-    '[{"sentence": "s", "spans": []}]',
-    "{'sentence': 's', 'spans': []}",
-    '{"Sentence": "s", "spans": []}',
-    '  {"spans": [], "sentence": ""} ',
+ODD_LINES\u0020=\u0020[
+\u0020\u0020\u0020\u0020*(None,\u0020"",\u0020"\u0020\t",\u0020"404",\u0020"null",\u0020"[]",\u0020"not\u0020json",\u0020'{"sentence":\u0020"cut',\u0020'{"sentence":\u0020"s"}'),
+\u0020\u0020\u0020\u0020'{"sentence":\u0020null,\u0020"spans":\u0020[]}',
+\u0020\u0020\u0020\u0020'{"sentence":\u00205,\u0020"spans":\u0020[]}',
+\u0020\u0020\u0020\u0020'{"sentence":\u0020"s",\u0020"spans":\u0020"alvorix"}',
+\u0020\u0020\u0020\u0020'{"sentence":\u0020"s",\u0020"spans":\u0020["alvorix"]}',
+\u0020\u0020\u0020\u0020'{"sentence":\u0020"s",\u0020"spans":\u0020[null]}',
+\u0020\u0020\u0020\u0020'{"sentence":\u0020"s",\u0020"spans":\u0020[{"text":\u00207}]}',
+\u0020\u0020\u0020\u0020'{"sentence":\u0020"s",\u0020"spans":\u0020[{"text":\u0020"a"},\u0020{"start":\u00201}]}',
+\u0020\u0020\u0020\u0020'{"sentence":\u0020"s",\u0020"spans":\u0020[{"text":\u0020"a",\u0020"start":\u0020"x"}],\u0020"end_mark":\u0020[1]}',
+\u0020\u0020\u0020\u0020'{"sentence":\u0020"s",\u0020"spans":\u0020[]}\u0020trailing',
+\u0020\u0020\u0020\u0020'{"sentence":\u0020"s",\u0020"spans":\u0020[]}]',
+\u0020\u0020\u0020\u0020'{"sentence":\u0020"s",\u0020"spans":\u0020[]},{"sentence":\u0020"t",\u0020"spans":\u0020[]}',
+\u0020\u0020\u0020\u0020'{"sentence":\u0020"s",\u0020"spans":\u0020[]}\r\n{"sentence":\u0020"t",\u0020"spans":\u0020[]}\n\nrest',
+\u0020\u0020\u0020\u0020'[{"sentence":\u0020"s",\u0020"spans":\u0020[]}]',
+\u0020\u0020\u0020\u0020"{'sentence':\u0020's',\u0020'spans':\u0020[]}",
+\u0020\u0020\u0020\u0020'{"Sentence":\u0020"s",\u0020"spans":\u0020[]}',
+\u0020\u0020\u0020\u0020'\u0020\u0020{"spans":\u0020[],\u0020"sentence":\u0020""}\u0020',
 ]
 
-HEADER = "sentence|human_annotated_entities|baseline_predictions_cleaned"
-RECORDS = [
-    "plain|['a' 'b']|[a, b]",
-    "\"two\nlines | \\\"quoted\\\" \\\\\"|\"['a'\n 'b']\"|['a', 'b']",
-    '"ends in a backslash\\\\"|[a]|[b]',
-    '"\n\nblank lines inside\n"|[a]|[b]',
-    "back\\slash|[a]",
-    "four|[a]|[b]|[c]",
-    " padded | [a]|[a] ",
-    "#no comment|[ ]|Sure: [a]",
-    '""||',
-    "||",
-    " ",
-    "",
-    "β 𝛼|[β]|[]",
+HEADER\u0020=\u0020"sentence|human_annotated_entities|baseline_predictions_cleaned"
+RECORDS\u0020=\u0020[
+\u0020\u0020\u0020\u0020"plain|['a'\u0020'b']|[a,\u0020b]",
+\u0020\u0020\u0020\u0020"\"two\nlines\u0020|\u0020\\\"quoted\\\"\u0020\\\\\"|\"['a'\n\u0020'b']\"|['a',\u0020'b']",
+\u0020\u0020\u0020\u0020'"ends\u0020in\u0020a\u0020backslash\\\\"|[a]|[b]',
+\u0020\u0020\u0020\u0020'"\n\nblank\u0020lines\u0020inside\n"|[a]|[b]',
+\u0020\u0020\u0020\u0020"back\\slash|[a]",
+\u0020\u0020\u0020\u0020"four|[a]|[b]|[c]",
+\u0020\u0020\u0020\u0020"\u0020padded\u0020|\u0020[a]|[a]\u0020",
+\u0020\u0020\u0020\u0020"#no\u0020comment|[\u0020]|Sure:\u0020[a]",
+\u0020\u0020\u0020\u0020'""||',
+\u0020\u0020\u0020\u0020"||",
+\u0020\u0020\u0020\u0020"\u0020",
+\u0020\u0020\u0020\u0020"",
+\u0020\u0020\u0020\u0020"β\u0020𝛼|[β]|[]",
 ]
 
-ENDPOINTS = [
-    ("baseline_small", "baseline", "hub.small", 9, 100, True),
-    ("baseline_large", "baseline", "hub.unregistered", None, None, False),
-    ("tuned_small", "tuned", "lab.drug_extraction_ft_mini_1b", 2, 0, True),
-    ("Tuned_spare", "tuned", "lab.drug_extraction_ft_mini_1b", 10, -5, True),
-    ("distilled", "other", "hub.small", 10, 22_000, True),
+ENDPOINTS\u0020=\u0020[
+\u0020\u0020\u0020\u0020("baseline_small",\u0020"baseline",\u0020"hub.small",\u00209,\u0020100,\u0020True),
+\u0020\u0020\u0020\u0020("baseline_large",\u0020"baseline",\u0020"hub.unregistered",\u0020None,\u0020None,\u0020False),
+\u0020\u0020\u0020\u0020("tuned_small",\u0020"tuned",\u0020"lab.drug_extraction_ft_mini_1b",\u00202,\u00200,\u0020True),
+\u0020\u0020\u0020\u0020("Tuned_spare",\u0020"tuned",\u0020"lab.drug_extraction_ft_mini_1b",\u002010,\u0020-5,\u0020True),
+\u0020\u0020\u0020\u0020("distilled",\u0020"other",\u0020"hub.small",\u002010,\u002022_000,\u0020True),
+]
+PROMPTS\u0020=\u0020[
+\u0020\u0020\u0020\u0020("standard",\u0020"\nList\u0020the\u0020pharmaceuticals;\u0020don't\u0020use\u0020{x},\u0020\\\u0020or\u0020100%\u0020β.\n"),
+\u0020\u0020\u0020\u0020("terse",\u0020""),
 ]
-PROMPTS = [("standard", "\nList the pharmaceuticals; don't use {x}, \\ or 100% β.\n"), ("terse", "")]
 
-LABELS = ["1", "2", "9", "10", "007", "7", "+7", " 3 ", "0", "-5", "v3", "2.0", "", "4\n", "9" * 19]
-EVENT_TYPES = [
-    *("CREATED", "STARTED", "STARTED", "UPLOADING", "completed", "heartbeat_failed", None),
-    *["COMPLETED"] * 12,
-    *("TRAIN_FAILED", "AN_EXCEPTION_OCCURRED"),
+LABELS\u0020=\u0020["1",\u0020"2",\u0020"9",\u0020"10",\u0020"007",\u0020"7",\u0020"+7",\u0020"\u00203\u0020",\u0020"0",\u0020"-5",\u0020"v3",\u0020"2.0",\u0020"",\u0020"4\n",\u0020"9"\u0020*\u002019]
+EVENT_TYPES\u0020=\u0020[
+\u0020\u0020\u0020\u0020*("CREATED",\u0020"STARTED",\u0020"STARTED",\u0020"UPLOADING",\u0020"completed",\u0020"heartbeat_failed",\u0020None),
+\u0020\u0020\u0020\u0020*["COMPLETED"]\u0020*\u002012,
+\u0020\u0020\u0020\u0020*("TRAIN_FAILED",\u0020"AN_EXCEPTION_OCCURRED"),
 ]
-LOG_KEYS = [
-    *[("metric", key) for key in ("precision", "recall", "eval_loss", "eval_loss", "train_loss")],
-    *[("param", key) for key in ("model", "learning_rate", "training_duration", "precision")],
-    *(("text", "model"), ("metric", "Precision")),
+LOG_KEYS\u0020=\u0020[
+\u0020\u0020\u0020\u0020*[("metric",\u0020key)\u0020for\u0020key\u0020in\u0020("precision",\u0020"recall",\u0020"eval_loss",\u0020"eval_loss",\u0020"train_loss")],
+\u0020\u0020\u0020\u0020*[("param",\u0020key)\u0020for\u0020key\u0020in\u0020("model",\u0020"learning_rate",\u0020"training_duration",\u0020"precision")],
+\u0020\u0020\u0020\u0020*(("text",\u0020"model"),\u0020("metric",\u0020"Precision")),
 ]
 
 
-def awkward_tables() -> dict[str, list[tuple]]:
-    """The rows of all input tables."""
-    draw = random.Random(7)
-    return {
-        "annotated_sentences": [_example(draw, number) for number in range(-20, 100)],
-        "annotation_lines": _lines(draw),
-        "incoming_sentences": _with_copies(draw, [_incoming(draw, n) for n in range(80)]),
-        "model_replies": _with_copies(draw, [_call(draw, number) for number in range(1_800)]),
-        "stored_baseline": _results(draw),
-        "baseline_exports": _exports(draw),
-        "experiment_runs": [_run(draw, number) for number in range(80)],
-        "run_logs": _with_copies(draw, [_log(draw, number) for number in range(3_000)]),
-        "run_events": _with_copies(draw, [_event(draw, number) for number in range(350)]),
-        "model_versions": _versions(draw),
-        "serving_endpoints": ENDPOINTS,
-        "system_prompts": PROMPTS,
-    }
-
-
-def _with_copies(draw, rows):
-    rows = rows + draw.choices(rows, k=len(rows) // 10) + [rows[0]] * 20
-    draw.shuffle(rows)
-    return rows
-
-
-def _hot(draw, hot, others):
-    return hot if draw.random() < 1 / 3 else draw.choice(others)
-
-
-def _instant(draw, *steps):
-    seconds = draw.randrange(8) * draw.choice(steps)
-    return START + timedelta(seconds=seconds, microseconds=draw.choice([0, 0, 0, 1]))
-
-
-def _sentence(draw):
-    sentence, spans = draw.choice(["", "", " "]), []
-    for word in draw.choices(NAMES + FILLERS, k=draw.choice([0, 1, 3, 5, 8, 14, 40])):
-        if word in NAMES and draw.random() < 0.7:
-            spans.append((len(spans), word, len(sentence), len(sentence) + len(word)))
-        sentence += word + draw.choice(SPACES)
-    return sentence, spans
-
-
-def _example(draw, number):
-    sentence, spans = _sentence(random.Random(number))
-    odd_spans = [None, (0, None, 0, 1), (0, "alvorix ", 0, 8), (0, "x", None, 2), (0, "", 2, 2)]
-    if draw.random() < 0.3:
-        spans += draw.choices([*odd_spans, (0, "x", -1, 2**31 - 1), *spans], k=2)
-    split = draw.choice(["train"] * 5 + ["test"] * 4 + ["validation", "Test"])
-    return number, split, _or_null(draw, sentence), _or_null(draw, spans)
-
-
-def _or_null(draw, value):
-    return None if draw.random() < 0.06 else value
-
-
-def _lines(draw):
-    lines = ODD_LINES * 3
-    for _ in range(30):
-        sentence, spans = _sentence(draw)
-        record = {"spans": [{"text": span[1]} for span in spans], "sentence": sentence}
-        lines.append(json.dumps(record, ensure_ascii=draw.random() < 0.5))
-    splits = ["train", "train", "test", "test", "dev"]
-    return [(number, draw.choice(splits), line) for number, line in enumerate(lines)]
-
-
-def _incoming(draw, number):
-    article, published = _or_null(draw, draw.randrange(5)), _or_null(draw, _instant(draw, 3_600))
-    return number, article, published, _instant(draw, 60), _or_null(draw, _sentence(draw)[0] * 9)
-
-
-def _call(draw, number):
-    example = _hot(draw, 1, [None, 999, *range(-20, 100)])
-    endpoint = draw.choice([*(row[0] for row in ENDPOINTS if row[0] != "Tuned_spare"), "retired"])
-    names = [span[1] for span in _sentence(random.Random(example or 0))[1] if draw.random() < 0.8]
-    names.insert(0, draw.choice(NAMES + names))
-    usual = f"[{', '.join(names)}]" if endpoint.startswith("baseline") else json.dumps(names)
-    usual = usual.replace("\\ud835\\udefc", "𝛼")
-    return (
-        number,
-        example,
-        endpoint,
-        draw.choice(["standard"] * 5 + ["terse", "terse", "Standard", None]),
-        _instant(draw, 1, 1_800, 3_600, 86_400),
-        _instant(draw, 1_800),
-        draw.choice([200] * 6 + [429, 500]),
-        draw.choice([None, -1, 0, 0, 0, 1, 70, 65_536, 1_800_000]),
-        draw.choice([None, 5, 2**31 - 1]),
-        draw.choice([None, 7, 2**31 - 1]),
-        draw.choice(ODD_REPLIES) if draw.random() < 0.3 else usual,
-    )
-
-
-def _results(draw):
-    items = [*NAMES, None, "", "' '", '"alvorix"', "sulfate", "δ-cetuxol", "dose", "zzz", "𝛼-golve"]
-    rows = []
-    for number in range(120):
-        example = _hot(draw, 1, [None, None, 999, *range(-20, 100)])
-        sentence, spans = _sentence(random.Random(example or 0))
-        truth = [span[1] for span in spans] + draw.choice([[], [], [], [None]])
-        predicted = draw.choices(items, k=draw.randrange(6))
-        rows.append((number, example, *(_or_null(draw, x) for x in (sentence, truth, predicted))))
-    return rows
-
-
-def _exports(draw):
-    texts = [None, HEADER, f"{HEADER}\n", "\n".join([HEADER, *RECORDS, HEADER])]
-    for _ in range(8):
-        texts.append("\n".join([HEADER, *draw.choices(RECORDS, k=4)]) + draw.choice(["", "\n"]))
-    return [(number - 2, "../same_name.csv", text) for number, text in enumerate(texts)]
-
-
-def _run(draw, number):
-    others = ["/shared/baseline-comparison/2", "/Shared/baseline-comparison", "/teams/größe"]
-    return (
-        number,
-        _hot(draw, "/shared/baseline-comparison", [*others, f"/own/{number}"]),
-        draw.choice(["baseline", "Baseline", "ft-a", "ft-b", None]),
-        _or_null(draw, draw.choice(["Mini-1B", "mini 1b", "Mini-1B ", "Órsa/𝛼 (2B)"])),
-        _or_null(draw, draw.choice(["lab", "lab", "team"])),
-        _instant(draw, 60),
-        draw.choice(["active"] * 6 + ["deleted", "Active"]),
-    )
-
-
-def _log(draw, number):
-    values = [0.0, 0.125, 0.135, 0.135, 0.375, 0.005, 0.5, 0.505, 0.51, 0.515, 1.0, -0.5]
-    return (
-        number,
-        _hot(draw, 1, range(85)),
-        _instant(draw, 1_800),
-        *draw.choice(LOG_KEYS),
-        draw.choice([None, -70_000, 0, 1, 2, 3, 65_535, 65_536, 2**31 - 1]),
-        draw.choice([*values, *values, None, NAN, INFINITY, -INFINITY]),
-        _or_null(draw, draw.choice(["a", "a", "A"])),
-    )
-
-
-def _event(draw, number):
-    times = _instant(draw, 1_000, 0.5), _instant(draw, 60)
-    return number, _hot(draw, 1, range(85)), *times, draw.choice(EVENT_TYPES), "not FAILED"
-
-
-def _versions(draw):
-    models = {
-        "lab.drug_extraction_ft_mini_1b": LABELS,
-        "hub.small": LABELS[:8],
-        "team.drug_extraction_ft_mini_1b": ["-5", "v3"],
-        "HUB.small": ["0"],
-    }
-    return [
-        (model, label, _or_null(draw, draw.randrange(30)), _instant(draw, 60))
-        for model, labels in models.items()
-        for label in labels
-    ]
+def\u0020awkward_tables()\u0020->\u0020dict[str,\u0020list[tuple]]:
+\u0020\u0020\u0020\u0020"""The\u0020rows\u0020of\u0020all\u0020input\u0020tables."""
+\u0020\u0020\u0020\u0020draw\u0020=\u0020random.Random(7)
+\u0020\u0020\u0020\u0020return\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"annotated_sentences":\u0020[_example(draw,\u0020number)\u0020for\u0020number\u0020in\u0020range(-20,\u0020100)],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"annotation_lines":\u0020_lines(draw),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"incoming_sentences":\u0020_with_copies(draw,\u0020[_incoming(draw,\u0020n)\u0020for\u0020n\u0020in\u0020range(80)]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"model_replies":\u0020_with_copies(draw,\u0020[_call(draw,\u0020number)\u0020for\u0020number\u0020in\u0020range(1_800)]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"stored_baseline":\u0020_results(draw),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"baseline_exports":\u0020_exports(draw),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"experiment_runs":\u0020[_run(draw,\u0020number)\u0020for\u0020number\u0020in\u0020range(80)],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_logs":\u0020_with_copies(draw,\u0020[_log(draw,\u0020number)\u0020for\u0020number\u0020in\u0020range(3_000)]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"run_events":\u0020_with_copies(draw,\u0020[_event(draw,\u0020number)\u0020for\u0020number\u0020in\u0020range(350)]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"model_versions":\u0020_versions(draw),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"serving_endpoints":\u0020ENDPOINTS,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"system_prompts":\u0020PROMPTS,
+\u0020\u0020\u0020\u0020}
+
+
+def\u0020_with_copies(draw,\u0020rows):
+\u0020\u0020\u0020\u0020rows\u0020=\u0020rows\u0020+\u0020draw.choices(rows,\u0020k=len(rows)\u0020//\u002010)\u0020+\u0020[rows[0]]\u0020*\u002020
+\u0020\u0020\u0020\u0020draw.shuffle(rows)
+\u0020\u0020\u0020\u0020return\u0020rows
+
+
+def\u0020_hot(draw,\u0020hot,\u0020others):
+\u0020\u0020\u0020\u0020return\u0020hot\u0020if\u0020draw.random()\u0020<\u00201\u0020/\u00203\u0020else\u0020draw.choice(others)
+
+
+def\u0020_instant(draw,\u0020*steps):
+\u0020\u0020\u0020\u0020seconds\u0020=\u0020draw.randrange(8)\u0020*\u0020draw.choice(steps)
+\u0020\u0020\u0020\u0020return\u0020START\u0020+\u0020timedelta(seconds=seconds,\u0020microseconds=draw.choice([0,\u00200,\u00200,\u00201]))
+
+
+def\u0020_sentence(draw):
+\u0020\u0020\u0020\u0020sentence,\u0020spans\u0020=\u0020draw.choice(["",\u0020"",\u0020"\u0020"]),\u0020[]
+\u0020\u0020\u0020\u0020for\u0020word\u0020in\u0020draw.choices(NAMES\u0020+\u0020FILLERS,\u0020k=draw.choice([0,\u00201,\u00203,\u00205,\u00208,\u002014,\u002040])):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020word\u0020in\u0020NAMES\u0020and\u0020draw.random()\u0020<\u00200.7:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spans.append((len(spans),\u0020word,\u0020len(sentence),\u0020len(sentence)\u0020+\u0020len(word)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sentence\u0020+=\u0020word\u0020+\u0020draw.choice(SPACES)
+\u0020\u0020\u0020\u0020return\u0020sentence,\u0020spans
+
+
+def\u0020_example(draw,\u0020number):
+\u0020\u0020\u0020\u0020sentence,\u0020spans\u0020=\u0020_sentence(random.Random(number))
+\u0020\u0020\u0020\u0020odd_spans\u0020=\u0020[None,\u0020(0,\u0020None,\u00200,\u00201),\u0020(0,\u0020"alvorix\u0020",\u00200,\u00208),\u0020(0,\u0020"x",\u0020None,\u00202),\u0020(0,\u0020"",\u00202,\u00202)]
+\u0020\u0020\u0020\u0020if\u0020draw.random()\u0020<\u00200.3:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020spans\u0020+=\u0020draw.choices([*odd_spans,\u0020(0,\u0020"x",\u0020-1,\u00202**31\u0020-\u00201),\u0020*spans],\u0020k=2)
+\u0020\u0020\u0020\u0020split\u0020=\u0020draw.choice(["train"]\u0020*\u00205\u0020+\u0020["test"]\u0020*\u00204\u0020+\u0020["validation",\u0020"Test"])
+\u0020\u0020\u0020\u0020return\u0020number,\u0020split,\u0020_or_null(draw,\u0020sentence),\u0020_or_null(draw,\u0020spans)
+
+
+def\u0020_or_null(draw,\u0020value):
+\u0020\u0020\u0020\u0020return\u0020None\u0020if\u0020draw.random()\u0020<\u00200.06\u0020else\u0020value
+
+
+def\u0020_lines(draw):
+\u0020\u0020\u0020\u0020lines\u0020=\u0020ODD_LINES\u0020*\u00203
+\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(30):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sentence,\u0020spans\u0020=\u0020_sentence(draw)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020record\u0020=\u0020{"spans":\u0020[{"text":\u0020span[1]}\u0020for\u0020span\u0020in\u0020spans],\u0020"sentence":\u0020sentence}
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lines.append(json.dumps(record,\u0020ensure_ascii=draw.random()\u0020<\u00200.5))
+\u0020\u0020\u0020\u0020splits\u0020=\u0020["train",\u0020"train",\u0020"test",\u0020"test",\u0020"dev"]
+\u0020\u0020\u0020\u0020return\u0020[(number,\u0020draw.choice(splits),\u0020line)\u0020for\u0020number,\u0020line\u0020in\u0020enumerate(lines)]
+
+
+def\u0020_incoming(draw,\u0020number):
+\u0020\u0020\u0020\u0020article,\u0020published\u0020=\u0020_or_null(draw,\u0020draw.randrange(5)),\u0020_or_null(draw,\u0020_instant(draw,\u00203_600))
+\u0020\u0020\u0020\u0020return\u0020number,\u0020article,\u0020published,\u0020_instant(draw,\u002060),\u0020_or_null(draw,\u0020_sentence(draw)[0]\u0020*\u00209)
+
+
+def\u0020_call(draw,\u0020number):
+\u0020\u0020\u0020\u0020example\u0020=\u0020_hot(draw,\u00201,\u0020[None,\u0020999,\u0020*range(-20,\u0020100)])
+\u0020\u0020\u0020\u0020endpoint\u0020=\u0020draw.choice([*(row[0]\u0020for\u0020row\u0020in\u0020ENDPOINTS\u0020if\u0020row[0]\u0020!=\u0020"Tuned_spare"),\u0020"retired"])
+\u0020\u0020\u0020\u0020names\u0020=\u0020[span[1]\u0020for\u0020span\u0020in\u0020_sentence(random.Random(example\u0020or\u00200))[1]\u0020if\u0020draw.random()\u0020<\u00200.8]
+\u0020\u0020\u0020\u0020names.insert(0,\u0020draw.choice(NAMES\u0020+\u0020names))
+\u0020\u0020\u0020\u0020usual\u0020=\u0020f"[{',\u0020'.join(names)}]"\u0020if\u0020endpoint.startswith("baseline")\u0020else\u0020json.dumps(names)
+\u0020\u0020\u0020\u0020usual\u0020=\u0020usual.replace("\\ud835\\udefc",\u0020"𝛼")
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020number,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020example,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020endpoint,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draw.choice(["standard"]\u0020*\u00205\u0020+\u0020["terse",\u0020"terse",\u0020"Standard",\u0020None]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_instant(draw,\u00201,\u00201_800,\u00203_600,\u002086_400),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_instant(draw,\u00201_800),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draw.choice([200]\u0020*\u00206\u0020+\u0020[429,\u0020500]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draw.choice([None,\u0020-1,\u00200,\u00200,\u00200,\u00201,\u002070,\u002065_536,\u00201_800_000]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draw.choice([None,\u00205,\u00202**31\u0020-\u00201]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draw.choice([None,\u00207,\u00202**31\u0020-\u00201]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draw.choice(ODD_REPLIES)\u0020if\u0020draw.random()\u0020<\u00200.3\u0020else\u0020usual,
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_results(draw):
+\u0020\u0020\u0020\u0020items\u0020=\u0020[*NAMES,\u0020None,\u0020"",\u0020"'\u0020'",\u0020'"alvorix"',\u0020"sulfate",\u0020"δ-cetuxol",\u0020"dose",\u0020"zzz",\u0020"𝛼-golve"]
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[]
+\u0020\u0020\u0020\u0020for\u0020number\u0020in\u0020range(120):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020example\u0020=\u0020_hot(draw,\u00201,\u0020[None,\u0020None,\u0020999,\u0020*range(-20,\u0020100)])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020sentence,\u0020spans\u0020=\u0020_sentence(random.Random(example\u0020or\u00200))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020truth\u0020=\u0020[span[1]\u0020for\u0020span\u0020in\u0020spans]\u0020+\u0020draw.choice([[],\u0020[],\u0020[],\u0020[None]])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020predicted\u0020=\u0020draw.choices(items,\u0020k=draw.randrange(6))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rows.append((number,\u0020example,\u0020*(_or_null(draw,\u0020x)\u0020for\u0020x\u0020in\u0020(sentence,\u0020truth,\u0020predicted))))
+\u0020\u0020\u0020\u0020return\u0020rows
+
+
+def\u0020_exports(draw):
+\u0020\u0020\u0020\u0020texts\u0020=\u0020[None,\u0020HEADER,\u0020f"{HEADER}\n",\u0020"\n".join([HEADER,\u0020*RECORDS,\u0020HEADER])]
+\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(8):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020texts.append("\n".join([HEADER,\u0020*draw.choices(RECORDS,\u0020k=4)])\u0020+\u0020draw.choice(["",\u0020"\n"]))
+\u0020\u0020\u0020\u0020return\u0020[(number\u0020-\u00202,\u0020"../same_name.csv",\u0020text)\u0020for\u0020number,\u0020text\u0020in\u0020enumerate(texts)]
+
+
+def\u0020_run(draw,\u0020number):
+\u0020\u0020\u0020\u0020others\u0020=\u0020["/shared/baseline-comparison/2",\u0020"/Shared/baseline-comparison",\u0020"/teams/größe"]
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020number,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_hot(draw,\u0020"/shared/baseline-comparison",\u0020[*others,\u0020f"/own/{number}"]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draw.choice(["baseline",\u0020"Baseline",\u0020"ft-a",\u0020"ft-b",\u0020None]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_or_null(draw,\u0020draw.choice(["Mini-1B",\u0020"mini\u00201b",\u0020"Mini-1B\u0020",\u0020"Órsa/𝛼\u0020(2B)"])),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_or_null(draw,\u0020draw.choice(["lab",\u0020"lab",\u0020"team"])),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_instant(draw,\u002060),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draw.choice(["active"]\u0020*\u00206\u0020+\u0020["deleted",\u0020"Active"]),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_log(draw,\u0020number):
+\u0020\u0020\u0020\u0020values\u0020=\u0020[0.0,\u00200.125,\u00200.135,\u00200.135,\u00200.375,\u00200.005,\u00200.5,\u00200.505,\u00200.51,\u00200.515,\u00201.0,\u0020-0.5]
+\u0020\u0020\u0020\u0020return\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020number,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_hot(draw,\u00201,\u0020range(85)),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_instant(draw,\u00201_800),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020*draw.choice(LOG_KEYS),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draw.choice([None,\u0020-70_000,\u00200,\u00201,\u00202,\u00203,\u002065_535,\u002065_536,\u00202**31\u0020-\u00201]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020draw.choice([*values,\u0020*values,\u0020None,\u0020NAN,\u0020INFINITY,\u0020-INFINITY]),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020_or_null(draw,\u0020draw.choice(["a",\u0020"a",\u0020"A"])),
+\u0020\u0020\u0020\u0020)
+
+
+def\u0020_event(draw,\u0020number):
+\u0020\u0020\u0020\u0020times\u0020=\u0020_instant(draw,\u00201_000,\u00200.5),\u0020_instant(draw,\u002060)
+\u0020\u0020\u0020\u0020return\u0020number,\u0020_hot(draw,\u00201,\u0020range(85)),\u0020*times,\u0020draw.choice(EVENT_TYPES),\u0020"not\u0020FAILED"
+
+
+def\u0020_versions(draw):
+\u0020\u0020\u0020\u0020models\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"lab.drug_extraction_ft_mini_1b":\u0020LABELS,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"hub.small":\u0020LABELS[:8],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"team.drug_extraction_ft_mini_1b":\u0020["-5",\u0020"v3"],
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"HUB.small":\u0020["0"],
+\u0020\u0020\u0020\u0020}
+\u0020\u0020\u0020\u0020return\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(model,\u0020label,\u0020_or_null(draw,\u0020draw.randrange(30)),\u0020_instant(draw,\u002060))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020model,\u0020labels\u0020in\u0020models.items()
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020label\u0020in\u0020labels
+\u0020\u0020\u0020\u0020]

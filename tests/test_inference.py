@@ -121,10 +121,10 @@ def test_each_caller_keeps_to_its_share_of_the_limit(clock):
 
 
 def test_a_rehearsal_answers_every_evaluation_example(spark, any_data):
-    examples = [row for row in input_rows(any_data, "annotated_sentences") if row["split"] == "test"]
+    examples = input_rows(any_data, "annotated_sentences")
     replies = inference.served_model_inference(spark, any_data).collect()
     assert sorted((row.example_id, row.outcome == "skipped") for row in replies) == sorted(
-        (row["example_id"], row["sentence"] is None) for row in examples
+        (row["example_id"], row["sentence"] is None) for row in examples if row["split"] == "test"
     )
     assert all(row.answered_by == "offline_rehearsal" for row in replies)
 

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import random
 import re
 import statistics
 from collections import Counter, defaultdict
@@ -10,9 +11,18 @@ from itertools import combinations
 
 import pytest
 
-from rxtract.plans import agreement, baseline_results, comparison, errors, scoring, serving, training
+from rxtract.plans import (
+    agreement,
+    baseline_results,
+    comparison,
+    errors,
+    scoring,
+    serving,
+    training,
+)
 from rxtract.plans.sql import expand
-from tests.awkward import START
+from rxtract.sources.storage import StoragePath
+from tests.awkward import HEADER, START
 from tests.support import (
     as_set,
     assert_same_rows,
@@ -71,6 +81,31 @@ def test_imported_files_equal_python_csv_reader(spark, any_data):
     assert_same_rows(baseline_results.import_baseline_csv(spark, any_data), expected)
 
 
+def test_files_are_imported_alike_where_storage_is_not_mounted(spark, awkward_data, monkeypatch):
+    mounted = baseline_results.import_baseline_csv(spark, awkward_data)
+    monkeypatch.setattr(StoragePath, "mounted_path", lambda self: None)
+    assert_same_rows(baseline_results.import_baseline_csv(spark, awkward_data), mounted)
+
+
+def test_quoted_sentences_survive_and_garbled_files_stop_nothing(spark, tmp_path):
+    draw = random.Random(4)
+
+    def noise(alphabet):
+        return "".join(draw.choices(alphabet, k=draw.randrange(1, 9)))
+
+    def record(sentence):
+        escaped = re.sub(r'(["\\])', r"\\\1", sentence)
+        return f'"{escaped}"|[a]|[b]'
+
+    # Both the sentences and the garbled files are made up of the format's special characters.
+    sentences = [noise('a |\n"\\#\t,') for _ in range(20_000)]
+    exports = [(0, "sound", "\n".join([HEADER, *map(record, sentences)]))]
+    exports += [(n, "garbled", f"{HEADER}\n" + noise('a|\n\r"\\\0') * 2) for n in range(1, 200)]
+    data = write_tables(tmp_path, baseline_exports=exports)
+    imported = baseline_results.import_baseline_csv(spark, data).where("file_id = 0").collect()
+    assert Counter(row.sentence for row in imported) == Counter(sentences)
+
+
 def test_causes_of_wrong_names(spark, any_data):
     def explain(core, truth, sentence):
         if not core:
@@ -89,9 +124,8 @@ def test_causes_of_wrong_names(spark, any_data):
         truth = as_set(row["human_annotated_entities"])
         for entity in as_set(row["baseline_predictions_cleaned"]) - truth:
             cause, name = explain(entity.strip(" '\""), truth, row["sentence"])
-            expected.append(
-                {"result_id": row["result_id"], "entity": entity, "cause": cause, "true_entity": name}
-            )
+            finding = {"entity": entity, "cause": cause, "true_entity": name}
+            expected.append({"result_id": row["result_id"], **finding})
     assert_same_rows(errors.false_positive_causes(spark, any_data), expected)
 
 
@@ -124,7 +158,8 @@ def test_spelling_groups_follow_a_long_chain_but_no_swap(spark, tmp_path, many_p
     names = ["a" * length for length in range(4, 150)] + ["abcdefg", "abdcefg", "xabcdef"]
     results = [(number, None, None, [], [name]) for number, name in enumerate(names)]
     data = write_tables(tmp_path, stored_baseline=results)
-    assert_same_rows(errors.spelling_variant_groups(spark, data), spelling_groups_by_all_pairs(data))
+    result = errors.spelling_variant_groups(spark, data)
+    assert_same_rows(result, spelling_groups_by_all_pairs(data))
 
 
 def test_consensus_reliability(spark, any_data):
@@ -155,12 +190,12 @@ def test_consensus_reliability(spark, any_data):
 
 
 def test_tagger_losses(spark, any_data):
-    uses = {"train": [], "test": []}
+    uses = defaultdict(list)
     for example in input_rows(any_data, "annotated_sentences"):
         words = words_of(example["sentence"])
         labels = {text.lower() for text in span_texts(example) if text is not None}
         for previous, word in zip(["", *words], words):
-            uses.get(example["split"], []).append((("a", word[-4:]), ("b", previous), word in labels))
+            uses[example["split"]].append((("a", word[-4:]), ("b", previous), word in labels))
     weights = defaultdict(float)
 
     def probability(a, b):
@@ -189,7 +224,7 @@ def test_distinct_items_are_within_five_percent(spark, any_data):
         exact["endpoint", row["endpoint_name"]] |= items
         exact["kind", row["model_kind"]] |= items
     estimates = {row[:2]: row[2] for row in errors.approx_distinct_items(spark, any_data).collect()}
-    assert estimates == {k: pytest.approx(len(items), rel=0.05, abs=2) for k, items in exact.items()}
+    assert estimates == {key: pytest.approx(len(exact[key]), rel=0.05, abs=2) for key in exact}
 
 
 def test_latency_quantiles_are_within_half_a_percent_of_rank(spark, any_data):
@@ -259,7 +294,8 @@ def test_a_sample_is_close_and_ignores_row_order(spark, tmp_path):
 
 def test_bootstrap_intervals_match_the_normal_ones(spark, any_data):
     paired = """
-        SELECT t.row_precision - b.row_precision AS "precision", t.row_recall - b.row_recall AS recall
+        SELECT t.row_precision - b.row_precision AS "precision",
+            t.row_recall - b.row_recall AS recall
         FROM scored b JOIN scored t USING (example_id)
         WHERE b.endpoint_name = 'baseline_small' AND t.endpoint_name = 'tuned_small'"""
     pairs = from_sql(any_data, "scored_predictions", paired)

@@ -51,7 +51,8 @@ def test_the_tagger_is_accurate_and_finds_unseen_names(spark, natural_data, work
     job = training.learned_entity_tagger(spark, natural_data, namespace=workspace.namespace)
     predicted = dict(job.collect())
     truth = {key: span_texts(row) for key, row in examples_of(natural_data, "test").items()}
-    seen = set().union(*(as_set(span_texts(x)) for x in examples_of(natural_data, "train").values()))
+    train = examples_of(natural_data, "train").values()
+    seen = as_set(text for example in train for text in span_texts(example))
 
     scores = [precision_and_recall(predicted[key], truth[key]) for key in truth]
     precision, recall = map(fmean, zip(*scores))
@@ -61,7 +62,7 @@ def test_the_tagger_is_accurate_and_finds_unseen_names(spark, natural_data, work
     assert (logged.macro_precision, logged.macro_recall) == pytest.approx((precision, recall))
 
 
-def test_the_tagger_quotes_in_order_and_ignores_held_out_spans(spark, awkward_data, unlabelled_data):
+def test_the_tagger_quotes_in_order_and_ignores_test_spans(spark, awkward_data, unlabelled_data):
     predicted = dict(training.learned_entity_tagger(spark, awkward_data).collect())
     assert predicted == dict(training.learned_entity_tagger(spark, unlabelled_data).collect())
     examples = examples_of(awkward_data, "test")
@@ -75,10 +76,11 @@ def test_the_tagger_quotes_in_order_and_ignores_held_out_spans(spark, awkward_da
 
 def test_the_filter_ranks_right_names_above_wrong_ones(spark, natural_data):
     rows = training.learned_prediction_filter(spark, natural_data).collect()
-    candidates = [tuple(row.values()) for row in sql_result(expand(CANDIDATES), natural_data).to_pylist()]
+    candidates = zip(*sql_result(expand(CANDIDATES), natural_data).to_pydict().values())
     is_right = {candidate[:3]: candidate[3] for candidate in candidates}
     assert sorted(row[:3] for row in rows) == sorted(is_right)
-    assert all(0 <= row.probability <= 1 and row.accepted == (row.probability >= 0.5) for row in rows)
+    assert all(0 <= row.probability <= 1 for row in rows)
+    assert all(row.accepted == (row.probability >= 0.5) for row in rows)
 
     right = [row.probability for row in rows if is_right[row[:3]]]
     wrong = sorted(row.probability for row in rows if not is_right[row[:3]])
@@ -86,13 +88,13 @@ def test_the_filter_ranks_right_names_above_wrong_ones(spark, natural_data):
     assert beaten / len(wrong) >= 0.85
 
 
-def test_the_filter_ignores_held_out_spans(spark, awkward_data, unlabelled_data):
+def test_the_filter_ignores_test_spans(spark, awkward_data, unlabelled_data):
     assert_same_rows(
         training.learned_prediction_filter(spark, awkward_data),
         training.learned_prediction_filter(spark, unlabelled_data),
     )
 
 
-@pytest.mark.parametrize("job", [training.learned_entity_tagger, training.learned_prediction_filter])
-def test_learning_from_nothing(spark, empty_data, job):
-    assert job(spark, empty_data).isEmpty()
+def test_learning_from_nothing(spark, empty_data):
+    assert training.learned_entity_tagger(spark, empty_data).isEmpty()
+    assert training.learned_prediction_filter(spark, empty_data).isEmpty()

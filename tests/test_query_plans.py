@@ -1,7 +1,7 @@
 """What the plans must look like if the jobs are to work on data of any size."""
 
-import inspect
 import re
+from inspect import signature
 
 import pytest
 
@@ -11,7 +11,7 @@ from rxtract.relational import joins
 from tests.support import assert_same_rows, final_plan, sql_result
 
 JOBS, STATEMENTS = jobs(), statements()
-REPORTS = [name for name, job in JOBS.items() if "namespace" not in inspect.signature(job).parameters]
+REPORTS = [name for name, job in JOBS.items() if "namespace" not in signature(job).parameters]
 
 
 @pytest.fixture(autouse=True)

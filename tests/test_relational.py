@@ -59,9 +59,10 @@ def test_rank_and_predecessor(skewed):
 def test_exact_percentiles(skewed):
     percents = {"low": 1, "median": 50, "high": 95, "top": 100}
     histogram = skewed.groupBy("key", "value").count()
+    groups = skewed.groupBy("key").agg(F.sort_array(F.collect_list("value"))).collect()
     expected = [
         {"key": key, **{name: values[(len(values) * p - 1) // 100] for name, p in percents.items()}}
-        for key, values in skewed.groupBy("key").agg(F.sort_array(F.collect_list("value"))).collect()
+        for key, values in groups
     ]
     assert_same_rows(exact_percentiles(histogram, ["key"], "value", "count", percents), expected)
 
@@ -91,5 +92,5 @@ def test_components_of_a_chain_a_star_and_pairs(spark, configure, chunk_edges):
     random.Random(2).shuffle(edges)
 
     labels = connected_components(local_rows(spark, edges, "source long, target long"), chunk_edges)
-    found = [sorted(row[1]) for row in labels.groupBy("component").agg(F.collect_list("node")).collect()]
-    assert sorted(found) == sorted(map(sorted, [chain, star, *pairs]))
+    found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
+    assert sorted(row[1] for row in found) == sorted(map(sorted, [chain, star, *pairs]))

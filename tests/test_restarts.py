@@ -9,7 +9,7 @@ from rxtract.sources.dataset import Dataset
 from rxtract.sources.local import local_rows
 from rxtract.streaming.sinks import AppendedTable, KeyedTable
 from rxtract.tracking.store import RUN_VALUES, Registry, Tracker, merge_run_values
-from tests.awkward import awkward_tables
+from tests.awkward import ENDPOINTS, awkward_tables
 from tests.support import (
     assert_same_rows,
     crashing,
@@ -86,7 +86,8 @@ def test_a_resumed_evaluation_scores_the_saved_replies(spark, small_data, empty_
         job(spark, small_data, namespace=namespace)
     expected = sql_result(STATEMENTS["tuned_evaluation"], small_data)
     assert_same_rows(job(spark, empty_data, namespace=namespace, resume=True), expected)
-    assert [row.row_count for row in job(spark, empty_data, namespace=namespace).collect()] == [0, 0]
+    afresh = job(spark, empty_data, namespace=namespace).collect()
+    assert [row.row_count for row in afresh] == [0, 0]
 
 
 def test_overlapping_loads_count_each_write_once(spark, awkward_data, workspace):
@@ -105,20 +106,20 @@ def test_exporting_again_replaces_the_files(spark, awkward_data, tmp_path, works
     )
     for data in (awkward_data, other):
         JOBS["export_chat_jsonl"](spark, data, namespace=workspace.namespace)
+    lines = spark.read.text(workspace.export_folder("chat_train")).collect()
     # A conversation made up for this test.
-    assert [row.value for row in spark.read.text(workspace.export_folder("chat_train")).collect()] == [
+    assert [line.value for line in lines] == [
         '{"messages":[{"role":"system","content":"p"},{"role":"user","content":"a\\nβ"},'
         '{"role":"assistant","content":null}]}'
     ]
 
 
-def test_a_stream_takes_up_late_files_and_drops_their_copies(spark, awkward_data, tmp_path, workspace):
-    tables = awkward_tables()
-    calls = tables["model_replies"]
-    write_rows(tmp_path / "serving_endpoints.parquet", "serving_endpoints", tables["serving_endpoints"])
+def test_a_stream_takes_up_late_files_without_copies(spark, awkward_data, tmp_path, workspace):
+    calls, log = awkward_tables()["model_replies"], tmp_path / "model_replies.parquet"
+    write_rows(tmp_path / "serving_endpoints.parquet", "serving_endpoints", ENDPOINTS)
     for number, delivery in enumerate((calls[:1_200], calls[800:])):
         forget_tables(workspace)
-        write_rows(tmp_path / "model_replies.parquet" / f"{number}.parquet", "model_replies", delivery)
+        write_rows(log / f"{number}.parquet", "model_replies", delivery)
         result = JOBS["stream_clean_replies"](spark, str(tmp_path), namespace=workspace.namespace)
     assert_same_rows(result, sql_result(STATEMENTS["stream_clean_replies"], awkward_data))
     assert workspace.read("cleaned_replies").select("batch_id").distinct().count() == 2

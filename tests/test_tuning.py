@@ -1,5 +1,6 @@
 """Tuning a chat model. The conversations written out here are made up for the tests."""
 
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -47,7 +48,8 @@ def test_the_held_out_loss_covers_every_conversation(spark, awkward_data):
 
 
 def test_the_registered_model_extracts_held_out_names(spark, sample_data, workspace):
-    curve = sorted(train_language_model(spark, sample_data, namespace=workspace.namespace).collect())
+    result = train_language_model(spark, sample_data, namespace=workspace.namespace)
+    curve = sorted(result.collect())
     assert [(row.epoch, row.model_version) for row in curve] == [(n, "1") for n in range(1, 21)]
     assert curve[-1].eval_loss < curve[0].eval_loss / 2
     assert run_statuses(Tracker(workspace).events).first().status == "completed"
@@ -60,12 +62,12 @@ def test_the_registered_model_extracts_held_out_names(spark, sample_data, worksp
 
 
 def test_an_interrupted_run_ends_like_an_unbroken_one(spark, awkward_data, workspace):
-    settings = {"epochs": 3, "workers": 1, "save_every": 2}
+    train = partial(train_language_model, spark, awkward_data, epochs=3, workers=1, save_every=2)
     with crashing(workspace, "overwrite", "tuned_weights", after=1):
-        train_language_model(spark, awkward_data, namespace=workspace.namespace, **settings)
-    unbroken = train_language_model(spark, awkward_data, **settings)
+        train(namespace=workspace.namespace)
+    unbroken = train()
     for _ in range(2):
-        resumed = train_language_model(spark, awkward_data, namespace=workspace.namespace, **settings)
+        resumed = train(namespace=workspace.namespace)
         assert_same_rows(resumed, unbroken)
     assert Registry(workspace).versions.count() == 1
     events = [row.event_type for row in sorted(Tracker(workspace).events.collect())]

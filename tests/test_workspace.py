@@ -46,6 +46,22 @@ def test_appends_match_columns_by_name_and_are_seen_at_once(spark, workspace):
     assert sorted(workspace.read("pairs").collect()) == [(1, "a"), (2, "b")]
 
 
+def test_appending_to_a_table_made_elsewhere_keeps_its_rows(spark, workspace):
+    spark.range(2).write.saveAsTable(workspace.qualified("numbers"))
+    workspace.append("numbers", spark.range(2, 3))
+    assert ids(Workspace(spark, workspace.namespace).read("numbers")) == [0, 1, 2]
+
+
+def test_plain_sql_works_in_the_current_namespace(spark, workspace):
+    workspace.overwrite("numbers", spark.range(2))
+    workspace.use()
+    try:
+        spark.sql("INSERT INTO numbers VALUES (2)")
+        assert ids(spark.sql("SELECT * FROM numbers")) == [0, 1, 2]
+    finally:
+        spark.catalog.setCurrentDatabase("default")
+
+
 def test_an_overwrite_may_change_the_columns(spark, workspace):
     workspace.overwrite("things", spark.range(1))
     workspace.overwrite("things", spark.sql("SELECT array('a', NULL) AS items"))
