@@ -1,152 +1,152 @@
-"""The\u0020cleaners\u0020and\u0020the\u0020line\u0020parser,\u0020on\u0020chosen\u0020and\u0020on\u0020random\u0020damaged\u0020texts,\u0020all\u0020made\u0020up."""
-
-import\u0020json
-import\u0020random
-import\u0020re
-
-import\u0020pytest
-from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
-
-from\u0020rxtract.functions\u0020import\u0020cleaning
-from\u0020rxtract.functions.python_literal\u0020import\u0020literal_items
-from\u0020rxtract.sources.annotation_files\u0020import\u0020parse_annotations
-from\u0020rxtract.sources.local\u0020import\u0020local_rows
-from\u0020tests.support\u0020import\u0020final_plan
-
-#\u0020reply:\u0020(strict,\u0020tolerant)
-BRACKETED\u0020=\u0020{
-\u0020\u0020\u0020\u0020"[a,\u0020b]":\u0020(["a",\u0020"b"],\u0020["a",\u0020"b"]),
-\u0020\u0020\u0020\u0020"[a,\n\tb]":\u0020(["a",\u0020"b"],\u0020["a",\u0020"b"]),
-\u0020\u0020\u0020\u0020"[]":\u0020([],\u0020[]),
-\u0020\u0020\u0020\u0020"[\u0020]":\u0020(["\u0020"],\u0020["",\u0020""]),
-\u0020\u0020\u0020\u0020"[a\u0020,b,\u0020]":\u0020(["a\u0020",\u0020"b",\u0020""],\u0020["a\u0020",\u0020"b",\u0020""]),
-\u0020\u0020\u0020\u0020"[a,,b]":\u0020(["a",\u0020"",\u0020"b"],\u0020["a",\u0020"",\u0020"b"]),
-\u0020\u0020\u0020\u0020"[a,\u00a0b]":\u0020(["a",\u0020"\u00a0b"],\u0020["a",\u0020"\u00a0b"]),
-\u0020\u0020\u0020\u0020'["a",\u0020"b"]':\u0020(['"a"',\u0020'"b"'],\u0020['"a"',\u0020'"b"']),
-\u0020\u0020\u0020\u0020"['a'\u0020'b']":\u0020(["'a'\u0020'b'"],\u0020["a",\u0020"b"]),
-\u0020\u0020\u0020\u0020"['a',\u0020'\u0020b']":\u0020(["'a'",\u0020"'\u0020b'"],\u0020["a",\u0020"\u0020b"]),
-\u0020\u0020\u0020\u0020"[[a]":\u0020(["[a"],\u0020["[a"]),
-\u0020\u0020\u0020\u0020"[a]\r\n":\u0020(["a"],\u0020["a"]),
-\u0020\u0020\u0020\u0020"[a]\u0085":\u0020(["a"],\u0020["a"]),
-\u0020\u0020\u0020\u0020"[a]\n\n":\u0020([],\u0020[]),
-\u0020\u0020\u0020\u0020"\u0020[a]":\u0020([],\u0020[]),
-\u0020\u0020\u0020\u0020"[a].":\u0020([],\u0020[]),
-\u0020\u0020\u0020\u0020"[a,\u0020[b]]":\u0020([],\u0020[]),
-\u0020\u0020\u0020\u0020"":\u0020([],\u0020[]),
-\u0020\u0020\u0020\u0020None:\u0020(None,\u0020None),
+"""The cleaners and the line parser, on chosen and on random damaged texts, all made up."""
+
+import json
+import random
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from rxtract.functions import cleaning
+from rxtract.functions.python_literal import literal_items
+from rxtract.sources.annotation_files import parse_annotations
+from rxtract.sources.local import local_rows
+from tests.support import final_plan
+
+# reply: (strict, tolerant)
+BRACKETED = {
+    "[a, b]": (["a", "b"], ["a", "b"]),
+    "[a,\n\tb]": (["a", "b"], ["a", "b"]),
+    "[]": ([], []),
+    "[ ]": ([" "], ["", ""]),
+    "[a ,b, ]": (["a ", "b", ""], ["a ", "b", ""]),
+    "[a,,b]": (["a", "", "b"], ["a", "", "b"]),
+    "[a,\u00a0b]": (["a", "\u00a0b"], ["a", "\u00a0b"]),
+    '["a", "b"]': (['"a"', '"b"'], ['"a"', '"b"']),
+    "['a' 'b']": (["'a' 'b'"], ["a", "b"]),
+    "['a', ' b']": (["'a'", "' b'"], ["a", " b"]),
+    "[[a]": (["[a"], ["[a"]),
+    "[a]\r\n": (["a"], ["a"]),
+    "[a]\u0085": (["a"], ["a"]),
+    "[a]\n\n": ([], []),
+    " [a]": ([], []),
+    "[a].": ([], []),
+    "[a, [b]]": ([], []),
+    "": ([], []),
+    None: (None, None),
 }
 
-LITERALS\u0020=\u0020{
-\u0020\u0020\u0020\u0020"""\u0020\t["it's",\u0020'say\u0020"x"',]\n""":\u0020["it's",\u0020'say\u0020"x"'],
-\u0020\u0020\u0020\u0020'["a"\u0020"b"]':\u0020["ab"],
-\u0020\u0020\u0020\u0020'("a",\u0020"\\u03b2\\n")':\u0020["a",\u0020"β\n"],
-\u0020\u0020\u0020\u0020'["\\ud835\\udefc",\u0020"\\ud835"]':\u0020["𝛼",\u0020"\ufffd"],
-\u0020\u0020\u0020\u0020"[0x10,\u0020-1,\u0020True,\u0020None,\u0020['a',\u0020[False]]]":\u0020["16",\u0020"-1",\u0020"true",\u0020None,\u0020"[a,\u0020[false]]"],
-\u0020\u0020\u0020\u0020"'a',\u0020'b'":\u0020["a",\u0020"b"],
-\u0020\u0020\u0020\u0020'["""a"""]\u0020\u0020#\u0020done':\u0020["a"],
-\u0020\u0020\u0020\u0020**dict.fromkeys(["'x'",\u0020"5",\u0020"None",\u0020"{'a'}",\u0020'{"a":\u00201}'],\u0020None),
-\u0020\u0020\u0020\u0020**dict.fromkeys([None,\u0020"",\u0020"[null]",\u0020"[a]",\u0020'["a"]\u0020more',\u0020'["a"',\u0020"[,]",\u0020'["a\nb"]'],\u0020[]),
-\u0020\u0020\u0020\u0020**dict.fromkeys(["{[]:1}",\u0020'["\x00"]',\u0020"-"\u0020*\u002050_000\u0020+\u0020"1",\u0020"["\u0020*\u00205_000],\u0020[]),
-\u0020\u0020\u0020\u0020"[__import__('os').getcwd()]":\u0020[],
+LITERALS = {
+    """ \t["it's", 'say "x"',]\n""": ["it's", 'say "x"'],
+    '["a" "b"]': ["ab"],
+    '("a", "\\u03b2\\n")': ["a", "β\n"],
+    '["\\ud835\\udefc", "\\ud835"]': ["𝛼", "\ufffd"],
+    "[0x10, -1, True, None, ['a', [False]]]": ["16", "-1", "true", None, "[a, [false]]"],
+    "'a', 'b'": ["a", "b"],
+    '["""a"""]  # done': ["a"],
+    **dict.fromkeys(["'x'", "5", "None", "{'a'}", '{"a": 1}'], None),
+    **dict.fromkeys([None, "", "[null]", "[a]", '["a"] more', '["a"', "[,]", '["a\nb"]'], []),
+    **dict.fromkeys(["{[]:1}", '["\x00"]', "-" * 50_000 + "1", "[" * 5_000], []),
+    "[__import__('os').getcwd()]": [],
 }
 
-PIECES\u0020=\u0020[
-\u0020\u0020\u0020\u0020*('"a"',\u0020"'b'",\u0020'""',\u0020"\"it's\"",\u0020'"x]"',\u0020'"[y"',\u0020'"\\n"',\u0020'" β"',\u0020'"\t"',\u0020'"\x0c"'),
-\u0020\u0020\u0020\u0020*("1",\u0020"-0",\u0020"01",\u0020"true",\u0020"null",\u0020"None",\u0020"NaN",\u0020"word",\u0020'"',\u0020"'",\u0020"[",\u0020"]",\u0020"\\",\u0020"#"),
-\u0020\u0020\u0020\u0020*("True",\u0020"False",\u0020"Nonet",\u0020"set()",\u0020"r'a'",\u0020"Rb'a'",\u0020"u'a'"),
+PIECES = [
+    *('"a"', "'b'", '""', "\"it's\"", '"x]"', '"[y"', '"\\n"', '"\u2028β"', '"\t"', '"\x0c"'),
+    *("1", "-0", "01", "true", "null", "None", "NaN", "word", '"', "'", "[", "]", "\\", "#"),
+    *("True", "False", "Nonet", "set()", "r'a'", "Rb'a'", "u'a'"),
 ]
-GAPS\u0020=\u0020["",\u0020"",\u0020"",\u0020"",\u0020"\u0020",\u0020"\u0020",\u0020"\n",\u0020"\t",\u0020"\r",\u0020"\x0c",\u0020"\u00a0",\u0020"\n\u0020",\u0020","]
+GAPS = ["", "", "", "", " ", " ", "\n", "\t", "\r", "\x0c", "\u00a0", "\n ", ","]
 
 
-def\u0020apply(spark,\u0020function,\u0020texts):
-\u0020\u0020\u0020\u0020rows\u0020=\u0020local_rows(spark,\u0020enumerate(texts),\u0020"number\u0020int,\u0020text\u0020string").repartition(2)
-\u0020\u0020\u0020\u0020return\u0020[row[1]\u0020for\u0020row\u0020in\u0020sorted(rows.select("number",\u0020function("text")).collect())]
+def apply(spark, function, texts):
+    rows = local_rows(spark, enumerate(texts), "number int, text string").repartition(2)
+    return [row[1] for row in sorted(rows.select("number", function("text")).collect())]
 
 
-def\u0020random_replies():
-\u0020\u0020\u0020\u0020draw\u0020=\u0020random.Random(3)
+def random_replies():
+    draw = random.Random(3)
 
-\u0020\u0020\u0020\u0020def\u0020padded(text):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020draw.choice(GAPS)\u0020+\u0020text\u0020+\u0020draw.choice(GAPS)
+    def padded(text):
+        return draw.choice(GAPS) + text + draw.choice(GAPS)
 
-\u0020\u0020\u0020\u0020def\u0020reply():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020pieces\u0020=\u0020draw.choices(PIECES[:\u0020draw.choice([4,\u002010,\u0020len(PIECES)])],\u0020k=draw.randrange(4))
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020padded(f"[{','.join(map(padded,\u0020pieces))}]")
+    def reply():
+        pieces = draw.choices(PIECES[: draw.choice([4, 10, len(PIECES)])], k=draw.randrange(4))
+        return padded(f"[{','.join(map(padded, pieces))}]")
 
-\u0020\u0020\u0020\u0020return\u0020[reply()\u0020+\u0020draw.choice(["",\u0020"",\u0020"",\u0020reply()])\u0020for\u0020_\u0020in\u0020range(20_000)]
+    return [reply() + draw.choice(["", "", "", reply()]) for _ in range(20_000)]
 
 
-def\u0020strict_json(text):
-\u0020\u0020\u0020\u0020def\u0020refuse(constant):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020raise\u0020ValueError(constant)
+def strict_json(text):
+    def refuse(constant):
+        raise ValueError(constant)
 
-\u0020\u0020\u0020\u0020try:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020json.loads(text,\u0020parse_constant=refuse)
-\u0020\u0020\u0020\u0020except\u0020ValueError:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020None
+    try:
+        return json.loads(text, parse_constant=refuse)
+    except ValueError:
+        return None
 
 
-def\u0020test_bracketed_lists(spark):
-\u0020\u0020\u0020\u0020strict,\u0020tolerant\u0020=\u0020map(list,\u0020zip(*BRACKETED.values()))
-\u0020\u0020\u0020\u0020assert\u0020apply(spark,\u0020cleaning.strict_list,\u0020BRACKETED)\u0020==\u0020strict
-\u0020\u0020\u0020\u0020assert\u0020apply(spark,\u0020cleaning.tolerant_list,\u0020BRACKETED)\u0020==\u0020tolerant
+def test_bracketed_lists(spark):
+    strict, tolerant = map(list, zip(*BRACKETED.values()))
+    assert apply(spark, cleaning.strict_list, BRACKETED) == strict
+    assert apply(spark, cleaning.tolerant_list, BRACKETED) == tolerant
 
 
-def\u0020test_python_literals(spark):
-\u0020\u0020\u0020\u0020assert\u0020apply(spark,\u0020cleaning.literal_list,\u0020LITERALS)\u0020==\u0020list(LITERALS.values())
+def test_python_literals(spark):
+    assert apply(spark, cleaning.literal_list, LITERALS) == list(LITERALS.values())
 
 
 @pytest.mark.filterwarnings("ignore::SyntaxWarning")
-def\u0020test_the_jvm_shortcut_never_differs_from_python(spark):
-\u0020\u0020\u0020\u0020replies\u0020=\u0020random_replies()
-\u0020\u0020\u0020\u0020assert\u0020apply(spark,\u0020cleaning.literal_list,\u0020replies)\u0020==\u0020list(map(literal_items,\u0020replies))
-
-
-def\u0020test_embedded_json_agrees_with_python(spark):
-\u0020\u0020\u0020\u0020def\u0020expected(reply):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020candidate\u0020=\u0020re.search(r"\[[^\]\n]*\]",\u0020reply)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020items\u0020=\u0020strict_json(candidate[0])\u0020if\u0020candidate\u0020else\u0020None
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020[x\u0020if\u0020x\u0020is\u0020None\u0020or\u0020isinstance(x,\u0020str)\u0020else\u0020json.dumps(x)\u0020for\u0020x\u0020in\u0020items\u0020or\u0020[]]
-
-\u0020\u0020\u0020\u0020replies\u0020=\u0020random_replies()
-\u0020\u0020\u0020\u0020assert\u0020apply(spark,\u0020cleaning.embedded_json_list,\u0020replies)\u0020==\u0020list(map(expected,\u0020replies))
-
-
-@pytest.mark.parametrize("cleaner",\u0020cleaning.CLEANERS)
-def\u0020test_a_runaway_reply_is_read_whole(spark,\u0020cleaner):
-\u0020\u0020\u0020\u0020replies\u0020=\u0020[json.dumps(["alvorix"]\u0020*\u0020100_000),\u0020"["\u0020*\u0020500_000]
-\u0020\u0020\u0020\u0020sizes\u0020=\u0020apply(spark,\u0020lambda\u0020text:\u0020F.size(cleaning.CLEANERS[cleaner](text)),\u0020replies)
-\u0020\u0020\u0020\u0020assert\u0020sizes\u0020==\u0020[100_000,\u00200]
-
-
-@pytest.mark.parametrize("cleaner",\u0020["strict",\u0020"tolerant",\u0020"json"])
-def\u0020test_cleaners_without_python(spark,\u0020cleaner):
-\u0020\u0020\u0020\u0020cleaned\u0020=\u0020spark.range(3).select(cleaning.CLEANERS[cleaner](F.col("id").cast("string")))
-\u0020\u0020\u0020\u0020assert\u0020"Python"\u0020not\u0020in\u0020final_plan(cleaned)
-
-
-def\u0020test_line_parser_agrees_with_python_on_damaged_lines(spark):
-\u0020\u0020\u0020\u0020spans\u0020=\u0020[{"text":\u0020"b",\u0020"end":\u00202},\u0020{"text":\u0020""}]
-\u0020\u0020\u0020\u0020good\u0020=\u0020json.dumps({"sentence":\u0020"aé",\u0020"n":\u0020[1,\u0020{"m":\u0020"x"}],\u0020"spans":\u0020spans})
-\u0020\u0020\u0020\u0020draw\u0020=\u0020random.Random(5)
-
-\u0020\u0020\u0020\u0020def\u0020damaged():
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020line\u0020=\u0020good
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020_\u0020in\u0020range(draw.randrange(3)):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020start\u0020=\u0020draw.randrange(len(line)\u0020+\u00201)
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020insert\u0020=\u0020draw.choice(["",\u0020"",\u0020"null",\u0020"[]",\u0020"{}",\u0020"NaN",\u0020*"\"'{}[],:\\\u0020\t1x"])
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020line\u0020=\u0020line[:start]\u0020+\u0020insert\u0020+\u0020line[start\u0020+\u0020draw.choice([0,\u00201,\u00203,\u00209])\u0020:]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020line
-
-\u0020\u0020\u0020\u0020def\u0020expected(line):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020match\u0020strict_json(line):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020case\u0020{"sentence":\u0020str(sentence),\u0020"spans":\u0020list(spans)}:
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020texts\u0020=\u0020[span.get("text")\u0020if\u0020isinstance(span,\u0020dict)\u0020else\u0020None\u0020for\u0020span\u0020in\u0020spans]
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020all(isinstance(text,\u0020str)\u0020for\u0020text\u0020in\u0020texts):
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020True,\u0020sentence,\u0020texts,\u0020None
-\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020False,\u0020None,\u0020None,\u0020line
-
-\u0020\u0020\u0020\u0020lines\u0020=\u0020[damaged()\u0020for\u0020_\u0020in\u0020range(20_000)]
-\u0020\u0020\u0020\u0020rows\u0020=\u0020local_rows(spark,\u0020enumerate(lines),\u0020"number\u0020int,\u0020json_line\u0020string").repartition(2)
-\u0020\u0020\u0020\u0020parsed\u0020=\u0020[row[1:]\u0020for\u0020row\u0020in\u0020sorted(parse_annotations(rows).collect())]
-\u0020\u0020\u0020\u0020assert\u0020parsed\u0020==\u0020list(map(expected,\u0020lines))
+def test_the_jvm_shortcut_never_differs_from_python(spark):
+    replies = random_replies()
+    assert apply(spark, cleaning.literal_list, replies) == list(map(literal_items, replies))
+
+
+def test_embedded_json_agrees_with_python(spark):
+    def expected(reply):
+        candidate = re.search(r"\[[^\]\n]*\]", reply)
+        items = strict_json(candidate[0]) if candidate else None
+        return [x if x is None or isinstance(x, str) else json.dumps(x) for x in items or []]
+
+    replies = random_replies()
+    assert apply(spark, cleaning.embedded_json_list, replies) == list(map(expected, replies))
+
+
+@pytest.mark.parametrize("cleaner", cleaning.CLEANERS)
+def test_a_runaway_reply_is_read_whole(spark, cleaner):
+    replies = [json.dumps(["alvorix"] * 100_000), "[" * 500_000]
+    sizes = apply(spark, lambda text: F.size(cleaning.CLEANERS[cleaner](text)), replies)
+    assert sizes == [100_000, 0]
+
+
+@pytest.mark.parametrize("cleaner", ["strict", "tolerant", "json"])
+def test_cleaners_without_python(spark, cleaner):
+    cleaned = spark.range(3).select(cleaning.CLEANERS[cleaner](F.col("id").cast("string")))
+    assert "Python" not in final_plan(cleaned)
+
+
+def test_line_parser_agrees_with_python_on_damaged_lines(spark):
+    spans = [{"text": "b", "end": 2}, {"text": ""}]
+    good = json.dumps({"sentence": "aé", "n": [1, {"m": "x"}], "spans": spans})
+    draw = random.Random(5)
+
+    def damaged():
+        line = good
+        for _ in range(draw.randrange(3)):
+            start = draw.randrange(len(line) + 1)
+            insert = draw.choice(["", "", "null", "[]", "{}", "NaN", *"\"'{}[],:\\ \t1x"])
+            line = line[:start] + insert + line[start + draw.choice([0, 1, 3, 9]) :]
+        return line
+
+    def expected(line):
+        match strict_json(line):
+            case {"sentence": str(sentence), "spans": list(spans)}:
+                texts = [span.get("text") if isinstance(span, dict) else None for span in spans]
+                if all(isinstance(text, str) for text in texts):
+                    return True, sentence, texts, None
+        return False, None, None, line
+
+    lines = [damaged() for _ in range(20_000)]
+    rows = local_rows(spark, enumerate(lines), "number int, json_line string").repartition(2)
+    parsed = [row[1:] for row in sorted(parse_annotations(rows).collect())]
+    assert parsed == list(map(expected, lines))
