@@ -5,6 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from rxtract.plans import jobs
 from rxtract.session import build_session
@@ -49,15 +50,16 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
             flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, **_reading(parameter.default))
+            command.add_argument(flag, default=parameter.default, **_reading(parameter))
     if "namespace" in parameters:
         command.add_argument("--location", help="where a new namespace keeps its tables")
 
 
-def _reading(default: object) -> dict[str, object]:
-    """How to read an option, judging by its default."""
+def _reading(parameter: inspect.Parameter) -> dict[str, object]:
+    """How to read an option, judging by its default or, if that is None, by its annotation."""
+    default = parameter.default
     if default is None:
-        return {}
+        return {"type": get_args(parameter.annotation)[0]}
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction}
     if callable(default):

@@ -9,8 +9,8 @@ from rxtract.functions.text import computed_once, no_items, tokens, trim_space
 from rxtract.models.classifier import Classifier, endings, named_features, word_shape
 from rxtract.models.lexicon import token_counts
 from rxtract.names import TRUTH
-from rxtract.relational.joins import join_dictionary
 from rxtract.relational.rows import explode_items
+from rxtract.relational.words import look_up
 from rxtract.sources.storage import materialize
 
 # A word that is used this often and labelled this seldom is ordinary.
@@ -96,15 +96,8 @@ def _in_context(
         .withColumn("word", F.lower("token"))
         .select(row_id, *keep, "token", "word", *neighbours)
     )
-    marked = ordinary_words.withColumn("ordinary", F.lit(True))
-    return (
-        join_dictionary(words, marked, "word", row_id, "left")
-        # Spark would run an anti join before the neighbours are picked, with the whole sentence
-        # still attached to each of its tokens.
-        .where(F.col("ordinary").isNull())
-        .drop("ordinary")
-        .withColumns({name: F.lower(name) for name in _NEIGHBOURS})
-    )
+    unusual = look_up(words, ordinary_words, "word", row_id, where=F.isnull("listed"))
+    return unusual.drop("listed").withColumns({name: F.lower(name) for name in _NEIGHBOURS})
 
 
 def _features() -> Column:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from rxtract.functions.metrics import entity_set, name_set
 from rxtract.functions.text import tokens
 from rxtract.names import TRUTH
-from rxtract.relational.joins import join_dictionary
 from rxtract.relational.rows import explode_items
+from rxtract.relational.words import look_up
 from rxtract.sources.local import local_rows
 from rxtract.sources.storage import materialize
 
@@ -48,12 +48,11 @@ def predict(sentences: DataFrame, lexicon: DataFrame, keep: Sequence[str]) -> Da
     words = sentences.select(
         *keep, F.posexplode_outer(tokens("sentence")).alias("position", "written")
     ).withColumn("token", F.lower("written"))
-    known = lexicon.select("token", F.lit(True).alias("found"))
-    mention = F.when(F.col("found"), F.struct("position", "written"))
+    # The first token stays too, so that a sentence without hits needs no join back.
+    wanted = F.col("listed") | (F.zeroifnull("position") == 0)
+    mention = F.when(F.col("listed"), F.struct("position", "written"))
     return (
-        join_dictionary(words, known, "token", F.struct(*keep), "left")
-        # The first token stays too, so that a sentence without hits needs no join back.
-        .where(F.col("found") | (F.zeroifnull("position") == 0))
+        look_up(words, lexicon.select("token"), "token", F.struct(*keep), where=wanted)
         .groupBy(*keep)
         .agg(F.sort_array(F.collect_list(mention))["written"].alias("predicted"))
     )
@@ -69,7 +68,7 @@ def mention_index(feed: DataFrame, lexicon: DataFrame) -> DataFrame:
         "token", "sentence_id", "article_id", "published_at", first_in_sentence.alias("first")
     )
     articles = (
-        join_dictionary(uses, lexicon.select("token"), "token", "sentence_id")
+        look_up(uses, lexicon.select("token"), "token", "sentence_id", where="listed")
         .groupBy("token", "article_id")
         .agg(
             F.count("*").alias("mentions"),
@@ -144,7 +143,7 @@ def _known_tokens(examples: DataFrame, lexicons: DataFrame, *keep: str) -> DataF
         F.array_contains("true_set", F.col("token")).alias("right"),
         F.size("true_set").alias("true_count"),
     )
-    return join_dictionary(uses, lexicons, "token", "example_id")
+    return look_up(uses, lexicons, "token", "example_id", where="listed")
 
 
 def _with_outcome(trials: DataFrame, lexicons: DataFrame, hits: DataFrame, trial: str) -> DataFrame:

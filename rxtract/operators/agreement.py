@@ -4,6 +4,8 @@
 the endpoints in service, however often it was asked about, and are safe to gather in one array.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,9 +101,8 @@ def consensus_weights(predictions: DataFrame, iterations: int) -> DataFrame:
     ballots = materialize(_ballot_counts(predictions))
     ratings = _reweigh(ballots, ratio(F.size("supporters"), F.size("voters")))
     for _ in range(iterations - 1):
-        weights = {row.endpoint_name: row.reliability for row in ratings.collect()}
-        belief = ratio(_summed_weight("supporters", weights), _summed_weight("voters", weights))
-        ratings = _reweigh(ballots, belief)
+        weights = dict(ratings.select("endpoint_name", "reliability").collect())
+        ratings = _reweigh(ballots, _belief(weights))
     return ratings
 
 
@@ -141,10 +142,13 @@ def _ballot_counts(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _summed_weight(endpoints: str, weights: dict[str, float]) -> Column:
-    lookup = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
-    lookup = lookup.cast("map<string, double>")
-    return F.aggregate(endpoints, F.lit(0.0), lambda total, name: total + lookup[name])
+def _belief(weights: dict[str, float]) -> Column:
+    lookup = F.from_json(F.lit(json.dumps(weights)), "map<string, double>")
+
+    def summed_weight(endpoints: str) -> Column:
+        return F.aggregate(endpoints, F.lit(0.0), lambda total, name: total + lookup[name])
+
+    return ratio(summed_weight("supporters"), summed_weight("voters"))
 
 
 def _reweigh(ballots: DataFrame, belief: Column) -> DataFrame:

@@ -13,6 +13,7 @@ from rxtract.functions.times import (
 from rxtract.names import STATUS_THROTTLED
 from rxtract.operators.predictions import answers, distinct_calls, succeeded
 from rxtract.relational.ordering import exact_percentiles
+from rxtract.relational.settings import with_setting
 from rxtract.sources.storage import materialize
 
 _DAILY_QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
@@ -80,10 +81,10 @@ def throughput_by_minute(replies: DataFrame, endpoints: DataFrame) -> DataFrame:
         )
     )
     limit = F.col("max_tokens_per_s")
-    limits = endpoints.where(limit > 0).select("endpoint_name", limit)
-    return minutes.join(limits, "endpoint_name", "left").select(
-        *minutes.columns, (F.col("tokens_per_s") / limit).alias("utilization")
-    )
+    utilization = F.when(limit > 0, F.col("tokens_per_s") / limit)
+    return with_setting(
+        minutes, endpoints, "endpoint_name", "max_tokens_per_s", keep_unlisted=True
+    ).select(*minutes.columns, utilization.alias("utilization"))
 
 
 def token_costs(replies: DataFrame, scored: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def register_model_versions(
     registry.register_all(
         versions.completed_models(data.table("experiment_runs"), data.table("run_events"))
     )
-    added = versions.unregistered(registry.versions.dropna(subset="run_id"), known)
-    return added.select("run_id", "model_name", "model_version", "created_at")
+    of_runs = registry.versions.dropna(subset="run_id")
+    return of_runs.join(known, ["run_id", "model_name", "model_version"], "left_anti")
 
 
 def plan_endpoint_deployments(spark: SparkSession, data_dir: str) -> DataFrame:

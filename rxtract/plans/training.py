@@ -94,7 +94,7 @@ def train_language_model(
     model_schema: str = "lab",
     epochs: int = 20,
     learning_rate: float = 0.1,
-    workers: int = 8,
+    workers: int | None = None,
     save_every: int = 5,
 ) -> DataFrame:
     """Tune a chat model on ``chat_train``, track its loss on ``chat_eval`` and register the result.
@@ -109,7 +109,8 @@ def train_language_model(
         write_chat_tables(Dataset(spark, data_dir), workspace, STANDARD_PROMPT)
     tracker, registry = Tracker(workspace), Registry(workspace)
     (run_id,) = tracker.open_runs(experiment, run)
-    tune(workspace, run_id, Tuner(model, workers, learning_rate), epochs, save_every)
+    tuner = Tuner(model, workers or spark.sparkContext.defaultParallelism, learning_rate)
+    tune(workspace, run_id, tuner, epochs, save_every)
 
     name = tuned_model_name(F.lit(model_schema), F.lit(model.name))
     version = registry.register(spark.range(1).select(name).first()[0], run_id)

@@ -74,19 +74,10 @@ def join_skewed(
     return salted.join(copies, [key, "piece"], how).drop("piece")
 
 
-def fits_broadcast(dictionary: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether the measured size of a table allows giving each executor a copy."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ENTRY
-    return (dictionary.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
-
-
-def join_dictionary(
-    rows: DataFrame, dictionary: DataFrame, key: str, row_id: Column | str, how: str = "inner"
-) -> DataFrame:
-    """Look words up in a stored table: by broadcast while it fits, by a salted shuffle beyond."""
-    if fits_broadcast(dictionary):
-        return rows.join(F.broadcast(dictionary), key, how)
-    return join_skewed(rows, dictionary, key, row_id, how)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def _hot_keys(rows: DataFrame, key: str) -> list[tuple[object, int]]:

@@ -12,15 +12,18 @@ from rxtract.relational.joins import every_salt, salt
 MAX_INLINE_SETTINGS = 100
 
 
-def with_setting(rows: DataFrame, settings: DataFrame, key: str, column: str) -> DataFrame:
-    """The rows whose key the settings list, once and not as null, with that key's ``column``."""
+def with_setting(
+    rows: DataFrame, settings: DataFrame, key: str, column: str, *, keep_unlisted: bool = False
+) -> DataFrame:
+    """Add a ``column`` of the settings, whose ``key`` is unique and never null."""
     pairs = settings.select(key, column)
     few = _if_few(pairs)
     if not few:
-        return rows.join(pairs, key)
+        return rows.join(pairs, key, "left" if keep_unlisted else "inner")
     keys, values = map(list, zip(*few, strict=True))
     value = F.map_from_arrays(F.lit(keys), F.lit(values))[F.col(key)]
-    return rows.where(F.col(key).isin(keys)).withColumn(column, value)
+    kept = rows if keep_unlisted else rows.where(F.col(key).isin(keys))
+    return kept.withColumn(column, value.cast(pairs.schema[column].dataType))
 
 
 def for_each_setting(rows: DataFrame, settings: DataFrame, row_id: str) -> DataFrame:

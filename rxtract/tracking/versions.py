@@ -53,16 +53,10 @@ def completed_models(runs: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def unregistered(rows: DataFrame, versions: DataFrame) -> DataFrame:
-    """The rows whose run has none of these versions."""
-    return rows.join(versions.select("run_id").distinct(), "run_id", "left_anti")
-
-
 def next_versions(models: DataFrame, versions: DataFrame) -> DataFrame:
     """Registry rows for the unregistered ``models``, numbered on in the order of their creation."""
-    ranked = with_rank(
-        unregistered(models, versions), ["model_name"], ["created_at", "run_id"], "rank"
-    )
+    unregistered = models.join(versions.select("run_id").distinct(), "run_id", "left_anti")
+    ranked = with_rank(unregistered, ["model_name"], ["created_at", "run_id"], "rank")
     taken = versions.groupBy("model_name").agg(F.max(version_number()).alias("taken"))
     number = F.greatest("taken", F.lit(FIRST_VERSION - 1)) + F.col("rank")
     return join_skewed(ranked, taken, "model_name", "run_id", "left").select(

@@ -7,7 +7,7 @@ import pytest
 
 from rxtract.plans import jobs
 from rxtract.plans.sql import statements
-from rxtract.relational import joins
+from rxtract.relational import joins, words
 from tests.support import assert_same_rows, final_plan, sql_result
 
 JOBS, STATEMENTS = jobs(), statements()
@@ -18,6 +18,7 @@ REPORTS = [name for name, job in JOBS.items() if "namespace" not in signature(jo
 def nothing_fits_a_broadcast(configure, many_partitions, monkeypatch):
     configure({"spark.sql.maxMetadataStringLength": 2_000})
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(words, "MAX_COMMON_WORDS", 22)
 
 
 def planned(result):
@@ -25,9 +26,11 @@ def planned(result):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_product_no_forced_broadcast_and_no_python_per_row(spark, small_data, name):
+def test_no_product_no_unbounded_broadcast_and_no_python_per_row(spark, small_data, name):
     plan = planned(JOBS[name](spark, small_data))
-    assert not re.search("Cartesian|Broadcast|BatchEvalPython", plan)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
+    # The only table that may be broadcast whatever its source's size is that of the common words.
+    assert plan.count("BroadcastExchange") == len(re.findall("FileScan .*settled", plan))
     assert plan.count("ArrowEvalPython") <= 1
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rxtract.relational import joins, words
 from rxtract.relational.components import connected_components
 from rxtract.relational.joins import join_skewed, salt, with_group_totals
 from rxtract.relational.ordering import exact_percentiles, with_previous, with_rank
@@ -45,6 +46,20 @@ def test_salted_join(spark, skewed, how, hot):
     assert largest_share(joined) < 0.6
 
 
+@pytest.mark.parametrize("hot", ["0", "1", None])
+def test_a_dictionary_too_large_to_broadcast(spark, skewed, monkeypatch, hot):
+    uses = skewed.selectExpr("id", "string(key) AS word").replace({"0": hot})
+    dictionary = spark.range(0, 200, 2).selectExpr("string(id) AS word", "array(id) AS senses")
+    wanted = F.col("listed") | (F.col("id") % 3 == 0)
+    expected = words.look_up(uses, dictionary, "word", "id", wanted)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(words, "MAX_COMMON_WORDS", 10)
+    found = words.look_up(uses, dictionary, "word", "id", wanted)
+    assert_same_rows(found, expected)
+    assert largest_share(found) < 0.4
+
+
 def test_rank_and_predecessor(skewed):
     order = Window.partitionBy("key").orderBy("value", "id")
     assert_same_rows(
