@@ -31,6 +31,10 @@ class StoragePath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The full location, with the file system that it is on."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether a file or a folder lies here."""
         return self._files.exists(self._path)

@@ -42,8 +42,8 @@ class Workspace:
         self._prefix = ".".join(map(_quoted_name, self.namespace.split(".")))
         self._homes: dict[str, ReplaceableFolder] = {}
         self._schema_by_folder: dict[str, StructType] = {}
-        location = location or f"{shared_folder(spark)}/{self.namespace}"
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._prefix} LOCATION {_quoted_text(location)}")
+        home = StoragePath(spark, location or f"{shared_folder(spark)}/{self.namespace}").absolute()
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._prefix} LOCATION {_quoted_text(home)}")
         self.location = unquote(spark.catalog.getDatabase(self._prefix).locationUri)
         self._attach_stored_tables()
 

@@ -32,6 +32,10 @@ ODD_LINES = [
     *(None, "", " \t", "404", "null", "[]", "not json", '{"sentence": "cut', '{"sentence": "s"}'),
     '{"sentence": null, "spans": []}',
     '{"sentence": 5, "spans": []}',
+    '{"sentence": {"twice": 1, "twice": 2}, "spans": []}',
+    '{"sentence": 1e999999, "spans": []}',
+    '{"sentence": ' + "[" * 990 + "]" * 990 + ', "spans": []}',
+    '{"sentence": "s", "spans": [], "other": 1, "other": 2}',
     '{"sentence": "s", "spans": "alvorix"}',
     '{"sentence": "s", "spans": ["alvorix"]}',
     '{"sentence": "s", "spans": [null]}',

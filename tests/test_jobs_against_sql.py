@@ -4,11 +4,19 @@ import pytest
 
 from rxtract.plans import jobs
 from rxtract.plans.sql import statements
+from rxtract.session import map_concurrently
 from tests.support import assert_same_rows, sql_result
 
 JOBS, STATEMENTS = jobs(), statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_sql(spark, any_data, name):
-    assert_same_rows(JOBS[name](spark, any_data), sql_result(STATEMENTS[name], any_data))
+def test_job_equals_its_sql(spark, sample_data, awkward_data, empty_data, name):
+    def check(data_dir):
+        try:
+            assert_same_rows(JOBS[name](spark, data_dir), sql_result(STATEMENTS[name], data_dir))
+        except Exception as error:
+            error.add_note(f"on {data_dir}")
+            raise
+
+    map_concurrently(spark, check, [sample_data, awkward_data, empty_data])
