@@ -23,7 +23,7 @@ def fit(latest: DataFrame, examples: DataFrame) -> Classifier:
     return Classifier.fit(cases.withColumn("terms", _features()))
 
 
-def judge(latest: DataFrame, examples: DataFrame, classifier: Classifier) -> DataFrame:
+def rate(latest: DataFrame, examples: DataFrame, classifier: Classifier) -> DataFrame:
     """``probability`` and ``accepted`` for each name in the replies about these examples."""
     candidates = _candidates(latest.join(examples.select("example_id", "sentence"), "example_id"))
     return classifier.with_probability(candidates, _features()).select(

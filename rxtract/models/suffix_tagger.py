@@ -4,7 +4,7 @@ A token's log-odds of being a name are the weight of its ending plus the weight
 it. The weights grow with the vocabulary, so they are kept in a table and joined.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,8 +14,8 @@ from rxtract.functions.metrics import name_set, ratio
 from rxtract.functions.text import or_empty, tokens
 from rxtract.names import TRUTH
 from rxtract.relational.joins import fits_broadcast
-from rxtract.relational.rows import explode_items, union_all
-from rxtract.sources.storage import materialize
+from rxtract.relational.rows import explode_items
+from rxtract.sources.storage import Scratch
 
 SUFFIX_CHARS = 4
 LEARNING_RATE = 2.0
@@ -25,27 +25,40 @@ _PARTS = ("train", "eval")
 
 
 @dataclass(frozen=True)
-class Training:
-    """The final ``weights(feature, weight)``, and each epoch's training and evaluation loss."""
-
-    weights: DataFrame
-    losses: list[tuple[float | None, float | None]]
-
-
-def train(train_examples: DataFrame, eval_examples: DataFrame, epochs: int) -> Training:
-    """In each epoch, move every weight by ``LEARNING_RATE`` times the mean error of its tokens."""
-    if epochs < 1:
-        raise ValueError("at least one epoch is needed")
-    passes = _passes(materialize(_contexts(train_examples, eval_examples)))
-    next(passes)
-    # A pass measures the weights that it starts from, so epoch n's losses come from pass n + 1.
-    measured = [next(passes).withColumn("epoch", F.lit(n)) for n in range(1, epochs + 1)]
-    means = [F.try_divide(F.sum(f"{part}_loss"), F.sum(f"{part}_uses")) for part in _PARTS]
-    losses = {row[0]: row[1:] for row in union_all(measured).groupBy("epoch").agg(*means).collect()}
-    return Training(
-        weights=measured[-1].where(F.col("train_uses") > 0).select("feature", "weight"),
-        losses=[losses.get(epoch, (None, None)) for epoch in range(1, epochs + 1)],
-    )
+class Epoch:
+    """The state after an epoch. ``features`` has each weight with its tokens' error and loss."""
+
+    number: int
+    features: DataFrame
+
+    def weights(self) -> DataFrame:
+        """``feature`` and ``weight`` for all features of the training tokens."""
+        return self.features.where(F.col("train_uses") > 0).select("feature", "weight")
+
+    def losses(self) -> dict[str, float | None]:
+        """The mean ``train_loss`` and ``eval_loss`` per token."""
+        means = [f"try_divide(sum({part}_loss), sum({part}_uses)) {part}_loss" for part in _PARTS]
+        return self.features.selectExpr(*means).first().asDict()
+
+
+def train(
+    train_examples: DataFrame, eval_examples: DataFrame, epochs: int, scratch: Scratch
+) -> Iterator[Epoch]:
+    """In each epoch, move every weight by ``LEARNING_RATE`` times the mean error of its tokens.
+
+    One pass per epoch gives both its losses and the errors for the next.
+    """
+    contexts, measure = scratch.save(_contexts(train_examples, eval_examples)), _measurement()
+    untrained = contexts.withColumns({f"{name}_weight": F.lit(0.0) for name in _FEATURES})
+    features = scratch.save(measure(untrained))
+    strategy = "broadcast" if fits_broadcast(features.select("feature", "weight")) else "merge"
+    updated = F.col("weight") + LEARNING_RATE * ratio("error", "train_uses")
+    for number in range(1, epochs + 1):
+        weights, weighted = features.select("feature", updated).hint(strategy), contexts
+        for name in _FEATURES:
+            weighted = weighted.join(weights.toDF(name, f"{name}_weight"), name, "left")
+        features = scratch.save(measure(weighted))
+        yield Epoch(number, features)
 
 
 def _contexts(train_examples: DataFrame, eval_examples: DataFrame) -> DataFrame:
@@ -70,8 +83,8 @@ def _contexts(train_examples: DataFrame, eval_examples: DataFrame) -> DataFrame:
     )
 
 
-def _passes(contexts: DataFrame) -> Iterator[DataFrame]:
-    """For each pass over the contexts, per feature: the weight used, its error and its losses."""
+def _measurement() -> Callable[[DataFrame], DataFrame]:
+    """The step from contexts with their two weights to each feature's weight, error and losses."""
     weights = [F.zeroifnull(f"{name}_weight") for name in _FEATURES]
     log_odds = sum(weights)
     # The loss of a token that is no name. That of a name is smaller by the log-odds.
@@ -83,17 +96,8 @@ def _passes(contexts: DataFrame) -> Iterator[DataFrame]:
     both = F.explode(F.map_from_arrays(F.array(*_FEATURES), F.array(*weights)))
     by_feature = [both.alias("feature", "weight"), *map(F.col, terms)]
     sums = [F.max("weight").alias("weight"), *[F.sum(name).alias(name) for name in terms]]
-    next_weight = F.col("weight") + LEARNING_RATE * ratio("error", "train_uses")
 
     def measure(weighted: DataFrame) -> DataFrame:
-        shares = weighted.withColumns(terms).select(*by_feature)
-        return materialize(shares.groupBy("feature").agg(*sums))
+        return weighted.withColumns(terms).select(*by_feature).groupBy("feature").agg(*sums)
 
-    features = measure(contexts.withColumns({f"{name}_weight": F.lit(0.0) for name in _FEATURES}))
-    strategy = "broadcast" if fits_broadcast(features.select("feature", "weight")) else "merge"
-    while True:
-        yield features
-        learnt, weighted = features.select("feature", next_weight).hint(strategy), contexts
-        for name in _FEATURES:
-            weighted = weighted.join(learnt.toDF(name, f"{name}_weight"), name, "left")
-        features = measure(weighted)
+    return measure

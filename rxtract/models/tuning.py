@@ -7,15 +7,13 @@ within an epoch, so a lost executor costs only its own shard's work.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rxtract.sources.storage import Scratch
-
 # The trainable weights are broadcast. A model with more than this should train an adapter.
 MAX_TRAINABLE_WEIGHTS = 1 << 25
 
@@ -40,14 +38,6 @@ class ChatModel(Protocol):
         """The model's answer to a request."""
 
 
-class Epoch(NamedTuple):
-    """The weights after an epoch, the mean token loss during it, and the held-out loss after it."""
-
-    weights: np.ndarray
-    train_loss: float | None
-    eval_loss: float | None
-
-
 @dataclass(frozen=True)
 class Tuner:
     """A model and the settings with which it is tuned."""
@@ -57,17 +47,19 @@ class Tuner:
     learning_rate: float
     batch_size: int = 64
 
-    def epochs(self, weights: np.ndarray, train: DataFrame, held_out: DataFrame) -> Iterator[Epoch]:
-        """Tune on chat tables for as many epochs as the caller takes. They are encoded once."""
-        if weights.size > MAX_TRAINABLE_WEIGHTS:
-            raise ValueError(f"{weights.size} trainable weights are too many to broadcast")
-        with Scratch(train.sparkSession) as scratch:
-            train, held_out = (scratch.save(self._shards(chats)) for chats in (train, held_out))
-            while True:
-                weights, train_loss = self._pass(train, weights, self.learning_rate)
-                yield Epoch(weights, train_loss, self._pass(held_out, weights, 0.0)[1])
+    def train_epoch(
+        self, shards: DataFrame, weights: np.ndarray
+    ) -> tuple[np.ndarray, float | None]:
+        """The weights after one more epoch, and the mean token loss during it."""
+        return self._pass(shards, weights, self.learning_rate)
+
+    def mean_loss(self, shards: DataFrame, weights: np.ndarray) -> float | None:
+        """The mean token loss under these weights."""
+        return self._pass(shards, weights, 0.0)[1]
+
+    def shards(self, chats: DataFrame) -> DataFrame:
+        """A chat table's conversations that have an answer, encoded and dealt to the workers."""
 
-    def _shards(self, chats: DataFrame) -> DataFrame:
         def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 pairs = map(self.model.encode, *(column.to_pylist() for column in batch.columns))
@@ -87,6 +79,8 @@ class Tuner:
         self, shards: DataFrame, weights: np.ndarray, rate: float
     ) -> tuple[np.ndarray, float | None]:
         """The mean of the workers' weights, weighted by their tokens, and the mean token loss."""
+        if weights.size > MAX_TRAINABLE_WEIGHTS:
+            raise ValueError(f"{weights.size} trainable weights are too many to broadcast")
         shared = shards.sparkSession.sparkContext.broadcast(weights)
         parts = shards.coalesce(self.workers).mapInArrow(
             lambda shard: [self._work(shard, shared.value, rate)], "index bigint, value double"

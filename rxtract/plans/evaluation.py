@@ -24,8 +24,9 @@ from rxtract.operators.scoring import with_scores
 from rxtract.session import map_concurrently
 from rxtract.sources.dataset import Dataset
 from rxtract.sources.workspace import Workspace
+from rxtract.tracking.registry import Registry
 from rxtract.tracking.runs import METRIC, PARAM, TEXT
-from rxtract.tracking.store import EVALUATION, Entry, Registry, Tracker, evaluation, params, texts
+from rxtract.tracking.tracker import EVALUATION, Entry, Tracker, evaluation, params, texts
 
 PROMPT_FILE = "system_prompt.txt"
 BASELINE_PREDICTIONS = "baseline_predictions"

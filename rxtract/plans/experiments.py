@@ -7,7 +7,8 @@ from rxtract.relational.rows import split_at
 from rxtract.sources.dataset import Dataset
 from rxtract.sources.workspace import Workspace
 from rxtract.tracking import events, losses, runs
-from rxtract.tracking.store import RUN_VALUES, Tracker, merge_run_values
+from rxtract.tracking.current_values import RUN_VALUES, merge_run_values
+from rxtract.tracking.tracker import Tracker
 
 
 def log_run_values(

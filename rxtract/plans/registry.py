@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxtract.sources.dataset import Dataset
 from rxtract.sources.workspace import Workspace
 from rxtract.tracking import versions
-from rxtract.tracking.store import Registry
+from rxtract.tracking.registry import Registry
 
 
 def latest_model_version(spark: SparkSession, data_dir: str) -> DataFrame:

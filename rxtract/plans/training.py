@@ -15,10 +15,12 @@ from rxtract.models.tuning import ChatModel, Tuner
 from rxtract.names import CHAT_TABLES, COMPARISON_EXPERIMENT, STANDARD_PROMPT
 from rxtract.operators.predictions import latest_replies, of_untuned_models
 from rxtract.operators.scoring import with_scores
+from rxtract.session import consume_in_background
 from rxtract.sources.dataset import Dataset
-from rxtract.sources.storage import materialize
+from rxtract.sources.storage import Scratch, materialize
 from rxtract.sources.workspace import Workspace
-from rxtract.tracking.store import Registry, Tracker, evaluation, metrics, params
+from rxtract.tracking.registry import Registry
+from rxtract.tracking.tracker import Tracker, evaluation, metrics, params
 from rxtract.tracking.tuning_runs import tune
 from rxtract.tracking.versions import tuned_model_name
 
@@ -129,15 +131,17 @@ def train_tagger_epochs(
 ) -> DataFrame:
     """Train the suffix tagger, save its weights, and log its two losses after each epoch."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
-    training = suffix_tagger.train(data.train_examples, data.eval_examples, epochs)
-    workspace.overwrite("suffix_tagger_weights", training.weights)
-
     tracker = Tracker(workspace)
     run_id = tracker.start_run(experiment, "suffix_tagger")
-    entries = []
-    for epoch, (train_loss, eval_loss) in enumerate(training.losses, start=1):
-        entries += metrics(epoch, train_loss=train_loss, eval_loss=eval_loss)
-    tracker.log({run_id: entries})
+
+    def record(epoch: suffix_tagger.Epoch) -> None:
+        tracker.log({run_id: metrics(epoch.number, **epoch.losses())})
+        if epoch.number == epochs:
+            workspace.overwrite("suffix_tagger_weights", epoch.weights())
+
+    with Scratch(spark) as scratch:
+        training = suffix_tagger.train(data.train_examples, data.eval_examples, epochs, scratch)
+        consume_in_background(spark, record, training)
     return tracker.loss_curves(run_id)
 
 
@@ -168,9 +172,9 @@ def learned_entity_tagger(
 def learned_prediction_filter(
     spark: SparkSession, data_dir: str, *, namespace: str | None = None
 ) -> DataFrame:
-    """Learn which names from untuned models are right, and judge those on the evaluation split."""
+    """Learn which names from untuned models are right, and rate those on the evaluation split."""
     data = Dataset(spark, data_dir)
     folder = Workspace(spark, namespace).new_folder("prediction_filter")
     latest = materialize(latest_replies(of_untuned_models(data.replies, data.endpoints)))
     prediction_filter.fit(latest, data.train_examples).save(folder)
-    return prediction_filter.judge(latest, data.eval_examples, Classifier.load(folder))
+    return prediction_filter.rate(latest, data.eval_examples, Classifier.load(folder))

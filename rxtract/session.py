@@ -32,3 +32,13 @@ def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) ->
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]
+
+
+def consume_in_background(spark: SparkSession, action: Callable, items: Iterable) -> None:
+    """Apply an action to each item in turn, while the next item is already being computed."""
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(lambda: None)
+        for item in items:
+            running.result()
+            running = pool.submit(inheritable_thread_target(spark)(action), item)
+        running.result()

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from rxtract.relational.rows import union_all
 from rxtract.session import map_concurrently
-from rxtract.sources.local import local_rows
 from rxtract.sources.storage import OwnFolder, ReplaceableFolder, StoragePath, shared_folder
 
 _log = logging.getLogger(__name__)
@@ -67,10 +66,6 @@ class Workspace:
         """The rows of several tables, each with its ``table_name`` in front."""
         return union_all(self.read(t).select(F.lit(t).alias("table_name"), "*") for t in tables)
 
-    def read_or_empty(self, table: str, schema: str) -> DataFrame:
-        """The table, or no rows of this schema if it has not been written yet."""
-        return self.read(table) if self.exists(table) else local_rows(self.spark, [], schema)
-
     def folder_of(self, table: str) -> str | None:
         """The folder that holds the table's files, if it has been written."""
         return self._home("tables", table).current()

@@ -1,28 +1,22 @@
-"""Writing runs, logged values and model versions to the tables of a workspace."""
+"""Starting runs in a workspace and logging to them."""
 
 import itertools
 import secrets
 import time
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from datetime import datetime, timezone
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtract.names import ACTIVE, DELETED
 from rxtract.operators.scoring import macro_means
-from rxtract.sources.dataset import SCHEMAS
-from rxtract.sources.local import local_rows
 from rxtract.sources.workspace import Workspace
 from rxtract.tracking.events import COMPLETED, STARTED, TRAIN_FAILED
 from rxtract.tracking.losses import EVAL_LOSS, TRAIN_LOSS, loss_writes, standing_writes
-from rxtract.tracking.runs import METRIC, PARAM, TEXT, WRITE_ORDER, is_active, search
-from rxtract.tracking.versions import FIRST_VERSION, next_versions, version_number
-
-RUNS, LOGS, EVENTS, VERSIONS = "experiment_runs", "run_logs", "run_events", "model_versions"
-RUN_VALUES, MERGED_WRITES = "run_values", "run_value_writes"
+from rxtract.tracking.records import EVENTS, LOGS, RUNS, add_records, now, read_records
+from rxtract.tracking.runs import METRIC, PARAM, TEXT, is_active, search
 
 # The columns under which :meth:`Tracker.search` finds what :func:`evaluation` logs.
 EVALUATION = {
@@ -73,17 +67,17 @@ class Tracker:
     @property
     def runs(self) -> DataFrame:
         """All runs, deleted ones too."""
-        return self._workspace.read_or_empty(RUNS, SCHEMAS[RUNS])
+        return read_records(self._workspace, RUNS)
 
     @property
     def logs(self) -> DataFrame:
         """Every value that was ever logged."""
-        return self._workspace.read_or_empty(LOGS, SCHEMAS[LOGS])
+        return read_records(self._workspace, LOGS)
 
     @property
     def events(self) -> DataFrame:
         """The events of all training runs."""
-        return self._workspace.read_or_empty(EVENTS, SCHEMAS[EVENTS])
+        return read_records(self._workspace, EVENTS)
 
     def import_runs(self, runs: DataFrame) -> None:
         """Start from a copy of these runs, unless the workspace has runs of its own."""
@@ -115,21 +109,21 @@ class Tracker:
 
     def log(self, entries_by_run: Mapping[int, Iterable[Entry]]) -> None:
         """Log the entries in one write. They take the place of earlier values of their keys."""
-        log_ids, now = itertools.count(time.time_ns()), _now()
+        log_ids, logged_at = itertools.count(time.time_ns()), now()
         rows = [
-            (next(log_ids), run_id, now, *entry)
+            (next(log_ids), run_id, logged_at, *entry)
             for run_id, entries in entries_by_run.items()
             for entry in entries
         ]
-        _append(self._workspace, LOGS, rows)
+        add_records(self._workspace, LOGS, rows)
 
     @contextmanager
     def training(self, run_id: int) -> Iterator[None]:
         """Record as events that the block starts, and that it completes or fails."""
 
         def record(event_type: str, detail: str | None = None) -> None:
-            event = (time.time_ns(), run_id, _now(), _now(), event_type, detail)
-            _append(self._workspace, EVENTS, [event])
+            event = (time.time_ns(), run_id, now(), now(), event_type, detail)
+            add_records(self._workspace, EVENTS, [event])
 
         record(STARTED)
         try:
@@ -157,80 +151,6 @@ class Tracker:
     def _start(self, experiment: str, names: list[str], base_model: str | None) -> dict[str, int]:
         # Random ids need no look at the table. They have 63 bits to fit a positive bigint.
         ids = {name: secrets.randbits(63) for name in names}
-        runs = [(ids[name], experiment, name, base_model, None, _now(), ACTIVE) for name in ids]
-        _append(self._workspace, RUNS, runs)
+        runs = [(ids[name], experiment, name, base_model, None, now(), ACTIVE) for name in ids]
+        add_records(self._workspace, RUNS, runs)
         return ids
-
-
-class Registry:
-    """The model versions of a workspace. A run is never registered twice."""
-
-    def __init__(self, workspace: Workspace):
-        self._workspace = workspace
-
-    @property
-    def versions(self) -> DataFrame:
-        """All versions of all models."""
-        return self._workspace.read_or_empty(VERSIONS, SCHEMAS[VERSIONS])
-
-    def import_versions(self, versions: DataFrame) -> None:
-        """Start from a copy of these versions, unless the workspace has versions of its own."""
-        self._workspace.create_if_missing(VERSIONS, versions)
-
-    def register_all(self, models: DataFrame) -> None:
-        """Give each unregistered row of ``(run_id, model_name, created_at)`` the next version."""
-        self._workspace.append(VERSIONS, next_versions(models, self.versions))
-
-    def register(self, model_name: str, run_id: int) -> str:
-        """The label of the run's version: the next one of ``model_name`` if it has none yet."""
-        label = str(FIRST_VERSION)
-        if self._workspace.exists(VERSIONS):
-            if own := self.versions.where(F.col("run_id") == run_id).first():
-                return own.model_version
-            if latest := self.latest(model_name):
-                label = str(latest.number + 1)
-        _append(self._workspace, VERSIONS, [(model_name, label, run_id, _now())])
-        return label
-
-    def latest(self, model_name: str) -> Row | None:
-        """``number`` and ``run_id`` of the model's greatest positive version, if it has one."""
-        versions = self.versions.where(F.col("model_name") == model_name)
-        numbered = versions.select(version_number().alias("number"), "run_id")
-        return numbered.where(F.col("number") >= FIRST_VERSION).orderBy(F.desc("number")).first()
-
-
-def merge_run_values(workspace: Workspace, logs: DataFrame) -> None:
-    """Upsert a load of log rows into ``run_values``: each key's last write and number of writes.
-
-    Unseen writes are first recorded under the number of the load and then merged. The table says
-    which load it has reached, so a load that stops at any point or comes twice counts once.
-    """
-    keys, values = ["run_id", "log_kind", "log_key"], ["step", "value_num", "value_text"]
-    standing = workspace.read(RUN_VALUES) if workspace.exists(RUN_VALUES) else None
-    reached = 0 if standing is None else standing.agg(F.zeroifnull(F.max("load_no"))).first()[0]
-
-    unseen = logs.distinct()
-    if workspace.exists(MERGED_WRITES):
-        unseen = unseen.join(workspace.read(MERGED_WRITES), "log_id", "left_anti")
-    workspace.append(MERGED_WRITES, unseen.withColumn("load_no", F.lit(reached + 1)))
-
-    pending = workspace.read(MERGED_WRITES).where(F.col("load_no") > reached)
-    writes = pending.withColumn("write_count", F.lit(1))
-    if standing is not None:
-        writes = writes.unionByName(standing)
-    merged = writes.groupBy(*keys).agg(
-        F.max(F.struct(*WRITE_ORDER, *values)).alias("last"),
-        F.sum("write_count").alias("write_count"),
-        F.max("load_no").alias("load_no"),
-    )
-    last = [f"last.{name}" for name in (*values, *WRITE_ORDER)]
-    workspace.overwrite(RUN_VALUES, merged.select(*keys, *last, "write_count", "load_no"))
-
-
-def _append(workspace: Workspace, table: str, rows: list[tuple]) -> None:
-    # In a single file, the rows appear together or not at all.
-    workspace.append(table, local_rows(workspace.spark, rows, SCHEMAS[table]).coalesce(1))
-
-
-def _now() -> datetime:
-    return datetime.now(timezone.utc)

@@ -1,7 +1,8 @@
 """Tuning as a tracked run that can be resumed, and loading what it has registered."""
 
-from contextlib import closing
+from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,31 +11,50 @@ from pyspark.sql import functions as F
 from rxtract.inference.batch import TextModel
 from rxtract.models.tuning import ChatModel, Tuner
 from rxtract.names import CHAT_TABLES, EVAL_SPLIT, TRAIN_SPLIT
+from rxtract.session import consume_in_background, map_concurrently
+from rxtract.sources.storage import Scratch
 from rxtract.sources.workspace import Workspace
-from rxtract.tracking.store import Registry, Tracker, metrics, params
+from rxtract.tracking.registry import Registry
+from rxtract.tracking.tracker import Tracker, metrics, params
+
+
+class _Epoch(NamedTuple):
+    number: int
+    weights: np.ndarray
+    train_loss: float | None
 
 
 def tune(workspace: Workspace, run_id: int, tuner: Tuner, epochs: int, save_every: int) -> None:
     """Tune on the workspace's chat tables, starting from the run's last saved epoch.
 
-    Every ``save_every`` epochs and after the last, the losses are logged and the weights saved.
+    Losses are logged after each epoch, weights saved every ``save_every`` epochs and at the end.
     """
     tracker = Tracker(workspace)
     done, weights = _saved_weights(workspace, run_id) or (0, tuner.model.base_weights())
     if done >= epochs:
         return
-    chats = [workspace.read(CHAT_TABLES[split]) for split in (TRAIN_SPLIT, EVAL_SPLIT)]
-    entries = params(
+    settings = params(
         model=tuner.model.name, learning_rate=tuner.learning_rate, training_duration=f"{epochs}ep"
     )
-    with tracker.training(run_id), closing(tuner.epochs(weights, *chats)) as results:
-        for number in range(done + 1, epochs + 1):
-            epoch = next(results)
-            entries += metrics(number, train_loss=epoch.train_loss, eval_loss=epoch.eval_loss)
-            if number % save_every == 0 or number == epochs:
-                tracker.log({run_id: entries})
-                _save_weights(workspace, run_id, number, epoch.weights)
-                entries = []
+    tracker.log({run_id: settings})
+    chats = [workspace.read(CHAT_TABLES[split]) for split in (TRAIN_SPLIT, EVAL_SPLIT)]
+
+    with tracker.training(run_id), Scratch(workspace.spark) as scratch:
+        train, held_out = map_concurrently(workspace.spark, scratch.save, map(tuner.shards, chats))
+
+        def remaining_epochs(weights: np.ndarray) -> Iterator[_Epoch]:
+            for number in range(done + 1, epochs + 1):
+                weights, train_loss = tuner.train_epoch(train, weights)
+                yield _Epoch(number, weights, train_loss)
+
+        def record(epoch: _Epoch) -> None:
+            eval_loss = tuner.mean_loss(held_out, epoch.weights)
+            losses = metrics(epoch.number, train_loss=epoch.train_loss, eval_loss=eval_loss)
+            tracker.log({run_id: losses})
+            if epoch.number % save_every == 0 or epoch.number == epochs:
+                _save_weights(workspace, run_id, epoch.number, epoch.weights)
+
+        consume_in_background(workspace.spark, record, remaining_epochs(weights))
 
 
 def registered_model(workspace: Workspace, model_name: str, base_model: ChatModel) -> TextModel:

@@ -8,7 +8,7 @@ import pytest
 from rxtract.names import COMPARISON_EXPERIMENT
 from rxtract.plans import training
 from rxtract.plans.sql import expand
-from rxtract.tracking.store import EVALUATION, Tracker
+from rxtract.tracking.tracker import EVALUATION, Tracker
 from tests.awkward import awkward_tables
 from tests.support import (
     as_set,

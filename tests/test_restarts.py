@@ -8,7 +8,9 @@ from rxtract.plans.sql import statements
 from rxtract.sources.dataset import Dataset
 from rxtract.sources.local import local_rows
 from rxtract.streaming.sinks import AppendedTable, KeyedTable
-from rxtract.tracking.store import RUN_VALUES, Registry, Tracker, merge_run_values
+from rxtract.tracking.current_values import RUN_VALUES, merge_run_values
+from rxtract.tracking.registry import Registry
+from rxtract.tracking.tracker import Tracker
 from tests.awkward import ENDPOINTS, awkward_tables
 from tests.support import (
     assert_same_rows,

@@ -1,7 +1,6 @@
 """Tuning a chat model. The conversations written out here are made up for the tests."""
 
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,8 @@ from rxtract.operators.scoring import macro_scores, with_scores
 from rxtract.plans.training import train_language_model
 from rxtract.sources.dataset import Dataset
 from rxtract.tracking.events import run_statuses
-from rxtract.tracking.store import Registry, Tracker
+from rxtract.tracking.registry import Registry
+from rxtract.tracking.tracker import Tracker
 from rxtract.tracking.tuning_runs import registered_model
 from tests.support import assert_same_rows, crashing
 
@@ -42,9 +42,11 @@ def test_the_held_out_loss_covers_every_conversation(spark, awkward_data):
     held_out = chat_rows(data.eval_examples, "p ", "example_id")
     turns = [[message.content for message in row.messages] for row in held_out.collect()]
     batch = encoded((system + user, answer) for system, user, answer in turns if answer)
-    for epoch in islice(Tuner(MODEL, 3, 0.1).epochs(MODEL.base_weights(), train, held_out), 2):
-        total, _ = MODEL.loss(epoch.weights, batch)
-        assert epoch.eval_loss == pytest.approx(total / len(batch["answer"].flatten()))
+    tuner, weights = Tuner(MODEL, workers=3, learning_rate=0.1), MODEL.base_weights()
+    for _ in range(2):
+        weights, _ = tuner.train_epoch(tuner.shards(train), weights)
+        expected = MODEL.loss(weights, batch)[0] / len(batch["answer"].flatten())
+        assert tuner.mean_loss(tuner.shards(held_out), weights) == pytest.approx(expected)
 
 
 def test_the_registered_model_extracts_held_out_names(spark, sample_data, workspace):
