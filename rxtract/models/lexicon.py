@@ -12,7 +12,7 @@ from rxtract.names import TRUTH
 from rxtract.relational.rows import explode_items
 from rxtract.relational.words import look_up
 from rxtract.sources.local import local_rows
-from rxtract.sources.storage import materialize
+from rxtract.sources.storage import Scratch, materialize
 
 MIN_COUNT = 3
 MIN_RATE = 0.5
@@ -40,10 +40,12 @@ def fit(examples: DataFrame, min_count: int = MIN_COUNT, min_rate: float = MIN_R
     return counts.where(_qualifies(min_count, min_rate)).withColumn("label_rate", _label_rate())
 
 
-def predict(sentences: DataFrame, lexicon: DataFrame, keep: Sequence[str]) -> DataFrame:
+def predict(
+    sentences: DataFrame, lexicon: DataFrame, keep: Sequence[str], scratch: Scratch | None = None
+) -> DataFrame:
     """The ``keep`` columns and ``predicted``: the sentence's lexicon tokens, as written, in order.
 
-    ``keep`` must identify a row.
+    ``keep`` must identify a row. ``scratch`` takes the intermediate results of a large lexicon.
     """
     words = sentences.select(
         *keep, F.posexplode_outer(tokens("sentence")).alias("position", "written")
@@ -52,7 +54,7 @@ def predict(sentences: DataFrame, lexicon: DataFrame, keep: Sequence[str]) -> Da
     wanted = F.col("listed") | (F.zeroifnull("position") == 0)
     mention = F.when(F.col("listed"), F.struct("position", "written"))
     return (
-        look_up(words, lexicon.select("token"), "token", F.struct(*keep), where=wanted)
+        look_up(words, lexicon.select("token"), "token", F.struct(*keep), wanted, scratch)
         .groupBy(*keep)
         .agg(F.sort_array(F.collect_list(mention))["written"].alias("predicted"))
     )

@@ -38,10 +38,10 @@ def annotation_problems(annotated: DataFrame) -> DataFrame:
         F.when(is_blank("sentence"), "blank_sentence"),
         F.when(F.col("spans").isNull(), "null_spans"),
     )
-    index, starts = F.col("index"), F.col("spans.char_start")
+    index = F.col("index")
     spans = (
         annotated.withColumn("chars", computed_once(F.length("sentence")))
-        .withColumn("may_repeat", computed_once(F.size(F.array_distinct(starts)) < F.size(starts)))
+        .withColumn("starts", computed_once(F.col("spans.char_start")))
         .select("*", F.posexplode_outer("spans").alias("index", "span"))
     )
     # A record's own problems travel with its first span, or with the null that stands in for none.
@@ -62,10 +62,12 @@ def _span_problem() -> Column:
     text, start, end = F.col("span.text"), F.col("span.char_start"), F.col("span.char_end")
     in_range = (start >= 0) & (start < end) & (end <= F.col("chars"))
     places = F.arrays_zip("spans.text", "spans.char_start", "spans.char_end")
-    first_index = F.array_position(places, F.get(places, "index")) - 1
+    # Comparing the starts first spares nearly all spans the costlier comparison of whole places.
+    same_start = F.array_position("starts", start) <= F.col("index")
+    same_place = F.array_position(places, F.get(places, "index")) <= F.col("index")
     return (
         F.when(text.isNull(), "null_text")
         .when(~in_range.eqNullSafe(True), "bad_offsets")
         .when(F.substr("sentence", start + 1, end - start) != text, "text_mismatch")
-        .when(F.col("may_repeat") & (first_index < F.col("index")), "repeated_span")
+        .when(same_start & same_place, "repeated_span")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rxtract.functions.cleaning import list_for_kind, strict_list
 from rxtract.functions.metrics import name_set, ratio
-from rxtract.functions.text import computed_once, or_empty
+from rxtract.functions.text import computed_once
 from rxtract.names import TRUTH
 from rxtract.operators.predictions import (
     distinct_calls,
@@ -76,36 +76,34 @@ def top_errors(scored: DataFrame, limit: int) -> DataFrame:
 
 def wrong_name_causes(scored: DataFrame, row_id: str) -> DataFrame:
     """For each wrong name its first fitting ``cause``, and the ``true_entity`` behind it."""
-    core = F.col("core")
+    core, true_entity = F.col("core"), F.col("true_entity")
 
     def smallest_true(fits: Callable[[Column], Column]) -> Column:
-        return F.when(core != "", F.array_min(F.filter("true_set", fits)))
-
-    near_misses = {
-        "formatting": smallest_true(lambda true: true == core),
-        "fragment": smallest_true(lambda true: true.contains(core)),
-        "misspelling": smallest_true(
-            lambda true: F.levenshtein(true, core, MAX_MISSPELLING_EDITS) >= 0
-        ),
-    }
-    cause = F.when(core == "", "blank")
-    for name in near_misses:
-        cause = cause.when(F.col(name).isNotNull(), name)
-    cause = cause.when(F.col("text").contains(core), "copied").otherwise("invented")
+        return F.array_min(F.filter("true_set", fits))
+
+    closest = F.coalesce(
+        F.when(F.array_contains("true_set", core), core),
+        smallest_true(lambda name: name.contains(core)),
+        smallest_true(lambda name: F.levenshtein(name, core, MAX_MISSPELLING_EDITS) >= 0),
+    )
+    cause = (
+        F.when(core == "", "blank")
+        .when(true_entity == core, "formatting")
+        .when(true_entity.contains(core), "fragment")
+        .when(true_entity.isNotNull(), "misspelling")
+        .when(F.lower("sentence").contains(core), "copied")
+        .otherwise("invented")
+    )
     return (
-        scored.withColumn("text", F.lower(or_empty("sentence")))
-        .withColumn("entity", F.explode(wrong_names()))
+        scored.withColumn("entity", F.explode(wrong_names()))
         .withColumn("core", F.btrim("entity", F.lit(" '\"")))
-        .withColumns(near_misses)
-        .select(
-            row_id, "entity", cause.alias("cause"), F.coalesce(*near_misses).alias("true_entity")
-        )
+        .withColumn("true_entity", F.when(core != "", closest))
+        .select(row_id, "entity", cause.alias("cause"), true_entity)
     )
 
 
 def mention_order(predictions: DataFrame) -> DataFrame:
-    """Per endpoint: how many ``predicted`` names the ``sentence`` lacks, and how often those that
-    it has are listed in order of mention."""
+    """Per endpoint: the names that their sentence lacks, and whether the others keep its order."""
     located = (
         predictions.where(F.col("sentence").isNotNull())
         .select(

@@ -6,11 +6,17 @@ WITH
             SELECT coalesce(list(token), []) FROM token_counts
             WHERE use_count >= min_count AND 100 * labelled_count >= min_percent * use_count
         ) AS known
-    FROM (SELECT *, unnest([25, 50, 75, 95]) AS min_percent FROM (SELECT unnest([1, 3, 10, 30]) AS min_count))
+    FROM (
+        SELECT *, unnest([25, 50, 75, 95]) AS min_percent
+        FROM (SELECT unnest([1, 3, 10, 30]) AS min_count)
+    )
 ),
 compared AS (
     SELECT min_count, min_percent, true_set, list_intersect(words, known) AS predicted_set
-    FROM settings, examples WHERE split = 'test'
+    FROM (
+        SELECT *, unnest((SELECT list(settings) FROM settings), max_depth := 2)
+        FROM examples WHERE split = 'test'
+    )
 ),
 -- include: scored
 SELECT min_count, min_percent, len(known) AS lexicon_size,

@@ -5,14 +5,19 @@ from pyspark.sql import functions as F
 
 from rxtract.functions.text import as_column, computed_once
 from rxtract.relational.joins import fits_broadcast, salt
-from rxtract.sources.storage import materialize
+from rxtract.sources.storage import Scratch
 
 MAX_COMMON_WORDS = 200_000
 MAX_COMMON_WORD_BYTES = 200
 
 
 def look_up(
-    uses: DataFrame, dictionary: DataFrame, word: str, row_id: Column | str, where: Column | str
+    uses: DataFrame,
+    dictionary: DataFrame,
+    word: str,
+    row_id: Column | str,
+    where: Column | str,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """The ``uses`` with the dictionary's columns and ``listed``, as far as they meet ``where``.
 
@@ -21,16 +26,19 @@ def look_up(
 
     Beyond that, only the entries for a bounded number of common words are broadcast. They settle
     nearly all uses where they lie, and ``where`` drops most of those. The rest is shuffled, and
-    only the rare words, none of which can be hot, are sent to meet the dictionary.
+    only the rare words, none of which can be hot, are sent to meet the dictionary. The word counts
+    that this takes are kept in ``scratch``, or else until the application ends.
     """
     entries = dictionary.withColumn("listed", F.lit(True))
     if fits_broadcast(dictionary):
         return uses.join(F.broadcast(entries), word, "left").where(where)
 
-    common = _common_words(uses, word).join(entries, word, "left")
+    scratch = scratch or Scratch(uses.sparkSession)
+    common = _common_words(scratch.save(uses.groupBy(word).count()), word)
+    common = scratch.save(common.join(entries, word, "left").withColumn("settled", F.lit(True)))
     settled = F.col("settled").isNotNull()
     remaining = (
-        uses.join(F.broadcast(materialize(common.withColumn("settled", F.lit(True)))), word, "left")
+        uses.join(F.broadcast(common), word, "left")
         .where(~settled | as_column(where))
         .withColumn("piece", F.when(settled | F.isnull(word), salt(row_id)).otherwise(-1))
     )
@@ -46,7 +54,6 @@ def look_up(
     )
 
 
-def _common_words(uses: DataFrame, word: str) -> DataFrame:
-    counts = materialize(uses.groupBy(word).count())
+def _common_words(counts: DataFrame, word: str) -> DataFrame:
     frequent = F.col("count") >= counts.agg(F.sum("count")).scalar() / MAX_COMMON_WORDS
     return counts.where(frequent & (F.octet_length(word) <= MAX_COMMON_WORD_BYTES)).select(word)

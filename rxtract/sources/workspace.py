@@ -103,6 +103,11 @@ class Workspace:
         else:
             self._create(table, self._write(table, rows, {}))
 
+    def create_view(self, name: str, query: str) -> None:
+        """Define a view by a SQL query unless it exists."""
+        if not self.exists(name):
+            self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} AS {query}")
+
     def overwrite_export(self, name: str, write: Callable[[str], None]) -> str:
         """Replace a set of files that other programs read, and return the folder that holds them.
 
@@ -154,11 +159,17 @@ class Workspace:
 
     def _attach_stored_tables(self) -> None:
         for table in StoragePath(self.spark, f"{self.location}/tables").children():
-            folder = self.folder_of(table)
-            if folder and self.exists(table):
-                self._point(table, folder)
-            elif folder:
+            listed, folder = self._listed_folder(table), self.folder_of(table)
+            if folder and not listed:
                 self._create(table, folder)
+            elif folder and folder != listed:
+                self._point(table, folder)
+
+    def _listed_folder(self, table: str) -> str | None:
+        if not self.exists(table):
+            return None
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)}").collect()
+        return {name: value for name, value, _ in details}["Location"]
 
 
 def table_name(*parts: str) -> str:

@@ -8,6 +8,7 @@ from rxtract.models import lexicon
 from rxtract.names import CHAT_TABLES
 from rxtract.operators.chat import chat_rows
 from rxtract.operators.predictions import succeeded, with_model_kind
+from rxtract.relational.joins import fits_broadcast
 from rxtract.session import map_concurrently
 from rxtract.sources.annotation_files import parse_annotations
 from rxtract.sources.storage import Scratch
@@ -25,8 +26,8 @@ GROWING_CHAT_TABLES = {split: f"{table}_arrivals" for split, table in CHAT_TABLE
 def clean_replies(workspace: Workspace, replies: DataFrame, endpoints: DataFrame) -> StreamJob:
     """Append each successful reply of a listed endpoint, cleaned, to ``cleaned_replies``."""
     columns = ["reply_id", "endpoint_name", "example_id"]
-    calls = first_deliveries(replies.where(succeeded()).select(*columns, "reply"), "reply_id")
-    cleaned = with_model_kind(calls, endpoints).select(
+    calls = with_model_kind(replies.where(succeeded()).select(*columns, "reply"), endpoints)
+    cleaned = first_deliveries(calls, "reply_id").select(
         *columns, list_for_kind("reply", "model_kind").alias("predicted")
     )
     table = AppendedTable(workspace, CLEANED_REPLIES, ["reply_id"])
@@ -37,11 +38,13 @@ def extract_names(workspace: Workspace, sentences: DataFrame, model: DataFrame)
     """Append the names that a saved lexicon finds in each sentence to ``extracted_names``."""
     columns = ["sentence_id", "article_id", "published_at"]
     table = AppendedTable(workspace, EXTRACTED_NAMES, ["sentence_id"])
+    one_pass = fits_broadcast(model)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        # Stateful streams run without adaptive execution; read back, the batch has it for the join.
         with Scratch(workspace.spark) as scratch:
-            table.append(lexicon.predict(scratch.save(batch), model, columns), batch_id)
+            # A large lexicon takes two passes over the batch, and the state must be updated once.
+            rows = batch if one_pass else scratch.save(batch)
+            table.append(lexicon.predict(rows, model, columns, scratch), batch_id)
 
     fresh = first_deliveries(sentences.select(*columns, "sentence"), "sentence_id")
     return StreamJob(workspace, EXTRACTED_NAMES, fresh, write_batch)

@@ -49,7 +49,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        self._publish()
+        self.publish()
         return self._workspace.read(self._name)
 
     def before(self, batch_id: int, among: DataFrame | None = None) -> DataFrame | None:
@@ -71,7 +71,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Let these rows, one per key, replace the standing ones."""
         self._appender.append(rows, batch_id)
-        self._publish()
+        self.publish()
         if batch_id and batch_id % self._compact_every == 0:
             # This batch may still be repeated, so what stood before it has to remain visible.
             earlier = _stamped(self.before(batch_id), batch_id - 1)
@@ -88,15 +88,16 @@ class KeyedTable:
         totals = parts.groupBy(*self._keys).agg(*sums, F.bool_or("arrived").alias("arrived"))
         self.upsert(totals.where("arrived").drop("arrived"), batch_id)
 
-    def _publish(self) -> None:
+    def publish(self) -> None:
+        """Create the view, which a catalog may have forgotten, unless it exists."""
         if self._workspace.exists(self._name):
             return
         stored = self._workspace.read(self._changes).drop(BATCH).columns
         columns = [c if c in self._keys else f"max_by({c}, {BATCH}) AS {c}" for c in stored]
-        self._workspace.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self._workspace.qualified(self._name)} AS "
+        self._workspace.create_view(
+            self._name,
             f"SELECT {', '.join(columns)} FROM {self._workspace.qualified(self._changes)} "
-            f"GROUP BY {', '.join(self._keys)}"
+            f"GROUP BY {', '.join(self._keys)}",
         )
 
 

@@ -2,14 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from rxtract.relational.joins import join_skewed
 from rxtract.sources.workspace import Workspace
 from rxtract.streaming.running import StreamJob
 from rxtract.streaming.sinks import KeyedTable
 from rxtract.tracking import losses
 from rxtract.tracking.events import run_statuses
 
-LOSS_WRITES = "loss_writes"
+_PROGRESS = """
+    SELECT run_id, log_key, int(sum(step_count)) AS step_count,
+        max(last_step) AS last_step, max_by(last_loss, stretch) AS last_loss,
+        min_by(best_step, (best_loss, stretch)) FILTER (WHERE best_step IS NOT NULL) AS best_step,
+        min(best_loss) AS best_loss
+    FROM {stretches} GROUP BY run_id, log_key"""
 
 
 class RunStatuses:
@@ -30,29 +34,35 @@ class RunStatuses:
 
 
 class TrainingProgress:
-    """The last and the best step of each run's loss curves.
+    """The last and the best step of each run's loss curves, shown by ``training_progress``.
 
-    A step can be written again, which may take back the best value. The writes are therefore kept
-    in ``loss_writes``, and the runs that a batch touches are summarised anew from there.
+    The state and the stored table have one row per stretch of steps, which for a run of usual
+    length is its whole curve. A batch upserts the rows that it changes and reads no others, and
+    not even an endless run makes a row grow.
     """
 
+    _NAME, _STRETCHES = "training_progress", "training_progress_stretches"
+
     def __init__(self, workspace: Workspace):
         self._workspace = workspace
-        self._table = KeyedTable(workspace, "training_progress", losses.CURVE_KEY)
+        self._table = KeyedTable(workspace, self._STRETCHES, [*losses.CURVE_KEY, "stretch"])
 
     def job(self, logs: DataFrame) -> StreamJob:
         """The stream that follows the runs' logs."""
         writes = losses.loss_writes(logs, losses.TRAIN_LOSS, losses.EVAL_LOSS)
-        return StreamJob(self._workspace, "training_progress", writes, self._write_batch)
+        stretches = losses.curve_stretches(writes)
+        return StreamJob(self._workspace, self._NAME, stretches, self._upsert, "update")
 
     def read(self) -> DataFrame:
         """The current progress."""
-        return self._table.read()
+        self._publish()
+        return self._workspace.read(self._NAME)
+
+    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
+        self._table.upsert(changed, batch_id)
+        self._publish()
 
-    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # A repeated batch adds copies of its writes, which change no summary.
-        self._workspace.append(LOSS_WRITES, losses.standing_writes(batch))
-        touched = batch.select("run_id").distinct()
-        writes = self._workspace.read(LOSS_WRITES)
-        curves = join_skewed(writes, touched, "run_id", "log_id", "left_semi")
-        self._table.upsert(losses.progress(curves), batch_id)
+    def _publish(self) -> None:
+        self._table.publish()
+        stretches = self._workspace.qualified(self._STRETCHES)
+        self._workspace.create_view(self._NAME, _PROGRESS.format(stretches=stretches))

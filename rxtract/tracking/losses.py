@@ -11,6 +11,7 @@ from rxtract.tracking.runs import METRIC, WRITE_ORDER
 
 TRAIN_LOSS, EVAL_LOSS = "train_loss", "eval_loss"
 CURVE_KEY = ["run_id", "log_key"]
+STEPS_PER_STRETCH = 32
 
 
 def loss_writes(logs: DataFrame, *keys: str) -> DataFrame:
@@ -25,19 +26,30 @@ def standing_writes(writes: DataFrame) -> DataFrame:
     return latest_per_key(writes, [*CURVE_KEY, "step"], WRITE_ORDER)
 
 
-def progress(writes: DataFrame) -> DataFrame:
-    """Per curve: the number of steps, the last step and the best one with a finite loss."""
-    loss = finite("value_num")
-    best = F.min(F.when(loss.isNotNull(), F.struct("value_num", "step")))
+def curve_stretches(writes: DataFrame) -> DataFrame:
+    """Per ``stretch`` of consecutive steps of a curve: its steps, the last one and the best one.
+
+    Works on a table or a stream of :func:`loss_writes`. A step can be written again, which may take
+    back the best value, so the aggregate has a slot for the standing write of each of its steps.
+    """
+    stretch = F.floor(F.col("step") / STEPS_PER_STRETCH).alias("stretch")
+    write = F.struct(*WRITE_ORDER, finite("value_num").alias("loss"), "step")
+    slots = ", ".join(f"max(if(slot = {slot}, write, NULL))" for slot in range(STEPS_PER_STRETCH))
+    finite_writes = F.filter("standing", lambda one: one["loss"].isNotNull())
+    best = F.array_min(F.transform(finite_writes, lambda one: one.dropFields(*WRITE_ORDER)))
+    last = F.element_at("standing", -1)
     return (
-        standing_writes(writes)
-        .groupBy(*CURVE_KEY)
-        .agg(
-            F.count("*").cast("int").alias("step_count"),
-            F.max("step").alias("last_step"),
-            F.max_by(loss, "step").alias("last_loss"),
+        writes.withColumns({"write": write, "slot": F.pmod("step", F.lit(STEPS_PER_STRETCH))})
+        .groupBy(*CURVE_KEY, stretch)
+        .agg(F.array_compact(F.expr(f"array({slots})")).alias("standing"))
+        .select(
+            *CURVE_KEY,
+            "stretch",
+            F.size("standing").alias("step_count"),
+            last["step"].alias("last_step"),
+            last["loss"].alias("last_loss"),
             best["step"].alias("best_step"),
-            best["value_num"].alias("best_loss"),
+            best["loss"].alias("best_loss"),
         )
     )
 

@@ -70,6 +70,7 @@ def test_the_log_is_scanned_once_for_a_plateau_report(spark, small_data):
         "model_version_trend",
         "register_model_versions",
         "stream_daily_quality",
+        "stream_extract_entities",
         "stream_training_progress",
     ],
 )

@@ -7,11 +7,13 @@ from rxtract.plans import jobs
 from rxtract.plans.sql import statements
 from rxtract.sources.dataset import Dataset
 from rxtract.sources.local import local_rows
+from rxtract.streaming.running import Feed
 from rxtract.streaming.sinks import AppendedTable, KeyedTable
+from rxtract.streaming.training import RunStatuses
 from rxtract.tracking.current_values import RUN_VALUES, merge_run_values
 from rxtract.tracking.registry import Registry
 from rxtract.tracking.tracker import Tracker
-from tests.awkward import ENDPOINTS, awkward_tables
+from tests.awkward import ENDPOINTS, START, awkward_tables
 from tests.support import (
     assert_same_rows,
     crashing,
@@ -42,7 +44,7 @@ CRASHES = [
     ("stream_model_scores", "append", "example_scores", 2),
     ("stream_daily_quality", "append", "daily_quality_totals", 2),
     ("stream_run_status", "append", "run_status", 2),
-    ("stream_training_progress", "append", "loss_writes", 2),
+    ("stream_training_progress", "append", "training_progress", 2),
 ]
 
 
@@ -127,6 +129,26 @@ def test_a_stream_takes_up_late_files_without_copies(spark, awkward_data, tmp_pa
     assert workspace.read("cleaned_replies").select("batch_id").distinct().count() == 2
 
 
+def test_a_running_stream_follows_a_run_that_fails_late(spark, tmp_path, workspace):
+    folder = tmp_path / "run_events.parquet"
+    folder.mkdir()
+    feed = Feed.of(Dataset(spark, str(tmp_path)), "run_events", workspace)
+    statuses = RunStatuses(workspace)
+    query = statuses.job(feed.rows).start(every="100 milliseconds")
+    seen = []
+    try:
+        for event_id, kind in ((2, "COMPLETED"), (3, "UPLOADING"), (1, "TRAIN_FAILED")):
+            write_rows(tmp_path / "draft", "run_events", [(event_id, 7, START, START, kind, None)])
+            (tmp_path / "draft").rename(folder / f"{event_id}.parquet")
+            # The first call may end on a listing of the folder that began before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            seen.append(statuses.read().first().status)
+    finally:
+        query.stop()
+    assert seen == ["completed", "waiting", "failed"]
+
+
 def test_a_stream_leaves_the_session_settings_alone(spark, small_data):
     before = spark.conf.getAll
     JOBS["stream_run_status"](spark, small_data)

@@ -39,6 +39,17 @@ def test_a_failed_write_leaves_the_earlier_state(spark, workspace):
     assert not reopened.exists("new")
 
 
+def test_a_write_that_the_catalog_missed_is_found_on_reopening(spark, workspace, monkeypatch):
+    workspace.overwrite("numbers", spark.range(1))
+    monkeypatch.setattr(workspace, "_point", lambda table, folder: None)
+    workspace.overwrite("numbers", spark.range(2))
+    assert ids(workspace.read("numbers")) == [0]
+    assert ids(Workspace(spark, workspace.namespace).read("numbers")) == [0, 1]
+
+    monkeypatch.delattr(Workspace, "_point")
+    assert Workspace(spark, workspace.namespace).exists("numbers")
+
+
 def test_appends_match_columns_by_name_and_are_seen_at_once(spark, workspace):
     workspace.append("pairs", spark.sql("SELECT 1L AS id, 'a' AS name"))
     assert workspace.read("pairs").count() == 1
