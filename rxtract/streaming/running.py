@@ -16,7 +16,8 @@ from rxtract.sources.workspace import Workspace
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2_000
 
-_ROWS_PER_TASK = 50_000
+_MAX_ROWS_PER_DELIVERY = 25_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # No row may be dropped for being late, so state never expires. It has to live on disk, and only
 # its changes should be uploaded. A session that sets any of these itself keeps its own value.
@@ -52,7 +53,7 @@ class StreamJob:
         spark = self.workspace.spark
         settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         if partitions:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
+            settings[_PARTITIONS] = str(partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.foreachBatch(self.write_batch).trigger(**trigger)
         # A query copies the session's settings when it starts.
@@ -65,34 +66,42 @@ class StreamJob:
 
 @dataclass(frozen=True)
 class Feed:
-    """An input table as a stream and, if its size is final, the partitions that it calls for."""
+    """An input table as a stream, and the number of partitions that its size calls for."""
 
     rows: DataFrame
-    partitions: int | None = None
+    partitions: int
 
     @classmethod
-    def of(cls, dataset: Dataset, table: str, workspace: Workspace) -> "Feed":
-        """Follow a folder of files where it lies. A single file is first cut into deliveries."""
-        spark, folder, partitions = dataset.spark, dataset.path(table), None
-        if not StoragePath(spark, folder).is_folder():
-            rows, deliveries = dataset.table(table), f"{table}_deliveries"
-            size = rows.count()
-            if not workspace.exists(deliveries):
-                rows_per_file = min(math.ceil(size / MIN_BATCHES), _ROWS_PER_TASK)
-                workspace.overwrite(deliveries, rows, maxRecordsPerFile=rows_per_file)
-            folder = workspace.folder_of(deliveries)
-            most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            partitions = min(size // _ROWS_PER_TASK + 1, most)
+    def of(
+        cls, dataset: Dataset, table: str, workspace: Workspace, files_per_batch: int | None = None
+    ) -> "Feed":
+        """Follow a folder of files where it lies. A single file is first cut into deliveries.
+
+        By default a batch takes a third of the files that are there now. A stream that is to keep
+        running should be given ``files_per_batch``.
+        """
+        spark, folder = dataset.spark, dataset.path(table)
+        can_grow = StoragePath(spark, folder).is_folder()
+        if not can_grow:
+            folder = _deliveries(dataset.table(table), workspace, f"{table}_deliveries")
         files = StoragePath(spark, folder).file_count()
-        per_batch = min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+        tasks = max(files, spark.sparkContext.defaultParallelism) if can_grow else files
+        per_batch = files_per_batch or min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
         reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch)
-        return cls(reader.parquet(folder), partitions)
+        return cls(reader.parquet(folder), min(tasks, int(spark.conf.get(_PARTITIONS))))
 
     def drain(self, job: StreamJob) -> None:
         """Run a job that reads this feed until it has processed all that has arrived."""
         job.start(partitions=self.partitions).awaitTermination()
 
 
+def _deliveries(rows: DataFrame, workspace: Workspace, table: str) -> str:
+    if not workspace.exists(table):
+        rows_per_file = min(math.ceil(rows.count() / MIN_BATCHES), _MAX_ROWS_PER_DELIVERY)
+        workspace.overwrite(table, rows, maxRecordsPerFile=rows_per_file)
+    return workspace.folder_of(table)
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from rxtract import cli
@@ -16,6 +18,11 @@ def test_the_help_lists_every_job():
     assert all(name in listing for name in jobs())
 
 
+def test_the_guide_lists_every_job():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert all(f"`{name}`" in guide for name in jobs())
+
+
 def test_options_are_read_by_the_type_of_their_default():
     parse = cli.build_parser().parse_args
     assert parse(["lexicon_threshold_sweep", "in", "--min-counts", "2", "5"]).min_counts == [2, 5]

@@ -132,7 +132,7 @@ def test_a_stream_takes_up_late_files_without_copies(spark, awkward_data, tmp_pa
 def test_a_running_stream_follows_a_run_that_fails_late(spark, tmp_path, workspace):
     folder = tmp_path / "run_events.parquet"
     folder.mkdir()
-    feed = Feed.of(Dataset(spark, str(tmp_path)), "run_events", workspace)
+    feed = Feed.of(Dataset(spark, str(tmp_path)), "run_events", workspace, files_per_batch=100)
     statuses = RunStatuses(workspace)
     query = statuses.job(feed.rows).start(every="100 milliseconds")
     seen = []
