@@ -77,3 +77,12 @@ def test_the_log_is_scanned_once_for_a_plateau_report(spark, small_data):
 def test_salting_hot_keys_changes_no_row(spark, awkward_data, monkeypatch, name):
     monkeypatch.setattr(joins, "ROWS_PER_PIECE", 1)
     assert_same_rows(JOBS[name](spark, awkward_data), sql_result(STATEMENTS[name], awkward_data))
+
+
+@pytest.mark.parametrize(
+    ("name", "options"), [("train_tagger_epochs", {"epochs": 2}), ("learned_entity_tagger", {})]
+)
+def test_a_model_too_large_to_broadcast_learns_alike(spark, small_data, monkeypatch, name, options):
+    shuffled = JOBS[name](spark, small_data, **options)
+    monkeypatch.undo()
+    assert_same_rows(shuffled, JOBS[name](spark, small_data, **options))
