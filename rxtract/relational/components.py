@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxtract.relational.joins import join_skewed
 from rxtract.sources.storage import Scratch, materialize
 
 EDGES_IN_MEMORY = 2_000_000
@@ -20,7 +21,8 @@ EDGES_IN_MEMORY = 2_000_000
 def connected_components(edges: DataFrame, chunk_edges: int = EDGES_IN_MEMORY) -> DataFrame:
     """``node`` and ``component`` of every node in ``edges(source bigint, target bigint)``.
 
-    A task holds about ``chunk_edges`` edges at a time, whatever the degree of a node.
+    A task holds about ``chunk_edges`` edges at a time, whatever the degree of a node, and the
+    joins salt hubs and giant components.
     """
     merges: list[DataFrame] = []
     with Scratch(edges.sparkSession) as scratch:
@@ -32,12 +34,23 @@ def connected_components(edges: DataFrame, chunk_edges: int = EDGES_IN_MEMORY) -
     labels = merges.pop()
     for earlier in reversed(merges):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = earlier.join(later, "component", "left").select(
+        labels = join_skewed(earlier, later, "component", "node", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels
 
 
+def lowest_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0, 1, ... of a graph in memory, the lowest node of its component."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        low, high = np.minimum(root[left], root[right]), np.maximum(root[left], root[right])
+        np.minimum.at(root, high, low)
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _merge_targets(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
     ranked = edges.select(
         "source",
@@ -46,18 +59,20 @@ def _merge_targets(edges: DataFrame, seed: int, chunk_edges: int) -> DataFrame:
         F.xxhash64(F.lit(seed), "target").alias("target_rank"),
     )
     proposals = ranked.mapInArrow(
-        lambda batches: map(_lowest_connected, _chunks(batches, chunk_edges)),
+        lambda batches: map(_proposals, _chunks(batches, chunk_edges)),
         "node bigint, component bigint, rank bigint",
     )
     return proposals.groupBy("node").agg(F.min_by("component", "rank").alias("component"))
 
 
 def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    merged = edges.withColumn("edge", F.xxhash64("source", "target"))
     for end in ("source", "target"):
-        renamed = edges.join(merges.withColumnRenamed("node", end), end)
-        edges = renamed.drop(end).withColumnRenamed("component", end)
+        lookup = merges.withColumnRenamed("node", end)
+        merged = join_skewed(merged, lookup, end, "edge", counted=edges)
+        merged = merged.drop(end).withColumnRenamed("component", end)
     return (
-        edges.where(F.col("source") != F.col("target"))
+        merged.where(F.col("source") != F.col("target"))
         .select(
             F.least("source", "target").alias("source"),
             F.greatest("source", "target").alias("target"),
@@ -78,19 +93,12 @@ def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _lowest_connected(edges: pa.Table) -> pa.RecordBatch:
+def _proposals(edges: pa.Table) -> pa.RecordBatch:
     """For each node of these edges, the lowest-ranked node that they connect it with."""
     source, target, source_rank, target_rank = (column.to_numpy() for column in edges.columns)
     nodes, first, ends = np.unique(np.r_[source, target], return_index=True, return_inverse=True)
     ranks = np.r_[source_rank, target_rank][first]
     by_rank = np.argsort(ranks, kind="stable")
     nodes, ranks = nodes[by_rank], ranks[by_rank]
-    left, right = np.split(np.argsort(by_rank)[ends], 2)
-
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        low, high = np.minimum(root[left], root[right]), np.maximum(root[left], root[right])
-        np.minimum.at(root, high, low)
-        while (root[root] != root).any():
-            root = root[root]
+    root = lowest_connected(len(nodes), *np.split(np.argsort(by_rank)[ends], 2))
     return pa.record_batch({"node": nodes, "component": nodes[root], "rank": ranks[root]})

@@ -5,8 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rxtract.sources.local import local_rows
+
 MAX_PIECES = 1024
-MAX_HOT_KEYS = 32
 ROWS_PER_PIECE = 2_000
 MAX_BROADCAST_BYTES = 128 << 20
 
@@ -58,20 +59,28 @@ def join_skewed(
 ) -> DataFrame:
     """An inner, left or semi join with a table that has one row per key, salting the hot keys.
 
-    The keys are counted first, in ``counted`` if that is cheaper to read than ``rows``. The rows of
-    the hottest ones, null included, are scattered into pieces, and only their few partners are
-    copied. Any further skew is left to adaptive execution.
+    The keys are counted first, in ``counted`` if that is cheaper to read than ``rows``. Every key,
+    null included, that holds over one part in ``MAX_PIECES`` of a sizeable table is scattered into
+    pieces, and only the few partners of those keys are copied.
     """
-    hot = _hot_keys(rows if counted is None else counted, key)
+    hot = _pieces_of_hot_keys(rows if counted is None else counted, key)
     if not hot:
         return rows.join(lookup, key, how)
-    pieces = F.lit(1)
-    for value, count in hot:
-        size = min(count // ROWS_PER_PIECE, MAX_PIECES)
-        pieces = F.when(F.col(key).eqNullSafe(value), size).otherwise(pieces)
-    copies = lookup.withColumn("piece", every_salt(pieces))
-    salted = rows.withColumn("piece", salt(row_id, pieces))
-    return salted.join(copies, [key, "piece"], how).drop("piece")
+    schema = f"`{key}` {rows.schema[key].dataType.simpleString()}, pieces int"
+    hot_keys = F.broadcast(local_rows(rows.sparkSession, hot, schema))
+    pieces = F.coalesce("pieces", F.lit(1))
+    copies = lookup.join(hot_keys, key, "left").withColumn("piece", every_salt(pieces))
+    salted = rows.join(hot_keys, key, "left").withColumn("piece", salt(row_id, pieces))
+    return salted.drop("pieces").join(copies.drop("pieces"), [key, "piece"], how).drop("piece")
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: str, row_id: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Like :func:`join_skewed`, but a lookup table that is measured to be small is broadcast."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_skewed(rows, lookup, key, row_id, how)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -80,6 +89,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
-def _hot_keys(rows: DataFrame, key: str) -> list[tuple[object, int]]:
+def _pieces_of_hot_keys(rows: DataFrame, key: str) -> list[tuple[object, int]]:
+    """Each hot key and its number of pieces. No more than ``MAX_PIECES`` keys can be hot."""
     counts = rows.groupBy(key).count().where(F.col("count") >= 2 * ROWS_PER_PIECE)
-    return counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    largest = counts.orderBy(F.desc("count")).take(MAX_PIECES)
+    if not largest:
+        return []
+    piece = max(ROWS_PER_PIECE, rows.count() // (2 * MAX_PIECES) + 1)
+    return [(value, count // piece) for value, count in largest if count >= 2 * piece]

@@ -118,10 +118,11 @@ class Scratch:
     """Intermediate results in the shared folder.
 
     They are removed when the ``with`` block ends or, without one, when the application does.
+    ``options`` go to the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    def __init__(self, spark: SparkSession, **options: object):
+        self._spark, self._options = spark, options
         self._folders: list[OwnFolder] = []
 
     def __enter__(self) -> "Scratch":
@@ -139,7 +140,7 @@ class Scratch:
         """
         folder = OwnFolder(self._spark, f"{shared_folder(self._spark)}/scratch")
         self._folders.append(folder)
-        rows.write.partitionBy(*partition_by).parquet(folder.location)
+        rows.write.options(**self._options).partitionBy(*partition_by).parquet(folder.location)
         folder.remove_at_exit()
         return self._spark.read.schema(rows.schema).parquet(folder.location)
 
