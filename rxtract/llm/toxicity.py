@@ -1,8 +1,8 @@
 """A toxicity score from a string-kernel support vector machine, trained on labelled sentences.
 
-A sentence is as toxic as its worst word, and a text as its worst sentence, so an insult counts the
-same in a tweet and in a book. That makes training a multiple-instance problem (Andrews et al., 2002):
-no word of a clean sentence may have a positive margin, and one word of a toxic sentence must.
+A sentence is as toxic as its worst word. That makes training a multiple-instance problem (Andrews
+et al., 2002): no word of a clean sentence may have a positive margin, and one word of a toxic
+sentence must. A text is judged by its few worst words, so insults count alike in a note and a book.
 
 Words are lower-cased and stripped of all but letters, and spaced-out letters are joined. Inserted,
 doubled and missing letters are left to the kernel (:mod:`rxtract.llm.string_kernel`).
@@ -10,6 +10,7 @@ doubled and missing letters are left to the kernel (:mod:`rxtract.llm.string_ker
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +18,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from rxtract.llm.string_kernel import SLOT_BITS, KernelSvm, subsequences
-from rxtract.llm.support.arrays import bounded_slices, list_array, ranges, runs, sigmoid
+from rxtract.llm.string_kernel import KernelSvm
+from rxtract.llm.support.arrays import list_array, ranges, runs, sigmoid
 from rxtract.llm.support.columns import batched
 from rxtract.llm.support.labels import labelled_sample
 from rxtract.llm.support.words import WordCache, split_words, valid_text
@@ -26,20 +27,47 @@ from rxtract.llm.support.words import WordCache, split_words, valid_text
 THRESHOLD = 0.7
 
 _SLICE_BYTES = 4 << 20
-_FEATURE_SLICE_BYTES = 1 << 14
 _MIN_SPACED_LETTERS = 3
 _MINING_PASSES = 4
+_MINED_WORDS = 30_000
+_WORST_WORDS = 3
+_STEM_LETTERS = range(3, 9)
+_DISGUISES = 4
 _COST = 10.0
-_STANDARD_ERRORS = 1.5
+_STANDARD_ERRORS = 2.0
+
+
+class Calibration(NamedTuple):
+    """A sigmoid of the mean of a text's worst margins, each weighing ``decay`` times the last."""
+
+    decay: float
+    slope: float
+    midpoint: float
+
+    @classmethod
+    def fit(cls, worst: np.ndarray, toxic: np.ndarray) -> "Calibration":
+        """The likeliest on a grid, with the softened targets of Platt (1999)."""
+        target = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
+
+        def loss(calibration: Calibration) -> float:
+            logits = calibration.logits(worst)
+            return (np.logaddexp(0, logits) - target * logits).sum()
+
+        grid = product([0, 0.3, 0.6], np.geomspace(6, 24, 5), np.linspace(-0.8, 0.4, 25))
+        return min(map(cls._make, grid), key=loss)
+
+    def logits(self, worst: np.ndarray) -> np.ndarray:
+        """The log odds of label 1, for each row of falling margins."""
+        weights = self.decay ** np.arange(_WORST_WORDS)
+        return self.slope * ((worst * weights).sum(axis=1) / weights.sum() - self.midpoint)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine, and the slope and the midpoint that turn a text's margin into a probability."""
+    """The machine, and how its margins become the probability of a text."""
 
     svm: KernelSvm
-    slope: float
-    midpoint: float
+    calibration: Calibration
 
     def score(self, text: Column | str) -> Column:
         """The probability of label 1, from every word of the text; 0 if it is null or has none."""
@@ -49,8 +77,10 @@ class ToxicityModel:
         """:meth:`score` for an Arrow array."""
         words, owner = _words(texts)
         margins = self._margins(words.dictionary).to_numpy()[words.indices.to_numpy()]
-        worst = _maxima(margins, owner, len(texts))
-        return pa.array(sigmoid(self.slope * (worst - self.midpoint)))
+        scores = np.zeros(len(texts))
+        worded, worst = _worst_margins(margins, owner)
+        scores[worded] = sigmoid(self.calibration.logits(worst))
+        return pa.array(scores)
 
     @cached_property
     def _margins(self) -> WordCache:
@@ -101,31 +131,33 @@ def fit_on_texts(
     sample = _sentences(texts)
     vocabulary, in_toxic_text = sample.vocabulary, toxic[sample.text]
     if not in_toxic_text.any():
-        return ToxicityModel(KernelSvm(vocabulary[:0], np.zeros(0), -1.0), 10.0, 0.0)
+        return ToxicityModel(KernelSvm(vocabulary[:0], np.zeros(0), -1.0), Calibration(0, 10, 0))
     toxic_uses, clean_uses = _texts_per_word(sample, in_toxic_text)
     suspicion = _suspicion(vocabulary, toxic_uses, clean_uses)
-    insults, sentences = np.unique(_witnesses(sample, suspicion, in_toxic_text), return_counts=True)
-    common = np.argsort(-sentences, kind="stable")
-    insults, sentences = vocabulary.take(insults[common]), sentences[common]
-    positives = pa.concat_arrays([insults, _with_inserted_letters(insults, random)])
-    positive_costs = np.sqrt(np.r_[sentences, sentences / 16])
-
-    clean = np.flatnonzero(clean_uses)
-    negatives = hardest = random.permutation(clean)[: 2 * landmarks]
+    witnesses = np.unique(_witnesses(sample, suspicion, in_toxic_text))
+    witnesses = witnesses[np.argsort(-suspicion[witnesses], kind="stable")]
+    insults, weight = vocabulary.take(witnesses), np.sqrt(toxic_uses[witnesses])
+    positives = [insults, *[_disguised(insults, random) for _ in range(_DISGUISES)]]
+    positive_weights = np.r_[weight, np.tile(weight / (4 * _DISGUISES), _DISGUISES)]
+
+    # The machine sees a few clean words at first, and then those that it gets most wrong.
+    negatives = hardest = random.permutation(np.flatnonzero(clean_uses))[: 2 * landmarks]
+    margins, mined = np.zeros(len(vocabulary)), np.arange(len(vocabulary))
     for _ in range(_MINING_PASSES):
-        marks = pa.concat_arrays([insults[: landmarks // 2], vocabulary.take(hardest)])[:landmarks]
+        marks = pa.concat_arrays([insults[: landmarks // 2], vocabulary.take(hardest)])
         svm = KernelSvm.fit(
-            words=pa.concat_arrays([positives, vocabulary.take(negatives)]),
-            signs=np.r_[np.ones(len(positives)), -np.ones(len(negatives))],
-            costs=_COST * np.r_[positive_costs, np.sqrt(clean_uses[negatives])],
-            landmarks=marks,
+            words=pa.concat_arrays([*positives, vocabulary.take(negatives)]),
+            signs=np.r_[np.ones(len(positive_weights)), -np.ones(len(negatives))],
+            costs=_COST * np.r_[positive_weights, np.sqrt(clean_uses[negatives])],
+            landmarks=marks[:landmarks],
         )
-        margins = svm.margins(vocabulary)
-        hardest = clean[np.argsort(-margins[clean], kind="stable")[: 2 * landmarks]]
+        margins[mined] = svm.margins(vocabulary.take(mined))
+        mined = np.argsort(-margins, kind="stable")[:_MINED_WORDS]
+        hardest = mined[clean_uses[mined] > 0][: 2 * landmarks]
         negatives = np.union1d(negatives, hardest)
 
-    worst = _maxima(margins[sample.word], sample.text, len(texts))
-    return ToxicityModel(svm, *_calibration(worst[worst > -np.inf], toxic[worst > -np.inf]))
+    worded, worst = _worst_margins(margins[sample.word], sample.text)
+    return ToxicityModel(svm, Calibration.fit(worst, toxic[worded]))
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -162,23 +194,20 @@ def _texts_per_word(sample: _Sample, in_toxic_text: np.ndarray) -> list[np.ndarr
 
 
 def _suspicion(vocabulary: pa.Array, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
-    """How surely each word, and the most telling of its subsequences, point to toxic texts.
+    """How surely each word points to toxic texts.
 
-    Subsequences pool the evidence for the forms of one stem, each of which may be rare.
+    A stem pools the evidence for its forms, each of which may be rare, and lends it to those forms
+    that are not common in clean texts themselves.
     """
-    toxic_slots, clean_slots = np.zeros((2, 1 << SLOT_BITS), np.int64)
-    for rows in bounded_slices(vocabulary, _FEATURE_SLICE_BYTES):
-        word, slot, _ = subsequences(vocabulary[rows])
-        np.add.at(toxic_slots, slot, toxic_uses[rows][word])
-        np.add.at(clean_slots, slot, clean_uses[rows][word])
-
-    suspicion, suspects = _sure_share(toxic_uses, clean_uses), np.flatnonzero(toxic_uses)
-    words = vocabulary.take(suspects)
-    for rows in bounded_slices(words, _FEATURE_SLICE_BYTES):
-        word, slot, _ = subsequences(words[rows])
-        shares = _sure_share(toxic_slots[slot], clean_slots[slot])
-        suspicion[suspects[rows]] += _maxima(shares, word, len(words[rows]))
-    return suspicion / 2
+    suspicion, letters = _sure_share(toxic_uses, clean_uses), pc.utf8_length(vocabulary).to_numpy()
+    at_most = 1 - _sure_share(clean_uses, toxic_uses)
+    for length in _STEM_LETTERS:
+        forms = np.flatnonzero(letters > length)
+        stems = pc.utf8_slice_codeunits(vocabulary.take(forms), 0, length).dictionary_encode()
+        stem = stems.indices.to_numpy()
+        pooled = _sure_share(*[np.bincount(stem, uses[forms]) for uses in (toxic_uses, clean_uses)])
+        suspicion[forms] = np.clip(pooled[stem], suspicion[forms], at_most[forms])
+    return suspicion
 
 
 def _sure_share(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
@@ -190,41 +219,35 @@ def _sure_share(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
 def _witnesses(sample: _Sample, suspicion: np.ndarray, in_toxic_text: np.ndarray) -> np.ndarray:
     """The most suspicious word of each sentence that is labelled toxic.
 
-    That is the worst sentence of each toxic text, and any other that is as bad as those typically are.
+    Those are the sentences that are nearly as bad as the worst of their toxic text. A text whose
+    worst is far milder than is typical has none: its label is taken for a mistake.
     """
     word, sentence, text = (values[in_toxic_text] for values in sample[1:])
     order = np.lexsort([word, -suspicion[word], sentence])
     order = order[runs(sentence[order])[0]]
-    word, text = word[order], text[order]
-    order = np.lexsort([-suspicion[word], text])
-    worst = order[runs(text[order])[0]]
-    labelled = suspicion[word] >= 0.8 * np.median(suspicion[word[worst]])
-    labelled[worst] = True
-    return word[labelled]
+    word, (first, sentences) = word[order], runs(text[order])
+    worst = np.maximum.reduceat(suspicion[word], first)
+    bar = np.maximum(0.8 * np.repeat(worst, sentences), 0.7 * np.median(worst))
+    return word[suspicion[word] >= bar]
 
 
-def _with_inserted_letters(words: pa.Array, random: np.random.Generator) -> pa.Array:
+def _disguised(words: pa.Array, random: np.random.Generator) -> pa.Array:
     """Each word with one random letter put in, to teach the machine how much tolerance is meant."""
     altered = []
     for word in words.to_pylist():
-        place, letter = random.integers(1, len(word) + 1), chr(random.integers(26) + ord("a"))
+        place, letter = random.integers(1, max(len(word), 2)), chr(random.integers(26) + ord("a"))
         altered.append(word[:place] + letter + word[place:])
     return pa.array(altered, pa.string())
 
 
-def _calibration(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and midpoint of the likeliest rising sigmoid, with Platt's softened targets."""
-    target = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-
-    def loss(curve: tuple[float, float]) -> float:
-        logits = curve[0] * (margins - curve[1])
-        return (np.logaddexp(0, logits) - target * logits).sum()
-
-    slopes, midpoints = np.geomspace(3, 24, 10), np.linspace(-1, 1, 41)
-    return min(((slope, midpoint) for slope in slopes for midpoint in midpoints), key=loss)
-
-
-def _maxima(values: np.ndarray, owner: np.ndarray, owners: int) -> np.ndarray:
-    maxima = np.full(owners, -np.inf)
-    np.maximum.at(maxima, owner, values)
-    return maxima
+def _worst_margins(margins: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts that have words, and their highest margins, with -1 for all that are lower."""
+    worded = np.flatnonzero(np.bincount(owner))
+    notable = np.flatnonzero(margins > -1)
+    notable = notable[np.lexsort([-margins[notable], owner[notable]])]
+    first, counts = runs(owner[notable])
+    counts = np.minimum(counts, _WORST_WORDS)
+    top, place = notable[ranges(first, counts)], ranges(np.zeros_like(first), counts)
+    worst = np.full((len(worded), _WORST_WORDS), -1.0)
+    worst[np.searchsorted(worded, owner[top]), place] = margins[top]
+    return worded, worst
