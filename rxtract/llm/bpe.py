@@ -160,11 +160,14 @@ class _Splitter:
         latin = pc.match_substring_regex(words, _LATIN_WORD)
         plain = pc.and_not(latin, pc.match_substring_regex(words, self._special.pattern))
         pieces = [
-            self._piece.findall(word.lower()) if is_plain else self._split_any(word)
+            self._split_latin(word.lower()) if is_plain else self._split_any(word)
             for word, is_plain in zip(words.to_pylist(), plain.to_pylist(), strict=True)
         ]
         return pa.array(pieces, pa.list_(pa.string()))
 
+    def _split_latin(self, word: str) -> list[str]:
+        return [word] if word.isalpha() else self._piece.findall(word)
+
     def _split_any(self, word: str) -> list[str]:
         pieces = []
         for turn, part in enumerate(self._special.split(word)):

@@ -2,13 +2,14 @@
 
 import json
 import os
+import re
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from rxtract.llm.support.arrays import lengths_of, list_array
+from rxtract.llm.support.arrays import binary_array, flat_bytes, lengths_of, list_array
 from rxtract.llm.support.words import split_words, valid_text
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -21,6 +22,8 @@ NORMALIZERS = [
 ]
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+_SPECIAL_TOKEN = re.compile(r"<[\w|/]+>", re.ASCII)
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The JSON text of a tokenizer file; by default of the word-end BPE in ``$TOKENIZER_DIR``."""
@@ -37,13 +40,22 @@ def splits_into_words(definition: str) -> bool:
         and [step["type"] for step in splitters] == ["Split", "ByteLevel"]
         and splitters[0]["pattern"] == {"Regex": PIECE_PATTERN}
         and not splitters[1]["add_prefix_space"]
-        and all(len(added["content"].split()) == 1 for added in settings["added_tokens"])
+        and all(_SPECIAL_TOKEN.fullmatch(added["content"]) for added in settings["added_tokens"])
     )
 
 
 def encode_by_word(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
     """For each text, the ids of its words one after another."""
-    words, owner = split_words(valid_text(texts))
+    words, owner = split_words(_with_fewer_forms(valid_text(texts)))
     ids = encode_words(words)
     counts = np.bincount(owner, lengths_of(ids), len(texts)).astype(np.int64)
     return list_array(ids.flatten(), counts)
+
+
+def _with_fewer_forms(texts: pa.Array) -> pa.Array:
+    """``Word,`` as ``word ,``. The ids are the same, but there are far fewer words to encode."""
+    data, offsets = flat_bytes(texts, b" ")
+    data, is_letter = data.copy(), (data | 0x20) - ord("a") < 26
+    data[1:-1] |= ((data[:-2] == ord(" ")) & is_letter[1:-1] & is_letter[2:]) * np.uint8(0x20)
+    stops = 1 + np.flatnonzero(is_letter[:-1] & ((data[1:] == ord(",")) | (data[1:] == ord("."))))
+    return binary_array(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets))

@@ -53,7 +53,7 @@ class WordCache:
 
     _MAX_WORD_BYTES = 32
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 600_000):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 800_000):
         self._compute, self._capacity = compute, capacity
         self._words = pa.array([], pa.string())
         self._results = compute(self._words)
@@ -61,7 +61,10 @@ class WordCache:
     def __call__(self, words: pa.Array) -> pa.Array:
         """The function's result for each word."""
         coded = words.dictionary_encode()
-        slot = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        slot = np.full(len(coded.dictionary), -1)
+        # This way round, the hash table is built over the batch, which is the smaller side.
+        in_batch = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        slot[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
         unknown = np.flatnonzero(slot < 0)
         slot[unknown] = len(self._words) + np.arange(len(unknown))
         new_words = coded.dictionary.take(unknown)
