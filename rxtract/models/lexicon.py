@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rxtract.functions.metrics import entity_set, name_set
+from rxtract.functions.prompts import json_reply
 from rxtract.functions.text import tokens
 from rxtract.names import TRUTH
 from rxtract.relational.rows import explode_items
@@ -41,11 +42,15 @@ def fit(examples: DataFrame, min_count: int = MIN_COUNT, min_rate: float = MIN_R
 
 
 def predict(
-    sentences: DataFrame, lexicon: DataFrame, keep: Sequence[str], scratch: Scratch | None = None
+    sentences: DataFrame,
+    lexicon: DataFrame,
+    keep: Sequence[str],
+    scratch: Scratch | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """The ``keep`` columns and ``predicted``: the sentence's lexicon tokens, as written, in order.
 
-    ``keep`` must identify a row. ``scratch`` takes the intermediate results of a large lexicon.
+    ``keep`` must identify a row. ``scratch`` and ``small`` are passed on to :func:`look_up`.
     """
     words = sentences.select(
         *keep, F.posexplode_outer(tokens("sentence")).alias("position", "written")
@@ -54,12 +59,19 @@ def predict(
     wanted = F.col("listed") | (F.zeroifnull("position") == 0)
     mention = F.when(F.col("listed"), F.struct("position", "written"))
     return (
-        look_up(words, lexicon.select("token"), "token", F.struct(*keep), wanted, scratch)
+        look_up(words, lexicon.select("token"), "token", F.struct(*keep), wanted, scratch, small)
         .groupBy(*keep)
         .agg(F.sort_array(F.collect_list(mention))["written"].alias("predicted"))
     )
 
 
+def replies(sentences: DataFrame, lexicon: DataFrame, row_id: str) -> DataFrame:
+    """:func:`predict`, with a ``reply`` worded as a tuned model's; null for a null sentence."""
+    found = predict(sentences.withColumn("asked", F.isnotnull("sentence")), lexicon, [row_id, "asked"])
+    reply = F.when(F.col("asked"), json_reply("predicted")).alias("reply")
+    return found.select(row_id, "predicted", reply)
+
+
 def mention_index(feed: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per lexicon token in the feed: its mentions, sentences and articles, and when it appeared."""
     sentences = feed.select("sentence_id", "article_id", "published_at", "sentence").distinct()

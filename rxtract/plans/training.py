@@ -1,28 +1,18 @@
 """Jobs that fit, tune and apply the models that Spark trains itself."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rxtract.environment import write_chat_tables
-from rxtract.functions.prompts import json_reply
 from rxtract.models import lexicon, prediction_filter, suffix_tagger
 from rxtract.models.classifier import Classifier
 from rxtract.models.entity_tagger import EntityTagger
-from rxtract.models.pointer import PointerModel
-from rxtract.models.tuning import ChatModel, Tuner
-from rxtract.names import CHAT_TABLES, COMPARISON_EXPERIMENT, STANDARD_PROMPT
+from rxtract.names import COMPARISON_EXPERIMENT
 from rxtract.operators.predictions import latest_replies, of_untuned_models
 from rxtract.operators.scoring import with_scores
 from rxtract.session import consume_in_background
 from rxtract.sources.dataset import Dataset
 from rxtract.sources.storage import Scratch, materialize
 from rxtract.sources.workspace import Workspace
-from rxtract.tracking.registry import Registry
 from rxtract.tracking.tracker import Tracker, evaluation, metrics, params
-from rxtract.tracking.tuning_runs import tune
-from rxtract.tracking.versions import tuned_model_name
 
 LEXICON = "lexicon"
 
@@ -53,10 +43,8 @@ def lexicon_inference(
     """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
     workspace.create_if_missing(LEXICON, lexicon.fit(data.train_examples))
-    sentences = data.eval_examples.withColumn("asked", F.isnotnull("sentence"))
-    found = lexicon.predict(sentences, workspace.read(LEXICON), ["example_id", "asked"])
-    reply = F.when(F.col("asked"), json_reply("predicted")).alias("reply")
-    workspace.overwrite("lexicon_predictions", found.select("example_id", "predicted", reply))
+    replies = lexicon.replies(data.eval_examples, workspace.read(LEXICON), "example_id")
+    workspace.overwrite("lexicon_predictions", replies)
     return workspace.read("lexicon_predictions")
 
 
@@ -85,42 +73,6 @@ def lexicon_cross_validation(spark: SparkSession, data_dir: str, *, folds: int =
     return lexicon.cross_validate(Dataset(spark, data_dir).train_examples, folds)
 
 
-def train_language_model(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    namespace: str | None = None,
-    base_model: Callable[[], ChatModel] = PointerModel,
-    experiment: str = COMPARISON_EXPERIMENT,
-    run: str = "finetuned",
-    model_schema: str = "lab",
-    epochs: int = 20,
-    learning_rate: float = 0.1,
-    workers: int | None = None,
-    save_every: int = 5,
-) -> DataFrame:
-    """Tune a chat model on ``chat_train``, track its loss on ``chat_eval`` and register the result.
-
-    ``base_model`` makes the model to start from. No pretrained one comes with the library: the
-    default is a tiny pointer model that starts from nothing. The chat tables are built if they are
-    missing, and an existing ``run`` is carried on from its last saved epoch. The result has both
-    losses of each epoch, and the name and version under which the model was registered.
-    """
-    workspace, model = Workspace(spark, namespace), base_model()
-    if not all(map(workspace.exists, CHAT_TABLES.values())):
-        write_chat_tables(Dataset(spark, data_dir), workspace, STANDARD_PROMPT)
-    tracker, registry = Tracker(workspace), Registry(workspace)
-    (run_id,) = tracker.open_runs(experiment, run)
-    tuner = Tuner(model, workers or spark.sparkContext.defaultParallelism, learning_rate)
-    tune(workspace, run_id, tuner, epochs, save_every)
-
-    name = tuned_model_name(F.lit(model_schema), F.lit(model.name))
-    version = registry.register(spark.range(1).select(name).first()[0], run_id)
-    return tracker.loss_curves(run_id).withColumns(
-        {"model_name": name, "model_version": F.lit(version)}
-    )
-
-
 def train_tagger_epochs(
     spark: SparkSession,
     data_dir: str,

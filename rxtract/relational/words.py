@@ -8,7 +8,6 @@ from rxtract.relational.joins import fits_broadcast, salt
 from rxtract.sources.storage import Scratch
 
 MAX_COMMON_WORDS = 200_000
-MAX_COMMON_WORD_BYTES = 200
 
 
 def look_up(
@@ -18,11 +17,13 @@ def look_up(
     row_id: Column | str,
     where: Column | str,
     scratch: Scratch | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """The ``uses`` with the dictionary's columns and ``listed``, as far as they meet ``where``.
 
     ``listed`` is true or, like the other columns, null for a word that the dictionary lacks. The
-    dictionary is a stored table with one row per word, and is broadcast while it fits.
+    dictionary is a stored table with one row per word, and is broadcast while it fits. A caller
+    that uses it often can pass what ``fits_broadcast`` said of it as ``small``.
 
     Beyond that, only the entries for a bounded number of common words are broadcast. They settle
     nearly all uses where they lie, and ``where`` drops most of those. The rest is shuffled, and
@@ -30,15 +31,17 @@ def look_up(
     that this takes are kept in ``scratch``, or else until the application ends.
     """
     entries = dictionary.withColumn("listed", F.lit(True))
-    if fits_broadcast(dictionary):
+    if fits_broadcast(dictionary) if small is None else small:
         return uses.join(F.broadcast(entries), word, "left").where(where)
 
     scratch = scratch or Scratch(uses.sparkSession)
     common = _common_words(scratch.save(uses.groupBy(word).count()), word)
-    common = scratch.save(common.join(entries, word, "left").withColumn("settled", F.lit(True)))
+    common = common.join(entries, word, "left").withColumn("settled", F.lit(True))
+    common = scratch.save(common.withColumn("short", _short(word)).drop(word))
     settled = F.col("settled").isNotNull()
     remaining = (
-        uses.join(F.broadcast(common), word, "left")
+        uses.withColumn("short", _short(word))
+        .join(F.broadcast(common), "short", "left")
         .where(~settled | as_column(where))
         .withColumn("piece", F.when(settled | F.isnull(word), salt(row_id)).otherwise(-1))
     )
@@ -49,11 +52,16 @@ def look_up(
     return (
         remaining.join(rare, [word, "piece"], "left")
         .withColumns({name: F.coalesce(name, F.col("entry")[name]) for name in added})
-        .drop("settled", "piece", "entry")
+        .drop("short", "settled", "piece", "entry")
         .where(where)
     )
 
 
 def _common_words(counts: DataFrame, word: str) -> DataFrame:
     frequent = F.col("count") >= counts.agg(F.sum("count")).scalar() / MAX_COMMON_WORDS
-    return counts.where(frequent & (F.octet_length(word) <= MAX_COMMON_WORD_BYTES)).select(word)
+    return counts.where(frequent).select(word)
+
+
+def _short(word: str) -> Column:
+    """A long word's digest, which no shorter word equals, so that any word can be broadcast."""
+    return F.when(F.octet_length(word) < 64, F.col(word)).otherwise(F.sha2(word, 256))

@@ -3,8 +3,7 @@
 import itertools
 import secrets
 import time
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +12,8 @@ from pyspark.sql import functions as F
 from rxtract.names import ACTIVE, DELETED
 from rxtract.operators.scoring import macro_means
 from rxtract.sources.workspace import Workspace
-from rxtract.tracking.events import COMPLETED, STARTED, TRAIN_FAILED
 from rxtract.tracking.losses import EVAL_LOSS, TRAIN_LOSS, loss_writes, standing_writes
-from rxtract.tracking.records import EVENTS, LOGS, RUNS, add_records, now, read_records
+from rxtract.tracking.records import LOGS, RUNS, add_records, now, read_records
 from rxtract.tracking.runs import METRIC, PARAM, TEXT, is_active, search
 
 # The columns under which :meth:`Tracker.search` finds what :func:`evaluation` logs.
@@ -59,7 +57,7 @@ def evaluation(scored: DataFrame, **more: Column) -> list[Entry]:
 
 
 class Tracker:
-    """The runs of a workspace, the values logged to them, and their events."""
+    """The runs of a workspace and the values logged to them."""
 
     def __init__(self, workspace: Workspace):
         self._workspace = workspace
@@ -74,11 +72,6 @@ class Tracker:
         """Every value that was ever logged."""
         return read_records(self._workspace, LOGS)
 
-    @property
-    def events(self) -> DataFrame:
-        """The events of all training runs."""
-        return read_records(self._workspace, EVENTS)
-
     def import_runs(self, runs: DataFrame) -> None:
         """Start from a copy of these runs, unless the workspace has runs of its own."""
         self._workspace.create_if_missing(RUNS, runs)
@@ -117,22 +110,6 @@ class Tracker:
         ]
         add_records(self._workspace, LOGS, rows)
 
-    @contextmanager
-    def training(self, run_id: int) -> Iterator[None]:
-        """Record as events that the block starts, and that it completes or fails."""
-
-        def record(event_type: str, detail: str | None = None) -> None:
-            event = (time.time_ns(), run_id, now(), now(), event_type, detail)
-            add_records(self._workspace, EVENTS, [event])
-
-        record(STARTED)
-        try:
-            yield
-        except Exception as error:
-            record(TRAIN_FAILED, ascii(error))
-            raise
-        record(COMPLETED)
-
     def has_logged(self, run_id: int, key: str) -> bool:
         """Whether the run has a value for this key."""
         matches = (F.col("run_id") == run_id) & (F.col("log_key") == key)
