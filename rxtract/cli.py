@@ -4,17 +4,17 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
-from typing import get_args
+from collections.abc import Callable, Mapping, Sequence
+from typing import get_args, get_origin
 
 from rxtract.plans import jobs
 from rxtract.session import build_session
 from rxtract.sources.workspace import Workspace
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Run the named job, and write its result to ``--output`` or show its first rows."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(offered).parse_args(argv))
     job, data_dir = options.pop("job"), options.pop("data_dir")
     output, show = options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -30,11 +30,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     """A sub-command for each job, with an option for each of its keyword arguments."""
     parser = argparse.ArgumentParser(prog="rxtract")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
@@ -56,14 +56,17 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
 
 
 def _reading(parameter: inspect.Parameter) -> dict[str, object]:
-    """How to read an option, judging by its default or, if that is None, by its annotation."""
+    """How to read an option, judging by its default or, without one, by its annotation."""
     default = parameter.default
-    if default is None:
-        return {"type": get_args(parameter.annotation)[0]}
+    if default is parameter.empty:
+        return {"type": parameter.annotation, "required": True}
+    optional = get_args(parameter.annotation)[0] if default is None else None
+    if callable(default) or get_origin(optional) is Callable:
+        return {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
+    if optional:
+        return {"type": optional}
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction}
-    if callable(default):
-        return {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
     if isinstance(default, tuple):
         return {"type": type(default[0]), "nargs": "+", "help": "default: %(default)s"}
     return {"type": type(default), "help": "default: %(default)s"}

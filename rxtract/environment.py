@@ -1,11 +1,23 @@
-"""The tables that a project starts from."""
+"""The tables that a project starts from, and the chat files that it hands to training."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rxtract.names import CHAT_TABLES, EVAL_SPLIT, EXAMPLE_TABLES, RESULTS_TABLE, TRAIN_SPLIT
+from rxtract.names import (
+    CHAT_TABLES,
+    EVAL_SPLIT,
+    EXAMPLE_TABLES,
+    GROWING_CHAT_TABLES,
+    RESULTS_TABLE,
+    TRAIN_SPLIT,
+)
 from rxtract.operators.chat import chat_rows
+from rxtract.relational.rows import union_all
+from rxtract.session import map_concurrently
+from rxtract.sources.chat_files import read_chat_files, write_chat_files
 from rxtract.sources.dataset import Dataset
 from rxtract.sources.workspace import Workspace
 
@@ -36,15 +48,37 @@ def set_up(dataset: Dataset, workspace: Workspace) -> list[str]:
     return [*written, RESULTS_TABLE]
 
 
-def write_chat_tables(dataset: Dataset, workspace: Workspace, prompt: str) -> dict[str, int]:
-    """Overwrite ``chat_train`` and ``chat_eval``, and report the record count of each split."""
-    text = dataset.prompt(prompt)
+def write_chat_tables(
+    workspace: Workspace, train: DataFrame, held_out: DataFrame, prompt: str | None
+) -> None:
+    """Overwrite ``chat_train`` and ``chat_eval`` from loaded or ingested examples; log the counts."""
     workspace.overwrite_all(
         {
-            table: chat_rows(dataset.examples(split), text, "example_id")
-            for split, table in CHAT_TABLES.items()
+            CHAT_TABLES[split]: chat_rows(examples, prompt, *{"example_id"} & set(examples.columns))
+            for split, examples in ((TRAIN_SPLIT, train), (EVAL_SPLIT, held_out))
         }
     )
     counts = {split: workspace.read(table).count() for split, table in CHAT_TABLES.items()}
     _log.info("chat records per split: %s", counts)
-    return counts
+
+
+def export_chats(workspace: Workspace, chats: Mapping[str, DataFrame]) -> DataFrame:
+    """Overwrite the folder ``exports/chat_<split>`` of each split, and read all of them back."""
+
+    def export(split: str) -> DataFrame:
+        folder = workspace.fixed_folder("exports", f"chat_{split}")
+        write_chat_files(chats[split], folder)
+        _log.info("exported the split %s to %s", split, folder)
+        return read_chat_files(workspace.spark, folder).select(F.lit(split).alias("split"), "*")
+
+    return union_all(map_concurrently(workspace.spark, export, chats))
+
+
+def export_chat_tables(workspace: Workspace) -> DataFrame:
+    """:func:`export_chats` for the chat tables, with all that has been streamed in beside them."""
+
+    def conversations(split: str) -> DataFrame:
+        tables = [CHAT_TABLES[split], GROWING_CHAT_TABLES[split]]
+        return workspace.read_all(filter(workspace.exists, tables))
+
+    return export_chats(workspace, {split: conversations(split) for split in CHAT_TABLES})

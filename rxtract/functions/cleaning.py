@@ -7,8 +7,13 @@ from rxtract.functions.python_literal import read_literals
 from rxtract.functions.text import as_column, no_items, or_empty, trim_space
 from rxtract.names import BASELINE_KIND
 
-# Spark's JSON reader takes single quotes and NaN unless told not to.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Unless told otherwise, Spark's JSON reader takes single quotes and NaN, and refuses long values.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
 
 # A reply that is one bracketed list (Java's $ allows a final line break), and its separators.
 _BRACKETED = r"^\[([^\]]+)\]$"

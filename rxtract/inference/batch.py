@@ -1,36 +1,70 @@
 """Batch inference that saves every outcome once and carries on after a stop."""
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxtract.functions.prompts import request_text
+from rxtract.relational.joins import salt
 from rxtract.sources.storage import Scratch
 from rxtract.sources.workspace import Workspace
 
 TextModel = Callable[[str], str | None]
 
 OK, FAILED, SKIPPED = "ok", "failed", "skipped"
+ROWS_PER_WAVE = 100_000
 
-_OUTCOME_COLUMNS = ("outcome", "reply", "error")
 
+@dataclass(frozen=True)
+class BatchedModel:
+    """A text model that is cheaper when it answers up to ``size`` requests in one call."""
 
-def ask_model(rows: DataFrame, model: TextModel, prompt: str) -> DataFrame:
+    answer_all: Callable[[list[str]], Sequence[str | None]]
+    size: int = 32
+
+    def __call__(self, request: str) -> str | None:
+        (reply,) = self.answer_all([request])
+        return reply
+
+
+class ErrorPolicy(NamedTuple):
+    """The errors that are no fault of a request. Any other error is that request's final outcome.
+
+    A ``fatal`` one stops the job. After a ``passing`` one the request stays open for a later run.
+    """
+
+    fatal: tuple[type[Exception], ...] = ()
+    passing: tuple[type[Exception], ...] = ()
+
+
+class _Outcome(NamedTuple):
+    outcome: str | None
+    reply: bytes | None = None
+    error: str | None = None
+
+
+def ask_model(
+    rows: DataFrame, model: TextModel, prompt: str, errors: ErrorPolicy = ErrorPolicy()
+) -> DataFrame:
     """Replace ``sentence`` by the ``outcome`` of asking the model, its ``reply`` and any ``error``.
 
-    Works on tables and streams. A null sentence is skipped, and an error fails only its own row.
-    The model is called anew whenever the result is computed, so write it before using it twice.
+    Works on tables and streams. A null sentence is skipped, an error fails only its own row, and a
+    passing error leaves the outcome null. The model is called anew whenever the result is computed,
+    so write it before using it twice.
     """
     kept = [name for name in rows.columns if name != "sentence"]
-    blank = [F.lit(None).cast("string").alias(name) for name in _OUTCOME_COLUMNS]
+    blank = [F.lit(None).cast("string").alias(name) for name in _Outcome._fields]
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outcomes = [_attempt(model, request) for request in batch["request"].to_pylist()]
+            outcomes = list(_outcomes(model, batch["request"].to_pylist(), errors))
             answered = batch.drop_columns("request")
-            for index, name in enumerate(_OUTCOME_COLUMNS):
+            for index, name in enumerate(_Outcome._fields):
                 values = pa.array([outcome[index] for outcome in outcomes], pa.string())
                 answered = answered.append_column(name, values)
             yield answered
@@ -49,40 +83,66 @@ def run_inference(
     model: TextModel,
     prompt: str,
     *,
-    waves: int = 1,
+    rows_per_wave: int = ROWS_PER_WAVE,
     stop_after: int | None = None,
     callers: int | None = None,
+    errors: ErrorPolicy = ErrorPolicy(),
 ) -> None:
     """Append the outcome for every ``sentence`` whose ``row_id`` the table does not hold yet.
 
-    Rows with one id must be copies. The open rows are dealt into ``waves`` by a hash, and each wave
-    is saved before the next begins, so a stop costs one wave's calls at most. ``stop_after`` ends
-    the run after that many waves. ``callers`` fixes the number of tasks that call the model.
+    Rows with one id must be copies. The open rows are dealt by a hash into waves of about
+    ``rows_per_wave``, and each wave is saved before the next begins, so a stop wastes no more calls
+    than that. ``stop_after`` makes that many waves, and leaves at least one more undone. ``callers``
+    fixes the number of tasks that call the model.
     """
-    pending = rows.select(row_id, "sentence").dropDuplicates([row_id])
-    if workspace.exists(table):
-        pending = pending.join(workspace.read(table), row_id, "left_anti")
+    pending = open_rows(workspace, table, rows, row_id)
+    waves = max(math.ceil(pending.count() / rows_per_wave), (stop_after or 0) + 1)
 
     def send(wave: DataFrame) -> None:
         wave = wave.repartition(callers, row_id) if callers else wave
-        workspace.append(table, ask_model(wave, model, prompt))
+        workspace.append(table, ask_model(wave, model, prompt, errors).dropna(subset="outcome"))
 
-    if waves == 1 and stop_after is None:
+    if waves == 1:
         send(pending)
         return
     with Scratch(workspace.spark) as scratch:
-        dealt = pending.withColumn("wave", F.pmod(F.xxhash64(row_id), F.lit(waves)))
+        dealt = pending.withColumn("wave", salt(row_id, waves)).hint("rebalance", "wave")
         queue = scratch.save(dealt, "wave")
         for number in range(waves)[:stop_after]:
             send(queue.where(F.col("wave") == number).drop("wave"))
 
 
-def _attempt(model: TextModel, request: str | None) -> tuple[str, bytes | None, str | None]:
-    if request is None:
-        return SKIPPED, None, None
+def open_rows(workspace: Workspace, table: str, rows: DataFrame, row_id: str) -> DataFrame:
+    """The id and the ``sentence`` of each row whose outcome the table does not hold."""
+    distinct = rows.select(row_id, "sentence").dropDuplicates([row_id])
+    if not workspace.exists(table):
+        return distinct
+    return distinct.join(workspace.read(table), row_id, "left_anti")
+
+
+def _outcomes(
+    model: TextModel, requests: list[str | None], errors: ErrorPolicy
+) -> Iterator[_Outcome]:
+    asked = [request for request in requests if request is not None]
+    size = model.size if isinstance(model, BatchedModel) else 1
+    groups = (asked[first : first + size] for first in range(0, len(asked), size))
+    answers = (outcome for group in groups for outcome in _attempt(model, group, errors))
+    return (_Outcome(SKIPPED) if request is None else next(answers) for request in requests)
+
+
+def _attempt(model: TextModel, requests: list[str], errors: ErrorPolicy) -> list[_Outcome]:
     try:
-        reply = model(request)
-        # Encoding here makes a reply that is no valid text a failure of this row alone.
-        return OK, None if reply is None else reply.encode(), None
+        replies = model.answer_all(requests) if len(requests) > 1 else [model(requests[0])]
+        # Encoding here makes a reply that is no valid text a failure of its row alone.
+        return [
+            _Outcome(OK, None if reply is None else reply.encode())
+            for reply, _ in zip(replies, requests, strict=True)
+        ]
+    except errors.fatal:
+        raise
+    except errors.passing as error:
+        return [_Outcome(None, error=ascii(error))] * len(requests)
     except Exception as error:
-        return FAILED, None, ascii(error)
+        if len(requests) == 1:
+            return [_Outcome(FAILED, error=ascii(error))]
+        return [outcome for request in requests for outcome in _attempt(model, [request], errors)]

@@ -1,22 +1,37 @@
 """A served chat model as a text model, and a limit on the rate at which it is called."""
 
+import contextlib
+import http.client
 import json
 import os
 import random
 import time
 import urllib.error
 import urllib.request
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from rxtract.inference.batch import TextModel
+from rxtract.inference.batch import ErrorPolicy, TextModel
 
 # A cautious figure for English text, so that the estimate errs on the side of too many tokens.
 BYTES_PER_TOKEN = 3
 
-_PASSING_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
+_PASSING_STATUSES = frozenset({408, 425, 429, *range(500, 600)})
+_BAD_REQUEST_STATUSES = frozenset({400, 413, 422})
 _LONGEST_PAUSE_SECONDS = 60.0
 
 
+class SetupError(Exception):
+    """No request can succeed, because the address, the model or the token is wrong."""
+
+
+class Unavailable(Exception):
+    """The endpoint gave no usable answer for now."""
+
+
+ENDPOINT_ERRORS = ErrorPolicy(fatal=(SetupError,), passing=(Unavailable,))
+
+
 @dataclass(frozen=True)
 class ChatEndpoint:
     """A client for the common chat-completions protocol over HTTP.
@@ -24,6 +39,7 @@ class ChatEndpoint:
     Throttling, server errors and network errors are retried after growing pauses, which also gives
     an endpoint that has scaled to zero the time to wake. ``token_variable`` names an environment
     variable of the executors that holds a bearer token, so that no secret travels with the tasks.
+    ``transport`` sends a request as ``urlopen`` does, for instance through a proxy.
     """
 
     url: str
@@ -31,26 +47,42 @@ class ChatEndpoint:
     token_variable: str | None = None
     attempts: int = 8
     timeout_seconds: float = 120.0
+    transport: Callable = urllib.request.urlopen
+
+    def __post_init__(self) -> None:
+        if not self.url.startswith(("http://", "https://")):
+            raise SetupError(f"{self.url!r} is no HTTP address")
 
     def __call__(self, request: str) -> str | None:
         for attempt in range(self.attempts - 1):
-            try:
+            with contextlib.suppress(Unavailable):
                 return self._post(request)
-            except OSError as error:
-                if _is_lasting(error):
-                    raise
             time.sleep(min(2.0**attempt, _LONGEST_PAUSE_SECONDS) * random.uniform(0.5, 1.0))
         return self._post(request)
 
     def _post(self, request: str) -> str | None:
         messages = [{"role": "user", "content": request}]
         body = json.dumps({"model": self.model_name, "messages": messages, "temperature": 0})
+        call = urllib.request.Request(self.url, body.encode(), self._headers())
+        try:
+            with self.transport(call, timeout=self.timeout_seconds) as response:
+                return json.load(response)["choices"][0]["message"]["content"]
+        except urllib.error.HTTPError as error:
+            if error.code in _BAD_REQUEST_STATUSES:
+                raise
+            kind = Unavailable if error.code in _PASSING_STATUSES else SetupError
+            raise kind(f"{self.url} answered with status {error.code}") from error
+        except (OSError, http.client.HTTPException, ValueError, LookupError, TypeError) as error:
+            raise Unavailable(ascii(error)) from error
+
+    def _headers(self) -> dict[str, str]:
         headers = {"Content-Type": "application/json"}
         if self.token_variable:
-            headers["Authorization"] = f"Bearer {os.environ[self.token_variable]}"
-        call = urllib.request.Request(self.url, body.encode(), headers)
-        with urllib.request.urlopen(call, timeout=self.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
+            token = os.environ.get(self.token_variable, "").strip()
+            if not token:
+                raise SetupError(f"{self.token_variable} is not set on the executors")
+            headers["Authorization"] = f"Bearer {token}"
+        return headers
 
 
 @dataclass
@@ -79,7 +111,3 @@ def within_limit(model: TextModel, tokens_per_second: int | None, callers: int)
     """The model, slowed so that this many callers stay within a positive limit together."""
     limited = tokens_per_second is not None and tokens_per_second > 0
     return RateLimited(model, tokens_per_second / callers) if limited else model
-
-
-def _is_lasting(error: OSError) -> bool:
-    return isinstance(error, urllib.error.HTTPError) and error.code not in _PASSING_STATUSES

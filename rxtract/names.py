@@ -9,7 +9,9 @@ EVAL_SPLIT = "test"
 SPLITS = (TRAIN_SPLIT, EVAL_SPLIT)
 
 EXAMPLE_TABLES = {TRAIN_SPLIT: "train_data", EVAL_SPLIT: "eval_data"}
+INGESTED_TABLES = {split: f"ingested_{split}" for split in SPLITS}
 CHAT_TABLES = {TRAIN_SPLIT: "chat_train", EVAL_SPLIT: "chat_eval"}
+GROWING_CHAT_TABLES = {split: f"{table}_arrivals" for split, table in CHAT_TABLES.items()}
 RESULTS_TABLE = "baseline_eval_results"
 
 STANDARD_PROMPT = "standard"

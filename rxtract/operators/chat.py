@@ -15,7 +15,7 @@ def chat_rows(examples: DataFrame, prompt: str | None, *keep: str) -> DataFrame:
 
 def prompted_requests(examples: DataFrame, prompts: DataFrame) -> DataFrame:
     """The request for every example under every prompt, and its length in code points."""
-    rows = for_each_setting(examples.select("example_id", "sentence"), prompts, "example_id")
+    rows = for_each_setting(examples.select("example_id", "sentence"), prompts)
     return rows.select(
         "example_id", "prompt_name", request_text("prompt_text", "sentence").alias("request_text")
     ).withColumn("request_chars", F.length("request_text"))

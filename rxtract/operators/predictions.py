@@ -42,10 +42,14 @@ def of_untuned_models(rows: DataFrame, endpoints: DataFrame) -> DataFrame:
     return with_model_kind(rows, endpoints.where(F.col("model_kind") == BASELINE_KIND))
 
 
-def latest_replies(replies: DataFrame, prompt: str = STANDARD_PROMPT) -> DataFrame:
-    """Each endpoint's latest answer per example, by request time and then by id."""
-    answered = answers(replies, prompt).select(*PREDICTION_KEY, *REPLY_ORDER, "reply")
-    return latest_per_key(answered, PREDICTION_KEY, REPLY_ORDER)
+def only_latest(rows: DataFrame) -> DataFrame:
+    """Each endpoint's latest row per example, by request time and then by id."""
+    return latest_per_key(rows, PREDICTION_KEY, REPLY_ORDER)
+
+
+def latest_replies(replies: DataFrame, prompt: str = STANDARD_PROMPT, *keep: Column) -> DataFrame:
+    """Each endpoint's latest answer per example, with the ``keep`` values of its call."""
+    return only_latest(answers(replies, prompt).select(*PREDICTION_KEY, *REPLY_ORDER, "reply", *keep))
 
 
 def with_latest_reply(
@@ -78,18 +82,15 @@ def latest_predictions(replies: DataFrame, endpoints: DataFrame) -> DataFrame:
     )
 
 
-def merge_predictions(standing: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Upsert predictions. An older reply never replaces a newer one, so loads may repeat."""
-    return latest_per_key(standing.unionByName(arriving), PREDICTION_KEY, REPLY_ORDER)
-
-
-def scored_predictions(replies: DataFrame, endpoints: DataFrame, examples: DataFrame) -> DataFrame:
+def scored_predictions(
+    replies: DataFrame, endpoints: DataFrame, examples: DataFrame, *keep: Column
+) -> DataFrame:
     """Each listed endpoint's latest prediction for these examples, beside them and scored.
 
     The log is reduced first, so an example that is asked about incessantly meets its truth once
-    per endpoint, and only the replies that count are cleaned.
+    per endpoint, and only the replies that count are cleaned. ``keep`` are more values of the call.
     """
-    latest = with_model_kind(latest_replies(replies), endpoints)
+    latest = with_model_kind(latest_replies(replies, STANDARD_PROMPT, *keep), endpoints)
     return with_scores(with_prediction(latest.join(examples, "example_id")), "predicted")
 
 
@@ -109,7 +110,7 @@ def unanswered(replies: DataFrame, endpoints: DataFrame, examples: DataFrame) ->
         )
     )
     askable = examples.where(F.col("sentence").isNotNull()).select("example_id")
-    wanted = for_each_setting(askable, endpoints.select("endpoint_name"), "example_id")
+    wanted = for_each_setting(askable, endpoints.select("endpoint_name"))
     return (
         wanted.join(attempts, PREDICTION_KEY, "left")
         .where(~F.col("done").eqNullSafe(True))

@@ -11,7 +11,7 @@ from rxtract.functions.times import (
     utc_minute,
 )
 from rxtract.names import STATUS_THROTTLED
-from rxtract.operators.predictions import answers, distinct_calls, succeeded
+from rxtract.operators.predictions import distinct_calls, scored_predictions, succeeded
 from rxtract.relational.ordering import exact_percentiles
 from rxtract.relational.settings import with_setting
 from rxtract.sources.storage import materialize
@@ -87,11 +87,10 @@ def throughput_by_minute(replies: DataFrame, endpoints: DataFrame) -> DataFrame:
     ).select(*minutes.columns, utilization.alias("utilization"))
 
 
-def token_costs(replies: DataFrame, scored: DataFrame) -> DataFrame:
-    """Per endpoint: the tokens that its ``scored`` predictions took, per correctly found name."""
-    costs = distinct_calls(answers(replies), _tokens())
+def token_costs(replies: DataFrame, endpoints: DataFrame, examples: DataFrame) -> DataFrame:
+    """Per endpoint: the tokens that its latest predictions took, per correctly found name."""
     return (
-        scored.join(costs, "reply_id")
+        scored_predictions(replies, endpoints, examples, _tokens())
         .groupBy("endpoint_name")
         .agg(
             F.count("*").alias("example_count"),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from rxtract.names import BASELINE_ENDPOINT, RESULTS_TABLE
 from rxtract.operators import stored_results
 from rxtract.sources.dataset import Dataset
-from rxtract.sources.result_files import read_result_files, write_result_files
+from rxtract.sources.result_files import read_result_files
+from rxtract.sources.text_files import file_key, write_text_files
 from rxtract.sources.workspace import Workspace
 
 EXTENDED_RESULTS = "extended_baseline_results"
@@ -35,8 +36,10 @@ def import_baseline_csv(
     """
     workspace = Workspace(spark, namespace)
     folder = workspace.new_folder("baseline_exports")
-    write_result_files(Dataset(spark, data_dir).table("baseline_exports"), folder)
-    workspace.overwrite(RESULTS_TABLE, read_result_files(spark, folder).hint("rebalance"))
+    exports = Dataset(spark, data_dir).table("baseline_exports")
+    files = write_text_files(exports, "file_id", "file_text", folder)
+    records = read_result_files(spark, folder).withColumn("file", file_key("path"))
+    workspace.overwrite(RESULTS_TABLE, files.join(records, "file").drop("file", "path"))
     return workspace.read(RESULTS_TABLE)
 
 

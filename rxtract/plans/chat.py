@@ -1,16 +1,11 @@
 """Jobs that prepare requests for inference and conversations for training."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxtract.environment import write_chat_tables
+from rxtract.environment import export_chats, write_chat_tables
 from rxtract.names import CHAT_TABLES, SPLITS, STANDARD_PROMPT
 from rxtract.operators.chat import chat_rows, prompted_requests
-from rxtract.relational.rows import union_all
-from rxtract.session import map_concurrently
-from rxtract.sources.chat_files import read_chat_files, write_chat_files
 from rxtract.sources.dataset import Dataset
 from rxtract.sources.workspace import Workspace
 
@@ -33,8 +28,8 @@ def build_chat_datasets(
     A conversation is the prompt, the sentence and the annotated names as a JSON array. The number
     of records in each table is logged.
     """
-    workspace = Workspace(spark, namespace)
-    write_chat_tables(Dataset(spark, data_dir), workspace, prompt)
+    data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
+    write_chat_tables(workspace, data.train_examples, data.eval_examples, data.prompt(prompt))
     return workspace.read_all(CHAT_TABLES.values())
 
 
@@ -47,18 +42,14 @@ def export_chat_jsonl(
 ) -> DataFrame:
     """Overwrite a JSON-lines export of each split's conversations, for a training service.
 
-    The result is the files as read back, with the content of the three messages of each line.
+    The folders are always ``exports/chat_train`` and ``exports/chat_test`` of the namespace. The
+    result is the files as read back, with the content of the three messages of each line.
     """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
     prompt_text = data.prompt(prompt)
+    chats = {split: chat_rows(data.examples(split), prompt_text) for split in SPLITS}
     contents = [
         F.col("messages")[index]["content"].alias(f"{role}_content")
         for index, role in enumerate(("system", "user", "assistant"))
     ]
-
-    def export(split: str) -> DataFrame:
-        chats = chat_rows(data.examples(split), prompt_text)
-        folder = workspace.overwrite_export(f"chat_{split}", partial(write_chat_files, chats))
-        return read_chat_files(spark, folder).select(F.lit(split).alias("split"), *contents)
-
-    return union_all(map_concurrently(spark, export, SPLITS))
+    return export_chats(workspace, chats).select("split", *contents)

@@ -1,6 +1,6 @@
 """Jobs that take a model all the way from its answers to a logged, comparable run."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtract.environment import load_examples_once
@@ -24,14 +24,15 @@ from rxtract.operators.scoring import with_scores
 from rxtract.session import map_concurrently
 from rxtract.sources.dataset import Dataset
 from rxtract.sources.workspace import Workspace
+from rxtract.tracking.comparisons import log_against_stored_baseline
 from rxtract.tracking.registry import Registry
+from rxtract.tracking.releases import LEXICON_MODEL, Releases
 from rxtract.tracking.runs import METRIC, PARAM, TEXT
 from rxtract.tracking.tracker import EVALUATION, Entry, Tracker, evaluation, params, texts
 
 PROMPT_FILE = "system_prompt.txt"
 BASELINE_PREDICTIONS = "baseline_predictions"
 TUNED_REPLIES = "tuned_replies"
-LEXICON_MODEL = "drug_lexicon"
 
 
 def baseline_evaluation(
@@ -93,33 +94,17 @@ def tuned_evaluation(
 
     The tuned model's raw replies are saved beside the stored results, and both models are scored
     from that table; with ``resume`` a table that an interrupted run left is used as it is. The
-    scores are logged to the runs ``baseline`` and ``run`` in place of earlier ones, and the
-    comparison is built from what was logged.
+    scores are logged to the runs ``stored_baseline`` and ``run`` in place of earlier ones, and the
+    comparison is built from what was logged. No other run is changed.
     """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
     if not (resume and workspace.exists(TUNED_REPLIES)):
         rows = with_latest_reply(data.stored_results, "result_id", data.replies, endpoint, prompt)
         workspace.overwrite(TUNED_REPLIES, rows)
 
-    saved, tracker = workspace.read(TUNED_REPLIES), Tracker(workspace)
-    run_ids = tracker.open_runs(experiment, BASELINE_RUN, run)
-    scored = [with_scores(saved, STORED_PREDICTION), with_scores(saved, literal_list("reply"))]
-    scores = map_concurrently(spark, evaluation, scored)
-    tracker.log(dict(zip(run_ids, scores, strict=True)))
-
-    def gain(score: str) -> Column:
-        of_baseline = F.max(F.when(F.col("run_name") == BASELINE_RUN, F.col(score)))
-        return F.col(score) - of_baseline.over(Window.partitionBy("experiment"))
-
-    both = tracker.search(experiment, **EVALUATION).where(F.col("run_id").isin(run_ids))
-    return both.select(
-        "run_name",
-        F.col("example_count").cast("bigint").alias("row_count"),
-        "macro_precision",
-        "macro_recall",
-        gain("macro_precision").alias("precision_gain"),
-        gain("macro_recall").alias("recall_gain"),
-    )
+    return log_against_stored_baseline(
+        Tracker(workspace), experiment, run, workspace.read(TUNED_REPLIES), literal_list("reply")
+    ).drop("model_version")
 
 
 def train_register_evaluate(
@@ -136,15 +121,14 @@ def train_register_evaluate(
     trains the next version.
     """
     workspace = Workspace(spark, namespace)
-    tracker, registry = Tracker(workspace), Registry(workspace)
+    tracker, releases = Tracker(workspace), Releases(workspace)
     load_examples_once(Dataset(spark, data_dir), workspace)
     train, held_out = (workspace.read(EXAMPLE_TABLES[split]) for split in (TRAIN_SPLIT, EVAL_SPLIT))
 
     rule_run, lexicon_run = tracker.open_runs(experiment, BASELINE_RUN, "lexicon")
-    workspace.create_if_missing(f"lexicon_{lexicon_run}", lexicon.fit(train))
-    registry.register(LEXICON_MODEL, lexicon_run)
+    releases.fit(LEXICON_MODEL, lexicon_run, train)
 
-    latest = workspace.read(f"lexicon_{registry.latest(LEXICON_MODEL).run_id}")
+    latest = releases.load(LEXICON_MODEL, releases.latest(LEXICON_MODEL))
     predictions = {
         rule_run: held_out.select("example_id", capitalised_tokens("sentence").alias("predicted")),
         lexicon_run: lexicon.predict(held_out.drop(TRUTH), latest, ["example_id"]),
@@ -160,7 +144,7 @@ def train_register_evaluate(
         tracker.log(dict(zip(predictions, scores, strict=True)))
 
     runs = tracker.search(experiment, **EVALUATION).where(F.col("run_id").isin(*predictions))
-    return runs.join(registry.versions, "run_id", "left").select(
+    return runs.join(Registry(workspace).versions, "run_id", "left").select(
         "run_name",
         F.col("model_version").cast("int"),
         F.col("example_count").cast("bigint"),

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rxtract.names import COMPARISON_EXPERIMENT, SECOND_LOAD_FROM
 from rxtract.relational.rows import split_at
 from rxtract.sources.dataset import Dataset
+from rxtract.sources.partitioned import PARTITIONS
 from rxtract.sources.workspace import Workspace
 from rxtract.tracking import events, losses, runs
-from rxtract.tracking.current_values import RUN_VALUES, merge_run_values
+from rxtract.tracking.current_values import RunValues
 from rxtract.tracking.tracker import Tracker
 
 
@@ -17,16 +18,17 @@ def log_run_values(
     *,
     namespace: str | None = None,
     second_load_from: str = SECOND_LOAD_FROM,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Upsert the run logs into a table of each run's current values; the last write wins.
 
     The logs are merged in two loads, cut by the time of logging. Loads may come in any order,
-    overlap or be repeated after a stop.
+    overlap or be repeated after a stop. A load rewrites only the ``partitions`` that it touches.
     """
-    workspace, logs = Workspace(spark, namespace), Dataset(spark, data_dir).table("run_logs")
-    for load in split_at(logs, "logged_at", second_load_from):
-        merge_run_values(workspace, load)
-    return workspace.read(RUN_VALUES).drop("log_id", "load_no")
+    values = RunValues(Workspace(spark, namespace), partitions)
+    for load in split_at(Dataset(spark, data_dir).table("run_logs"), "logged_at", second_load_from):
+        values.merge(load)
+    return values.read()
 
 
 def search_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +76,11 @@ def run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.counted_run_statuses(Dataset(spark, data_dir).table("run_events"))
 
 
+def run_failure_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show why each failed training run failed: its first failing event, with the full detail."""
+    return events.first_failures(Dataset(spark, data_dir).table("run_events"))
+
+
 def run_durations(spark: SparkSession, data_dir: str, *, wait_seconds: int = 3_000) -> DataFrame:
     """Measure how long training runs queue and run, and which outlast a caller's patience."""
     return events.durations(Dataset(spark, data_dir).table("run_events"), wait_seconds)

@@ -1,26 +1,25 @@
 """Jobs that ask models, and that keep track of what they have answered."""
 
-import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtract.functions.prompts import bare_reply
-from rxtract.inference.batch import TextModel, run_inference
-from rxtract.inference.endpoint import ChatEndpoint, within_limit
+from rxtract.inference.batch import ROWS_PER_WAVE, TextModel, open_rows, run_inference
+from rxtract.inference.endpoint import ENDPOINT_ERRORS, ChatEndpoint, Unavailable, within_limit
 from rxtract.inference.offline import long_words
 from rxtract.models.capitals import capitalised_tokens
 from rxtract.names import BASELINE_ENDPOINT, SECOND_LOAD_FROM, STANDARD_PROMPT
 from rxtract.operators import predictions
 from rxtract.relational.rows import split_at
 from rxtract.sources.dataset import Dataset
+from rxtract.sources.partitioned import PARTITIONS, PartitionedTable
 from rxtract.sources.workspace import Workspace, table_name
 
 FEED_REPLIES = "feed_replies"
 CURRENT_PREDICTIONS = "current_predictions"
 
-_log = logging.getLogger(__name__)
-
 
 def rule_baseline_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each evaluation sentence's capitalised tokens, and word them as a baseline reply."""
@@ -38,21 +37,21 @@ def resumable_batch_inference(
     namespace: str | None = None,
     model: TextModel = long_words,
     prompt: str = STANDARD_PROMPT,
-    waves: int = 2,
+    rows_per_wave: int = ROWS_PER_WAVE,
     restart_after: int = 1,
 ) -> DataFrame:
     """Apply any text model to every incoming sentence and save each outcome once.
 
-    The work is saved in ``waves``, and only sentences that ``feed_replies`` lacks are sent. To show
-    that a restart is safe, the job stops and starts over after ``restart_after`` waves; with 0 it
-    runs straight through.
+    The work is saved in waves of ``rows_per_wave``, and only sentences that ``feed_replies`` lacks
+    are sent. To show that a restart is safe, the job stops and starts over after ``restart_after``
+    waves; with 0 it runs straight through.
     """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
     feed = data.table("incoming_sentences")
     task = (workspace, FEED_REPLIES, feed, "sentence_id", model, data.prompt(prompt))
     if restart_after:
-        run_inference(*task, waves=waves, stop_after=restart_after)
-    run_inference(*task, waves=max(waves - restart_after, 1))
+        run_inference(*task, rows_per_wave=rows_per_wave, stop_after=restart_after)
+    run_inference(*task, rows_per_wave=rows_per_wave)
     return workspace.read(FEED_REPLIES).drop("error")
 
 
@@ -60,36 +59,36 @@ def served_model_inference(
     spark: SparkSession,
     data_dir: str,
     *,
+    url: str,
     namespace: str | None = None,
     endpoint: str = BASELINE_ENDPOINT,
     prompt: str = STANDARD_PROMPT,
-    url: str | None = None,
     token_variable: str | None = None,
     callers: int = 8,
-    waves: int = 1,
+    rows_per_wave: int = ROWS_PER_WAVE,
+    client: Callable[[str, str, str | None], TextModel] = ChatEndpoint,
 ) -> DataFrame:
-    """Send every evaluation sentence to a served chat model and save each raw reply once.
+    """Send every evaluation sentence, whole, to a served chat model and save each raw reply once.
 
-    ``callers`` tasks post to ``url`` and share the endpoint's provisioned tokens per second.
-    Without a ``url`` the job is a rehearsal: an offline model answers, no limit applies, and the
-    replies go to a table of their own. ``answered_by`` tells which it was.
+    ``callers`` tasks post to ``url`` and share the endpoint's provisioned tokens per second. Only a
+    request that the endpoint rejects as such is saved as failed. A wrong address or token stops the
+    job at once. If the endpoint stays unavailable for some sentences, the job saves the other
+    replies and then raises; run it again in the same namespace to ask about the rest.
     """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
     served = data.endpoint(endpoint)
-    if url is None:
-        _log.warning("no url for %s: rehearsing with the offline model", endpoint)
-        answered_by, model, tasks = "offline_rehearsal", long_words, None
-    elif served is None:
+    if served is None:
         raise ValueError(f"{endpoint!r} is not in service")
-    else:
-        client = ChatEndpoint(url, served.model_name, token_variable)
-        model = within_limit(client, served.max_tokens_per_s, callers)
-        answered_by, tasks = endpoint, callers
+    chat = client(url, served.model_name, token_variable)
+    model = within_limit(chat, served.max_tokens_per_s, callers)
 
-    table = table_name("replies", answered_by, prompt)
-    task = (workspace, table, data.eval_examples, "example_id", model, data.prompt(prompt))
-    run_inference(*task, waves=waves, callers=tasks)
-    return workspace.read(table).withColumn("answered_by", F.lit(answered_by))
+    table = table_name("replies", endpoint, prompt)
+    work = (workspace, table, data.eval_examples, "example_id")
+    options = {"rows_per_wave": rows_per_wave, "callers": callers, "errors": ENDPOINT_ERRORS}
+    run_inference(*work, model, data.prompt(prompt), **options)
+    if unanswered := open_rows(*work).count():
+        raise Unavailable(f"{unanswered} sentences are still open in {workspace.namespace}")
+    return workspace.read(table)
 
 
 def pending_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,19 +103,19 @@ def current_predictions(
     *,
     namespace: str | None = None,
     second_load_from: str = SECOND_LOAD_FROM,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Merge the request log into a table of each endpoint's latest prediction per example.
 
     The log is merged in two loads, cut by the time of logging. Loads may come in any order and more
-    than once, and a stop during one leaves the table as it was.
+    than once, and a stop during one leaves the table as it was. Of its ``partitions``, a load
+    rewrites only those that it touches.
     """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
+    table = PartitionedTable(workspace, CURRENT_PREDICTIONS, ["example_id"], partitions)
     for load in split_at(data.replies, "logged_at", second_load_from):
-        merged = predictions.latest_predictions(load, data.endpoints)
-        if workspace.exists(CURRENT_PREDICTIONS):
-            merged = predictions.merge_predictions(workspace.read(CURRENT_PREDICTIONS), merged)
-        workspace.overwrite(CURRENT_PREDICTIONS, merged)
-    return workspace.read(CURRENT_PREDICTIONS)
+        table.upsert(predictions.latest_predictions(load, data.endpoints), predictions.only_latest)
+    return table.read()
 
 
 def preview_predictions(

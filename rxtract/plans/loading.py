@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtract.environment import example_tables, set_up
-from rxtract.names import EXAMPLE_TABLES, RESULTS_TABLE, SPLITS, TRUTH
+from rxtract.names import EXAMPLE_TABLES, INGESTED_TABLES, RESULTS_TABLE, SPLITS, TRUTH
 from rxtract.operators import annotations
 from rxtract.relational.rows import union_all
 from rxtract.sources.annotation_files import read_annotation_files, write_annotation_files
@@ -61,7 +61,7 @@ def ingest_annotation_files(
     with Scratch(spark) as scratch:
         parsed = scratch.save(read_annotation_files(spark, folder, SPLITS))
         good = parsed.where("accepted").select("split", "sentence", TRUTH)
-        tables = {f"ingested_{split}": good.where(F.col("split") == split) for split in SPLITS}
+        tables = {INGESTED_TABLES[split]: good.where(F.col("split") == split) for split in SPLITS}
         tables["ingest_quarantine"] = parsed.where(~F.col("accepted")).select("split", "bad_line")
         workspace.overwrite_all(tables)
     return workspace.read_all(tables).select(

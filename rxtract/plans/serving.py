@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxtract.names import BASELINE_ENDPOINT
 from rxtract.operators import traffic
-from rxtract.operators.predictions import scored_predictions
 from rxtract.sources.dataset import Dataset
 
 
@@ -29,8 +28,7 @@ def endpoint_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 def endpoint_token_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the tokens that each endpoint spends per true name found in the evaluation split."""
     data = Dataset(spark, data_dir)
-    scored = scored_predictions(data.replies, data.endpoints, data.eval_examples)
-    return traffic.token_costs(data.replies, scored)
+    return traffic.token_costs(data.replies, data.endpoints, data.eval_examples)
 
 
 def endpoint_active_periods(

@@ -11,7 +11,7 @@ from rxtract.names import STANDARD_PROMPT, STORED_PREDICTION
 from rxtract.sources.dataset import Dataset
 from rxtract.sources.workspace import Workspace
 from rxtract.streaming import extraction, quality, training
-from rxtract.streaming.running import Feed
+from rxtract.streaming.running import feed
 from rxtract.streaming.sinks import BATCH
 
 STREAM_LEXICON = "stream_lexicon"
@@ -22,8 +22,8 @@ def stream_clean_replies(
 ) -> DataFrame:
     """Clean replies as they arrive, and append each one exactly once to a table."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
-    feed = Feed.of(data, "model_replies", workspace)
-    feed.drain(extraction.clean_replies(workspace, feed.rows, data.endpoints))
+    rows = feed(data, "model_replies", workspace)
+    extraction.clean_replies(workspace, rows, data.endpoints).drain()
     return workspace.read(extraction.CLEANED_REPLIES).drop(BATCH)
 
 
@@ -36,8 +36,8 @@ def stream_extract_entities(
     """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
     workspace.create_if_missing(STREAM_LEXICON, lexicon.fit(data.train_examples))
-    feed = Feed.of(data, "incoming_sentences", workspace)
-    feed.drain(extraction.extract_names(workspace, feed.rows, workspace.read(STREAM_LEXICON)))
+    rows = feed(data, "incoming_sentences", workspace)
+    extraction.extract_names(workspace, rows, workspace.read(STREAM_LEXICON)).drain()
     return workspace.read(extraction.EXTRACTED_NAMES).drop(BATCH)
 
 
@@ -50,8 +50,8 @@ def stream_chat_rows(
 ) -> DataFrame:
     """Grow the chat tables of both splits as annotation lines arrive, and quarantine bad lines."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
-    feed = Feed.of(data, "annotation_lines", workspace)
-    feed.drain(extraction.grow_chat_tables(workspace, feed.rows, data.prompt(prompt)))
+    rows = feed(data, "annotation_lines", workspace)
+    extraction.grow_chat_tables(workspace, rows, data.prompt(prompt)).drain()
     return workspace.read_all(extraction.GROWING_CHAT_TABLES.values()).drop("table_name", BATCH)
 
 
@@ -60,8 +60,8 @@ def stream_macro_metrics(
 ) -> DataFrame:
     """Keep the baseline's macro precision and recall up to date while its results stream in."""
     workspace = Workspace(spark, namespace)
-    feed = Feed.of(Dataset(spark, data_dir), "stored_baseline", workspace)
-    feed.drain(quality.running_scores(workspace, feed.rows, STORED_PREDICTION))
+    rows = feed(Dataset(spark, data_dir), "stored_baseline", workspace)
+    quality.running_scores(workspace, rows, STORED_PREDICTION).drain()
     return workspace.read(quality.RUNNING_SCORES)
 
 
@@ -70,8 +70,8 @@ def stream_model_scores(
 ) -> DataFrame:
     """Keep a live score per model, in which a newer reply for an example replaces the older."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
-    feed, scores = Feed.of(data, "model_replies", workspace), quality.ModelScores(workspace)
-    feed.drain(scores.job(feed.rows, data.endpoints, data.eval_examples))
+    rows, scores = feed(data, "model_replies", workspace), quality.ModelScores(workspace)
+    scores.job(rows, data.endpoints, data.eval_examples).drain()
     return scores.read()
 
 
@@ -80,8 +80,8 @@ def stream_daily_quality(
 ) -> DataFrame:
     """Monitor each model's failures, unusable replies and scores per day; late calls count too."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
-    feed, days = Feed.of(data, "model_replies", workspace), quality.DailyQuality(workspace)
-    feed.drain(days.job(feed.rows, data.endpoints, data.eval_examples))
+    rows, days = feed(data, "model_replies", workspace), quality.DailyQuality(workspace)
+    days.job(rows, data.endpoints, data.eval_examples).drain()
     return days.read()
 
 
@@ -90,8 +90,8 @@ def stream_run_status(
 ) -> DataFrame:
     """Follow training events and keep every run's status current, instead of polling each run."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
-    feed, statuses = Feed.of(data, "run_events", workspace), training.RunStatuses(workspace)
-    feed.drain(statuses.job(feed.rows))
+    rows, statuses = feed(data, "run_events", workspace), training.RunStatuses(workspace)
+    statuses.job(rows).drain()
     return statuses.read()
 
 
@@ -100,6 +100,6 @@ def stream_training_progress(
 ) -> DataFrame:
     """Track each training run's latest and best epoch while its losses stream in."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
-    feed, progress = Feed.of(data, "run_logs", workspace), training.TrainingProgress(workspace)
-    feed.drain(progress.job(feed.rows))
+    rows, progress = feed(data, "run_logs", workspace), training.TrainingProgress(workspace)
+    progress.job(rows).drain()
     return progress.read()

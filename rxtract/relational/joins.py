@@ -85,8 +85,13 @@ def join_lookup(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the measured size of a table allows giving each executor a copy."""
+    return measured_bytes(table) <= MAX_BROADCAST_BYTES
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """About how much memory a table's rows take."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ENTRY
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def _pieces_of_hot_keys(rows: DataFrame, key: str) -> list[tuple[object, int]]:

@@ -1,15 +1,17 @@
 """Combining large tables with settings tables, such as the prompts or the endpoints.
 
 Up to ``MAX_INLINE_SETTINGS`` rows become a constant of the plan, so nothing is shuffled and filters
-reach the scan. A settings table that turns out to be larger is joined instead.
+reach the scan. A settings table that turns out to be larger is measured and broadcast.
 """
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rxtract.relational.joins import every_salt, salt
+from rxtract.relational.joins import fits_broadcast, join_skewed, measured_bytes, salt
+from rxtract.relational.rows import union_all
 
 MAX_INLINE_SETTINGS = 100
+BLOCK_BYTES = 32 << 20
 
 
 def with_setting(
@@ -19,20 +21,21 @@ def with_setting(
     pairs = settings.select(key, column)
     few = _if_few(pairs)
     if not few:
-        return rows.join(pairs, key, "left" if keep_unlisted else "inner")
+        return _joined(rows, pairs, key, "left" if keep_unlisted else "inner")
     keys, values = map(list, zip(*few, strict=True))
     value = F.map_from_arrays(F.lit(keys), F.lit(values))[F.col(key)]
     kept = rows if keep_unlisted else rows.where(F.col(key).isin(keys))
     return kept.withColumn(column, value.cast(pairs.schema[column].dataType))
 
 
-def for_each_setting(rows: DataFrame, settings: DataFrame, row_id: str) -> DataFrame:
+def for_each_setting(rows: DataFrame, settings: DataFrame) -> DataFrame:
     """Every row once per setting, with that setting's columns."""
     few = _if_few(settings)
     if not few:
-        copies = settings.withColumn("piece", every_salt())
-        pieces = rows.withColumn("piece", salt(row_id))
-        return pieces.join(copies.hint("merge"), "piece").drop("piece")
+        count, setting = measured_bytes(settings) // BLOCK_BYTES + 1, F.struct(*settings.columns)
+        blocks = (settings.where(salt(setting, count) == number) for number in range(count))
+        lists = (block.agg(F.collect_list(setting)).scalar() for block in blocks)
+        return union_all(rows.select("*", F.inline(listed)) for listed in lists)
 
     def constant(row: Row) -> Column:
         return F.struct(*map(F.lit, row)).cast(settings.schema)
@@ -40,6 +43,14 @@ def for_each_setting(rows: DataFrame, settings: DataFrame, row_id: str) -> DataF
     return rows.select("*", F.inline(F.array(*map(constant, few))))
 
 
+def _joined(rows: DataFrame, settings: DataFrame, key: str, how: str) -> DataFrame:
+    if fits_broadcast(settings):
+        return rows.join(F.broadcast(settings), key, how)
+    if rows.isStreaming:
+        return rows.join(settings, key, how)
+    return join_skewed(rows, settings, key, F.struct(*rows.columns), how)
+
+
 def _if_few(settings: DataFrame) -> list[Row] | None:
     head = settings.take(MAX_INLINE_SETTINGS + 1)
     return head if len(head) <= MAX_INLINE_SETTINGS else None

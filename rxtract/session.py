@@ -29,17 +29,19 @@ def build_session(
 
 
 @contextmanager
-def configured(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one session setting for the length of a ``with`` block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            elif value != settings[key]:
+                spark.conf.set(key, value)
 
 
 def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:

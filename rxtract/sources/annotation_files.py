@@ -62,8 +62,10 @@ def write_annotation_files(lines: DataFrame, folder: str, splits: Sequence[str])
     """Lay each split's non-null ``json_line`` values out, unchanged, as files of a subfolder."""
 
     def write(split: str) -> None:
-        of_split = lines.where(F.col("split") == split)
-        of_split.select("json_line").dropna().write.text(f"{folder}/{split}")
+        of_split = lines.where(F.col("split") == split).dropna(subset="json_line")
+        # Readers drop a byte order mark at the start of a file. After a blank line it stays.
+        line = F.regexp_replace("json_line", "^\ufeff", "\n\ufeff")
+        of_split.select(line).write.text(f"{folder}/{split}")
 
     map_concurrently(lines.sparkSession, write, splits)
 

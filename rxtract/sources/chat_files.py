@@ -6,8 +6,12 @@ CHAT_SCHEMA = "messages array<struct<role: string, content: string>>"
 
 
 def write_chat_files(chats: DataFrame, folder: str) -> None:
-    """Write one UTF-8 line ``{"messages": [...]}`` per conversation; null content is spelt out."""
-    chats.select("messages").write.json(folder, encoding="UTF-8", ignoreNullFields=False)
+    """Make the folder hold one UTF-8 line ``{"messages": [...]}`` per conversation, and no other.
+
+    Null content is spelt out. The folder is complete once it has a ``_SUCCESS`` file.
+    """
+    writer = chats.select("messages").write
+    writer.json(folder, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
 
 
 def read_chat_files(spark: SparkSession, folder: str) -> DataFrame:

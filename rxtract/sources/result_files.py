@@ -1,56 +1,35 @@
 """Evaluation results as pipe-delimited text files."""
 
-import uuid
-from collections.abc import Iterable
-from pathlib import Path
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtract.functions.cleaning import tolerant_list
 from rxtract.names import STORED_PREDICTION, TRUTH
-from rxtract.sources.storage import StoragePath
 
 _SCHEMA = f"sentence string, {TRUTH} string, {STORED_PREDICTION} string"
 
 # A header line, | between fields, and quoted fields that may span lines.
 _FORMAT = {"header": True, "sep": "|", "multiLine": True, "quote": '"', "escape": "\\"}
-# Both are allocated per file. Surplus fields are dropped, but only after they have been counted.
-_BUFFERS = {"inputBufferSize": 1 << 16, "maxColumns": 1 << 17}
 
 
 def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the files below the folder, with both list columns as arrays.
+    """One row per record of the files below the folder: its ``path``, and both lists as arrays.
 
-    ``file_id`` is the number after the last ``file_id=`` in a file's path, if there is one. Records
-    can span lines, so files are read in parallel but each by one task.
+    Records can span lines, so files are read in parallel but each by one task.
     """
-    reader = spark.read.schema(_SCHEMA).options(**_FORMAT, **_BUFFERS)
-    file_id = F.regexp_extract("_metadata.file_path", r".*file_id=(-?\d+)", 1).try_cast("bigint")
+    # The parser needs room even for the surplus fields that it drops, and takes it for each file.
+    buffers = {"maxColumns": _most_fields(spark, folder), "inputBufferSize": 1 << 16}
+    reader = spark.read.schema(_SCHEMA).options(**_FORMAT, **buffers)
     return reader.csv(folder, recursiveFileLookup=True).select(
-        file_id.alias("file_id"),
+        F.col("_metadata.file_path").alias("path"),
         "sentence",
         *[tolerant_list(name).alias(name) for name in (TRUTH, STORED_PREDICTION)],
     )
 
 
-def write_result_files(exports: DataFrame, folder: str) -> None:
-    """Lay each non-null ``file_text`` out as its own file, with its ``file_id`` in the path."""
-    spark = exports.sparkSession
-    # Creating a file costs far more than its bytes suggest, so all task slots should share in it.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = exports.select("file_id", "file_text").dropna().repartition(tasks, "file_id")
-    mounted = StoragePath(spark, folder).mounted_path()
-    if mounted is None:
-        texts.write.partitionBy("file_id").text(folder)
-        return
-
-    # Spark's writer needs a subfolder per file, which is many times slower to make and to list.
-    def write(rows: Iterable[Row]) -> None:
-        for file_id, text in rows:
-            draft = Path(mounted, f".{uuid.uuid4().hex}")
-            draft.write_bytes(text.encode())
-            draft.replace(draft.with_name(f"file_id={file_id}.csv"))
-
-    Path(mounted).mkdir(parents=True)
-    texts.foreachPartition(write)
+def _most_fields(spark: SparkSession, folder: str) -> int:
+    """More fields than any record has, even if a stray quote makes one record of a whole file."""
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    separators = F.sum(F.regexp_count("value", F.lit("[|]"))).alias("separators")
+    per_file = lines.groupBy("_metadata.file_path").agg(separators)
+    return (per_file.agg(F.max("separators")).first()[0] or 0) + len(_SCHEMA.split(","))

@@ -1,11 +1,9 @@
 """The shared folder, and folders in it whose content outlives lost executors."""
 
-import re
 import tempfile
 import uuid
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -28,7 +26,8 @@ class StoragePath:
     """A path on any file system that Spark can read."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(location)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
@@ -47,15 +46,13 @@ class StoragePath:
         """Whether a folder lies here."""
         return self._files.isDirectory(self._path)
 
-    def mounted_path(self) -> str | None:
-        """The plain path if the file system is a mounted one, and None for HDFS or a bucket."""
-        return self._path.toUri().getPath() if self._files.getUri().getScheme() == "file" else None
-
-    def children(self) -> list[str]:
-        """The sorted names in the folder; none if there is no folder."""
+    def children(self, pattern: str = "*") -> list[str]:
+        """The sorted names in the folder that fit a glob pattern; none if there is no folder."""
         if not self.is_folder():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        fitting = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        entries = self._files.listStatus(self._path, fitting)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def file_count(self) -> int:
         """The number of files at any depth below the folder."""
@@ -80,38 +77,39 @@ class OwnFolder(StoragePath):
 
 
 class ReplaceableFolder:
-    """Content that is replaced by writing a numbered subfolder; the newest complete one counts."""
+    """Content that is written to two subfolders in turn, so that there is always a complete one.
+
+    The one before the current stays for those who are still reading, and no older one piles up. A
+    subfolder counts once it has a mark with its version number.
+    """
 
-    _SUBFOLDER = re.compile(r"v(\d{9})-\w+")
-    # The current content, and the one before it for those who are still reading.
-    _KEPT = 2
+    _SUBFOLDERS = ("even", "odd")
+    _MARK = "_version_"
 
     def __init__(self, spark: SparkSession, home: str):
         self._spark, self._home = spark, home
-        self._own: list[OwnFolder] = []
+
+    def version(self) -> int:
+        """How often the content has been written."""
+        folders = (StoragePath(self._spark, f"{self._home}/{name}") for name in self._SUBFOLDERS)
+        marks = [n for folder in folders for n in folder.children(f"{self._MARK}*")]
+        return max((int(mark.removeprefix(self._MARK)) for mark in marks), default=0)
 
     def current(self) -> str | None:
         """The subfolder with the current content, if there is any."""
-        folders = (f"{self._home}/{name[0]}" for name in reversed(self._subfolders()))
-        return next((folder for folder in folders if self._marker(folder).exists()), None)
-
-    def replace(self, write: Callable[[str], None]) -> str:
-        """Have ``write`` fill the next subfolder. Of older ones, only this object's are removed."""
-        number = max((int(name[1]) for name in self._subfolders()), default=0) + 1
-        folder = OwnFolder(self._spark, f"{self._home}/v{number:09d}")
-        write(folder.location)
-        self._marker(folder.location).touch()
-        self._own.append(folder)
-        if len(self._own) > self._KEPT:
-            self._own.pop(0).remove()
-        return folder.location
-
-    def _subfolders(self) -> list[re.Match]:
-        names = StoragePath(self._spark, self._home).children()
-        return [match for match in map(self._SUBFOLDER.fullmatch, names) if match]
-
-    def _marker(self, folder: str) -> StoragePath:
-        return StoragePath(self._spark, f"{folder}/_SUCCESS")
+        version = self.version()
+        return self._subfolder(version) if version else None
+
+    def replace(self, writer: DataFrameWriter) -> str:
+        """Write the next version as Parquet, and return its subfolder."""
+        version = self.version() + 1
+        folder = self._subfolder(version)
+        writer.parquet(folder, mode="overwrite")
+        StoragePath(self._spark, f"{folder}/{self._MARK}{version}").touch()
+        return folder
+
+    def _subfolder(self, version: int) -> str:
+        return f"{self._home}/{self._SUBFOLDERS[version % 2]}"
 
 
 class Scratch:

@@ -1,10 +1,9 @@
 """A catalog namespace for the tables that jobs write."""
 
-import logging
 import re
 import uuid
 import zlib
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,6 @@ from rxtract.relational.rows import union_all
 from rxtract.session import map_concurrently
 from rxtract.sources.storage import OwnFolder, ReplaceableFolder, StoragePath, shared_folder
 
-_log = logging.getLogger(__name__)
-
 _NAME = re.compile(r"[A-Za-z0-9]\w*", re.ASCII)
 
 
@@ -24,9 +21,9 @@ class Workspace:
     """Parquet tables that are replaced whole or not at all.
 
     A plain overwrite deletes a table before it writes the new rows, so a stop loses both. Here the
-    rows go to a new folder first and the catalog is pointed at it afterwards. A table that exists
-    is therefore complete, and a job may read the table that it replaces. Each table takes one
-    writer at a time.
+    rows go to a spare folder first and the catalog is pointed at it afterwards. A table that exists
+    is therefore complete, and a job may read the table that it replaces. Two versions are kept,
+    and each table takes one writer at a time.
 
     The namespace is created if it is missing, at ``location`` or else in the shared folder; without
     a name it is a fresh one. Opening it again finds its tables even if the catalog has forgotten
@@ -39,7 +36,6 @@ class Workspace:
         self.spark = spark
         self.namespace = namespace or f"rxtract_{uuid.uuid4().hex}"
         self._prefix = ".".join(map(_quoted_name, self.namespace.split(".")))
-        self._homes: dict[str, ReplaceableFolder] = {}
         self._schema_by_folder: dict[str, StructType] = {}
         home = StoragePath(spark, location or f"{shared_folder(spark)}/{self.namespace}").absolute()
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._prefix} LOCATION {_quoted_text(home)}")
@@ -68,7 +64,11 @@ class Workspace:
 
     def folder_of(self, table: str) -> str | None:
         """The folder that holds the table's files, if it has been written."""
-        return self._home("tables", table).current()
+        return self._home(table).current()
+
+    def version_of(self, table: str) -> int:
+        """How often the table has been written whole."""
+        return self._home(table).version()
 
     def overwrite(self, table: str, rows: DataFrame, **options: object) -> None:
         """Make the table hold these rows. ``options`` go to the Parquet writer."""
@@ -103,23 +103,29 @@ class Workspace:
         else:
             self._create(table, self._write(table, rows, {}))
 
+    def bucketed_copy(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """The rows in sorted buckets, which joins on the key need not shuffle or sort.
+
+        The copy lasts as long as the application.
+        """
+        table = self.qualified(f"{name}_{uuid.uuid4().hex}")
+        folder = OwnFolder(self.spark, self.fixed_folder("files", name))
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        writer.saveAsTable(table, "parquet", path=folder.location)
+        folder.remove_at_exit()
+        copy = self.spark.table(table)
+        self.spark.sql(f"DROP TABLE {table}")
+        return copy
+
     def create_view(self, name: str, query: str) -> None:
         """Define a view by a SQL query unless it exists."""
         if not self.exists(name):
             self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} AS {query}")
 
-    def overwrite_export(self, name: str, write: Callable[[str], None]) -> str:
-        """Replace a set of files that other programs read, and return the folder that holds them.
-
-        ``write`` fills a new folder, so whoever is reading the previous export can finish.
-        """
-        folder = self._home("exports", name).replace(write)
-        _log.info("exported %s to %s", name, folder)
-        return folder
-
-    def export_folder(self, name: str) -> str | None:
-        """The folder that holds the current files of an export, if it has been written."""
-        return self._home("exports", name).current()
+    def fixed_folder(self, area: str, name: str) -> str:
+        """A path that is the same in every run, such as that of an export."""
+        return f"{self.location}/{area}/{_checked_name(name)}"
 
     def new_folder(self, name: str) -> str:
         """An unused path for files that are no table, such as a delivery or a saved model."""
@@ -129,12 +135,11 @@ class Workspace:
         """Where a stream keeps its progress and its state between runs."""
         return f"{self.location}/streams/{stream}"
 
-    def _home(self, area: str, name: str) -> ReplaceableFolder:
-        home = f"{self.location}/{area}/{_checked_name(name)}"
-        return self._homes.setdefault(home, ReplaceableFolder(self.spark, home))
+    def _home(self, table: str) -> ReplaceableFolder:
+        return ReplaceableFolder(self.spark, self.fixed_folder("tables", table))
 
     def _write(self, table: str, rows: DataFrame, options: Mapping[str, object]) -> str:
-        folder = self._home("tables", table).replace(rows.write.options(**options).parquet)
+        folder = self._home(table).replace(rows.write.options(**options))
         self._schema_by_folder[folder] = rows.schema.toNullable()
         return folder
 

@@ -1,22 +1,14 @@
 """Dropping the rows that a feed delivers more than once."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_deliveries(rows: DataFrame, row_id: str) -> DataFrame:
-    """Each row of a stream once, however much later its copies come. Ids must not be null.
+    """Each row of a stream once, however much later its copies come. The state holds only ids.
 
-    The state holds only ids. Spark sends all copies of one id to one task without thinning them
-    out first, as it would in a batch query, so that is done here within each Arrow batch.
+    Unlike in a batch query, Spark sends all copies of an id to one task without thinning them out
+    first. So the copies that each reading task found are reduced apart, and only the survivors meet.
     """
-
-    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first = np.unique(batch[row_id].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(first)
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([row_id])
+    thinned = rows.withColumn("reader", F.spark_partition_id()).dropDuplicates([row_id, "reader"])
+    return thinned.drop("reader").dropDuplicates([row_id])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rxtract.functions.cleaning import list_for_kind
 from rxtract.models import lexicon
-from rxtract.names import CHAT_TABLES
+from rxtract.names import GROWING_CHAT_TABLES
 from rxtract.operators.chat import chat_rows
 from rxtract.operators.predictions import succeeded, with_model_kind
 from rxtract.relational.joins import fits_broadcast
@@ -20,7 +20,6 @@ from rxtract.streaming.sinks import AppendedTable
 CLEANED_REPLIES = "cleaned_replies"
 EXTRACTED_NAMES = "extracted_names"
 QUARANTINED_LINES = "quarantined_lines"
-GROWING_CHAT_TABLES = {split: f"{table}_arrivals" for split, table in CHAT_TABLES.items()}
 
 
 def clean_replies(workspace: Workspace, replies: DataFrame, endpoints: DataFrame) -> StreamJob:
@@ -44,7 +43,7 @@ def extract_names(workspace: Workspace, sentences: DataFrame, model: DataFrame)
         with Scratch(workspace.spark) as scratch:
             # A large lexicon takes two passes over the batch, and the state must be updated once.
             rows = batch if one_pass else scratch.save(batch)
-            table.append(lexicon.predict(rows, model, columns, scratch), batch_id)
+            table.append(lexicon.predict(rows, model, columns, scratch, one_pass), batch_id)
 
     fresh = first_deliveries(sentences.select(*columns, "sentence"), "sentence_id")
     return StreamJob(workspace, EXTRACTED_NAMES, fresh, write_batch)

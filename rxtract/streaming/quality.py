@@ -8,14 +8,15 @@ from rxtract.names import STANDARD_PROMPT, TRUTH
 from rxtract.operators.predictions import (
     PREDICTION_KEY,
     REPLY_ORDER,
+    only_latest,
     scored_predictions,
     succeeded,
     with_model_kind,
     with_prediction,
 )
 from rxtract.operators.scoring import macro_scores, with_scores
-from rxtract.relational.joins import join_skewed
-from rxtract.sources.storage import Scratch
+from rxtract.relational.joins import join_lookup
+from rxtract.sources.partitioned import PARTITIONS, PartitionedTable
 from rxtract.sources.workspace import Workspace
 from rxtract.streaming.deliveries import first_deliveries
 from rxtract.streaming.running import StreamJob
@@ -39,34 +40,34 @@ def running_scores(workspace: Workspace, results: DataFrame, predicted: str) ->
 class ModelScores:
     """Each endpoint's macro scores over its latest reply per example.
 
-    A newer reply takes back the score of the one that it replaces, so a batch changes the totals by
-    what it brings and the standing scores are never added up again.
+    The latest scores are partitioned by example, and totals are kept per partition. A batch reads,
+    rewrites and adds up only the partitions that it touches, and repeating it changes nothing.
     """
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, partitions: int = PARTITIONS):
         self._workspace = workspace
-        self._examples = KeyedTable(workspace, "example_scores", PREDICTION_KEY)
-        self._totals = KeyedTable(workspace, "model_score_totals", ["endpoint_name"])
+        self._examples = PartitionedTable(workspace, "example_scores", ["example_id"], partitions)
+        self._totals = KeyedTable(workspace, "model_score_totals", ["endpoint_name", "part"])
 
     def job(self, replies: DataFrame, endpoints: DataFrame, examples: DataFrame) -> StreamJob:
         """The stream that follows the request log."""
+        truth = _bucketed_truth(self._workspace, examples)
+        sums = [F.count("*").alias("example_count"), *[F.sum(n).alias(n) for n in _SCORES]]
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            arriving = scored_predictions(batch, endpoints, examples).select(
-                *PREDICTION_KEY, F.struct(*REPLY_ORDER).alias("reply"), *_exact_scores()
-            )
-            standing = self._examples.before(batch_id, batch.select("example_id").distinct())
-            self._examples.upsert(_replacements(arriving, standing), batch_id)
-            amounts = self._examples.changed_in(batch_id).select("endpoint_name", "change.*")
-            self._totals.add(amounts, batch_id)
+            scored = scored_predictions(batch, endpoints, truth)
+            arriving = scored.select(*PREDICTION_KEY, *REPLY_ORDER, *_exact_scores())
+            touched = self._examples.read(self._examples.upsert(arriving, only_latest))
+            parts = touched.groupBy("endpoint_name", self._examples.partition().alias("part"))
+            self._totals.upsert(parts.agg(*sums), batch_id)
 
         return StreamJob(self._workspace, "model_scores", replies, write_batch)
 
     def read(self) -> DataFrame:
         """The current scores."""
-        return self._totals.read().select(
-            "endpoint_name", "example_count", *_means("example_count")
-        )
+        sums = [F.sum(name).alias(name) for name in ("example_count", *_SCORES)]
+        totals = self._totals.read().groupBy("endpoint_name").agg(*sums)
+        return totals.select("endpoint_name", "example_count", *_means("example_count"))
 
 
 class DailyQuality:
@@ -80,7 +81,7 @@ class DailyQuality:
 
     def job(self, replies: DataFrame, endpoints: DataFrame, examples: DataFrame) -> StreamJob:
         """The stream that follows the request log."""
-        truth = examples.select("example_id", TRUTH)
+        truth = _bucketed_truth(self._workspace, examples)
         calls = replies.where(F.col("prompt_name") == STANDARD_PROMPT).select(
             "reply_id",
             *PREDICTION_KEY,
@@ -91,11 +92,11 @@ class DailyQuality:
         empty = F.col("answered") & (F.size("predicted") == 0)
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            # The join reads the batch twice, and the state must be updated only once.
-            with Scratch(self._workspace.spark) as scratch:
-                known = join_skewed(scratch.save(batch), truth, "example_id", "reply_id")
-                cleaned = with_prediction(with_model_kind(known, endpoints))
-                amounts = with_scores(cleaned, "predicted").select(
+            # Only the batch's distinct ids meet the annotations, so no example is a hot key there.
+            needed = batch.persist().select("example_id").distinct().join(truth, "example_id")
+            try:
+                known = join_lookup(batch, needed.persist(), "example_id", "reply_id")
+                amounts = with_scores(with_prediction(known), "predicted").select(
                     *self._KEYS,
                     F.lit(1).alias("call_count"),
                     F.col("answered").cast("int").alias("scored_count"),
@@ -103,8 +104,11 @@ class DailyQuality:
                     *_exact_scores(),
                 )
                 self._totals.add(amounts, batch_id)
+            finally:
+                needed.unpersist()
+                batch.unpersist()
 
-        fresh = first_deliveries(calls, "reply_id")
+        fresh = first_deliveries(with_model_kind(calls, endpoints), "reply_id")
         return StreamJob(self._workspace, "daily_quality", fresh, write_batch)
 
     def read(self) -> DataFrame:
@@ -114,27 +118,15 @@ class DailyQuality:
         )
 
 
+def _bucketed_truth(workspace: Workspace, examples: DataFrame) -> DataFrame:
+    """The annotations as they are when a stream starts, shuffled once so that no batch has to."""
+    return workspace.bucketed_copy("truth", examples.select("example_id", TRUTH), "example_id")
+
+
 def _exact_scores() -> list[Column]:
-    # Sums of decimals do not depend on where the batches were cut, and taking back leaves no rest.
+    # Sums of decimals do not depend on where the batches were cut.
     return [F.col(f"row_{name}").cast("decimal(32, 17)").alias(name) for name in _SCORES]
 
 
 def _means(count: str) -> list[Column]:
     return [F.try_divide(F.col(n).cast("double"), count).alias(f"macro_{n}") for n in _SCORES]
-
-
-def _replacements(arriving: DataFrame, standing: DataFrame | None) -> DataFrame:
-    """The arriving scores that are the newest of their key, with their ``change`` to the totals."""
-    score = F.struct("reply", *_SCORES)
-    if standing is None:
-        pairs = arriving.withColumn("old", F.when(F.lit(False), score))
-    else:
-        old_scores = standing.select(*PREDICTION_KEY, score.alias("old"))
-        pairs = arriving.join(old_scores, PREDICTION_KEY, "left")
-    old = F.col("old")
-    change = F.struct(
-        old.isNull().cast("int").alias("example_count"),
-        *[(F.col(name) - F.zeroifnull(old[name])).alias(name) for name in _SCORES],
-    )
-    newer = pairs.where(old.isNull() | (F.col("reply") > old["reply"]))
-    return newer.select(*arriving.columns, change.alias("change"))

@@ -2,13 +2,13 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from rxtract.session import configured
 from rxtract.sources.dataset import SCHEMAS, Dataset
 from rxtract.sources.storage import StoragePath
 from rxtract.sources.workspace import Workspace
@@ -57,61 +57,41 @@ class StreamJob:
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.foreachBatch(self.write_batch).trigger(**trigger)
         # A query copies the session's settings when it starts.
-        with _STARTING, _settings(spark, settings):
+        with _STARTING, configured(spark, settings):
             return writer.start(
                 outputMode=self.output_mode,
                 checkpointLocation=self.workspace.checkpoint_folder(self.name),
             )
 
+    def drain(self) -> None:
+        """Run until all that has arrived is processed."""
+        self.start().awaitTermination()
 
-@dataclass(frozen=True)
-class Feed:
-    """An input table as a stream, and the number of partitions that its size calls for."""
-
-    rows: DataFrame
-    partitions: int
-
-    @classmethod
-    def of(
-        cls, dataset: Dataset, table: str, workspace: Workspace, files_per_batch: int | None = None
-    ) -> "Feed":
-        """Follow a folder of files where it lies. A single file is first cut into deliveries.
 
-        By default a batch takes a third of the files that are there now. A stream that is to keep
-        running should be given ``files_per_batch``.
-        """
-        spark, folder = dataset.spark, dataset.path(table)
-        can_grow = StoragePath(spark, folder).is_folder()
-        if not can_grow:
-            folder = _deliveries(dataset.table(table), workspace, f"{table}_deliveries")
-        files = StoragePath(spark, folder).file_count()
-        tasks = max(files, spark.sparkContext.defaultParallelism) if can_grow else files
-        per_batch = files_per_batch or min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-        reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch)
-        return cls(reader.parquet(folder), min(tasks, int(spark.conf.get(_PARTITIONS))))
+def feed(
+    dataset: Dataset, table: str, workspace: Workspace, files_per_batch: int | None = None
+) -> DataFrame:
+    """An input table as a stream.
 
-    def drain(self, job: StreamJob) -> None:
-        """Run a job that reads this feed until it has processed all that has arrived."""
-        job.start(partitions=self.partitions).awaitTermination()
+    A folder of files is followed where it lies. A single file is cut into deliveries, and the rows
+    that it has gained since the last call become a further one. By default a batch takes a third of
+    the files that are there now. A stream that is to keep running should set ``files_per_batch``.
+    """
+    spark, folder = dataset.spark, dataset.path(table)
+    if not StoragePath(spark, folder).is_folder():
+        folder = _deliveries(dataset.table(table), workspace, f"{table}_deliveries")
+    files = StoragePath(spark, folder).file_count()
+    per_batch = files_per_batch or min(max(files // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", per_batch)
+    return reader.parquet(folder)
 
 
 def _deliveries(rows: DataFrame, workspace: Workspace, table: str) -> str:
     if not workspace.exists(table):
         rows_per_file = min(math.ceil(rows.count() / MIN_BATCHES), _MAX_ROWS_PER_DELIVERY)
         workspace.overwrite(table, rows, maxRecordsPerFile=rows_per_file)
+    elif not workspace.read(table).exceptAll(rows).isEmpty():
+        raise ValueError(f"rows of {table} have left the input; stream it in a new namespace")
+    elif not (gained := rows.exceptAll(workspace.read(table))).isEmpty():
+        workspace.append(table, gained)
     return workspace.folder_of(table)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -52,16 +52,11 @@ class KeyedTable:
         self.publish()
         return self._workspace.read(self._name)
 
-    def before(self, batch_id: int, among: DataFrame | None = None) -> DataFrame | None:
-        """The rows as they stood before this batch, or None if nothing has been written.
-
-        ``among`` holds the values of key columns that matter; the other rows are not aggregated.
-        """
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The rows as they stood before this batch, or None if nothing has been written."""
         if not self._workspace.exists(self._changes):
             return None
         changes = self._workspace.read(self._changes).where(F.col(BATCH) < batch_id)
-        if among is not None:
-            changes = changes.join(among, among.columns, "left_semi")
         return latest_per_key(changes, self._keys, [BATCH]).drop(BATCH)
 
     def changed_in(self, batch_id: int) -> DataFrame:

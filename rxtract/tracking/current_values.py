@@ -3,35 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxtract.relational.rows import latest_per_key
+from rxtract.sources.partitioned import PARTITIONS, PartitionedTable
 from rxtract.sources.workspace import Workspace
 from rxtract.tracking.runs import WRITE_ORDER
 
-RUN_VALUES, MERGED_WRITES = "run_values", "run_value_writes"
+_KEYS = ["run_id", "log_kind", "log_key"]
+_VALUES = ["step", "value_num", "value_text"]
 
 
-def merge_run_values(workspace: Workspace, logs: DataFrame) -> None:
-    """Upsert a load of log rows into ``run_values``: each key's last write and number of writes.
+class RunValues:
+    """Each key's last write and its number of writes, shown by ``run_values``.
 
-    Unseen writes are first recorded under the number of the load and then merged. The table says
-    which load it has reached, so a load that stops at any point or comes twice counts once.
+    The ids of all writes are kept beside it, so that a write counts once. Both tables are
+    partitioned by run and both upserts can be repeated, so a load may stop at any point.
     """
-    keys, values = ["run_id", "log_kind", "log_key"], ["step", "value_num", "value_text"]
-    standing = workspace.read(RUN_VALUES) if workspace.exists(RUN_VALUES) else None
-    reached = 0 if standing is None else standing.agg(F.zeroifnull(F.max("load_no"))).first()[0]
-
-    unseen = logs.distinct()
-    if workspace.exists(MERGED_WRITES):
-        unseen = unseen.join(workspace.read(MERGED_WRITES), "log_id", "left_anti")
-    workspace.append(MERGED_WRITES, unseen.withColumn("load_no", F.lit(reached + 1)))
-
-    pending = workspace.read(MERGED_WRITES).where(F.col("load_no") > reached)
-    writes = pending.withColumn("write_count", F.lit(1))
-    if standing is not None:
-        writes = writes.unionByName(standing)
-    merged = writes.groupBy(*keys).agg(
-        F.max(F.struct(*WRITE_ORDER, *values)).alias("last"),
-        F.sum("write_count").alias("write_count"),
-        F.max("load_no").alias("load_no"),
+
+    def __init__(self, workspace: Workspace, partitions: int = PARTITIONS):
+        self._ids = PartitionedTable(workspace, "run_write_ids", ["run_id"], partitions)
+        self._values = PartitionedTable(workspace, "run_values", ["run_id"], partitions)
+
+    def merge(self, logs: DataFrame) -> None:
+        """Upsert a load of log rows. Only the partitions of its runs are read or written."""
+        touched = self._ids.upsert(logs.select(*_KEYS, "log_id"), lambda ids: ids.distinct())
+        counts = self._ids.read(touched).groupBy(_KEYS).agg(F.count("*").alias("write_count"))
+        last = latest_per_key(logs.select(*_KEYS, *_VALUES, *WRITE_ORDER), _KEYS, WRITE_ORDER)
+        self._values.upsert(last.join(counts, _KEYS), _merged)
+
+    def read(self) -> DataFrame:
+        """The current values."""
+        return self._values.read().drop("log_id")
+
+
+def _merged(values: DataFrame) -> DataFrame:
+    merged = values.groupBy(_KEYS).agg(
+        F.max(F.struct(*WRITE_ORDER, *_VALUES)).alias("last"),
+        F.max("write_count").alias("write_count"),
     )
-    last = [f"last.{name}" for name in (*values, *WRITE_ORDER)]
-    workspace.overwrite(RUN_VALUES, merged.select(*keys, *last, "write_count", "load_no"))
+    return merged.select(*_KEYS, "last.*", "write_count")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxtract.functions.times import seconds_between
 
 # Event types that mark a run's course, and the words that make any type a failure.
-STARTED, COMPLETED, TRAIN_FAILED = "STARTED", "COMPLETED", "TRAIN_FAILED"
+STARTED, COMPLETED = "STARTED", "COMPLETED"
 FAILURE_PATTERN = "FAILED|EXCEPTION"
 
 
@@ -38,6 +38,13 @@ def counted_run_statuses(events: DataFrame) -> DataFrame:
     return run_statuses(distinct, F.count("*").alias("event_count"))
 
 
+def first_failures(events: DataFrame) -> DataFrame:
+    """The earliest failing event of each run that has one, with its whole ``detail``."""
+    event = F.struct("event_time", "event_id", "event_type", "detail")
+    first = events.where(_is_failure()).groupBy("run_id").agg(F.min(event).alias("first"))
+    return first.select("run_id", "first.event_id", "first.event_time", "first.event_type", "first.detail")
+
+
 def durations(events: DataFrame, wait_seconds: int) -> DataFrame:
     """Per run: the time in the queue and in all, and whether it outlasts ``wait_seconds``."""
     time, kind = F.col("event_time"), F.col("event_type")

@@ -64,13 +64,20 @@ def workspace(spark):
 
 
 @pytest.fixture(scope="session")
-def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def samples_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_data(samples_folder):
+    return os.path.join(samples_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sample_data(samples_folder):
+    return os.path.join(samples_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

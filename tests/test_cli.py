@@ -27,11 +27,17 @@ def test_options_are_read_by_the_type_of_their_default():
     parse = cli.build_parser().parse_args
     assert parse(["lexicon_threshold_sweep", "in", "--min-counts", "2", "5"]).min_counts == [2, 5]
     assert parse(["fit_lexicon", "in", "--min-rate", "0.7"]).min_rate == 0.7
-    assert parse(["train_language_model", "in", "--workers", "3"]).workers == 3
+    assert parse(["evaluate_on_imported_baseline", "in", "--model", "builtins:repr"]).model is repr
     assert parse(["tuned_evaluation", "in", "--resume"]).resume is True
     assert parse(["resumable_batch_inference", "in", "--model", "builtins:repr"]).model is repr
 
 
+def test_a_served_model_needs_its_address(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["served_model_inference", "in"])
+    assert "required: --url" in capsys.readouterr().err
+
+
 def test_a_result_is_shown(small_data, capsys):
     cli.main(["split_counts", small_data])
     assert "example_count" in capsys.readouterr().out

@@ -4,15 +4,16 @@ import io
 import json
 import urllib.error
 import uuid
+from functools import partial
 
 import pytest
 
 from rxtract.inference import endpoint
-from rxtract.inference.batch import ask_model, run_inference
+from rxtract.inference.batch import BatchedModel, ask_model, run_inference
 from rxtract.inference.offline import long_words
 from rxtract.plans import inference
 from rxtract.sources.local import local_rows
-from tests.support import input_rows, write_tables
+from tests.support import write_tables
 
 URL = "https://models.example/v1/chat/completions"
 
@@ -36,24 +37,30 @@ def clock(monkeypatch):
     return endpoint.time
 
 
-@pytest.fixture
-def respond_with(monkeypatch, clock):
-    """Scripts the HTTP statuses of the next calls, and returns the list that records them."""
+def scripted(*statuses):
+    """A transport that answers with these HTTP statuses, and the list that records its calls."""
+    calls = []
+
+    def transport(call, timeout):
+        status = statuses[len(calls)]
+        calls.append(call)
+        if status != 200:
+            raise urllib.error.HTTPError(call.full_url, status, "", {}, io.BytesIO())
+        return io.BytesIO(b'{"choices": [{"message": {"content": "[a]"}}]}')
+
+    return transport, calls
 
-    def script(*statuses):
-        calls = []
 
-        def urlopen(call, timeout):
-            status = statuses[len(calls)]
-            calls.append(call)
-            if status != 200:
-                raise urllib.error.HTTPError(call.full_url, status, "", {}, io.BytesIO())
-            return io.BytesIO(b'{"choices": [{"message": {"content": "[a]"}}]}')
+def client_with(status_of):
+    """Makes clients whose endpoint answers with a request's length, unless the status is bad."""
 
-        monkeypatch.setattr(endpoint.urllib.request, "urlopen", urlopen)
-        return calls
+    def transport(call, timeout):
+        request = json.loads(call.data)["messages"][0]["content"]
+        if status := status_of.get(request):
+            raise urllib.error.HTTPError(call.full_url, status, "", {}, io.BytesIO())
+        return io.StringIO(json.dumps({"choices": [{"message": {"content": str(len(request))}}]}))
 
-    return script
+    return partial(endpoint.ChatEndpoint, attempts=1, transport=transport)
 
 
 def test_an_error_or_an_unusable_reply_fails_only_its_row(spark):
@@ -81,10 +88,10 @@ def test_no_sentence_is_sent_twice(spark, workspace, tmp_path):
         return request
 
     rows = spark.range(120).selectExpr("id % 60 AS id", "string(id % 60) AS sentence")
-    run_inference(workspace, "replies", rows, "id", model, "", waves=4, stop_after=1)
-    assert 0 < workspace.read("replies").count() < 60
-    for waves in (3, 1):
-        run_inference(workspace, "replies", rows, "id", model, "", waves=waves, callers=2)
+    run_inference(workspace, "replies", rows, "id", model, "", rows_per_wave=15, stop_after=1)
+    assert 0 < workspace.read("replies").count() < 30
+    for size in (20, 100):
+        run_inference(workspace, "replies", rows, "id", model, "", rows_per_wave=size, callers=2)
     assert sorted(int(row.reply) for row in workspace.read("replies").collect()) == list(range(60))
     assert sorted(int(call.stem) for call in tmp_path.iterdir()) == list(range(60))
 
@@ -97,19 +104,39 @@ def test_a_model_can_answer_a_stream(spark, tmp_path):
     assert [row.reply for row in spark.read.parquet(str(tmp_path / "out")).collect()] == ["PS"] * 5
 
 
-def test_passing_errors_are_retried(respond_with, monkeypatch):
+def test_a_batched_model_is_asked_singly_only_where_a_batch_fails(spark):
+    model = BatchedModel(lambda requests: [f"{1 / int(r)} of {len(requests)}" for r in requests], 2)
+    rows = local_rows(spark, enumerate(["1", None, "2", "0", "4"]), "id int, sentence string")
+    assert [row[1:3] for row in ask_model(rows.coalesce(1), model, "").collect()] == [
+        ("ok", "1.0 of 2"),
+        ("skipped", None),
+        ("ok", "0.5 of 2"),
+        ("failed", None),
+        ("ok", "0.25 of 1"),
+    ]
+
+
+def test_passing_errors_are_retried(clock, monkeypatch):
     monkeypatch.setenv("MODEL_TOKEN", "made-up-token")
-    calls = respond_with(503, 429, 200)
-    assert endpoint.ChatEndpoint(URL, "tiny", "MODEL_TOKEN")("ask") == "[a]"
+    transport, calls = scripted(503, 429, 200)
+    assert endpoint.ChatEndpoint(URL, "tiny", "MODEL_TOKEN", transport=transport)("ask") == "[a]"
     assert calls[2].get_header("Authorization") == "Bearer made-up-token"
     assert json.loads(calls[2].data)["messages"] == [{"role": "user", "content": "ask"}]
 
 
-@pytest.mark.parametrize("statuses", [(400,), (500, 500, 500)])
-def test_lasting_errors_are_raised(respond_with, statuses):
-    calls = respond_with(*statuses)
-    with pytest.raises(urllib.error.HTTPError):
-        endpoint.ChatEndpoint(URL, "tiny", attempts=3)("ask")
+@pytest.mark.parametrize(
+    ("statuses", "error"),
+    [
+        ((400,), urllib.error.HTTPError),
+        ((500, 500, 500), endpoint.Unavailable),
+        ((503, 401), endpoint.SetupError),
+        ((404,), endpoint.SetupError),
+    ],
+)
+def test_lasting_errors_are_raised(clock, statuses, error):
+    transport, calls = scripted(*statuses)
+    with pytest.raises(error):
+        endpoint.ChatEndpoint(URL, "tiny", attempts=3, transport=transport)("ask")
     assert len(calls) == len(statuses)
 
 
@@ -120,16 +147,30 @@ def test_each_caller_keeps_to_its_share_of_the_limit(clock):
     assert clock.now == pytest.approx(5 * (10 + 10) / 10)
 
 
-def test_a_rehearsal_answers_every_evaluation_example(spark, any_data):
-    examples = input_rows(any_data, "annotated_sentences")
-    replies = inference.served_model_inference(spark, any_data).collect()
-    assert sorted((row.example_id, row.outcome == "skipped") for row in replies) == sorted(
-        (row["example_id"], row["sentence"] is None) for row in examples if row["split"] == "test"
+def test_a_missing_token_saves_nothing_and_an_outage_is_made_up_for(spark, tmp_path, workspace):
+    sentences = ["s" * 20_000, "busy", "rejected", None]
+    data = write_tables(
+        tmp_path,
+        annotated_sentences=[(number, "test", text, None) for number, text in enumerate(sentences)],
+        system_prompts=[("standard", "p:")],
+        serving_endpoints=[("baseline_small", "baseline", "hub.tiny", 1, None, True)],
     )
-    assert all(row.answered_by == "offline_rehearsal" for row in replies)
+    job = partial(inference.served_model_inference, spark, data, url=URL, namespace=workspace.namespace)
+
+    with pytest.raises(Exception, match="NO_SUCH_TOKEN is not set"):
+        job(client=client_with({}), token_variable="NO_SUCH_TOKEN")
+    assert not spark.catalog.listTables(workspace.namespace)
+    with pytest.raises(endpoint.Unavailable, match="1 sentences are still open"):
+        job(client=client_with({"p:busy": 503, "p:rejected": 400}), callers=2)
+    assert sorted(row[:3] for row in job(client=client_with({}), callers=2).collect()) == [
+        (0, "ok", "20002"),
+        (1, "ok", "6"),
+        (2, "failed", None),
+        (3, "skipped", None),
+    ]
 
 
-def test_a_served_model_gets_its_settings_from_the_endpoint_table(spark, tmp_path, monkeypatch):
+def test_a_served_model_gets_its_settings_from_the_endpoint_table(spark, tmp_path):
     data = write_tables(
         tmp_path,
         annotated_sentences=[(number, "test", "s" * 29, None) for number in range(6)],
@@ -140,8 +181,7 @@ def test_a_served_model_gets_its_settings_from_the_endpoint_table(spark, tmp_pat
     def client(url, model_name, token_variable):
         return lambda request: f"{model_name} {endpoint.time.monotonic():.3f}"
 
-    monkeypatch.setattr(inference, "ChatEndpoint", client)
-    rows = inference.served_model_inference(spark, data, url=URL, callers=1).collect()
+    rows = inference.served_model_inference(spark, data, url=URL, callers=1, client=client).collect()
     models, times = zip(*(row.reply.split() for row in rows))
     assert models == ("hub.tiny",) * 6
     assert max(map(float, times)) - min(map(float, times)) >= 5 * 10 / 100

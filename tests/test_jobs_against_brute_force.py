@@ -21,7 +21,6 @@ from rxtract.plans import (
     training,
 )
 from rxtract.plans.sql import expand
-from rxtract.sources.storage import StoragePath
 from tests.awkward import HEADER, START
 from tests.support import (
     as_set,
@@ -81,12 +80,6 @@ def test_imported_files_equal_python_csv_reader(spark, any_data):
     assert_same_rows(baseline_results.import_baseline_csv(spark, any_data), expected)
 
 
-def test_files_are_imported_alike_where_storage_is_not_mounted(spark, awkward_data, monkeypatch):
-    mounted = baseline_results.import_baseline_csv(spark, awkward_data)
-    monkeypatch.setattr(StoragePath, "mounted_path", lambda self: None)
-    assert_same_rows(baseline_results.import_baseline_csv(spark, awkward_data), mounted)
-
-
 def test_quoted_sentences_survive_and_garbled_files_stop_nothing(spark, tmp_path):
     draw = random.Random(4)
 

@@ -8,6 +8,8 @@ import pytest
 from rxtract.plans import jobs
 from rxtract.plans.sql import statements
 from rxtract.relational import joins, words
+from rxtract.streaming.deliveries import first_deliveries
+from rxtract.streaming.running import StreamJob
 from tests.support import assert_same_rows, final_plan, sql_result
 
 JOBS, STATEMENTS = jobs(), statements()
@@ -55,9 +57,26 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, small_data):
     assert re.search("WindowGroupLimit .* Partial", plan)
 
 
-def test_the_log_is_scanned_once_for_a_plateau_report(spark, small_data):
-    plan = final_plan(JOBS["training_plateau"](spark, small_data))
-    assert plan.count("FileScan") == 1
+@pytest.mark.parametrize(("name", "tables"), [("training_plateau", 1), ("endpoint_token_cost", 2)])
+def test_each_large_table_is_scanned_once(spark, small_data, name, tables):
+    assert final_plan(JOBS[name](spark, small_data)).count("FileScan") == tables
+
+
+def test_a_bucketed_copy_is_joined_without_shuffling_it(spark, workspace):
+    truth = workspace.bucketed_copy("truth", spark.range(50).selectExpr("id", "-id AS label"), "id")
+    joined = spark.range(20).selectExpr("id % 9 AS id").distinct().join(truth, "id")
+    assert final_plan(joined).count("Exchange") == 1 and joined.count() == 9
+
+
+def test_a_stream_spreads_the_copies_of_one_id_without_python(spark, workspace, tmp_path):
+    spark.range(0, 4_000, 1, 8).selectExpr("greatest(id, 3000) AS id").write.parquet(f"{tmp_path}/in")
+    rows = first_deliveries(spark.readStream.schema("id long").parquet(f"{tmp_path}/in"), "id")
+    counts = []
+    query = StreamJob(workspace, "copies", rows, lambda batch, _: counts.append(batch.count())).start()
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    assert counts == [1_000] and not re.search("Arrow|Python", plan)
+    assert "reader" in re.findall("Exchange.*", plan)[-1]
 
 
 @pytest.mark.parametrize(

@@ -46,7 +46,16 @@ def test_salted_join(spark, skewed, how, hot):
     assert largest_share(joined) < 0.6
 
 
-@pytest.mark.parametrize("hot", ["0", "1", None])
+def test_forty_hot_keys_are_all_split(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": 16})
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 10)
+    rows = spark.range(16_000).selectExpr("id", "id % 40 AS key")
+    joined = join_skewed(rows, spark.range(40).toDF("key"), "key", "id")
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == 16_000 and placed.groupby(["key", "task"]).size().max() < 400 / 3
+
+
+@pytest.mark.parametrize("hot", ["0", "1", "long" * 75, None], ids=lambda word: str(word)[:4])
 def test_a_dictionary_too_large_to_broadcast(spark, skewed, monkeypatch, hot):
     uses = skewed.selectExpr("id", "string(key) AS word").replace({"0": hot})
     dictionary = spark.range(0, 200, 2).selectExpr("string(id) AS word", "array(id) AS senses")
@@ -83,9 +92,11 @@ def test_exact_percentiles(skewed):
 
 
 @pytest.mark.parametrize("settings", [0, 3, MAX_INLINE_SETTINGS + 1])
-def test_rows_for_any_number_of_settings(spark, settings):
-    repeated = for_each_setting(spark.range(7), spark.range(settings).toDF("n"), "id")
+def test_rows_for_any_number_of_settings(spark, monkeypatch, settings):
+    monkeypatch.setattr("rxtract.relational.settings.BLOCK_BYTES", 4_000)
+    repeated = for_each_setting(spark.range(7), spark.range(settings).toDF("n"))
     assert sorted(repeated.collect()) == [(row, n) for row in range(7) for n in range(settings)]
+    assert "Join" not in final_plan(repeated)
     assert settings != 3 or "Exchange" not in final_plan(repeated)
 
 
@@ -109,3 +120,10 @@ def test_components_of_a_chain_a_star_and_pairs(spark, configure, chunk_edges):
     labels = connected_components(local_rows(spark, edges, "source long, target long"), chunk_edges)
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(row[1] for row in found) == sorted(map(sorted, [chain, star, *pairs]))
+
+
+def test_a_giant_component_is_no_hot_key(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PIECE", 20)
+    chain = spark.range(0, 8_000, 1, 2).selectExpr("id AS source", "id + 1 AS target")
+    labels = connected_components(chain)
+    assert labels.select("component").distinct().count() == 1 and largest_share(labels) < 0.4

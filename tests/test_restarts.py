@@ -7,10 +7,10 @@ from rxtract.plans import jobs
 from rxtract.plans.sql import statements
 from rxtract.sources.dataset import Dataset
 from rxtract.sources.local import local_rows
-from rxtract.streaming.running import Feed
+from rxtract.streaming.running import feed
 from rxtract.streaming.sinks import AppendedTable, KeyedTable
 from rxtract.streaming.training import RunStatuses
-from rxtract.tracking.current_values import RUN_VALUES, merge_run_values
+from rxtract.tracking.current_values import RunValues
 from rxtract.tracking.registry import Registry
 from rxtract.tracking.tracker import Tracker
 from tests.awkward import ENDPOINTS, START, awkward_tables
@@ -31,17 +31,19 @@ CRASHES = [
     ("append_baseline_results", "append", "extended_baseline_results", 1),
     ("resumable_batch_inference", "append", "feed_replies", 1),
     ("current_predictions", "overwrite", "current_predictions", 2),
-    ("log_run_values", "append", "run_value_writes", 2),
+    ("log_run_values", "overwrite", "run_write_ids", 2),
     ("reset_experiment", "overwrite", "experiment_runs", 0),
     ("register_model_versions", "append", "model_versions", 1),
     ("baseline_evaluation", "append", "run_logs", 0),
     ("tuned_evaluation", "append", "run_logs", 1),
     ("train_register_evaluate", "append", "model_versions", 1),
+    ("retrain_and_release", "overwrite", "served_versions", 2),
+    ("annotations_to_training_files", "append", "chat_train_arrivals", 2),
     ("stream_clean_replies", "append", "cleaned_replies", 2),
     ("stream_extract_entities", "append", "extracted_names", 2),
     ("stream_chat_rows", "append", "chat_eval", 2),
     ("stream_macro_metrics", "overwrite", "running_scores", 2),
-    ("stream_model_scores", "append", "example_scores", 2),
+    ("stream_model_scores", "overwrite", "example_scores", 2),
     ("stream_daily_quality", "append", "daily_quality_totals", 2),
     ("stream_run_status", "append", "run_status", 2),
     ("stream_training_progress", "append", "training_progress", 2),
@@ -97,9 +99,9 @@ def test_a_resumed_evaluation_scores_the_saved_replies(spark, small_data, empty_
 def test_overlapping_loads_count_each_write_once(spark, awkward_data, workspace):
     logs = Dataset(spark, awkward_data).table("run_logs")
     for load in (logs.where(F.col("log_id") > 2_000), logs.limit(0), logs):
-        merge_run_values(workspace, load)
+        RunValues(workspace).merge(load)
     expected = sql_result(STATEMENTS["log_run_values"], awkward_data)
-    assert_same_rows(workspace.read(RUN_VALUES).select(expected.column_names), expected)
+    assert_same_rows(workspace.read("run_values").select(expected.column_names), expected)
 
 
 def test_exporting_again_replaces_the_files(spark, awkward_data, tmp_path, workspace):
@@ -108,9 +110,9 @@ def test_exporting_again_replaces_the_files(spark, awkward_data, tmp_path, works
         annotated_sentences=[(1, "train", "a\nβ", None)],
         system_prompts=[("standard", "p")],
     )
-    for data in (awkward_data, other):
+    for data in (awkward_data, other, other):
         JOBS["export_chat_jsonl"](spark, data, namespace=workspace.namespace)
-    lines = spark.read.text(workspace.export_folder("chat_train")).collect()
+    lines = spark.read.text(f"{workspace.location}/exports", recursiveFileLookup=True).collect()
     # A conversation made up for this test.
     assert [line.value for line in lines] == [
         '{"messages":[{"role":"system","content":"p"},{"role":"user","content":"a\\nβ"},'
@@ -129,12 +131,24 @@ def test_a_stream_takes_up_late_files_without_copies(spark, awkward_data, tmp_pa
     assert workspace.read("cleaned_replies").select("batch_id").distinct().count() == 2
 
 
+def test_a_single_file_may_grow_but_not_lose_rows(spark, tmp_path, workspace):
+    def rows_seen(rows):
+        results = [(number, number, "s", ["a"], ["a"]) for number in range(rows)]
+        write_rows(tmp_path / "stored_baseline.parquet", "stored_baseline", results)
+        scores = JOBS["stream_macro_metrics"](spark, str(tmp_path), namespace=workspace.namespace)
+        return scores.first().row_count
+
+    assert [rows_seen(2), rows_seen(12)] == [2, 12]
+    with pytest.raises(ValueError, match="have left the input"):
+        rows_seen(11)
+
+
 def test_a_running_stream_follows_a_run_that_fails_late(spark, tmp_path, workspace):
     folder = tmp_path / "run_events.parquet"
     folder.mkdir()
-    feed = Feed.of(Dataset(spark, str(tmp_path)), "run_events", workspace, files_per_batch=100)
+    events = feed(Dataset(spark, str(tmp_path)), "run_events", workspace, files_per_batch=100)
     statuses = RunStatuses(workspace)
-    query = statuses.job(feed.rows).start(every="100 milliseconds")
+    query = statuses.job(events).start(every="100 milliseconds")
     seen = []
     try:
         for event_id, kind in ((2, "COMPLETED"), (3, "UPLOADING"), (1, "TRAIN_FAILED")):

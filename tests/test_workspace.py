@@ -7,9 +7,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from rxtract.sources.partitioned import PartitionedTable
 from rxtract.sources.storage import Scratch, shared_folder
 from rxtract.sources.workspace import Workspace, table_name
-from tests.support import forget_tables
+from tests.support import crashing, forget_tables
 
 
 def ids(rows):
@@ -79,14 +80,31 @@ def test_an_overwrite_may_change_the_columns(spark, workspace):
     assert workspace.read("things").first().items == ["a", None]
 
 
-def test_only_folders_of_the_same_run_are_removed(spark, workspace):
-    workspace.overwrite("numbers", spark.range(1))
-    later_run = Workspace(spark, workspace.namespace)
-    folders = [later_run.folder_of("numbers")]
-    for size in (2, 3, 4):
-        later_run.overwrite("numbers", spark.range(size))
-        folders.append(later_run.folder_of("numbers"))
-    assert [on_disk(folder).exists() for folder in folders] == [True, False, True, True]
+def test_any_number_of_runs_leaves_two_versions(spark, workspace):
+    for size in range(1, 6):
+        Workspace(spark, workspace.namespace).overwrite("numbers", spark.range(size))
+    versions = on_disk(workspace.folder_of("numbers")).parent.iterdir()
+    assert sorted(spark.read.parquet(str(folder)).count() for folder in versions) == [4, 5]
+    assert (workspace.read("numbers").count(), workspace.version_of("numbers")) == (5, 5)
+
+
+def test_an_upsert_touches_one_partition_and_a_stop_touches_none(spark, workspace):
+    def upsert(*bounds):
+        def merge(rows):
+            merged_files.append(rows.inputFiles())
+            return rows.distinct()
+
+        table = PartitionedTable(Workspace(spark, workspace.namespace), "numbers", ["id"], partitions=8)
+        table.upsert(spark.range(*bounds), merge)
+        return set(table.read().inputFiles())
+
+    merged_files = []
+    before, after = upsert(100), upsert(100, 101)
+    assert (len(before), len(before & after), len(before & set(merged_files[1]))) == (8, 7, 1)
+    assert ids(workspace.read("numbers")) == list(range(101))
+    with crashing(workspace, "overwrite", "numbers", after=0):
+        upsert(200)
+    assert upsert(0) == after and ids(workspace.read("numbers")) == list(range(101))
 
 
 def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
