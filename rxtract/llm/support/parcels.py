@@ -111,4 +111,4 @@ def bucket_count(docs: DataFrame, text_bytes_per_bucket: int) -> int:
 
 def early_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager:
     """Have Spark free the shuffle files of a step when its result is written, not at some later GC."""
-    return configured(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

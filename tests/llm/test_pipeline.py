@@ -1,6 +1,5 @@
 """The pipeline catches what is planted, and every job copes with tables that hold nothing."""
 
-import inspect
 import random
 
 import numpy as np
@@ -13,15 +12,12 @@ from rxtract.llm.bpe import BytePairCodec
 from rxtract.llm.corpus import Corpus
 from rxtract.llm.support.parcels import HashShuffle, Layout
 from rxtract.llm.support.words import WordCache
+from rxtract.plans import jobs_of
 from rxtract.session import map_concurrently
 from rxtract.sources.storage import materialize
 from tests.llm.support import prose, with_clashing_columns, write_corpus
 
-JOBS = [
-    job
-    for name, job in inspect.getmembers(jobs, inspect.isfunction)
-    if job.__module__ == jobs.__name__ and not name.startswith("_")
-]
+JOBS = list(jobs_of(jobs).values())
 
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
