@@ -48,6 +48,7 @@ _SPAN = "doc bigint, variant bigint, start bigint, size bigint"
 _CUT = "kept binary, removed array<struct<start: bigint, end: bigint>>"
 _SLICE_BYTES = 4 << 20
 _PIECES_AT_ONCE = 1 << 14
+_COLLECTIONS_PER_TASK = 16
 
 
 def remove_repeats(
@@ -77,9 +78,9 @@ def remove_repeats(
             found = scratch.save(_with_bytes(repeated_pieces(texts, width, chunk_bytes), texts))
         is_copy = F.col("lead") == COPY
         pieces, copies = _in_small_groups(found.where(~is_copy), width, collection_pieces, scratch)
-        spans = [found.where(is_copy), *copies, _indexed_repeats(pieces, width, collection_pieces)]
-        span = F.struct("start", "size")
-        repeats = materialize(union_all(spans).groupBy(_KEY).agg(F.collect_list(span).alias("spans")))
+        indexed = scratch.save(_indexed_repeats(pieces, width, collection_pieces))
+        spans = union_all([found.where(is_copy), *copies, indexed]).groupBy(_KEY)
+        repeats = materialize(spans.agg(F.collect_list(F.struct("start", "size")).alias("spans")))
 
     rows = docs.select(*document_key(), F.struct("*").alias("document"))
     cut = batched(_cut_out, _CUT, "document.text", "spans", slice_size=_SLICE_BYTES).alias("cut")
@@ -188,8 +189,11 @@ def _bytes(offset: Column, size: Column) -> Column:
 
 def _indexed_repeats(pieces: DataFrame, width: int, collection_pieces: int) -> DataFrame:
     collections = pieces.count() // collection_pieces + 1
-    dealt = pieces.select(*_PLACE, "bytes", F.pmod("group", collections).alias("collection"))
-    return dealt.groupBy("collection").applyInArrow(lambda some: _repeats(some, width), _SPAN)
+    dealt = pieces.select(*_PLACE, "bytes", F.pmod("group", collections).cast("int").alias("number"))
+    # A collection is few bytes but much work, so tasks are sized by collections, not by bytes.
+    cores = pieces.sparkSession.sparkContext.defaultParallelism
+    tasks = dealt.repartitionById(max(collections // _COLLECTIONS_PER_TASK, cores), "number")
+    return tasks.groupBy("number").applyInArrow(lambda some: _repeats(some, width), _SPAN)
 
 
 def _repeats(pieces: pa.Table, width: int) -> pa.Table:
