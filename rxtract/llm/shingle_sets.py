@@ -37,7 +37,8 @@ BUCKET_BYTES = 8 << 20
 
 # A row's number is made of its task, its chunk in the task, and its place in the chunk.
 _PLACE_BITS, _CHUNK_BITS = 16, 22
-_POSTINGS = Layout(shingle=np.uint64, row=np.int64, holder=np.int32, uses=np.int32)
+# A holder is the document at ``place`` if ``group`` is 0, and else a group that begins with it.
+_POSTINGS = Layout(shingle=np.uint64, chunk=np.int64, place=np.uint16, group=np.int32, uses=np.int32)
 _REPLIES = Layout(holder=np.int32, token=np.int64, uses=np.int64, first=np.int64, weight=np.int32)
 _SCHEMA = """
     row bigint, doc_id bigint, variant bigint, n_shingles bigint, fingerprint binary,
@@ -99,13 +100,14 @@ def _postings(chunk: pa.RecordBatch, number: int, words: int) -> tuple[Records,
     first, uses = runs(shingle)
     several = np.flatnonzero(uses > 1)
     signatures = np.add.reduceat(mix(text), first)[several]
-    _, example, group = np.unique(signatures, return_index=True, return_inverse=True)
-    holder, example = text[first], several[example]
-    holder[several] = len(chunk) + group
+    _, example, inverse = np.unique(signatures, return_index=True, return_inverse=True)
+    group, example = np.zeros(len(first), np.int32), several[example]
+    group[several] = inverse + 1
     postings = {
         "shingle": shingle[first],
-        "row": number << _PLACE_BITS | text[first],
-        "holder": holder,
+        "chunk": np.full(len(first), number),
+        "place": text[first],
+        "group": group,
         "uses": uses,
     }
 
@@ -133,13 +135,14 @@ def _replies(parcels: pa.Table) -> pa.Table:
     postings = select(postings, order[shared])
 
     first, holders = runs(postings["shingle"])
-    identity = mix(mix(postings["row"]) + postings["holder"].astype(np.uint64))
+    row, group = postings["chunk"] << _PLACE_BITS | postings["place"], postings["group"]
+    identity = mix(mix(row) + group.astype(np.uint64))
     replies = {
-        "address": ~(postings["row"] >> _PLACE_BITS),
-        "holder": postings["holder"],
+        "address": ~postings["chunk"],
+        "holder": np.where(group > 0, -group, postings["place"]),
         "token": np.repeat(np.add.reduceat(identity, first), holders).view(np.int64),
         "uses": np.repeat(np.add.reduceat(postings["uses"], first, dtype=np.int64), holders),
-        "first": np.repeat(np.minimum.reduceat(postings["row"], first), holders),
+        "first": np.repeat(np.minimum.reduceat(row, first), holders),
         "weight": np.ones(len(identity), np.int32),
     }
     replies = _with_weights_added(replies, ["address", "holder", "token"])
@@ -151,8 +154,9 @@ def _sets(parcels: pa.Table, percent: int) -> pa.Table:
     roster = dict(np.load(io.BytesIO(parcels["enclosure"].drop_null()[0].as_py())))
     size, count = roster["size"], len(roster["size"])
     replies = _with_weights_added(_REPLIES.unpack(parcels), ["uses", "token", "holder"])
-    members = roster["member_counts"][replies["holder"]]
-    text = roster["members"][ranges(offsets_of(roster["member_counts"])[replies["holder"]], members)]
+    holder = np.where(replies["holder"] < 0, count + ~replies["holder"], replies["holder"])
+    members = roster["member_counts"][holder]
+    text = roster["members"][ranges(offsets_of(roster["member_counts"])[holder], members)]
     reply = np.repeat(np.arange(len(members)), members)
 
     linkable = 100 * np.bincount(text, replies["weight"][reply], count) >= percent * size
