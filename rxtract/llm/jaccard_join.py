@@ -4,16 +4,19 @@
    with the same set become one *node*.
 2. Nodes that are likely to be similar are put into blocks of bounded size.
 3. Two blocks meet only if the prefixes of some of their nodes share a token, and only those nodes
-   take part. One side is stored in a trie, which the other traverses (:mod:`rxtract.llm.prefix_tree`).
+   take part. One side becomes a trie, which the other traverses (:mod:`rxtract.llm.prefix_tree`).
 4. A meeting reports link counts and a spanning forest, never the pairs.
 
-Memory is bounded under any skew. Counting the links of a group of different near copies takes one
-task for each pair of its blocks.
+Memory is bounded under any skew. Counting the links within a group of different near copies takes
+a meeting for each pair of its blocks. Finding the group alone does not: its blocks first meet in a
+chain, and after that only blocks that are not yet known to be connected.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtract.llm.prefix_tree import PrefixTree, Sets
@@ -37,6 +40,7 @@ def jaccard_join(
     words: int = 5,
     percent: int = 75,
     *,
+    count_links: bool = True,
     block_nodes: int = BLOCK_NODES,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
@@ -49,11 +53,12 @@ def jaccard_join(
     ``doc_id``, ``variant``  The id, and a hash that tells apart different texts under one id.
     ``n_shingles``           The size of the set.
     ``component_id``         The smallest ``doc_id`` that links lead to, the row's own included.
-    ``n_links``              The number of other rows that it is linked with.
     ``is_first``             Whether it is the first of its component by id, then by variant.
+    ``n_links``              With ``count_links``, the number of other rows that it is linked with.
 
     Repeated rows link with each other and get equal results. A null id sorts last, so it is the
-    ``component_id`` only where there is no other. Other columns are ignored.
+    ``component_id`` only where there is no other. Other columns are ignored, and an empty table
+    gives an empty result.
     """
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("words must be positive, and percent from 1 to 100")
@@ -64,13 +69,18 @@ def jaccard_join(
         linkable = F.col("prefix") > 0
         members = scratch.save(_with_nodes(rows.where(linkable)))
         nodes = scratch.save(_in_blocks(members.where(F.col("row") == F.col("node")), block_nodes))
-        links = scratch.save(_links(nodes, percent))
+        links = scratch.save(_links(nodes, percent, _all_blocks if count_links else _next_blocks))
+        if not count_links:
+            regrouped = scratch.save(_by_component(nodes, _components(links), block_nodes))
+            links = links.union(scratch.save(_links(regrouped, percent, _unconnected_blocks)))
+
         alone = rows.where(~linkable).withColumns(
             {"component_id": F.col("doc_id"), "n_links": F.lit(0), "is_first": F.lit(True)}
         )
-        columns = ["doc_id", "variant", "n_shingles", "component_id", "n_links", "is_first"]
+        columns = ["doc_id", "variant", "n_shingles", "component_id", "is_first", "n_links"]
         linked = _with_components(members, links, scratch)
-        return materialize(linked.select(columns).unionByName(alone.select(columns)))
+        result = linked.select(columns).unionByName(alone.select(columns))
+        return materialize(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -79,7 +89,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     Of rows that repeat both ``doc_id`` and ``text``, one stays.
     """
     key = ["doc", "variant"]
-    first = jaccard_join(docs, words, percent).where("is_first")
+    first = jaccard_join(docs, words, percent, count_links=False).where("is_first")
     keys = first.select(id_or_last().alias("doc"), "variant").distinct()
     rows = docs.select(*document_key(), F.struct("*").alias("row")).dropDuplicates(key)
     return rows.join(keys, key, "semi").select("row.*")
@@ -95,23 +105,37 @@ def _with_nodes(rows: DataFrame) -> DataFrame:
 
 
 def _in_blocks(nodes: DataFrame, block_nodes: int) -> DataFrame:
+    """Deal the nodes of each ``anchor`` to as many blocks as they fill."""
     room = F.ceil(F.size("tokens") / _TOKENS_PER_NODE)
     nodes = with_group_totals(nodes, ["anchor"], salt("node", _PIECES), room=(F.sum, room))
     part = F.pmod(F.xxhash64("anchor", "node"), F.ceil(F.col("room") / block_nodes))
     block = F.xxhash64("anchor", part).alias("block")
-    return nodes.select("node", block, "copies", "n_shingles", "tokens", "prefix")
+    return nodes.select("node", "anchor", block, "copies", "n_shingles", "tokens", "prefix")
+
+
+def _by_component(nodes: DataFrame, components: DataFrame, block_nodes: int) -> DataFrame:
+    """Give each large component blocks of its own, marked by a negative ``anchor``."""
+    sized = with_group_totals(
+        components, ["component"], salt("node", _PIECES), size=(F.sum, F.lit(1))
+    )
+    large = sized.where(F.col("size") > block_nodes // 8).select("node", "component")
+    anchor = F.coalesce(F.bitwise_not("component"), "anchor")
+    return _in_blocks(nodes.join(large, "node", "left").withColumn("anchor", anchor), block_nodes)
 
 
-def _links(nodes: DataFrame, percent: int) -> DataFrame:
-    """``node``, a ``root`` that it is connected with, and ``links``, from each meeting of blocks."""
+def _links(nodes: DataFrame, percent: int, partners: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``node``, a ``root`` that it is connected with, and its ``links``, from each meeting.
+
+    ``partners`` gets a row for each block and prefix token, and adds the ``other`` blocks to meet.
+    """
     token = F.explode(F.slice("tokens.token", 1, F.col("prefix"))).alias("token")
     postings = (
-        nodes.select("node", "block", token)
-        .groupBy("token", "block")
+        nodes.select("node", "anchor", "block", token)
+        .groupBy("token", "anchor", "block")
         .agg(F.collect_list("node").alias("nodes"))
     )
     visitors = (
-        postings.join(postings.select("token", F.col("block").alias("other")), "token")
+        partners(postings)
         .where((F.col("block") != F.col("other")) | (F.size("nodes") > 1))
         .groupBy("block", "other")
         .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
@@ -128,6 +152,25 @@ def _links(nodes: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _all_blocks(postings: DataFrame) -> DataFrame:
+    return postings.join(postings.select("token", F.col("block").alias("other")), "token")
+
+
+def _next_blocks(postings: DataFrame) -> DataFrame:
+    chain = Window.partitionBy("token").orderBy("block").rowsBetween(-1, 1)
+    around = postings.withColumn("around", F.collect_list("block").over(chain))
+    return around.withColumn("other", F.explode("around"))
+
+
+def _unconnected_blocks(postings: DataFrame) -> DataFrame:
+    """All pairs but those within a large component, which are never even formed."""
+    others = postings.selectExpr("token", "anchor AS other_anchor", "block AS other")
+    anchors = others.drop("other").distinct()
+    unconnected = (F.col("anchor") >= 0) | (F.col("anchor") != F.col("other_anchor"))
+    wanted = postings.join(anchors, "token").where(unconnected)
+    return wanted.join(others, ["token", "other_anchor"])
+
+
 def _meet(met: pa.Table, percent: int) -> pa.Table:
     met = met.sort_by("node")
     node, block, copies = (met[name].to_numpy() for name in ("node", "block", "copies"))
@@ -145,7 +188,7 @@ def _meet(met: pa.Table, percent: int) -> pa.Table:
 
 
 def _ordered_sets(met: pa.Table) -> Sets:
-    """The global order backwards, so that the trie's paths begin with the most widely held tokens."""
+    """The global order backwards, so that paths begin with the most widely held tokens."""
     lists = met["tokens"].combine_chunks()
     token, uses, weight = (values.to_numpy() for values in lists.flatten().flatten())
     order = np.lexsort([token, uses])[::-1]
@@ -157,15 +200,18 @@ def _ordered_sets(met: pa.Table) -> Sets:
     return backwards.take(np.arange(len(met))[::-1])
 
 
-def _with_components(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+def _components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("node") != F.col("root")).select("node", "root")
-    components = connected_components(edges.toDF("source", "target"))
+    return connected_components(edges.toDF("source", "target"))
+
+
+def _with_components(members: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     place = F.struct(id_or_last().alias("doc"), "variant", "doc_id")
     nodes = (
         members.groupBy("node")
         .agg(F.min(place).alias("place"))
         .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(components, "node", "left")
+        .join(_components(links), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     nodes = with_group_totals(

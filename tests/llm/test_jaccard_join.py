@@ -73,6 +73,13 @@ def test_components_and_link_counts_equal_brute_force(spark, size, percent, opti
     assert found == brute_force(rows, size, percent)
 
 
+def test_components_are_complete_when_connected_blocks_do_not_meet(spark):
+    rows = awkward_rows()
+    found = jaccard_join(documents(spark, rows), count_links=False, block_nodes=4)
+    expected = Counter(row[:3] for row in brute_force(rows).elements())
+    assert Counter(found.select("doc_id", "n_shingles", "component_id").collect()) == expected
+
+
 def test_exactly_the_threshold_links_and_one_of_each_group_stays(spark):
     rows = [
         (4, "a b c d e f g h"),
