@@ -51,7 +51,7 @@ def set_up(dataset: Dataset, workspace: Workspace) -> list[str]:
 def write_chat_tables(
     workspace: Workspace, train: DataFrame, held_out: DataFrame, prompt: str | None
 ) -> None:
-    """Overwrite ``chat_train`` and ``chat_eval`` from loaded or ingested examples; log the counts."""
+    """Overwrite ``chat_train`` and ``chat_eval`` from any examples, and log their sizes."""
     workspace.overwrite_all(
         {
             CHAT_TABLES[split]: chat_rows(examples, prompt, *{"example_id"} & set(examples.columns))

@@ -92,8 +92,8 @@ def run_inference(
 
     Rows with one id must be copies. The open rows are dealt by a hash into waves of about
     ``rows_per_wave``, and each wave is saved before the next begins, so a stop wastes no more calls
-    than that. ``stop_after`` makes that many waves, and leaves at least one more undone. ``callers``
-    fixes the number of tasks that call the model.
+    than that. ``stop_after`` makes that many waves, and leaves at least one more undone.
+    ``callers`` fixes the number of tasks that call the model.
     """
     pending = open_rows(workspace, table, rows, row_id)
     waves = max(math.ceil(pending.count() / rows_per_wave), (stop_after or 0) + 1)

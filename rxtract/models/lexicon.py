@@ -67,7 +67,8 @@ def predict(
 
 def replies(sentences: DataFrame, lexicon: DataFrame, row_id: str) -> DataFrame:
     """:func:`predict`, with a ``reply`` worded as a tuned model's; null for a null sentence."""
-    found = predict(sentences.withColumn("asked", F.isnotnull("sentence")), lexicon, [row_id, "asked"])
+    marked = sentences.withColumn("asked", F.isnotnull("sentence"))
+    found = predict(marked, lexicon, [row_id, "asked"])
     reply = F.when(F.col("asked"), json_reply("predicted")).alias("reply")
     return found.select(row_id, "predicted", reply)
 

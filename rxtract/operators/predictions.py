@@ -49,7 +49,8 @@ def only_latest(rows: DataFrame) -> DataFrame:
 
 def latest_replies(replies: DataFrame, prompt: str = STANDARD_PROMPT, *keep: Column) -> DataFrame:
     """Each endpoint's latest answer per example, with the ``keep`` values of its call."""
-    return only_latest(answers(replies, prompt).select(*PREDICTION_KEY, *REPLY_ORDER, "reply", *keep))
+    answered = answers(replies, prompt)
+    return only_latest(answered.select(*PREDICTION_KEY, *REPLY_ORDER, "reply", *keep))
 
 
 def with_latest_reply(

@@ -68,7 +68,8 @@ def evaluate_on_imported_baseline(
     scored and logged to ``run``. Give each text model a ``run`` of its own.
     """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
-    if not workspace.exists(RESULTS_TABLE) or "file_id" not in workspace.read(RESULTS_TABLE).columns:
+    columns = workspace.read(RESULTS_TABLE).columns if workspace.exists(RESULTS_TABLE) else []
+    if "file_id" not in columns:
         import_baseline_csv(spark, data_dir, namespace=workspace.namespace)
     numbered = f"numbered_results_{workspace.version_of(RESULTS_TABLE)}"
     imported = workspace.read(RESULTS_TABLE).withColumn("row_id", F.monotonically_increasing_id())
@@ -82,7 +83,8 @@ def evaluate_on_imported_baseline(
         run_inference(workspace, f"{saved}_calls", rows, "row_id", model, data.prompt(prompt))
         replies = workspace.read(f"{saved}_calls")
     else:
-        version = releases.latest(model_name) or releases.fit(model_name, run_id, data.train_examples)
+        version = releases.latest(model_name)
+        version = version or releases.fit(model_name, run_id, data.train_examples)
         saved = table_name(numbered, model_name, str(version))
         replies = lexicon.replies(rows, releases.load(model_name, version), "row_id")
     workspace.create_if_missing(saved, rows.join(replies.select("row_id", "reply"), "row_id"))
@@ -105,9 +107,10 @@ def retrain_and_release(
     """Refit the lexicon with ingested annotations, release it, and show which names change.
 
     A first version is fitted on the loaded training split and served. After the ingest the next one
-    is registered, and the endpoint is deployed twice: with ``force_update``, and with ``then_force``.
-    Only force moves an existing endpoint. After each deployment the served version extracts the
-    whole feed. A restart repeats no finished step; a new or reset experiment makes a new release.
+    is registered, and the endpoint is deployed twice: with ``force_update``, and with
+    ``then_force``. Only force moves an existing endpoint. After each deployment the served version
+    extracts the whole feed. A restart repeats no finished step; a new or reset experiment makes a
+    new release.
     """
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
     releases, loaded = Releases(workspace), EXAMPLE_TABLES[TRAIN_SPLIT]
@@ -124,14 +127,14 @@ def retrain_and_release(
         table = table_name("extraction", endpoint, str(refit), step, str(force))
         if not workspace.exists(table):
             releases.deploy(endpoint, model_name, force)
-            served = releases.served(endpoint)
-            model = releases.load(served.model_name, served.served_version)
-            found = lexicon.predict(feed, model, ["sentence_id"])
-            workspace.overwrite(table, found.withColumn("model_version", F.lit(served.served_version)))
+            _, name, version = releases.served(endpoint)
+            found = lexicon.predict(feed, releases.load(name, version), ["sentence_id"])
+            workspace.overwrite(table, found.withColumn("model_version", F.lit(version)))
         return workspace.read(table).alias(step)
 
     def only_in(one: str, other: str) -> Column:
-        return F.sort_array(F.array_except(*[name_set(f"{step}.predicted") for step in (one, other)]))
+        names = [name_set(f"{step}.predicted") for step in (one, other)]
+        return F.sort_array(F.array_except(*names))
 
     old, new = deploy_and_extract("old", force_update), deploy_and_extract("new", then_force)
     return old.join(new, "sentence_id").select(

@@ -19,9 +19,10 @@ _CURRENT_SCHEMA = "columns string, partitions int, copies array<int>"
 class PartitionedTable:
     """A table that is partitioned by a hash of some ``keys``, and shown by the view ``name``.
 
-    Partition ``p`` has two folders, ``copy=2p`` and ``copy=2p+1``. An upsert overwrites the one that
-    is not in use, and then one small write to ``<name>_current`` switches all of them at once. A stop
-    at any point thus leaves the earlier table. The first upsert fixes the number of partitions.
+    Partition ``p`` has two folders, ``copy=2p`` and ``copy=2p+1``. An upsert overwrites the one
+    that is not in use, and then one small write to ``<name>_current`` switches all of them at once.
+    A stop at any point thus leaves the earlier table. The first upsert fixes the number of
+    partitions.
     """
 
     def __init__(

@@ -58,6 +58,10 @@ class StoragePath:
         """The number of files at any depth below the folder."""
         return self._files.getContentSummary(self._path).getFileCount()
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
 
 class OwnFolder(StoragePath):
     """A folder with a new, unique name. It is the only kind that the library ever removes."""

@@ -35,9 +35,9 @@ def write_text_files(texts: DataFrame, text_id: str, text: str, folder: str) ->
         def write(ending: int) -> None:
             alike = filled.where(F.col("ending") == ending).repartitionById(shelves, "shelf")
             ordered = alike.sortWithinPartitions("shelf", text_id)
-            writer = ordered.select("shelf", F.col("body").cast("string")).write.partitionBy("shelf")
+            writer = ordered.select("shelf", F.col("body").cast("string")).write
             options = {"maxRecordsPerFile": 1, "encoding": "ISO-8859-1", "lineSep": chr(ending)}
-            writer.options(**options).text(f"{folder}/{ending}", compression="none")
+            writer.partitionBy("shelf").options(**options).text(f"{folder}/{ending}", "none")
 
         endings = [row.ending for row in filled.select("ending").distinct().collect()]
         map_concurrently(spark, write, endings or [ord("\n")])

@@ -8,7 +8,8 @@ def first_deliveries(rows: DataFrame, row_id: str) -> DataFrame:
     """Each row of a stream once, however much later its copies come. The state holds only ids.
 
     Unlike in a batch query, Spark sends all copies of an id to one task without thinning them out
-    first. So the copies that each reading task found are reduced apart, and only the survivors meet.
+    first. So the copies that each reading task found are reduced apart, and only the survivors
+    meet.
     """
     thinned = rows.withColumn("reader", F.spark_partition_id()).dropDuplicates([row_id, "reader"])
     return thinned.drop("reader").dropDuplicates([row_id])

@@ -20,10 +20,11 @@ def log_against_stored_baseline(
     predicted: Column,
     model_version: int | None = None,
 ) -> DataFrame:
-    """Score the stored and the new predictions of the results, log both, and compare what was logged.
+    """Score the results' stored and new predictions, log both, and compare what was logged.
 
     The stored predictions cover other rows than the experiment's run ``baseline`` does, so they are
-    logged to a run of their own, ``stored_baseline``. In the comparison they are called ``baseline``.
+    logged to a run of their own, ``stored_baseline``. In the comparison they are called
+    ``baseline``.
     """
     stored_run, model_run = tracker.open_runs(experiment, STORED_BASELINE_RUN, run)
     scored = [with_scores(results, STORED_PREDICTION), with_scores(results, predicted)]

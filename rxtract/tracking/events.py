@@ -42,7 +42,8 @@ def first_failures(events: DataFrame) -> DataFrame:
     """The earliest failing event of each run that has one, with its whole ``detail``."""
     event = F.struct("event_time", "event_id", "event_type", "detail")
     first = events.where(_is_failure()).groupBy("run_id").agg(F.min(event).alias("first"))
-    return first.select("run_id", "first.event_id", "first.event_time", "first.event_type", "first.detail")
+    fields = [f"first.{name}" for name in ("event_id", "event_time", "event_type", "detail")]
+    return first.select("run_id", *fields)
 
 
 def durations(events: DataFrame, wait_seconds: int) -> DataFrame:

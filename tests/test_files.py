@@ -10,13 +10,15 @@ from tests.support import write_tables
 
 
 def test_each_text_becomes_one_file_with_exactly_its_bytes(spark, tmp_path):
-    texts = dict(enumerate(["no end", "\n", "a\r\n", "β", "\ufeffa\0", *(f"{n}\n" for n in range(50))]))
+    odd = ["no end", "\n", "a\r\n", "β", "\ufeffa\0"]
+    texts = dict(enumerate(odd + [f"{number}\n" for number in range(50)]))
     rows = local_rows(spark, [*texts.items(), (-1, None), (-2, "")], "id bigint, body string")
     index = write_text_files(rows, "id", "body", str(tmp_path))
     files = spark.read.load(str(tmp_path), "binaryFile", recursiveFileLookup=True)
     stored = files.join(index, file_key("path") == index.file, "full").collect()
-    assert {row.id: bytes(row.content) for row in stored} == {n: t.encode() for n, t in texts.items()}
-    assert len({Path(row.path).parent for row in stored}) <= 3 + spark.sparkContext.defaultParallelism
+    assert {row.id: row.content.decode() for row in stored} == texts
+    folders = {Path(row.path).parent for row in stored}
+    assert len(folders) <= 3 + spark.sparkContext.defaultParallelism
 
 
 def test_any_number_of_surplus_fields_is_dropped(spark, tmp_path):
@@ -33,4 +35,5 @@ def test_a_long_number_is_ignored_and_a_byte_order_mark_never_is(spark, tmp_path
     lines = [marked, marked, '{"sentence":"long","spans":[],"n":%s}' % ("9" * 1_500)]
     data = write_tables(tmp_path, annotation_lines=[(n, "train", t) for n, t in enumerate(lines)])
     result = loading.ingest_annotation_files(spark, data).orderBy("accepted")
-    assert result.select("sentence", "bad_line").collect() == [*[(None, marked)] * 2, ("long", None)]
+    expected = [(None, marked), (None, marked), ("long", None)]
+    assert result.select("sentence", "bad_line").collect() == expected

@@ -19,7 +19,7 @@ def line(sentence, *names):
 
 @pytest.fixture
 def project(tmp_path):
-    records = ["Alvo and beza|[alvo, beza]|[beza, and]", "alvo|[alvo]|[]", "alvo|[alvo]|[]", "|[x]|[x]"]
+    records = ["Alvo and beza|[alvo, beza]|[beza, and]", *["alvo|[alvo]|[]"] * 2, "|[x]|[x]"]
     return write_tables(
         tmp_path,
         annotated_sentences=[(1, "train", "alvo alvo alvo", [{"text": "alvo"}])],
@@ -29,7 +29,7 @@ def project(tmp_path):
             (3, "train", "{broken"),
         ],
         baseline_exports=[(1, "results", "\n".join([HEADER, *records]))],
-        incoming_sentences=[(n, None, None, None, s) for n, s in enumerate(["Alvo BEZA beza", None])],
+        incoming_sentences=[(0, None, None, None, "Alvo BEZA beza"), (1, None, None, None, None)],
         system_prompts=[("standard", "p ")],
     )
 
@@ -49,7 +49,8 @@ def test_from_imported_files_to_logged_scores(spark, project, workspace, tmp_pat
     calls = tmp_path_factory.mktemp("calls")
     with crashing(workspace, "append", "run_logs", after=0):
         evaluate(model=first_two_words)
-    assert evaluate(model=first_two_words) == [baseline, ("text_model", None, 4, 0.375, 0.625, 0, 0.25)]
+    text_model = ("text_model", None, 4, 0.375, 0.625, 0, 0.25)
+    assert evaluate(model=first_two_words) == [baseline, text_model]
     assert len(list(calls.iterdir())) == 3
 
 

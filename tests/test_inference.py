@@ -11,7 +11,7 @@ import pytest
 from rxtract.inference import endpoint
 from rxtract.inference.batch import BatchedModel, ask_model, run_inference
 from rxtract.inference.offline import long_words
-from rxtract.plans import inference
+from rxtract.plans.inference import served_model_inference
 from rxtract.sources.local import local_rows
 from tests.support import write_tables
 
@@ -155,7 +155,7 @@ def test_a_missing_token_saves_nothing_and_an_outage_is_made_up_for(spark, tmp_p
         system_prompts=[("standard", "p:")],
         serving_endpoints=[("baseline_small", "baseline", "hub.tiny", 1, None, True)],
     )
-    job = partial(inference.served_model_inference, spark, data, url=URL, namespace=workspace.namespace)
+    job = partial(served_model_inference, spark, data, url=URL, namespace=workspace.namespace)
 
     with pytest.raises(Exception, match="NO_SUCH_TOKEN is not set"):
         job(client=client_with({}), token_variable="NO_SUCH_TOKEN")
@@ -181,7 +181,7 @@ def test_a_served_model_gets_its_settings_from_the_endpoint_table(spark, tmp_pat
     def client(url, model_name, token_variable):
         return lambda request: f"{model_name} {endpoint.time.monotonic():.3f}"
 
-    rows = inference.served_model_inference(spark, data, url=URL, callers=1, client=client).collect()
+    rows = served_model_inference(spark, data, url=URL, callers=1, client=client).collect()
     models, times = zip(*(row.reply.split() for row in rows))
     assert models == ("hub.tiny",) * 6
     assert max(map(float, times)) - min(map(float, times)) >= 5 * 10 / 100

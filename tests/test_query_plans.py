@@ -69,10 +69,12 @@ def test_a_bucketed_copy_is_joined_without_shuffling_it(spark, workspace):
 
 
 def test_a_stream_spreads_the_copies_of_one_id_without_python(spark, workspace, tmp_path):
-    spark.range(0, 4_000, 1, 8).selectExpr("greatest(id, 3000) AS id").write.parquet(f"{tmp_path}/in")
+    copies = spark.range(0, 4_000, 1, 8).selectExpr("greatest(id, 3000) AS id")
+    copies.write.parquet(f"{tmp_path}/in")
     rows = first_deliveries(spark.readStream.schema("id long").parquet(f"{tmp_path}/in"), "id")
     counts = []
-    query = StreamJob(workspace, "copies", rows, lambda batch, _: counts.append(batch.count())).start()
+    job = StreamJob(workspace, "copies", rows, lambda batch, _: counts.append(batch.count()))
+    query = job.start()
     query.awaitTermination()
     plan = query._jsq.explainInternal(False)
     assert counts == [1_000] and not re.search("Arrow|Python", plan)

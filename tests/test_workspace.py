@@ -94,7 +94,7 @@ def test_an_upsert_touches_one_partition_and_a_stop_touches_none(spark, workspac
             merged_files.append(rows.inputFiles())
             return rows.distinct()
 
-        table = PartitionedTable(Workspace(spark, workspace.namespace), "numbers", ["id"], partitions=8)
+        table = PartitionedTable(Workspace(spark, workspace.namespace), "numbers", ["id"], 8)
         table.upsert(spark.range(*bounds), merge)
         return set(table.read().inputFiles())
 
