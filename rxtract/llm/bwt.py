@@ -61,7 +61,7 @@ def collection_bwt(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
             strings, rows = strings[unfinished], rows[unfinished]
             bwt, common = stored_bwt.read(), stored_common.read()
             order, ranks, above, below = _extend(bwt, common, rows)
-            # The terminators of the finished strings are among the ranks; those of the rest are not.
+            # The ranks count the terminators of finished strings only.
             strings, rows = strings[order], ranks + len(strings)
 
             old = np.ones(len(bwt) + len(rows), bool)

@@ -144,7 +144,7 @@ class ItemIndex:
 
         random = np.random.default_rng(seed)
         originals = random.choice(np.unique(items.owner(starts)), _TRIALS * bool(len(starts)))
-        trials = _edited([items.text(item)[-_TRIAL_BYTES:] for item in originals], edit_rate, random)
+        trials = _edited([items.text(i)[-_TRIAL_BYTES:] for i in originals], edit_rate, random)
         self.walks: list[Walk] = []
         self.recall = 0.0
         while not self.walks or (self.recall < target_recall and len(self.walks) < MAX_WALKS):
@@ -156,11 +156,12 @@ class ItemIndex:
             _log.warning("recall at the full edit rate is %.2f, below the target", self.recall)
 
     def candidates(self, texts: Texts) -> np.ndarray:
-        """Three rows, distinct and sorted: a text, an item, and where in the text it would begin."""
+        """Three rows, distinct and sorted: a text, an item, and where the item would begin."""
         windows, found = self._windows_with_known_heads(texts), [np.zeros((3, 0), np.int64)]
         for first in range(0, len(windows.starts), _WINDOWS_AT_ONCE):
             some = _Windows(*[values[first : first + _WINDOWS_AT_ONCE] for values in windows])
-            pairs = np.unique(np.concatenate([self._collisions(w, texts, some) for w in self.walks]))
+            collisions = [self._collisions(walk, texts, some) for walk in self.walks]
+            pairs = np.unique(np.concatenate(collisions))
             start, item_start = some.starts[pairs >> 32], self._windows.starts[pairs & 0xFFFFFFFF]
             text, item = texts.owner(start), self.items.owner(item_start)
             begin = start - texts.offsets[text] - (item_start - self.items.offsets[item])

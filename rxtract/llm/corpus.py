@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxtract.sources.storage import StoragePath
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -12,6 +14,8 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+_SMALL_FILE_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -22,13 +26,19 @@ class Corpus:
 
     def table(self, name: str) -> DataFrame:
         """One of the tables in :data:`SCHEMAS`."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     @property
     def documents(self) -> DataFrame:
-        """The texts to train on."""
-        return self.table("documents")
+        """The texts to train on. One small file would be one task, so it is dealt to all cores."""
+        docs, stored = self.table("documents"), StoragePath(self.spark, self._path("documents"))
+        if stored.is_folder() or stored.size() > _SMALL_FILE_BYTES:
+            return docs
+        return docs.repartition(self.spark.sparkContext.defaultParallelism, "doc_id")
 
     def labels(self, kind: str) -> DataFrame:
         """``doc_id`` and ``label``, of the kind ``quality`` or ``toxic``."""
         return self.table("labels").select("doc_id", F.col(kind).alias("label"))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -17,7 +17,7 @@ from rxtract.llm.page_labels import label_pages
 from rxtract.llm.quality_classifier import fit_quality_model
 from rxtract.llm.quality_rules import apply_rules, learn_rules, measure
 from rxtract.llm.suffix_dedup import remove_repeats
-from rxtract.llm.support.columns import batched, fold
+from rxtract.llm.support.columns import fold
 from rxtract.llm.token_files import read_token_files, write_token_files
 from rxtract.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_template_tree, judge_urls
 from rxtract.sources.storage import OwnFolder, shared_folder

@@ -1,4 +1,4 @@
-"""Weak labels for crawled pages, from their content, so that URL templates can be learned unaided."""
+"""Weak labels for crawled pages, from their content, for learning URL templates unaided."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from rxtract.functions.text import computed_once, tokens
 from rxtract.llm.text_statistics import SYMBOLS
 
 # Words typical of gambling, drug, adult and advertising spam.
-SPAM_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra")
+SPAM_WORDS = tuple("ads adult bets betting casino pills poker porn spam viagra".split())
 
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|$)|<!--.*?(?:-->|$)|<[^<>]*>|&#?\w+;"
 
@@ -19,8 +19,8 @@ def label_pages(pages: DataFrame, spam_words: tuple[str, ...] = SPAM_WORDS) -> D
     a fifth distinct words. Single labels are noisy; a template is judged by many. A page without
     visible words, or with null for ``html``, has a null label. Other columns are ignored.
     """
-    visible = pages.select("url", computed_once(F.regexp_replace("html", _MARKUP, " ")).alias("text"))
-    worded = visible.withColumn("words", computed_once(tokens("text")))
+    visible = computed_once(F.regexp_replace("html", _MARKUP, " ")).alias("text")
+    worded = pages.select("url", visible).withColumn("words", computed_once(tokens("text")))
     count = F.size("words")
     bad = (
         F.col("text").rlike(rf"(?i)\b(?:{'|'.join(spam_words)})\b")

@@ -2,10 +2,12 @@
 
 A window is ``width`` consecutive bytes of a text. Its *anchor* is the substring of about a third of
 that width with the lowest hash, the leftmost in a tie (minimum substring partitioning; Li et al.,
-2013). Consecutive windows with the same anchor make up a *piece*, which is shorter than two windows.
-Every window belongs to exactly one piece, so each anchor's pieces can be indexed on their own.
+2013). Consecutive windows with the same anchor make up a *piece*, which is shorter than two
+windows. Every window belongs to exactly one piece, so each anchor's pieces can be indexed on their
+own.
 
-The corpus is surveyed by hashes first, so that bytes are shuffled only for pieces that need an index.
+The corpus is surveyed by hashes first, so that bytes are shuffled only for pieces that need an
+index.
 """
 
 from collections.abc import Iterable, Iterator
@@ -45,9 +47,10 @@ def repeated_pieces(texts: DataFrame, width: int, chunk_bytes: int = CHUNK_BYTES
     """The pieces of ``texts(doc, variant, text)`` that can hold a window found elsewhere too.
 
     Each has its ``doc``, ``variant``, ``start`` and ``size``. Of identical pieces only the first
-    needs indexing, and only if a different piece has its anchor; its ``lead`` is the number of bytes
-    before the anchor. The later ones have the lead ``COPY``, and may be merged with their neighbours.
-    Pieces count as identical if the 64-bit hashes of their anchors and of their bytes both agree.
+    needs indexing, and only if a different piece has its anchor; its ``lead`` is the number of
+    bytes before the anchor. The later ones have the lead ``COPY``, and may be merged with their
+    neighbours. Pieces count as identical if the 64-bit hashes of their anchors and of their bytes
+    both agree.
     """
     shuffle = HashShuffle(_PIECES, "anchor", bucket_count(texts, BUCKET_BYTES))
 
@@ -68,8 +71,8 @@ def _survey(chunk: pa.RecordBatch, width: int, chunk_bytes: int) -> Iterator[Rec
 
     def placed(starts: np.ndarray, ends: np.ndarray) -> Records:
         text = np.searchsorted(offsets, starts, "right") - 1
-        doc, variant = chunk["doc"].to_numpy()[text], chunk["variant"].to_numpy()[text]
-        return {"doc": doc, "variant": variant, "start": starts - offsets[text], "size": ends - starts}
+        keys = {name: chunk[name].to_numpy()[text] for name in ("doc", "variant")}
+        return keys | {"start": starts - offsets[text], "size": ends - starts}
 
     windows = len(data) - width + 1
     for first in range(0, windows, chunk_bytes):
@@ -82,14 +85,14 @@ def _survey(chunk: pa.RecordBatch, width: int, chunk_bytes: int) -> Iterator[Rec
         # Shortened by a byte, pieces at the end of one text and the start of the next do not touch.
         starts, ends = merged_spans(np.delete(starts, new), np.delete(ends, new) - 1)
         copies = placed(starts, ends + 1)
-        anywhere = mix(copies["variant"] + copies["start"])
-        yield {"anchor": anywhere, "content": anywhere, "lead": np.full(len(starts), COPY), **copies}
+        anywhere, lead = mix(copies["variant"] + copies["start"]), np.full(len(starts), COPY)
+        yield {"anchor": anywhere, "content": anywhere, "lead": lead, **copies}
 
 
 def _cut(
     data: np.ndarray, offsets: np.ndarray, width: int, first: int, stop: int
 ) -> tuple[np.ndarray, ...]:
-    """Start, end and anchor position of the pieces whose windows start in this range of the data."""
+    """Start, end and anchor position of the pieces whose windows start in this range."""
     anchors = np.concatenate(
         [
             at + _anchor_positions(data[at : min(at + _WINDOWS_AT_ONCE, stop) + width - 1], width)
@@ -141,4 +144,4 @@ def _compare(parcels: pa.Table) -> pa.Table:
     lead[distinct] = pieces["lead"][distinct]
     reported = lead == COPY
     reported[distinct[np.repeat(rivals, rivals) > 1]] = True
-    return pa.table({key: pieces[key] for key in (*_PLACE, "size")} | {"lead": lead}).filter(reported)
+    return pa.table(pieces | {"lead": lead}).select([*_PLACE, "size", "lead"]).filter(reported)

@@ -2,7 +2,8 @@
 
 Sets that begin alike share a path, so the overlap of a probe with that path is computed once for
 all of them. A subtree is left as soon as what remains of the probe, or of the subtree's longest
-set, cannot lift the overlap to the threshold, and is accepted whole once the overlap has reached it.
+set, cannot lift the overlap to the threshold, and is accepted whole once the overlap has reached
+it.
 """
 
 from dataclasses import dataclass, field
@@ -66,7 +67,8 @@ class PrefixTree:
         probe = owners_of(probes.lengths)
         holds = np.zeros((len(self._alphabet) + 1, len(probes)), bool)
         holds[positions_in(self._alphabet, probes.tokens), probe] = True
-        keys, weight_before = probe * len(weights) + probes.tokens, offsets_of(weights[probes.tokens])
+        keys = probe * len(weights) + probes.tokens
+        weight_before = offsets_of(weights[probes.tokens])
         weight_at_end = weight_before[np.cumsum(probes.lengths)]
 
         def suffices(overlap: np.ndarray, live: np.ndarray, size: np.ndarray) -> np.ndarray:

@@ -87,7 +87,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def apply_rules(statistics: DataFrame, rules: DecisionList) -> DataFrame:
-    """Add, or replace, the learned ``rule`` that rejects a row, and ``kept``: no rule or base fails."""
+    """Set ``rule``, the learned rule that rejects a row, and ``kept``, if nothing rejects it."""
     judged = statistics.withColumn("rule", rules.rejecting_rule())
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 

@@ -38,7 +38,10 @@ BUCKET_BYTES = 8 << 20
 # A row's number is made of its task, its chunk in the task, and its place in the chunk.
 _PLACE_BITS, _CHUNK_BITS = 16, 22
 # A holder is the document at ``place`` if ``group`` is 0, and else a group that begins with it.
-_POSTINGS = Layout(shingle=np.uint64, chunk=np.int64, place=np.uint16, group=np.int32, uses=np.int32)
+_POSTINGS = Layout(
+    shingle=np.uint64, chunk=np.int64, place=np.uint16, group=np.int32, uses=np.int32
+)
+# In a reply, a holder is that place, or minus that group.
 _REPLIES = Layout(holder=np.int32, token=np.int64, uses=np.int64, first=np.int64, weight=np.int32)
 _SCHEMA = """
     row bigint, doc_id bigint, variant bigint, n_shingles bigint, fingerprint binary,

@@ -25,9 +25,7 @@ _SLICE_BYTES = 1 << 13
 _GAP_BITS = 2
 _NEWTON_STEPS = 50
 # For each kind of subsequence, how far its letters lie from its first.
-_SHAPES = [
-    (0, *rest) for order in ORDERS for rest in combinations(range(1, order + MAX_SKIPPED), order - 1)
-]
+_SHAPES = [(0, *rest) for n in ORDERS for rest in combinations(range(1, n + MAX_SKIPPED), n - 1)]
 
 
 class Subsequences(NamedTuple):

@@ -61,7 +61,8 @@ def remove_repeats(
     """Remove each byte of ``text`` that lies in ``width`` bytes which also start earlier.
 
     Earlier means in a smaller ``doc_id`` or further left in the same text. Matches may overlap,
-    never cross documents, and are judged on the whole input texts as UTF-8. For each row of ``docs``:
+    never cross documents, and are judged on the whole input texts as UTF-8. For each row of
+    ``docs``:
 
     ``document``  The row with all its columns, whatever their names.
     ``kept``      The remaining bytes, which may begin or end inside a character; empty for null.
@@ -109,7 +110,8 @@ def without_repeats(docs: DataFrame, width: int = 100) -> DataFrame:
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """The pieces to index with their ``bytes``, and each document's copies merged into spans."""
-    lists = pieces.groupBy(_KEY).agg(F.collect_set(F.struct("start", "size", "lead")).alias("found"))
+    piece = F.struct("start", "size", "lead")
+    lists = pieces.groupBy(_KEY).agg(F.collect_set(piece).alias("found"))
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,14 +142,14 @@ def _fetch(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _in_small_groups(
     pieces: DataFrame, width: int, limit: int, scratch: Scratch
 ) -> tuple[DataFrame, list[DataFrame]]:
-    """Pieces with the same windows, at most ``limit`` to a ``group``; and copies that came to light.
+    """Pieces with the same windows, at most ``limit`` to a ``group``; and further copies.
 
     The windows of a crowded group are divided by how far into them the anchor lies. Windows within
     a narrow band of such leads have more bytes in common than the anchor, and these name the new
     groups. With bands of one, a group is a single window, so the division comes to an end.
     """
-    band = width - anchor_width(width) + 1
-    pieces = pieces.withColumn("group", F.xxhash64(_bytes(F.col("lead"), F.lit(anchor_width(width)))))
+    anchor = _bytes(F.col("lead"), F.lit(anchor_width(width)))
+    pieces, band = pieces.withColumn("group", F.xxhash64(anchor)), width - anchor_width(width) + 1
     small, copies = [], []
     while True:
         sizes = pieces.groupBy("group").count()
@@ -189,7 +191,8 @@ def _bytes(offset: Column, size: Column) -> Column:
 
 def _indexed_repeats(pieces: DataFrame, width: int, collection_pieces: int) -> DataFrame:
     collections = pieces.count() // collection_pieces + 1
-    dealt = pieces.select(*_PLACE, "bytes", F.pmod("group", collections).cast("int").alias("number"))
+    number = F.pmod("group", collections).cast("int")
+    dealt = pieces.select(*_PLACE, "bytes", number.alias("number"))
     # A collection is few bytes but much work, so tasks are sized by collections, not by bytes.
     cores = pieces.sparkSession.sparkContext.defaultParallelism
     tasks = dealt.repartitionById(max(collections // _COLLECTIONS_PER_TASK, cores), "number")

@@ -67,7 +67,7 @@ class Layout:
 
 
 class HashShuffle:
-    """Brings records with an equal ``key``, an unsigned hash, together in about ``buckets`` buckets.
+    """Deals records to about ``buckets`` buckets by their ``key``, an unsigned hash.
 
     With more than ``max_fan_out`` buckets a parcel would hold hardly any records. They then travel
     in two hops, each of which fans out by the square root.
@@ -110,5 +110,5 @@ def bucket_count(docs: DataFrame, text_bytes_per_bucket: int) -> int:
 
 
 def early_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager:
-    """Have Spark free the shuffle files of a step when its result is written, not at some later GC."""
+    """Have Spark free a step's shuffle files once its result is written, not at some later GC."""
     return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

@@ -116,7 +116,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ranks = spark.read.schema(_RANKS).parquet(f"{folder}/ranks").toArrow().sort_by("rank")
     id_of_rank = ranks["id"].to_numpy().astype("<u4")
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
-    files = _files(spark, folder).join(F.broadcast(index) if fits_broadcast(index) else index, "file")
+    index = F.broadcast(index) if fits_broadcast(index) else index
+    files = _files(spark, folder).join(index, "file")
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +158,8 @@ class _Encoder:
         ids = encode_by_word(texts, self._word_ids) if self._by_word else self._encode_whole(texts)
         counts = lengths_of(ids)
         flat = ids.flatten().to_numpy().astype(self.dtype)
-        return binary_array(np.insert(flat, np.cumsum(counts), self._end_id), offsets_of(counts + 1))
+        ended = np.insert(flat, np.cumsum(counts), self._end_id)
+        return binary_array(ended, offsets_of(counts + 1))
 
     @cached_property
     def _word_ids(self) -> WordCache:

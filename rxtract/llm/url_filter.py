@@ -6,8 +6,8 @@ labels differs significantly from that of its siblings. All other branches merge
 ``*``, and their subtrees are pooled before the next level is judged. A URL is blocked if its
 template's share of bad labels, smoothed towards its site's and the corpus's, is high enough.
 
-Everything is DataFrame aggregation and joins. Equal shapes are counted before any shuffle, and joins
-broadcast a measured side or salt their hot keys, so one site may hold most of the pages.
+Everything is DataFrame aggregation and joins. Equal shapes are counted before any shuffle, and
+joins broadcast a measured side or salt their hot keys, so one site may hold most of the pages.
 """
 
 from collections.abc import Sequence
@@ -40,7 +40,7 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """For each level, the ``branch`` names that stay literal; and the smoothed shares of bad labels."""
+    """Each level's ``branch`` names that stay literal, and the smoothed shares of bad labels."""
 
     branches: Sequence[DataFrame]
     templates: DataFrame

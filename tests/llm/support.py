@@ -18,7 +18,7 @@ from rxtract.sources.local import local_rows
 SYLLABLES = "ba ce di fo gu ha ki le mo nu pa ri se tu va we yo zi an en".split()
 
 # Names that the operators use for columns of their own.
-CLASHING = "doc variant row node label score ids kept rule host words tokens bad start spans".split()
+CLASHING = "doc variant row node label score ids kept rule host words tokens bad spans".split()
 
 ODD_TEXTS = [
     None,

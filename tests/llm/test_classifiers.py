@@ -75,19 +75,23 @@ def test_held_out_labels_are_predicted_and_never_used(
 
     truth = {row["doc_id"]: row[kind] for row in input_rows(sample_data, "labels")}
     result = job(spark, sample_data).collect()
-    assert all((r.held_out, r.predicted) == (is_held_out(r.doc_id), r.score >= threshold) for r in result)
-    cases = Counter((truth[r.doc_id], r.predicted) for r in result if r.held_out and r.doc_id in truth)
+    assert all(row.held_out == is_held_out(row.doc_id) for row in result)
+    assert all(row.predicted == (row.score >= threshold) for row in result)
+    judged = [row for row in result if row.held_out and row.doc_id in truth]
+    cases = Counter((truth[row.doc_id], row.predicted) for row in judged)
     assert all(cases[label, label] >= 4 * cases[label, 1 - label] for label in (0, 1))
     assert cases[0, 0] + cases[1, 1] >= 0.96 * cases.total()
 
     flipped = [(i, *[label ^ is_held_out(i)] * 2) for i, label in truth.items()]
-    bare = [(r["doc_id"], r["text"], None, None, None) for r in input_rows(sample_data, "documents")]
+    docs = input_rows(sample_data, "documents")
+    bare = [(doc["doc_id"], doc["text"], None, None, None) for doc in docs]
     assert job(spark, write_corpus(tmp_path, documents=bare, labels=flipped)).collect() == result
 
 
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark):
     draw, insults = random.Random(2), ["nitwit", "blockhead", "dimwit"]
-    rows = [(i, f"{prose(draw, 8)} {insults[i % 3] * (i < 45)} {prose(draw, 4)}") for i in range(200)]
+    planted = insults * 15 + [""] * 155
+    rows = [(i, f"{prose(draw, 8)} {word} {prose(draw, 4)}") for i, word in enumerate(planted)]
     labels = label_table(spark, [*[(i, int(i < 45)) for i in range(200)], *ODD_LABELS, (200, 1)])
     model = fit_toxicity_model(documents(spark, [*rows, *rows[:5], (200, None)]), labels)
 

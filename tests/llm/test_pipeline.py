@@ -47,11 +47,13 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         docs = kept
     assert dropped == [set(range(60, 80)), {100, 101}, set(), {104}]
     texts[103] = f"\n{own}"
-    assert all((r.text, r.n_chars or 0) == (texts[r.doc_id], len(r.text or "")) for r in docs.collect())
+    for row in docs.collect():
+        assert (row.text, row.n_chars or 0) == (texts[row.doc_id], len(row.text or ""))
 
     survivors = sorted(set(texts).difference(*dropped))
-    ids = BytePairCodec().encode_batch(pa.array([texts[number] for number in survivors])).to_pylist()
-    assert sorted(row[:2] for row in tokenize(spark, docs, data).collect()) == [*zip(survivors, ids)]
+    ids = BytePairCodec().encode_batch(pa.array([texts[n] for n in survivors])).to_pylist()
+    encoded = tokenize(spark, docs, data).collect()
+    assert sorted(row[:2] for row in encoded) == list(zip(survivors, ids))
 
 
 @pytest.mark.parametrize("rows", [0, 2])

@@ -60,7 +60,8 @@ def test_base_statistics_equal_their_sql_at_the_borders(spark, tmp_path):
     borders = [numbers(49), numbers(50), numbers(50) + " x" * 50, numbers(50) + " x" * 51]
     texts = [*borders, *ODD_TEXTS, "a\r\na\r\na", prose(random.Random(1), 30_000)]
     data = write_corpus(tmp_path, documents=[(i, t, None, None, None) for i, t in enumerate(texts)])
-    expected, result = corpus_sql(sql.BASE_STATISTICS, data), jobs.quality_rule_verdicts(spark, data)
+    result = jobs.quality_rule_verdicts(spark, data)
+    expected = corpus_sql(sql.BASE_STATISTICS, data)
     assert_same_rows(result.select(expected.column_names), expected)
     assert [row.kept for row in result.orderBy("doc_id").take(4)] == [False, True, True, False]
 
@@ -69,7 +70,8 @@ def test_a_conjunction_and_a_second_rule_are_learned_despite_noise(spark):
     draw, rows, labels = random.Random(2), [], []
     for doc_id in range(480):
         capitals, repeated, symbols = doc_id & 1, doc_id & 2, doc_id % 10 == 0
-        text = prose(draw, 90).replace(" ", " # " if symbols else " ") + "\nend" * (1 + 3 * repeated)
+        text = prose(draw, 90).replace(" ", " # " if symbols else " ")
+        text += "\nend" * (1 + 3 * repeated)
         rows.append((doc_id, text.upper() if capitals else text))
         labels.append((doc_id, int(not (symbols or capitals and repeated))))
     noisy = [(doc_id, label ^ (doc_id % 53 == 0)) for doc_id, label in labels[:360]]
@@ -96,7 +98,7 @@ def test_hosts_paths_and_rules_equal_their_sql(spark, sample_data, tmp_path):
     odd = [(-number, url, None) for number, url in enumerate(ODD_URLS, 1)]
     data = write_corpus(tmp_path, pages=pages + odd)
     result = jobs.url_verdicts(spark, data)
-    ruled = result.selectExpr("page_id", "host", "path", "rule", "nvl2(rule, verdict, NULL) verdict")
+    ruled = result.selectExpr(*result.columns[:4], "nvl2(rule, verdict, NULL) AS verdict")
     assert_same_rows(ruled, corpus_sql(sql.FITTING_URL_RULES, data))
     assert {row.verdict for row in result.where("rule IS NULL").collect()} <= {ALLOW, BLOCK}
     assert not re.search("Python|Arrow", final_plan(result))
@@ -142,4 +144,5 @@ def test_pages_are_labelled_by_their_visible_text(spark):
         None: None,
     }
     table = local_rows(spark, [("u", html) for html in pages], "url string, html string")
-    assert [row.bad for row in label_pages(with_clashing_columns(table)).collect()] == [*pages.values()]
+    labelled = label_pages(with_clashing_columns(table)).collect()
+    assert [row.bad for row in labelled] == list(pages.values())

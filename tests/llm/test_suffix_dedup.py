@@ -80,8 +80,8 @@ def test_the_job_digests_what_remains(spark, small_data):
     rows = [(row["doc_id"], row["text"]) for row in input_rows(small_data, "documents")]
     expected = []
     for doc_id, (kept, spans) in brute_force(rows, 100).items():
-        lost = sum(end - start for start, end in spans)
-        expected.append((doc_id, len(kept) + lost, lost, len(spans), hashlib.sha256(kept).hexdigest()))
+        lost, digest = sum(end - start for start, end in spans), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + lost, lost, len(spans), digest))
     assert sorted(jobs.repeated_passages(spark, small_data).collect()) == expected
 
 
@@ -92,7 +92,9 @@ def test_the_column_wise_construction_sorts_all_suffixes(letters):
     strings += [b"", bytes(range(letters)) * 2, bytes(300), strings[0]]
     offsets = offsets_of([len(string) for string in strings])
     suffixes = sorted(
-        (string[i:], offset + i) for string, offset in zip(strings, offsets) for i in range(len(string))
+        (string[i:], offset + i)
+        for string, offset in zip(strings, offsets)
+        for i in range(len(string))
     )
     starts, common = suffix_array(np.frombuffer(b"".join(strings), np.uint8), offsets)
     assert starts.tolist() == [start for _, start in suffixes]
