@@ -1,9 +1,10 @@
 """From raw documents to token ids: the corpus operators as one pipeline.
 
-Each stage takes the session, the documents that its predecessor kept, and the folder with the labels
-and the benchmark. All but the last return the columns that they were given. Null and blank texts are
-neither toxic, duplicate nor contaminated; they pass through and end with no tokens. Of rows that
-repeat both id and text, one passes the second stage. An empty table gives an empty result.
+Each stage takes the session, the documents that its predecessor kept, and the folder with the
+labels and the benchmark. All but the last return the columns that they were given. Null and blank
+texts are neither toxic, duplicate nor contaminated; they pass through and end with no tokens. Of
+rows that repeat both id and text, one passes the second stage. An empty table gives an empty
+result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
