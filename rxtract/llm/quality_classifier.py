@@ -20,6 +20,7 @@ from rxtract.llm.support.words import ngram_hashes, word_hashes
 _SLICE_BYTES = 1 << 20
 _MIN_UPDATES = 5_000
 _BIAS_SLOT = 0
+_DITTO = 0
 
 _SPACE, _LETTER, _SYMBOL = range(3)
 _KIND_OF_BYTE = np.array(
@@ -116,8 +117,8 @@ def fit_quality_model(
 def hashed_ngrams(texts: pa.Array, slots: int, max_n: int) -> Features:
     """The bias and the n-grams of each text, where runs of symbols are words too.
 
-    A value is the damped count over the root of the text's length, so varied prose has about unit
-    norm and a text that repeats a few words has much less.
+    A word that equals the last but one becomes a ditto mark, so that stutter looks alike whatever
+    the word. A value is the root of the n-gram's share, which gives texts of any length unit norm.
     """
     data, offsets = flat_bytes(texts, b" ")
     kinds = _KIND_OF_BYTE[data]
@@ -125,6 +126,7 @@ def hashed_ngrams(texts: pa.Array, slots: int, max_n: int) -> Features:
     is_word = kinds[starts] != _SPACE
     hashes = word_hashes(binary_array(data, np.append(starts, len(data))).filter(is_word))
     owner = np.searchsorted(offsets, starts[is_word], "right") - 1
+    hashes[2:][(hashes[2:] == hashes[:-2]) & (owner[2:] == owner[:-2])] = _DITTO
 
     keys = [np.arange(len(texts)) * slots + _BIAS_SLOT]
     for n in range(1, max_n + 1):
@@ -133,6 +135,6 @@ def hashed_ngrams(texts: pa.Array, slots: int, max_n: int) -> Features:
     keys = np.sort(np.concatenate(keys))
     first, uses = runs(keys)
     text, slot = np.divmod(keys[first], slots)
-    value = (1 + np.log(uses)) / np.sqrt(np.bincount(text, uses))[text]
+    value = np.sqrt(uses / np.bincount(text, uses)[text])
     value[slot == _BIAS_SLOT] = 1
     return Features(text, slot.astype(np.int32), value.astype(np.float32))

@@ -134,7 +134,7 @@ def test_junk_scores_low_and_odd_texts_get_a_score(spark):
     model = fit_quality_model(documents(spark, [(i, text(i % 2)) for i in range(60)] * 2), labels)
     texts = [text(True), text(False), text(True) + text(False) * 2_000, *ODD_TEXTS]
     good, junk, long_junk, *odd = values_of(documents(spark, enumerate(texts)), model.score("text"))
-    assert good > 0.9 and junk < 0.1 and long_junk < good
+    assert good > 0.9 and junk < 0.1 and long_junk < 0.1
     assert odd[0] == odd[1] == odd[2] and all(0 <= score <= 1 for score in odd)
 
 
