@@ -66,11 +66,16 @@ def stream_macro_metrics(
 
 
 def stream_model_scores(
-    spark: SparkSession, data_dir: str, *, namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    namespace: str | None = None,
+    partitions: int = PARTITIONS,
 ) -> DataFrame:
     """Keep a live score per model, in which a newer reply for an example replaces the older."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
-    rows, scores = feed(data, "model_replies", workspace), quality.ModelScores(workspace)
+    rows = feed(data, "model_replies", workspace)
+    scores = quality.ModelScores(workspace, partitions)
     scores.job(rows, data.endpoints, data.eval_examples).drain()
     return scores.read()
 
