@@ -134,14 +134,19 @@ class Scratch:
         for folder in self._folders:
             folder.remove()
 
+    def folder(self) -> OwnFolder:
+        """A new path in the shared folder."""
+        folder = OwnFolder(self._spark, f"{shared_folder(self._spark)}/scratch")
+        self._folders.append(folder)
+        return folder
+
     def save(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write the rows and read them back.
 
         That computes them once, cuts their lineage, and shows Spark their true size when it
         chooses between a broadcast and a shuffle.
         """
-        folder = OwnFolder(self._spark, f"{shared_folder(self._spark)}/scratch")
-        self._folders.append(folder)
+        folder = self.folder()
         rows.write.options(**self._options).partitionBy(*partition_by).parquet(folder.location)
         folder.remove_at_exit()
         return self._spark.read.schema(rows.schema).parquet(folder.location)
