@@ -10,10 +10,12 @@ Each string ends with a terminator of its own, so no common prefix runs past the
 The work grows with the square of the strings' length, which suits many short strings.
 """
 
-import tempfile
-from typing import BinaryIO, NamedTuple
+import uuid
+from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
+from pyarrow import fs
 
 _TERMINATOR = 0
 
@@ -29,16 +31,21 @@ class SuffixArray(NamedTuple):
     common: np.ndarray
 
 
-def suffix_array(data: np.ndarray, offsets: np.ndarray) -> SuffixArray:
-    """Sort the suffixes of the byte strings ``data[offsets[i]:offsets[i + 1]]``."""
+def suffix_array(data: np.ndarray, offsets: np.ndarray, folder: str) -> SuffixArray:
+    """Sort the suffixes of the byte strings ``data[offsets[i]:offsets[i + 1]]``.
+
+    The generations are written to ``folder``, a path or a URI, and none is left there.
+    """
     codes = np.cumsum(np.bincount(data, minlength=256) > 0)
     symbols = codes.astype(np.min_scalar_type(codes[-1]))[data]
-    bwt, common = collection_bwt(symbols, offsets)
+    bwt, common = collection_bwt(symbols, offsets, folder)
     strings = len(offsets) - 1
     return SuffixArray(_suffix_starts(bwt, offsets[1:])[strings:], common[strings:])
 
 
-def collection_bwt(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def collection_bwt(
+    symbols: np.ndarray, offsets: np.ndarray, folder: str
+) -> tuple[np.ndarray, np.ndarray]:
     """The transform and the common prefixes of strings of positive symbols, terminators first."""
     lengths, ends = np.diff(offsets), offsets[1:]
     padded = np.append(symbols, symbols.dtype.type(_TERMINATOR))
@@ -48,30 +55,24 @@ def collection_bwt(symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray
         """The symbol before each string's suffix of this length."""
         return padded[np.where(lengths[strings] > depth, ends[strings] - depth - 1, -1)]
 
-    # The files are private to this call and vanish with it, like the spill files of a sort.
-    with tempfile.TemporaryFile() as bwt_file, tempfile.TemporaryFile() as common_file:
-        stored_bwt = _ExternalArray(bwt_file, symbols.dtype)
-        stored_common = _ExternalArray(common_file, np.min_scalar_type(longest))
-        strings = rows = np.arange(len(lengths))
-        stored_bwt.write(column(strings, 0))
-        stored_common.write(np.zeros(len(lengths)))
-
-        for depth in range(1, longest + 1):
-            unfinished = lengths[strings] >= depth
-            strings, rows = strings[unfinished], rows[unfinished]
-            bwt, common = stored_bwt.read(), stored_common.read()
-            order, ranks, above, below = _extend(bwt, common, rows)
-            # The ranks count the terminators of finished strings only.
-            strings, rows = strings[order], ranks + len(strings)
-
-            old = np.ones(len(bwt) + len(rows), bool)
-            old[rows] = False
-            bwt, common = _spread(bwt, old), _spread(common, old)
-            bwt[rows] = column(strings, depth)
-            common[rows + 1], common[rows] = below, above
-            stored_bwt.write(bwt[:-1])
-            stored_common.write(common[:-1])
-        return stored_bwt.read(), stored_common.read()
+    strings = rows = np.arange(len(lengths))
+    files = _Generations(folder)
+    files.write(column(strings, 0), np.zeros(len(lengths), np.min_scalar_type(longest)))
+    for depth in range(1, longest + 1):
+        unfinished = lengths[strings] >= depth
+        strings, rows = strings[unfinished], rows[unfinished]
+        bwt, common = files.consume()
+        order, ranks, above, below = _extend(bwt, common, rows)
+        # The ranks count the terminators of finished strings only.
+        strings, rows = strings[order], ranks + len(strings)
+
+        old = np.ones(len(bwt) + len(rows), bool)
+        old[rows] = False
+        bwt, common = _spread(bwt, old), _spread(common, old)
+        bwt[rows] = column(strings, depth)
+        common[rows + 1], common[rows] = below, above
+        files.write(bwt[:-1], common[:-1])
+    return files.consume()
 
 
 def _extend(bwt: np.ndarray, common: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -124,16 +125,23 @@ def _suffix_starts(bwt: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return starts
 
 
-class _ExternalArray:
-    """An array that only grows, in a file that is written and read sequentially."""
+class _Generations:
+    """Files that are each written once and read once. Their names are new for every attempt."""
 
-    def __init__(self, file: BinaryIO, dtype: np.dtype):
-        self._file, self._dtype = file, dtype
+    def __init__(self, folder: str):
+        uri = quote(folder if ":/" in folder else f"file://{folder}", safe=":/@")
+        self._files, self._folder = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        self._files.create_dir(self._folder)
 
-    def write(self, values: np.ndarray) -> None:
-        self._file.seek(0)
-        self._file.write(values.astype(self._dtype, copy=False).data)
+    def write(self, *arrays: np.ndarray) -> None:
+        self._path = f"{self._folder}/{uuid.uuid4().hex}"
+        self._layout = [(array.nbytes, array.dtype) for array in arrays]
+        with self._files.open_output_stream(self._path, compression=None) as file:
+            for array in arrays:
+                file.write(array.data)
 
-    def read(self) -> np.ndarray:
-        self._file.seek(0)
-        return np.frombuffer(self._file.read(), self._dtype)
+    def consume(self) -> tuple[np.ndarray, ...]:
+        with self._files.open_input_stream(self._path, compression=None) as file:
+            arrays = tuple(np.frombuffer(file.read(size), dtype) for size, dtype in self._layout)
+        self._files.delete_file(self._path)
+        return arrays

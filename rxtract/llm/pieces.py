@@ -6,7 +6,7 @@ that width with the lowest hash, the leftmost in a tie (minimum substring partit
 windows. Every window belongs to exactly one piece, so each anchor's pieces can be indexed on their
 own.
 
-The corpus is surveyed by hashes first, so that bytes are shuffled only for pieces that need an
+Pieces are compared by hashes first, so that bytes are shuffled only for pieces that need an
 index.
 """
 
@@ -57,14 +57,14 @@ def repeated_pieces(texts: DataFrame, width: int, chunk_bytes: int = CHUNK_BYTES
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in bounded_slices(batch["text"], chunk_bytes):
-                for records in _survey(batch[rows], width, chunk_bytes):
+                for records in _records(batch[rows], width, chunk_bytes):
                     yield from shuffle.send(records).to_batches()
 
     parcels = texts.sortWithinPartitions("doc", "variant").mapInArrow(post, _PIECES.schema)
     return shuffle.receive(parcels, _compare, _SCHEMA)
 
 
-def _survey(chunk: pa.RecordBatch, width: int, chunk_bytes: int) -> Iterator[Records]:
+def _records(chunk: pa.RecordBatch, width: int, chunk_bytes: int) -> Iterator[Records]:
     """Each distinct piece of ordered texts once, so no passage is a hot key, and the copies."""
     chunk = chunk.take(runs(chunk["doc"].to_numpy(), chunk["variant"].to_numpy())[0])
     data, offsets = flat_bytes(chunk["text"])

@@ -79,7 +79,7 @@ def remove_repeats(
             found = scratch.save(_with_bytes(repeated_pieces(texts, width, chunk_bytes), texts))
         is_copy = F.col("lead") == COPY
         pieces, copies = _in_small_groups(found.where(~is_copy), width, collection_pieces, scratch)
-        indexed = scratch.save(_indexed_repeats(pieces, width, collection_pieces))
+        indexed = _indexed_repeats(pieces, width, collection_pieces, scratch)
         spans = union_all([found.where(is_copy), *copies, indexed]).groupBy(_KEY)
         repeats = materialize(spans.agg(F.collect_list(F.struct("start", "size")).alias("spans")))
 
@@ -189,21 +189,22 @@ def _bytes(offset: Column, size: Column) -> Column:
     return F.substring("bytes", (offset + 1).cast("int"), size.cast("int"))
 
 
-def _indexed_repeats(pieces: DataFrame, width: int, collection_pieces: int) -> DataFrame:
-    collections = pieces.count() // collection_pieces + 1
+def _indexed_repeats(pieces: DataFrame, width: int, size: int, scratch: Scratch) -> DataFrame:
+    collections, folder = pieces.count() // size + 1, scratch.folder().absolute()
     number = F.pmod("group", collections).cast("int")
     dealt = pieces.select(*_PLACE, "bytes", number.alias("number"))
     # A collection is few bytes but much work, so tasks are sized by collections, not by bytes.
     cores = pieces.sparkSession.sparkContext.defaultParallelism
     tasks = dealt.repartitionById(max(collections // _COLLECTIONS_PER_TASK, cores), "number")
-    return tasks.groupBy("number").applyInArrow(lambda some: _repeats(some, width), _SPAN)
+    spans = tasks.groupBy("number").applyInArrow(lambda some: _repeats(some, width, folder), _SPAN)
+    return scratch.save(spans)
 
 
-def _repeats(pieces: pa.Table, width: int) -> pa.Table:
+def _repeats(pieces: pa.Table, width: int, folder: str) -> pa.Table:
     """The spans covered by windows that equal an earlier window of this collection."""
     pieces = pieces.sort_by([(name, "ascending") for name in _PLACE]).combine_chunks()
     data, offsets = flat_bytes(pieces["bytes"].chunk(0))
-    starts, common = suffix_array(data, offsets)
+    starts, common = suffix_array(data, offsets, folder)
 
     same = common >= width
     repeated = np.flatnonzero(same | np.append(same[1:], False))

@@ -86,7 +86,7 @@ def test_the_job_digests_what_remains(spark, small_data):
 
 
 @pytest.mark.parametrize("letters", [1, 2, 5, 256])
-def test_the_column_wise_construction_sorts_all_suffixes(letters):
+def test_the_column_wise_construction_sorts_all_suffixes(letters, tmp_path):
     draw = random.Random(letters)
     strings = [bytes(draw.choices(range(letters), k=draw.randrange(25))) for _ in range(30)]
     strings += [b"", bytes(range(letters)) * 2, bytes(300), strings[0]]
@@ -96,7 +96,10 @@ def test_the_column_wise_construction_sorts_all_suffixes(letters):
         for string, offset in zip(strings, offsets)
         for i in range(len(string))
     )
-    starts, common = suffix_array(np.frombuffer(b"".join(strings), np.uint8), offsets)
+    folder = tmp_path / "it's here"
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    starts, common = suffix_array(data, offsets, f"file:{folder}" if letters % 2 else str(folder))
+    assert not list(folder.iterdir())
     assert starts.tolist() == [start for _, start in suffixes]
     shared = [len(os.path.commonprefix([a[0], b[0]])) for a, b in pairwise(suffixes)]
     assert common.tolist() == [0, *shared]
