@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxtract.llm.support.arrays import bounded_slices, mix, positions_in, ranges, runs, struct_array
-from rxtract.llm.support.columns import batched
+from rxtract.llm.support.columns import batched, map_batches
 from rxtract.llm.support.words import valid_text
 
 UNDETERMINED = "und"
@@ -22,6 +22,7 @@ MAX_LANGUAGES = 1_000
 
 _SLICE_BYTES = 1 << 18
 _SLICE_ROWS = 1 << 10
+_COUNTS = "lang string, gram bigint, uses bigint"
 _PENDING_COUNTS = 1 << 21
 # An n-gram is its length above a hash of its letters, so that among equally frequent n-grams the
 # shorter come first. The number of its text or language lies above both.
@@ -87,9 +88,7 @@ def fit_language_profiles(
     if document_ranks > language_ranks:
         raise ValueError("a document's profile cannot be longer than a language's")
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", "text")
-    partial = labelled.mapInArrow(
-        lambda batches: _count_by_language(batches, max_n), "lang string, gram bigint, uses bigint"
-    )
+    partial = map_batches(labelled, lambda batches: _count_by_language(batches, max_n), _COUNTS)
     counts = partial.groupBy("lang", "gram").agg(F.sum("uses").alias("uses"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "gram"))
     top = counts.withColumn("place", place).where(F.col("place") <= language_ranks)

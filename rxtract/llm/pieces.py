@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from rxtract.llm.support.arrays import bounded_slices, flat_bytes, merged_spans, mix, runs
+from rxtract.llm.support.columns import map_batches
 from rxtract.llm.support.parcels import HashShuffle, Layout, Records, bucket_count, select
 
 CHUNK_BYTES = 4 << 20
@@ -60,7 +61,7 @@ def repeated_pieces(texts: DataFrame, width: int, chunk_bytes: int = CHUNK_BYTES
                 for records in _records(batch[rows], width, chunk_bytes):
                     yield from shuffle.send(records).to_batches()
 
-    parcels = texts.sortWithinPartitions("doc", "variant").mapInArrow(post, _PIECES.schema)
+    parcels = map_batches(texts.sortWithinPartitions("doc", "variant"), post, _PIECES.schema)
     return shuffle.receive(parcels, _compare, _SCHEMA)
 
 

@@ -28,7 +28,7 @@ from rxtract.llm.support.arrays import (
     runs,
     struct_array,
 )
-from rxtract.llm.support.columns import document_key
+from rxtract.llm.support.columns import document_key, map_batches
 from rxtract.llm.support.parcels import HashShuffle, Layout, Records, bucket_count, select
 from rxtract.llm.support.words import ngram_hashes, split_words, word_hashes
 
@@ -81,7 +81,7 @@ def shared_shingle_sets(
     # Sorted, a task that is run again cuts the same chunks.
     rows = docs.select(F.col("doc_id").cast("long"), "text", *document_key())
     rows = rows.sortWithinPartitions("doc", "variant").withColumn("task", F.spark_partition_id())
-    replies = shuffle.receive(rows.mapInArrow(post, _POSTINGS.schema), _replies, _REPLIES.schema)
+    replies = shuffle.receive(map_batches(rows, post, _POSTINGS.schema), _replies, _REPLIES.schema)
     return replies.groupBy("address").applyInArrow(lambda mail: _sets(mail, percent), _SCHEMA)
 
 

@@ -33,7 +33,7 @@ from rxtract.llm.support.arrays import (
     runs,
     struct_array,
 )
-from rxtract.llm.support.columns import batched, document_key
+from rxtract.llm.support.columns import batched, document_key, map_batches
 from rxtract.llm.support.parcels import early_shuffle_cleanup
 from rxtract.relational.joins import join_lookup
 from rxtract.relational.rows import union_all
@@ -119,7 +119,7 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
                 yield from _fetch(batch[rows])
 
     listed = texts.dropDuplicates(_KEY).join(lists, _KEY)
-    return listed.mapInArrow(fetch, f"{_SPAN}, lead smallint, bytes binary")
+    return map_batches(listed, fetch, f"{_SPAN}, lead smallint, bytes binary")
 
 
 def _fetch(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

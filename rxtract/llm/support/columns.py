@@ -1,16 +1,17 @@
-"""Column expressions: functions of Arrow arrays, and the keys and folds of documents."""
+"""Running functions of Arrow arrays in bounded memory, and the keys and folds of documents."""
 
 import pickle
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtract.llm.support.arrays import bounded_slices
 
 _LAST_ID = 2**63 - 1
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3_800_000
 
 
 def batched(
@@ -22,7 +23,9 @@ def batched(
     memory whatever Spark's batch size is. It travels as a broadcast, so a worker loads the model
     behind it once and keeps its caches from task to task; callers bound that model's size.
     """
-    shared = SparkSession.active().sparkContext.broadcast(_ByValue(function))
+    spark = SparkSession.active()
+    _prefer_small_batches(spark)
+    shared = spark.sparkContext.broadcast(_ByValue(function))
 
     @F.arrow_udf(returns)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -30,11 +33,23 @@ def batched(
             arguments = batch.flatten()
             for rows in bounded_slices(arguments[0], slice_size):
                 yield shared.value(*[argument[rows] for argument in arguments])
+        pa.default_memory_pool().release_unused()
 
     # Otherwise Spark would compute the column a second time for a filter on it.
     return in_slices.asNondeterministic()(F.struct(*columns))
 
 
+def map_batches(rows: DataFrame, function: Callable[..., Iterator], schema: str) -> DataFrame:
+    """``mapInArrow`` in small batches, after which an idle worker holds on to no memory."""
+
+    def frugal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(frugal, schema)
+
+
 def document_key() -> list[Column]:
     """``doc`` and ``variant``, which are never null and identify a row's ``doc_id`` and ``text``.
 
@@ -54,6 +69,15 @@ def fold(row_id: str, folds: int) -> Column:
     return F.crc32(F.col(row_id).cast("string")) % folds
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Each task holds several copies of a batch off the heap, and Spark's default is 64 MB.
+
+    The setting is read when a plan runs, so it has to stay. A session's own value is respected.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 class _ByValue:
     """Lets a broadcast carry code along, as tasks do, for executors without this package."""
 

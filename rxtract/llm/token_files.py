@@ -21,7 +21,7 @@ end                a line feed
 import math
 import struct
 from collections.abc import Iterable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -39,7 +39,7 @@ from rxtract.llm.support.arrays import (
     list_array,
     offsets_of,
 )
-from rxtract.llm.support.columns import batched, document_key
+from rxtract.llm.support.columns import batched, document_key, map_batches
 from rxtract.llm.support.vocabulary import encode_by_word, read_tokenizer, splits_into_words
 from rxtract.llm.support.words import WordCache, valid_text
 from rxtract.relational.joins import fits_broadcast
@@ -97,13 +97,13 @@ def write_token_files(
         rank_of_id[[token for _, token, _ in ranking]] = np.arange(len(ranking))
         tasks = math.ceil(sum(uses for _, _, uses in ranking) / ids_per_task)
         order = ["doc", "variant", "serial"]
-        blocks = (
+        ordered = (
             encoded.repartitionByRange(max(tasks, spark.sparkContext.defaultParallelism), *order)
             .sortWithinPartitions(*order)
             .select("doc_id", "ids")
-            .mapInArrow(lambda rows: _blocks(rows, dtype, rank_of_id, ids_per_block), "b binary")
         )
-        writer = blocks.select(F.col("b").cast("string")).write
+        pack = partial(_blocks, dtype=dtype, rank_of_id=rank_of_id, ids_per_block=ids_per_block)
+        writer = map_batches(ordered, pack, "block binary").selectExpr("string(block)").write
         writer.option("maxRecordsPerFile", BLOCKS_PER_FILE).text(f"{folder}/tokens", "none", "\n")
     _file_index(_files(spark, folder)).write.parquet(f"{folder}/index")
 
@@ -126,7 +126,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     yield _documents(block, start, id_of_rank)
                     start += block.count
 
-    return files.mapInArrow(decode, "doc_id bigint, start bigint, ids binary")
+    return map_batches(files, decode, "doc_id bigint, start bigint, ids binary")
 
 
 def parse_blocks(content: bytes | pa.Buffer) -> Iterator[Block]:
@@ -190,8 +190,8 @@ def _ranking(encoded: DataFrame, dtype: np.dtype) -> list[tuple[int, int, int]]:
                 uses = np.bincount(flat_bytes(batch["ids"][rows])[0].view(dtype))
                 yield pa.record_batch({"id": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
-    partial = encoded.select("ids").mapInArrow(count, "id bigint, uses bigint")
-    totals = partial.groupBy("id").agg(F.sum("uses").alias("uses")).collect()
+    counts = map_batches(encoded.select("ids"), count, "id bigint, uses bigint")
+    totals = counts.groupBy("id").agg(F.sum("uses").alias("uses")).collect()
     totals.sort(key=lambda row: (-row.uses, row.id))
     return [(rank, row.id, row.uses) for rank, row in enumerate(totals)]
 
