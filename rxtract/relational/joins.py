@@ -68,7 +68,7 @@ def join_skewed(
         return rows.join(lookup, key, how)
     schema = f"`{key}` {rows.schema[key].dataType.simpleString()}, pieces int"
     hot_keys = F.broadcast(local_rows(rows.sparkSession, hot, schema))
-    pieces = F.coalesce("pieces", F.lit(1))
+    pieces = F.coalesce("pieces", F.when(F.isnull(key), dict(hot).get(None, 1)).otherwise(1))
     copies = lookup.join(hot_keys, key, "left").withColumn("piece", every_salt(pieces))
     salted = rows.join(hot_keys, key, "left").withColumn("piece", salt(row_id, pieces))
     return salted.drop("pieces").join(copies.drop("pieces"), [key, "piece"], how).drop("piece")
