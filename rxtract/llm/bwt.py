@@ -1,17 +1,18 @@
-"""The suffix array of a collection of strings, built column by column.
+"""The Burrows-Wheeler transform and suffix array of many strings, built column by column.
 
 This is the construction of Bauer, Cox and Rosone (2013), with the common prefixes of Cox, Garofalo,
-Rosone and Sciortino (2016). Round ``j`` inserts the suffix of length ``j`` of every string into the
-collection's Burrows-Wheeler transform: one new symbol per string, at the row that last-to-first
-mapping gives. The transform and the common prefixes live in files; a round reads the previous
-generation and writes the next, both from front to back.
+Rosone and Sciortino (2016). Going from right to left, each round inserts one symbol of every string
+into the collection's transform. Last-to-first mapping then gives the order of the longer suffixes,
+and minima over the old common prefixes give the new ones.
 
-Each string ends with a terminator of its own, so no common prefix runs past the end of a string.
-The work grows with the square of the strings' length, which suits many short strings.
+The strings are laid on a common grid, and suffixes are ordered by their column before their bytes
+(as in Durbin, 2014). A round therefore adds one segment to the transform and rewrites no other: the
+work is linear, memory holds one column, and the file is written and read strictly in sequence.
 """
 
 import uuid
-from typing import NamedTuple
+from collections.abc import Iterator
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import numpy as np
@@ -20,128 +21,79 @@ from pyarrow import fs
 _TERMINATOR = 0
 
 
-class SuffixArray(NamedTuple):
-    """All non-empty suffixes in order.
+class Segment(NamedTuple):
+    """The part of the suffix array whose suffixes start in one column.
 
-    ``starts`` are positions in the flat data, and ``common[i]`` is the length of the common prefix
-    of suffixes ``i - 1`` and ``i``. Equal suffixes are in the order of their strings.
+    ``strings`` lists them in order. ``common[i]`` is the length of the common prefix of the
+    suffixes ``i - 1`` and ``i``, which never runs past the end of a string.
     """
 
-    starts: np.ndarray
+    column: int
+    strings: np.ndarray
     common: np.ndarray
 
 
-def suffix_array(data: np.ndarray, offsets: np.ndarray, folder: str) -> SuffixArray:
-    """Sort the suffixes of the byte strings ``data[offsets[i]:offsets[i + 1]]``.
-
-    The generations are written to ``folder``, a path or a URI, and none is left there.
-    """
-    codes = np.cumsum(np.bincount(data, minlength=256) > 0)
-    symbols = codes.astype(np.min_scalar_type(codes[-1]))[data]
-    bwt, common = collection_bwt(symbols, offsets, folder)
-    strings = len(offsets) - 1
-    return SuffixArray(_suffix_starts(bwt, offsets[1:])[strings:], common[strings:])
-
-
-def collection_bwt(
-    symbols: np.ndarray, offsets: np.ndarray, folder: str
-) -> tuple[np.ndarray, np.ndarray]:
-    """The transform and the common prefixes of strings of positive symbols, terminators first."""
-    lengths, ends = np.diff(offsets), offsets[1:]
-    padded = np.append(symbols, symbols.dtype.type(_TERMINATOR))
-    longest = int(lengths.max(initial=0))
-
-    def column(strings: np.ndarray, depth: int) -> np.ndarray:
-        """The symbol before each string's suffix of this length."""
-        return padded[np.where(lengths[strings] > depth, ends[strings] - depth - 1, -1)]
-
-    strings = rows = np.arange(len(lengths))
-    files = _Generations(folder)
-    files.write(column(strings, 0), np.zeros(len(lengths), np.min_scalar_type(longest)))
-    for depth in range(1, longest + 1):
-        unfinished = lengths[strings] >= depth
-        strings, rows = strings[unfinished], rows[unfinished]
-        bwt, common = files.consume()
-        order, ranks, above, below = _extend(bwt, common, rows)
-        # The ranks count the terminators of finished strings only.
-        strings, rows = strings[order], ranks + len(strings)
-
-        old = np.ones(len(bwt) + len(rows), bool)
-        old[rows] = False
-        bwt, common = _spread(bwt, old), _spread(common, old)
-        bwt[rows] = column(strings, depth)
-        common[rows + 1], common[rows] = below, above
-        files.write(bwt[:-1], common[:-1])
-    return files.consume()
-
-
-def _extend(bwt: np.ndarray, common: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Put the preceding symbol before the suffixes in these ascending rows.
-
-    Returns the order of the longer suffixes and, in that order, their last-to-first ranks and their
-    common prefixes with the suffixes above and below. Those neighbours stem from the nearest rows
-    with the same symbol, and share one symbol more than the least that the rows in between share.
-    """
-    by_symbol = np.argsort(bwt, kind="stable")
-    chosen = np.zeros(len(bwt), bool)
-    chosen[rows] = True
-    order, ranks = np.argsort(bwt[rows], kind="stable"), np.flatnonzero(chosen.take(by_symbol))
-    rank = np.empty_like(ranks)
-    rank[order] = ranks
-
-    padded, shared = np.append(common, common[:1]), []
-    for step in (-1, 1):
-        near = by_symbol.take(rank + step, mode="clip")
-        alike = (near != rows) & (bwt[near] == bwt[rows])
-        top, bottom = np.minimum(near, rows)[alike], np.maximum(near, rows)[alike]
-        lengths = np.zeros(len(rows), common.dtype)
-        lengths[alike] = _range_minima(padded, top + 1, bottom + 1) + 1
-        shared.append(lengths[order])
-    return order, ranks, *shared
-
-
-def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    # ``reduceat`` also reduces the gaps between the ranges; taken backwards, those are empty.
-    bounds = np.column_stack([starts, ends])[::-1].ravel()
-    return np.minimum.reduceat(values, bounds)[::2][::-1]
-
-
-def _spread(values: np.ndarray, old: np.ndarray) -> np.ndarray:
-    """The values in the rows marked old, with one spare row at the end."""
-    spread = np.empty(len(old) + 1, values.dtype)
-    spread[:-1][old] = values
-    return spread
-
-
-def _suffix_starts(bwt: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Walk all strings backwards from their terminators, noting the position of each row."""
-    last_to_first, starts = np.empty((2, len(bwt)), np.int64)
-    last_to_first[np.argsort(bwt, kind="stable")] = np.arange(len(bwt))
-    rows, positions = np.arange(len(ends)), ends
-    while len(rows):
-        starts[rows] = positions
-        longer = bwt[rows] != _TERMINATOR
-        rows, positions = last_to_first[rows[longer]], positions[longer] - 1
-    return starts
-
-
-class _Generations:
-    """Files that are each written once and read once. Their names are new for every attempt."""
-
-    def __init__(self, folder: str):
-        uri = quote(folder if ":/" in folder else f"file://{folder}", safe=":/@")
-        self._files, self._folder = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        self._files.create_dir(self._folder)
-
-    def write(self, *arrays: np.ndarray) -> None:
-        self._path = f"{self._folder}/{uuid.uuid4().hex}"
-        self._layout = [(array.nbytes, array.dtype) for array in arrays]
-        with self._files.open_output_stream(self._path, compression=None) as file:
-            for array in arrays:
-                file.write(array.data)
-
-    def consume(self) -> tuple[np.ndarray, ...]:
-        with self._files.open_input_stream(self._path, compression=None) as file:
-            arrays = tuple(np.frombuffer(file.read(size), dtype) for size, dtype in self._layout)
-        self._files.delete_file(self._path)
-        return arrays
+class Collection:
+    """Non-empty strings ``data[offsets[i]:offsets[i + 1]]``, starting in columns ``firsts``."""
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, firsts: np.ndarray):
+        codes = np.cumsum(np.bincount(data, minlength=256) > 0)
+        self._symbols = codes.astype(np.min_scalar_type(codes[-1]))[data]
+        self._firsts, self._ends = firsts, firsts + np.diff(offsets)
+        self._origins = offsets[:-1] - firsts
+        self._columns = range(self._ends.max() - 1, firsts.min() - 1, -1)
+        self._length_type = np.min_scalar_type(len(self._columns))
+
+    def write_transform(self, file: BinaryIO) -> None:
+        """Write each round's inserted symbols, and the common prefixes that result."""
+        strings, common = np.zeros(0, np.intp), np.zeros(0, self._length_type)
+        for column in self._columns:
+            strings = self._with_empty_suffixes(strings, column)
+            bwt = self._symbols.take(self._origins[strings] + column, mode="clip")
+            bwt[self._firsts[strings] > column] = _TERMINATOR
+            rows = _last_to_first(bwt)
+            strings, common = strings[rows], _longer_prefixes(bwt, common, rows)
+            file.write(bwt.tobytes() + common.tobytes())
+
+    def read_suffix_array(self, file: BinaryIO) -> Iterator[Segment]:
+        """Follow the written transform to tell which string each row belongs to."""
+        strings = np.zeros(0, np.intp)
+        for column in self._columns:
+            strings = self._with_empty_suffixes(strings, column)
+            strings = strings[_last_to_first(_read(file, len(strings), self._symbols.dtype))]
+            yield Segment(column, strings, _read(file, len(strings), self._length_type))
+
+    def _with_empty_suffixes(self, strings: np.ndarray, column: int) -> np.ndarray:
+        """Strings whose last symbol lies in this column join in, before all others."""
+        return np.concatenate([np.flatnonzero(self._ends == column + 1), strings])
+
+
+def suffix_array(collection: Collection, folder: str) -> Iterator[Segment]:
+    """The segments from right to left, by way of a passing file in ``folder``, a path or a URI."""
+    uri = quote(folder if ":/" in folder else f"file://{folder}", safe=":/@")
+    files, folder = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    files.create_dir(folder)
+    path = f"{folder}/{uuid.uuid4().hex}"
+    with files.open_output_stream(path) as file:
+        collection.write_transform(file)
+    with files.open_input_stream(path) as file:
+        yield from collection.read_suffix_array(file)
+    files.delete_file(path)
+
+
+def _last_to_first(bwt: np.ndarray) -> np.ndarray:
+    """The rows in the order that their suffixes have with their symbols put before them."""
+    return np.argsort(bwt, kind="stable")[np.count_nonzero(bwt == _TERMINATOR) :]
+
+
+def _longer_prefixes(bwt: np.ndarray, common: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Neighbours with one symbol share it, and the least that the rows between them shared."""
+    padded = np.zeros(len(bwt) + 1, common.dtype)
+    padded[len(bwt) - len(common) : -1] = common
+    longer, symbols = np.zeros(len(rows), common.dtype), bwt[rows]
+    longer[1:] = (np.minimum.reduceat(padded, rows + 1)[:-1] + 1) * (symbols[1:] == symbols[:-1])
+    return longer
+
+
+def _read(file: BinaryIO, count: int, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(file.read(count * dtype.itemsize), dtype, count)

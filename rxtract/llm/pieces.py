@@ -6,8 +6,8 @@ that width with the lowest hash, the leftmost in a tie (minimum substring partit
 windows. Every window belongs to exactly one piece, so each anchor's pieces can be indexed on their
 own.
 
-Pieces are compared by hashes first, so that bytes are shuffled only for pieces that need an
-index.
+Most anchors occur once, and their pieces can hold no repeat. To find those that do not, only hashes
+and positions are shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,7 +17,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from rxtract.llm.support.arrays import bounded_slices, flat_bytes, merged_spans, mix, runs
+from rxtract.llm.support.arrays import (
+    bounded_slices,
+    earlier_equals,
+    flat_bytes,
+    merged_spans,
+    mix,
+    ranges,
+    runs,
+)
 from rxtract.llm.support.columns import map_batches
 from rxtract.llm.support.parcels import HashShuffle, Layout, Records, bucket_count, select
 
@@ -25,15 +33,18 @@ CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
 COPY = -1
 
+_INDEXED_COPIES = 64
+_INDEXED_COPIES_PER_CHUNK = 3
 _WINDOWS_AT_ONCE = 1 << 16
 _PIECES = Layout(
-    anchor=np.uint64,
+    route=np.uint64,
     content=np.uint64,
     doc=np.int64,
     variant=np.int64,
     start=np.int32,
     size=np.int32,
     lead=np.int16,
+    shared=np.bool_,
 )
 _PLACE = ["doc", "variant", "start"]
 _SCHEMA = "doc bigint, variant bigint, start int, size int, lead smallint"
@@ -44,16 +55,14 @@ def anchor_width(width: int) -> int:
     return 1 << max(width // 3, 1).bit_length() - 1
 
 
-def repeated_pieces(texts: DataFrame, width: int, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The pieces of ``texts(doc, variant, text)`` that can hold a window found elsewhere too.
+def candidate_pieces(texts: DataFrame, width: int, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """The pieces of ``texts(doc, variant, text)`` whose anchor occurs more than once.
 
-    Each has its ``doc``, ``variant``, ``start`` and ``size``. Of identical pieces only the first
-    needs indexing, and only if a different piece has its anchor; its ``lead`` is the number of
-    bytes before the anchor. The later ones have the lead ``COPY``, and may be merged with their
-    neighbours. Pieces count as identical if the 64-bit hashes of their anchors and of their bytes
-    both agree.
+    Each has its ``doc``, ``variant``, ``start`` and ``size``, and its ``lead``, the number of bytes
+    before the anchor. Of a piece that is repeated very often, only the earliest copies need an
+    index. The others, known by two 64-bit hashes, have the lead ``COPY`` and may be merged.
     """
-    shuffle = HashShuffle(_PIECES, "anchor", bucket_count(texts, BUCKET_BYTES))
+    shuffle = HashShuffle(_PIECES, "route", bucket_count(texts, BUCKET_BYTES))
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,11 +71,15 @@ def repeated_pieces(texts: DataFrame, width: int, chunk_bytes: int = CHUNK_BYTES
                     yield from shuffle.send(records).to_batches()
 
     parcels = map_batches(texts.sortWithinPartitions("doc", "variant"), post, _PIECES.schema)
-    return shuffle.receive(parcels, _compare, _SCHEMA)
+    return shuffle.receive(parcels, _candidates, _SCHEMA)
 
 
 def _records(chunk: pa.RecordBatch, width: int, chunk_bytes: int) -> Iterator[Records]:
-    """Each distinct piece of ordered texts once, so no passage is a hot key, and the copies."""
+    """The pieces of ordered texts, routed so that no anchor and no passage is a hot key.
+
+    Only the first piece with an anchor travels by that anchor. Further ones are known to be shared
+    already and travel by their content, of which a chunk sends just a few copies.
+    """
     chunk = chunk.take(runs(chunk["doc"].to_numpy(), chunk["variant"].to_numpy())[0])
     data, offsets = flat_bytes(chunk["text"])
 
@@ -78,16 +91,23 @@ def _records(chunk: pa.RecordBatch, width: int, chunk_bytes: int) -> Iterator[Re
     windows = len(data) - width + 1
     for first in range(0, windows, chunk_bytes):
         starts, ends, anchors = _cut(data, offsets, width, first, min(first + chunk_bytes, windows))
-        content, new = np.unique(_hashes(data, starts, ends), return_index=True)
-        anchor = _hashes(data, anchors[new], anchors[new] + anchor_width(width))
-        lead = anchors[new] - starts[new]
-        yield {"anchor": anchor, "content": content, "lead": lead, **placed(starts[new], ends[new])}
+        content = _hashes(data, starts, ends)
+        anchor = _hashes(data, anchors, anchors + anchor_width(width))
+        (before, uses), identity = earlier_equals(anchor), mix(anchor) + content
+        pieces = placed(starts, ends) | {
+            "route": np.where(before == 0, anchor, identity),
+            "content": content,
+            "lead": anchors - starts,
+            "shared": uses > 1,
+        }
+        surplus = earlier_equals(identity)[0] >= _INDEXED_COPIES_PER_CHUNK
+        yield select(pieces, ~surplus)
 
         # Shortened by a byte, pieces at the end of one text and the start of the next do not touch.
-        starts, ends = merged_spans(np.delete(starts, new), np.delete(ends, new) - 1)
+        starts, ends = merged_spans(starts[surplus], ends[surplus] - 1)
         copies = placed(starts, ends + 1)
         anywhere, lead = mix(copies["variant"] + copies["start"]), np.full(len(starts), COPY)
-        yield {"anchor": anywhere, "content": anywhere, "lead": lead, **copies}
+        yield copies | {"route": anywhere, "content": anywhere, "lead": lead, "shared": lead < 0}
 
 
 def _cut(
@@ -129,20 +149,15 @@ def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(starts))
 
 
-def _compare(parcels: pa.Table) -> pa.Table:
-    """Of one bucket's pieces, the copies and those that share their anchor with a different one."""
+def _candidates(parcels: pa.Table) -> pa.Table:
+    """The pieces of one bucket that are shared, with the surplus copies marked."""
     pieces = _PIECES.unpack(parcels)
-    order = np.argsort(pieces["anchor"])
-    _, uses = runs(pieces["anchor"][order])
-    pieces = select(pieces, order[(np.repeat(uses, uses) > 1) | (pieces["lead"][order] == COPY)])
-    keys = ["anchor", "content", *_PLACE]
+    order = np.argsort(pieces["route"])
+    _, uses = runs(pieces["route"][order])
+    pieces = select(pieces, order[(np.repeat(uses, uses) > 1) | pieces["shared"][order]])
+    keys = ["route", "content", *_PLACE, "size"]
     pieces = select(pieces, np.lexsort([pieces[key] for key in reversed(keys)]))
-    pieces = select(pieces, runs(*[pieces[key] for key in keys], pieces["size"])[0])
-
-    distinct, _ = runs(pieces["anchor"], pieces["content"])
-    _, rivals = runs(pieces["anchor"][distinct])
-    lead = np.full_like(pieces["lead"], COPY)
-    lead[distinct] = pieces["lead"][distinct]
-    reported = lead == COPY
-    reported[distinct[np.repeat(rivals, rivals) > 1]] = True
-    return pa.table(pieces | {"lead": lead}).select([*_PLACE, "size", "lead"]).filter(reported)
+    pieces = select(pieces, runs(*[pieces[key] for key in keys])[0])
+    first, copies = runs(pieces["route"], pieces["content"])
+    pieces["lead"][ranges(0 * first, copies) >= _INDEXED_COPIES] = COPY
+    return pa.table(pieces).select([*_PLACE, "size", "lead"])

@@ -1,13 +1,14 @@
 """Removing every repeated passage from a corpus, by suffix arrays.
 
 The corpus is cut into short pieces, such that equal windows lie in pieces with the same anchor
-(:mod:`rxtract.llm.pieces`). Anchors are dealt to collections of bounded size, and each collection
-gets a suffix array with common prefixes, built column by column (:mod:`rxtract.llm.bwt`). Suffixes
-with a whole window in common are neighbours there, and all but the earliest are repeats.
-
-Two steps keep any passage from crowding a collection. Identical pieces enter it once, since each
-window of a later copy is a repeat. An anchor with too many different pieces is widened until they
-fall into small groups; no window is left out by either.
+(:mod:`rxtract.llm.pieces`). Anchors are dealt to collections of bounded size. With its pieces lined
+up at their anchors, each collection gets a suffix array with common prefixes, built column by
+column (:mod:`rxtract.llm.bwt`). Suffixes with a whole window in common are neighbours there, and
+all but the earliest are repeats.
+
+Two steps keep a hot passage from crowding a collection, and neither leaves out a window. Of very
+many identical pieces only the earliest enter it, since each window of a later copy is a repeat. An
+anchor with too many different pieces is widened until they fall into small groups.
 """
 
 import math
@@ -18,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rxtract.llm.bwt import suffix_array
-from rxtract.llm.pieces import CHUNK_BYTES, COPY, anchor_width, repeated_pieces
+from rxtract.llm.bwt import Collection, suffix_array
+from rxtract.llm.pieces import CHUNK_BYTES, COPY, anchor_width, candidate_pieces
 from rxtract.llm.support.arrays import (
     binary_array,
     bounded_slices,
@@ -30,7 +31,6 @@ from rxtract.llm.support.arrays import (
     offsets_of,
     owners_of,
     ranges,
-    runs,
     struct_array,
 )
 from rxtract.llm.support.columns import batched, document_key, map_batches
@@ -39,7 +39,7 @@ from rxtract.relational.joins import join_lookup
 from rxtract.relational.rows import union_all
 from rxtract.sources.storage import Scratch, materialize
 
-COLLECTION_PIECES = 2_048
+COLLECTION_PIECES = 8_192
 MAX_WIDTH = 10_000
 
 _KEY = ["doc", "variant"]
@@ -74,9 +74,8 @@ def remove_repeats(
     if not 1 < width <= MAX_WIDTH:
         raise ValueError(f"width must be from 2 to {MAX_WIDTH}")
     spark, texts = docs.sparkSession, docs.select(*document_key(), "text")
-    with Scratch(spark) as scratch:
-        with early_shuffle_cleanup(spark):
-            found = scratch.save(_with_bytes(repeated_pieces(texts, width, chunk_bytes), texts))
+    with Scratch(spark, compression="zstd") as scratch, early_shuffle_cleanup(spark):
+        found = scratch.save(_with_bytes(candidate_pieces(texts, width, chunk_bytes), texts))
         is_copy = F.col("lead") == COPY
         pieces, copies = _in_small_groups(found.where(~is_copy), width, collection_pieces, scratch)
         indexed = _indexed_repeats(pieces, width, collection_pieces, scratch)
@@ -192,7 +191,7 @@ def _bytes(offset: Column, size: Column) -> Column:
 def _indexed_repeats(pieces: DataFrame, width: int, size: int, scratch: Scratch) -> DataFrame:
     collections, folder = pieces.count() // size + 1, scratch.folder().absolute()
     number = F.pmod("group", collections).cast("int")
-    dealt = pieces.select(*_PLACE, "bytes", number.alias("number"))
+    dealt = pieces.select(*_PLACE, "lead", "bytes", number.alias("number"))
     # A collection is few bytes but much work, so tasks are sized by collections, not by bytes.
     cores = pieces.sparkSession.sparkContext.defaultParallelism
     tasks = dealt.repartitionById(max(collections // _COLLECTIONS_PER_TASK, cores), "number")
@@ -201,23 +200,23 @@ def _indexed_repeats(pieces: DataFrame, width: int, size: int, scratch: Scratch)
 
 
 def _repeats(pieces: pa.Table, width: int, folder: str) -> pa.Table:
-    """The spans covered by windows that equal an earlier window of this collection."""
-    pieces = pieces.sort_by([(name, "ascending") for name in _PLACE]).combine_chunks()
-    data, offsets = flat_bytes(pieces["bytes"].chunk(0))
-    starts, common = suffix_array(data, offsets, folder)
-
-    same = common >= width
-    repeated = np.flatnonzero(same | np.append(same[1:], False))
-    first = np.flatnonzero(~same[repeated])
-    piece = np.searchsorted(offsets, starts[repeated], "right") - 1
-    texts, counts = runs(pieces["doc"].to_numpy(), pieces["variant"].to_numpy())
-    # Each text gets 32 bits of room in one sequence of positions, which is in corpus order.
-    origins = np.arange(len(texts)) << 32
-    shift = np.repeat(origins, counts) + pieces["start"].to_numpy() - offsets[:-1]
-    position = starts[repeated] + shift[piece]
-    earliest = np.repeat(np.minimum.reduceat(position, first), np.diff(first, append=len(position)))
-    later = position[position > earliest]
-    return pa.table(_spans(pieces.take(texts), origins, *merged_spans(later, later + width)))
+    """Of each piece in a collection, the span of the windows that equal an earlier window."""
+    doc, variant, start, lead = (pieces[name].to_numpy() for name in (*_PLACE, "lead"))
+    anchor = start + lead
+    turn = np.argsort(np.lexsort([anchor, variant, doc]))
+    collection = Collection(*flat_bytes(pieces["bytes"].combine_chunks()), start - anchor)
+
+    # A piece's windows all overlap in its anchor, so its repeats make up one span.
+    leftmost, rightmost = np.full((2, len(pieces)), -width)
+    for column, strings, common in suffix_array(collection, folder):
+        first = np.flatnonzero(common < width)
+        if len(first) < len(strings):
+            earliest = np.minimum.reduceat(turn[strings], first)
+            later = turn[strings] > np.repeat(earliest, np.diff(first, append=len(strings)))
+            repeats = strings[later]
+            leftmost[repeats], rightmost[repeats] = column, np.maximum(rightmost[repeats], column)
+    span = {"start": anchor + leftmost, "size": rightmost - leftmost + width}
+    return pa.table({"doc": doc, "variant": variant, **span}).filter(rightmost > -width)
 
 
 def _spans(

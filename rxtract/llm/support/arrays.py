@@ -35,6 +35,15 @@ def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(changes))
 
 
+def earlier_equals(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each key, how many equal ones come before it, and how many there are in all."""
+    order = np.argsort(keys, kind="stable")
+    starts, lengths = runs(keys[order])
+    before, total = np.empty((2, len(keys)), np.int64)
+    before[order], total[order] = ranges(0 * starts, lengths), np.repeat(lengths, lengths)
+    return before, total
+
+
 def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans, as ordered spans that neither overlap nor touch."""
     if not len(starts):

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from rxtract.llm import jobs
-from rxtract.llm.bwt import suffix_array
+from rxtract.llm.bwt import Collection, suffix_array
 from rxtract.llm.suffix_dedup import remove_repeats, without_repeats
 from rxtract.llm.support.arrays import offsets_of
 from tests.llm.support import ODD_TEXTS, documents, prose
@@ -42,6 +42,7 @@ def awkward_rows():
         *["".join(draw.choices(["ab", "é", "abab"], [9, 1, 30], k=90)) for _ in range(12)],
         *[book, book[50_000:50_099], book[60_000:60_100], book[65_400:65_700] + book[:150]],
         *[passage[:60], passage[60:120], "漢" * 80, "ha " * 70 + "ho " * 70 + "ha " * 40],
+        *[passage[:130]] * 150,
         *ODD_TEXTS * 2,
     ]
     draw.shuffle(texts)
@@ -88,18 +89,18 @@ def test_the_job_digests_what_remains(spark, small_data):
 @pytest.mark.parametrize("letters", [1, 2, 5, 256])
 def test_the_column_wise_construction_sorts_all_suffixes(letters, tmp_path):
     draw = random.Random(letters)
-    strings = [bytes(draw.choices(range(letters), k=draw.randrange(25))) for _ in range(30)]
-    strings += [b"", bytes(range(letters)) * 2, bytes(300), strings[0]]
-    offsets = offsets_of([len(string) for string in strings])
-    suffixes = sorted(
-        (string[i:], offset + i)
-        for string, offset in zip(strings, offsets)
-        for i in range(len(string))
-    )
+    strings = [bytes(draw.choices(range(letters), k=draw.randrange(1, 25))) for _ in range(40)]
+    strings += [bytes(range(letters)) * 2, bytes(300), bytes(300), b"far to the left"]
+    firsts = np.array([*(draw.randrange(-4, 1) for _ in range(40)), 0, 0, 0, -40])
+    data, offsets = np.frombuffer(b"".join(strings), np.uint8), offsets_of([*map(len, strings)])
     folder = tmp_path / "it's here"
-    data = np.frombuffer(b"".join(strings), np.uint8)
-    starts, common = suffix_array(data, offsets, f"file:{folder}" if letters % 2 else str(folder))
-    assert not list(folder.iterdir())
-    assert starts.tolist() == [start for _, start in suffixes]
-    shared = [len(os.path.commonprefix([a[0], b[0]])) for a, b in pairwise(suffixes)]
-    assert common.tolist() == [0, *shared]
+    location = f"file:{folder}" if letters % 2 else str(folder)
+
+    seen = set()
+    for column, listed, common in suffix_array(Collection(data, offsets, firsts), location):
+        suffixes = [strings[i][column - firsts[i] :] for i in listed]
+        assert suffixes == sorted(suffixes)
+        shared = [len(os.path.commonprefix(pair)) for pair in pairwise([b"", *suffixes])]
+        assert common.tolist() == shared
+        seen |= {offsets[i] + column - firsts[i] for i in listed}
+    assert seen == set(range(len(data))) and not list(folder.iterdir())
