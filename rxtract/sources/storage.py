@@ -55,8 +55,8 @@ class StoragePath:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def file_count(self) -> int:
-        """The number of files at any depth below the folder."""
-        return self._files.getContentSummary(self._path).getFileCount()
+        """The number of files at any depth below the folder, without marks like ``_SUCCESS``."""
+        return self._files.getContentSummary(self._path).getFileCount() - len(self.children("_*"))
 
     def size(self) -> int:
         """The bytes of the file, or of all files below the folder."""

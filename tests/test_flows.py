@@ -3,14 +3,16 @@
 import json
 import uuid
 from pathlib import Path
+from statistics import fmean
 from urllib.parse import urlparse
 
 import pytest
 
 from rxtract.plans import evaluation, flows, loading
+from rxtract.plans.sql import statements
 from rxtract.tracking.tracker import Tracker
 from tests.awkward import HEADER
-from tests.support import crashing, write_tables
+from tests.support import crashing, precision_and_recall, sql_result, words_of, write_tables
 
 
 def line(sentence, *names):
@@ -54,6 +56,18 @@ def test_from_imported_files_to_logged_scores(spark, project, workspace, tmp_pat
     assert len(list(calls.iterdir())) == 3
 
 
+def test_logged_scores_equal_plain_python(spark, small_data, workspace):
+    job = flows.evaluate_on_imported_baseline
+    result = job(spark, small_data, namespace=workspace.namespace)
+    known = set(sql_result(statements()["fit_lexicon"], small_data)["token"].to_pylist())
+    scores = [
+        precision_and_recall(known.intersection(words_of(sentence)), truth)
+        for _, sentence, truth, _ in workspace.read("baseline_eval_results").collect()
+    ]
+    logged = result.where("run_name = 'lexicon'").first()
+    assert logged[2:5] == pytest.approx((len(scores), *map(fmean, zip(*scores))))
+
+
 def test_without_imported_rows_there_are_no_scores(spark, empty_data):
     assert sorted(flows.evaluate_on_imported_baseline(spark, empty_data).collect()) == [
         ("baseline", None, 0, None, None, None, None),
