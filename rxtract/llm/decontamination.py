@@ -29,7 +29,7 @@ def benchmark_matches(
     benchmark: DataFrame,
     *,
     edit_rate: float = 0.1,
-    target_recall: float = 0.95,
+    target_recall: float = 0.98,
     block_bytes: int = BLOCK_BYTES,
 ) -> Column:
     """The ``item_id`` and ``distance`` of each item of ``benchmark(item_id, text)`` in the text.
@@ -41,7 +41,8 @@ def benchmark_matches(
 
     A null or blank text matches nothing. Neither does an item that is null or shorter than 16
     bytes, which ordinary prose would contain by chance. Repeated items count once, items with equal
-    texts all match, and a null ``item_id`` is reported as such. The list is sorted.
+    texts all match, and a null ``item_id`` is reported as such. The list is sorted. An empty
+    benchmark matches nothing, and its other columns are ignored. Rows are judged independently.
     """
     found = [
         batched(
