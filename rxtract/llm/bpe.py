@@ -44,7 +44,8 @@ class BytePairCodec:
 
     Ids and decoded texts equal those of the ``tokenizers`` library without added special tokens,
     truncation or padding. Other kinds of tokenizer raise ``ValueError``. Rows are independent, so
-    repeated rows repeat their result and other columns play no part.
+    repeated rows repeat their result, an empty table stays empty, and other columns play no part.
+    Of equal pairs in a word, the leftmost merges first.
     """
 
     def __init__(self, path: str | None = None):

@@ -84,6 +84,7 @@ def fit_language_profiles(
     Rows without a language or a letter teach nothing, repeated rows count each time, and other
     columns are ignored. Tasks add up their counts before the shuffle, which is keyed by n-gram, so
     a dominant language is no hot key. Over ``MAX_LANGUAGES`` languages raise ``ValueError``.
+    An empty table gives profiles of no language.
     """
     if document_ranks > language_ranks:
         raise ValueError("a document's profile cannot be longer than a language's")

@@ -100,7 +100,7 @@ def fit_quality_model(
     The model is fitted on a uniform sample of at most ``max_documents`` labelled documents and
     ``max_bytes`` of text; small samples get more than ``epochs`` passes. Null ids and labels are
     ignored, of conflicting labels 1 wins, and repeated rows count once. Other columns are ignored.
-    Without any label every text scores 0.5.
+    Without any label, as with empty tables, every text scores 0.5.
     """
     texts, targets = labelled_sample(docs, labels, max_documents, max_bytes)
     learner, examples = Ftrl(1 << hash_bits), []

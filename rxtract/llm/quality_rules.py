@@ -79,6 +79,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts of under 50 words, null and empty ones included, and texts in which
     over half the words are repeated. Repeated rows and null ids stay; other columns are ignored.
+    An empty table gives an empty result.
     """
     counted = docs.select("doc_id", computed_once(text_statistics("text")).alias("statistics"))
     words, repeated = F.col("n_words"), F.col("n_repeat_words")

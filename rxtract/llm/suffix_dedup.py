@@ -69,7 +69,7 @@ def remove_repeats(
     ``removed``   The maximal removed spans as ``start`` and exclusive ``end``, in order.
 
     Rows that repeat both id and text are one document and get the same result. Different texts
-    under one id are ordered by a hash, and a null id comes last.
+    under one id are ordered by a hash, and a null id comes last. An empty table stays empty.
     """
     if not 1 < width <= MAX_WIDTH:
         raise ValueError(f"width must be from 2 to {MAX_WIDTH}")

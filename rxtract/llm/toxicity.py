@@ -113,7 +113,8 @@ def fit_toxicity_model(
 
     The model is fitted on a uniform sample of at most ``max_documents`` labelled documents and
     ``max_bytes`` of text. Null ids and labels are ignored, of conflicting labels 1 wins, repeated
-    rows count once, and other columns are ignored. Without a toxic word, every text scores near 0.
+    rows count once, and other columns are ignored. Without a toxic text that has a word, as with
+    empty tables, every text scores near 0.
     """
     texts, targets = labelled_sample(docs, labels, max_documents, max_bytes)
     return fit_on_texts(texts, targets == 1, landmarks, np.random.default_rng(seed))

@@ -71,6 +71,7 @@ def fit_template_tree(
     A literal branch needs ``min_pages`` pages and a difference of ``min_z`` standard errors.
     Segments beyond ``max_depth`` merge into ``**``. ``smoothing`` is the number of labels that the
     next wider share is worth. Repeated rows count each time, and other columns are ignored.
+    Without labels, as with an empty table, every share is 0 and the tree blocks nothing.
     """
     counts = {"pages": F.count("*"), "labelled": F.count("bad"), "bad": F.count_if("bad")}
     sums = [F.sum(name).alias(name) for name in counts]
