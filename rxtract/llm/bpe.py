@@ -32,8 +32,8 @@ from rxtract.llm.support.vocabulary import (
 )
 from rxtract.llm.support.words import WordCache
 
-_SLICE_BYTES = 4 << 20
-_SLICE_IDS = 1 << 20
+_SLICE_BYTES = 2 << 20
+_SLICE_IDS = 1 << 17
 
 # Printable Latin characters, which are composed already and alike in all versions of Unicode.
 _LATIN_WORD = r"^[!-~\x{A1}-\x{17F}]+$"
