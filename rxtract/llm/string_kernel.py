@@ -22,8 +22,10 @@ DECAY = 0.6
 SLOT_BITS = 22
 
 _SLICE_BYTES = 1 << 13
+_KERNEL_SLICE_BYTES = 1 << 9
 _GAP_BITS = 2
 _NEWTON_STEPS = 50
+_NEWTON_BLOCKS = 8
 # For each kind of subsequence, how far its letters lie from its first.
 _SHAPES = [(0, *rest) for n in ORDERS for rest in combinations(range(1, n + MAX_SKIPPED), n - 1)]
 
@@ -65,7 +67,7 @@ def kernel(words: pa.Array, landmarks: pa.Array) -> np.ndarray:
     marks = subsequences(landmarks)
     marks = Subsequences(*[values[np.argsort(marks.slot, kind="stable")] for values in marks])
     matrix = np.zeros((len(words), len(landmarks)))
-    for rows in bounded_slices(words, _SLICE_BYTES):
+    for rows in bounded_slices(words, _KERNEL_SLICE_BYTES):
         word, slot, value = subsequences(words[rows])
         low = np.searchsorted(marks.slot, slot)
         counts = np.searchsorted(marks.slot, slot, "right") - low
@@ -91,17 +93,21 @@ class KernelSvm:
         """Minimise the squared hinge loss over the words' Nystrom features, by Newton's method."""
         spectrum, axes = np.linalg.eigh(kernel(landmarks, landmarks))
         whitening = axes[:, spectrum > 1e-6] / np.sqrt(spectrum[spectrum > 1e-6])
-        features = np.c_[kernel(words, landmarks) @ whitening, np.ones(len(words))] * signs[:, None]
+        features = np.ones((len(words), whitening.shape[1] + 1))
+        for rows in bounded_slices(words, _SLICE_BYTES):
+            features[rows, :-1] = kernel(words[rows], landmarks) @ whitening
+        features *= signs[:, None]
 
         def loss(weights: np.ndarray) -> float:
             return weights @ weights + costs @ np.maximum(1 - features @ weights, 0) ** 2
 
         weights = np.zeros(features.shape[1])
         for _ in range(_NEWTON_STEPS):
-            inside = features @ weights < 1
-            weighted = features[inside].T * costs[inside]
-            curvature = np.eye(len(weights)) + weighted @ features[inside]
-            step = np.linalg.solve(curvature, weighted.sum(axis=1)) - weights
+            curvature, pull = np.eye(len(weights)), np.zeros(len(weights))
+            for some in np.array_split(np.flatnonzero(features @ weights < 1), _NEWTON_BLOCKS):
+                curvature += features[some].T * costs[some] @ features[some]
+                pull += costs[some] @ features[some]
+            step = np.linalg.solve(curvature, pull) - weights
             if np.abs(step).max() < 1e-6:
                 break
             weights = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
@@ -119,4 +125,6 @@ class KernelSvm:
     def _slot_weights(self) -> np.ndarray:
         """The weighted sum of the landmarks' feature vectors."""
         word, slot, value = subsequences(self.landmarks)
-        return np.bincount(slot, self.coefficients[word] * value, 1 << SLOT_BITS).astype(np.float32)
+        weights = np.zeros(1 << SLOT_BITS, np.float32)
+        np.add.at(weights, slot, self.coefficients[word] * value)
+        return weights

@@ -33,7 +33,7 @@ def batched(
             arguments = batch.flatten()
             for rows in bounded_slices(arguments[0], slice_size):
                 yield shared.value(*[argument[rows] for argument in arguments])
-        _release_memory()
+        release_memory()
 
     # Otherwise Spark would compute the column a second time for a filter on it.
     return in_slices.asNondeterministic()(F.struct(*columns))
@@ -44,12 +44,18 @@ def map_batches(rows: DataFrame, function: Callable[..., Iterator], schema: str)
 
     def frugal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from function(batches)
-        _release_memory()
+        release_memory()
 
     _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(frugal, schema)
 
 
+def release_memory() -> None:
+    """Hand back the freed memory that Arrow's allocator has kept, and that NumPy's has."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def document_key() -> list[Column]:
     """``doc`` and ``variant``, which are never null and identify a row's ``doc_id`` and ``text``.
 
@@ -69,12 +75,6 @@ def fold(row_id: str, folds: int) -> Column:
     return F.crc32(F.col(row_id).cast("string")) % folds
 
 
-def _release_memory() -> None:
-    """Hand back what Arrow's allocator has kept, and the system's, which NumPy uses."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
 def _prefer_small_batches(spark: SparkSession) -> None:
     """Each task holds several copies of a batch off the heap, and Spark's default is 64 MB.
 

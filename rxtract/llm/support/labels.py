@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rxtract.llm.support.columns import release_memory
 from rxtract.relational.rows import uniform_sample
 from rxtract.sources.local import local_rows
 from rxtract.sources.storage import Scratch
@@ -45,4 +46,7 @@ def labelled_sample(
     ids = local_rows(docs.sparkSession, chosen, "doc_id bigint, label int, turn int")
     texts = docs.select("doc_id", text.alias("text")).join(F.broadcast(ids), "doc_id").distinct()
     sample = texts.toArrow().sort_by([("turn", "ascending"), ("text", "ascending")])
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    texts, targets = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    del sample
+    release_memory()
+    return texts, targets

@@ -19,14 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from rxtract.llm.string_kernel import KernelSvm
-from rxtract.llm.support.arrays import list_array, ranges, runs, sigmoid
-from rxtract.llm.support.columns import batched
+from rxtract.llm.support.arrays import bounded_slices, list_array, ranges, runs, sigmoid
+from rxtract.llm.support.columns import batched, release_memory
 from rxtract.llm.support.labels import labelled_sample
 from rxtract.llm.support.words import WordCache, split_words, valid_text
 
 THRESHOLD = 0.7
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
+_FIT_SLICE_BYTES = 1 << 20
 _MIN_SPACED_LETTERS = 3
 _MINING_PASSES = 4
 _MINED_WORDS = 30_000
@@ -62,6 +63,9 @@ class Calibration(NamedTuple):
         return self.slope * ((worst * weights).sum(axis=1) / weights.sum() - self.midpoint)
 
 
+_UNCALIBRATED = Calibration(decay=0, slope=10, midpoint=0)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The machine, and how its margins become the probability of a text."""
@@ -129,12 +133,13 @@ def fit_on_texts(
     texts: pa.Array, toxic: np.ndarray, landmarks: int, random: np.random.Generator
 ) -> ToxicityModel:
     """:func:`fit_toxicity_model` for a sample in memory."""
-    sample = _sentences(texts)
+    if not toxic.any() or not toxic[(sample := _sentences(texts)).text].any():
+        return ToxicityModel(KernelSvm(pa.array([], pa.string()), np.zeros(0), -1.0), _UNCALIBRATED)
+    release_memory()
     vocabulary, in_toxic_text = sample.vocabulary, toxic[sample.text]
-    if not in_toxic_text.any():
-        return ToxicityModel(KernelSvm(vocabulary[:0], np.zeros(0), -1.0), Calibration(0, 10, 0))
-    toxic_uses, clean_uses = _texts_per_word(sample, in_toxic_text)
+    toxic_uses, clean_uses = _texts_per_word(sample, toxic)
     suspicion = _suspicion(vocabulary, toxic_uses, clean_uses)
+    release_memory()
     witnesses = np.unique(_witnesses(sample, suspicion, in_toxic_text))
     witnesses = witnesses[np.argsort(-suspicion[witnesses], kind="stable")]
     insults, weight = vocabulary.take(witnesses), np.sqrt(toxic_uses[witnesses])
@@ -143,7 +148,7 @@ def fit_on_texts(
 
     # The machine sees a few clean words at first, and then those that it gets most wrong.
     negatives = hardest = random.permutation(np.flatnonzero(clean_uses))[: 2 * landmarks]
-    margins, mined = np.zeros(len(vocabulary)), np.arange(len(vocabulary))
+    margins, mined = np.zeros(len(vocabulary), np.float32), np.arange(len(vocabulary))
     for _ in range(_MINING_PASSES):
         marks = pa.concat_arrays([insults[: landmarks // 2], vocabulary.take(hardest)])
         svm = KernelSvm.fit(
@@ -179,19 +184,31 @@ def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 
 def _sentences(texts: pa.Array) -> _Sample:
-    split = pc.split_pattern_regex(valid_text(texts), r"[.!?]\s|\n")
-    words, sentence = _words(split.flatten())
-    text = pc.list_parent_indices(split).to_numpy()[sentence]
-    return _Sample(words.dictionary, words.indices.to_numpy(), sentence, text)
-
-
-def _texts_per_word(sample: _Sample, in_toxic_text: np.ndarray) -> list[np.ndarray]:
+    """Read a little at a time into narrow integers, as the fit shares its machine with Spark."""
+    words, sentences, owners, sentences_before = [], [], [], 0
+    for rows in bounded_slices(texts, _FIT_SLICE_BYTES):
+        split = pc.split_pattern_regex(valid_text(texts[rows]), r"[.!?]\s|\n")
+        coded, sentence = _words(split.flatten())
+        text = pc.list_parent_indices(split).to_numpy()
+        words.append(coded)
+        sentences.append((sentences_before + sentence).astype(np.int32))
+        owners.append((rows.start + text[sentence]).astype(np.int32))
+        sentences_before += len(text)
+    words = pa.chunked_array(words).unify_dictionaries().combine_chunks()
+    sentences, owners = np.concatenate(sentences), np.concatenate(owners)
+    return _Sample(words.dictionary, words.indices.to_numpy(), sentences, owners)
+
+
+def _texts_per_word(sample: _Sample, toxic: np.ndarray) -> list[np.ndarray]:
     """The numbers of toxic and of clean texts that use each word."""
-    counts = []
-    for side in (in_toxic_text, ~in_toxic_text):
-        pairs = np.sort(sample.text[side] << 32 | sample.word[side])
-        counts.append(np.bincount(pairs[runs(pairs)[0]] & 0xFFFFFFFF, None, len(sample.vocabulary)))
-    return counts
+    pairs = np.column_stack([sample.word, sample.text])
+    keys = pairs.view(np.int64).ravel()
+    keys.sort()
+    first, in_toxic_text = np.r_[True, keys[1:] != keys[:-1]], toxic[pairs[:, 1]]
+    counts = np.zeros((2, len(sample.vocabulary)), np.int64)
+    np.add.at(counts[0], pairs[:, 0][first & in_toxic_text], 1)
+    np.add.at(counts[1], pairs[:, 0][first & ~in_toxic_text], 1)
+    return list(counts)
 
 
 def _suspicion(vocabulary: pa.Array, toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
@@ -243,7 +260,7 @@ def _disguised(words: pa.Array, random: np.random.Generator) -> pa.Array:
 
 def _worst_margins(margins: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The texts that have words, and their highest margins, with -1 for all that are lower."""
-    worded = np.flatnonzero(np.bincount(owner))
+    worded = np.unique(owner[runs(owner)[0]])
     notable = np.flatnonzero(margins > -1)
     notable = notable[np.lexsort([-margins[notable], owner[notable]])]
     first, counts = runs(owner[notable])
