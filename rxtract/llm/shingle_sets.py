@@ -33,7 +33,7 @@ from rxtract.llm.support.parcels import HashShuffle, Layout, Records, bucket_cou
 from rxtract.llm.support.words import ngram_hashes, split_words, word_hashes
 
 CHUNK_BYTES = 4 << 20
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 
 # A row's number is made of its task, its chunk in the task, and its place in the chunk.
 _PLACE_BITS, _CHUNK_BITS = 16, 22

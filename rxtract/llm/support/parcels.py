@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtract.llm.support.arrays import binary_array, flat_bytes, runs
+from rxtract.llm.support.columns import release_memory
 from rxtract.session import configured
 
 MAX_FAN_OUT = 1 << 14
@@ -86,12 +87,18 @@ class HashShuffle:
         self, parcels: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Apply a function to the parcels of each bucket."""
+
+        def frugal(bucket: pa.Table) -> pa.Table:
+            result = function(bucket)
+            release_memory()
+            return result
+
         if self._second_hop > 1:
             lanes = parcels.withColumn("lane", F.pmod(F.xxhash64(self._key), self._second_hop))
             parcels = lanes.groupBy("address", "lane").applyInArrow(
                 lambda held: self._relay(held), self._layout.schema
             )
-        return parcels.groupBy("address").applyInArrow(function, schema)
+        return parcels.groupBy("address").applyInArrow(frugal, schema)
 
     def _relay(self, parcels: pa.Table) -> pa.Table:
         repacked = self._pack(self._layout.unpack(parcels), self._first_hop * self._second_hop)
