@@ -47,6 +47,8 @@ def labelled_sample(
     texts = docs.select("doc_id", text.alias("text")).join(F.broadcast(ids), "doc_id").distinct()
     sample = texts.toArrow().sort_by([("turn", "ascending"), ("text", "ascending")])
     texts, targets = sample["text"].combine_chunks(), sample["label"].to_numpy()
+    # The fit shares a machine with the JVM, which keeps its heap until its next full collection.
     del sample
     release_memory()
+    docs.sparkSession._jvm.System.gc()
     return texts, targets
