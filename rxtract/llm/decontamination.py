@@ -30,6 +30,7 @@ def benchmark_matches(
     *,
     edit_rate: float = 0.1,
     target_recall: float = 0.98,
+    passage_words: int = 0,
     block_bytes: int = BLOCK_BYTES,
 ) -> Column:
     """The ``item_id`` and ``distance`` of each item of ``benchmark(item_id, text)`` in the text.
@@ -39,11 +40,17 @@ def benchmark_matches(
     No match is false; at least ``target_recall`` of those at the full rate are found, or a warning
     says otherwise. A match must keep some of the item's word starts.
 
+    With ``passage_words``, a longer item also matches through any of its passages of that many
+    words. They overlap by half, so every quotation of one and a half times that length holds one.
+    An ``item_id`` is listed once, with the least distance of its passages or texts.
+
     A null or blank text matches nothing. Neither does an item that is null or shorter than 16
     bytes, which ordinary prose would contain by chance. Repeated items count once, items with equal
     texts all match, and a null ``item_id`` is reported as such. The list is sorted. An empty
     benchmark matches nothing, and its other columns are ignored. Rows are judged independently.
     """
+    if passage_words > 0:
+        benchmark = _with_passages(benchmark, passage_words)
     found = [
         batched(
             _Matcher(ids, ItemIndex(Texts.normalised(texts), edit_rate, target_recall), edit_rate),
@@ -53,7 +60,8 @@ def benchmark_matches(
         )
         for ids, texts in _blocks(benchmark, block_bytes)
     ]
-    return F.sort_array(F.array_distinct(F.concat(F.array().cast(_MATCHES), *found)))
+    nothing = F.array().cast(_MATCHES)
+    return F.aggregate(F.sort_array(F.concat(nothing, *found)), nothing, _append_if_new)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:
@@ -86,6 +94,22 @@ def _least_distance(pattern: bytes, text: bytes, begins: np.ndarray, allowed: in
     return min(substring_distance(pattern, text[a:b]) for a, b in zip(*regions, strict=True))
 
 
+def _append_if_new(listed: Column, match: Column) -> Column:
+    last = F.try_element_at(listed, F.lit(-1))
+    repeated = last.isNotNull() & last["item_id"].eqNullSafe(match["item_id"])
+    return F.when(repeated, listed).otherwise(F.array_append(listed, match))
+
+
+def _with_passages(benchmark: DataFrame, length: int) -> DataFrame:
+    """The items, and the overlapping passages of the longer ones under the same ids."""
+    items = benchmark.select("item_id", "text")
+    worded = items.select("item_id", F.regexp_extract_all("text", F.lit(r"\S+"), 0).alias("words"))
+    last = F.size("words") - length + 1
+    starts = F.array_append(F.sequence(F.lit(1), last, F.lit(max(length // 2, 1))), last)
+    passages = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, length)))
+    return items.union(worded.where(last > 1).select("item_id", F.explode(passages)))
+
+
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list, pa.Array]]:
     """The ids and texts of all items, about ``block_bytes`` at a time, in a fixed order."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary"))

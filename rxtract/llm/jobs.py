@@ -52,11 +52,16 @@ def byte_pair_round_trip(
     )
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the benchmark items that each document contains, with up to 10 % edits."""
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, *, passage_words: int = 0
+) -> DataFrame:
+    """List the benchmark items that each document contains, with up to 10 % edits.
+
+    With ``passage_words``, a quoted passage of that many words counts for its whole item.
+    """
     corpus = Corpus(spark, data_dir)
-    matches = benchmark_matches("text", corpus.table("benchmark")).alias("matches")
-    return corpus.documents.select("doc_id", matches).select(
+    matches = benchmark_matches("text", corpus.table("benchmark"), passage_words=passage_words)
+    return corpus.documents.select("doc_id", matches.alias("matches")).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
         F.col("matches.item_id").alias("item_ids"),

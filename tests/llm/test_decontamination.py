@@ -72,6 +72,30 @@ def test_odd_items_and_documents(spark):
     assert drop_contaminated(docs, table.limit(0)).count() == docs.count()
 
 
+def test_quotations_from_anywhere_in_a_long_item_match_through_its_passages(spark):
+    draw = random.Random(3)
+    long_item, short_item = prose(draw, 203), prose(draw, 12)
+    words = long_item.split()
+    quotes = [" ".join(words[start : start + 30]) for start in [*range(0, 170, 7), len(words) - 30]]
+    leaks = [*quotes, edited(draw, quotes[5], 3), long_item]
+    clean = [*ODD_TEXTS, " ".join(words[40:50])]
+    texts = [f"{prose(draw, 9)} {leak} {prose(draw, 9)}" for leak in [*leaks, short_item]] + clean
+    docs = documents(spark, enumerate(texts))
+    table = benchmark(spark, [(1, long_item), (2, short_item), (3, None), (4, "")])
+
+    found = values_of(docs, benchmark_matches("text", table, passage_words=20)["item_id"])
+    assert found == [*[[1]] * len(leaks), [2], *[[]] * len(clean)]
+    assert drop_contaminated(docs, table, passage_words=20).count() == len(clean)
+    assert drop_contaminated(docs, table).count() == len(texts) - 2
+
+
+def test_an_id_with_several_texts_is_listed_once_with_its_least_distance(spark):
+    item = prose(random.Random(4), 30)
+    table = benchmark(spark, [(i, text) for i in (None, 1) for text in (item, f"{item} xy")])
+    (found,) = values_of(documents(spark, [(0, item)]), benchmark_matches("text", table))
+    assert found == [{"item_id": None, "distance": 0}, {"item_id": 1, "distance": 0}]
+
+
 def test_the_job_finds_every_verbatim_item(spark, sample_data):
     items = input_rows(sample_data, "benchmark")
     result = {row.doc_id: row for row in jobs.benchmark_contamination(spark, sample_data).collect()}
