import_baseline_csv: let small export files share a task

Symptom: Importing 3,988 small exports took 3,505 CPU seconds a GB (JVM 3,293, Python 0, GC 188).
Evidence: Spark charges 4 MB for opening a file, so both scans ran 997 tasks for 14 MB of text and the table came out in as many pieces; the two scans and the read-back took 61 of 79 undivided JVM seconds.
Fix: Charge 64 KB a file while the exports are read and saved, unless the session sets its own cost, so tasks follow the bytes and stay within maxPartitionBytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 894 -> 800 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 49 -> 54 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4823 -> 3517 s, shuffle 0.42 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.58 GB, longest task 428 -> 375 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 1052 -> 778 s, shuffle 0.07 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.43 GB, longest task 73 -> 65 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rxtract.names import BASELINE_ENDPOINT, RESULTS_TABLE
 from rxtract.operators import stored_results
 from rxtract.sources.dataset import Dataset
-from rxtract.sources.result_files import read_result_files
+from rxtract.sources.result_files import read_result_files, small_files_packed
 from rxtract.sources.text_files import file_key, write_text_files
 from rxtract.sources.workspace import Workspace
 
@@ -38,8 +38,9 @@ def import_baseline_csv(
     folder = workspace.new_folder("baseline_exports")
     exports = Dataset(spark, data_dir).table("baseline_exports")
     files = write_text_files(exports, "file_id", "file_text", folder)
-    records = read_result_files(spark, folder).withColumn("file", file_key("path"))
-    workspace.overwrite(RESULTS_TABLE, files.join(records, "file").drop("file", "path"))
+    with small_files_packed(spark):
+        records = read_result_files(spark, folder).withColumn("file", file_key("path"))
+        workspace.overwrite(RESULTS_TABLE, files.join(records, "file").drop("file", "path"))
     return workspace.read(RESULTS_TABLE)
 
 

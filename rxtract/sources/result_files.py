@@ -1,21 +1,39 @@
 """Evaluation results as pipe-delimited text files."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxtract.functions.cleaning import tolerant_list
 from rxtract.names import STORED_PREDICTION, TRUTH
+from rxtract.session import configured
 
 _SCHEMA = f"sentence string, {TRUTH} string, {STORED_PREDICTION} string"
 
 # A header line, | between fields, and quoted fields that may span lines.
 _FORMAT = {"header": True, "sep": "|", "multiLine": True, "quote": '"', "escape": "\\"}
 
+# When Spark deals files out to tasks, it charges 4 MB for opening each. Delimited text is parsed
+# so slowly that an opening takes only as long as some tens of kilobytes.
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+_OPEN_COST = "64k"
+
+
+def small_files_packed(spark: SparkSession) -> AbstractContextManager[None]:
+    """A ``with`` block whose actions get tasks by the bytes that they read, not by the files.
+
+    No task reads more than ``spark.sql.files.maxPartitionBytes`` because of it. A session that
+    sets the cost of opening a file itself keeps its own value.
+    """
+    return configured(spark, {_OPEN_COST_SETTING: spark.conf.get(_OPEN_COST_SETTING, _OPEN_COST)})
+
 
 def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the files below the folder: its ``path``, and both lists as arrays.
 
-    Records can span lines, so files are read in parallel but each by one task.
+    Records can span lines, so files are read in parallel but each by one task. Where files are
+    many and small, read and save the rows within :func:`small_files_packed`.
     """
     # The parser needs room even for the surplus fields that it drops, and takes it for each file.
     buffers = {"maxColumns": _most_fields(spark, folder), "inputBufferSize": 1 << 16}

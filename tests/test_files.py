@@ -1,5 +1,6 @@
 """Files are laid out byte for byte, and no odd record is lost on the way back. All are made up."""
 
+from collections import Counter
 from pathlib import Path
 
 from rxtract.plans import baseline_results, loading
@@ -30,6 +31,32 @@ def test_any_number_of_surplus_fields_is_dropped(spark, tmp_path):
     ]
 
 
+def test_tasks_follow_the_bytes_of_small_exports_and_not_their_number(spark, tmp_path, configure):
+    exports = [(number, "small", f"{HEADER}\ns{number}|[a]|[b]\n") for number in range(80)]
+    data = write_tables(tmp_path, baseline_exports=exports)
+
+    def table_files(bytes_per_task):
+        configure({"spark.sql.files.maxPartitionBytes": bytes_per_task})
+        settings = spark.conf.getAll
+        imported = baseline_results.import_baseline_csv(spark, data)
+        assert spark.conf.getAll == settings
+        assert sorted(imported.collect()) == [(n, f"s{n}", ["a"], ["b"]) for n in range(80)]
+        return len(imported.inputFiles())
+
+    assert table_files("16m") <= spark.sparkContext.defaultParallelism + 1 < table_files("256k")
+
+
+def test_odd_and_repeated_exports_keep_their_records_when_they_share_a_task(spark, tmp_path):
+    plain = f"{HEADER}\ns|['a' 'b']|[c, d]"
+    exports = [(1, "null", None), (2, "empty", ""), (3, "header", HEADER), (None, "no id", plain)]
+    exports += [(4, "gaps", f'{HEADER}\n\n"two\nlines"\n|noise|[]\n'), *[(5, "again", plain)] * 20]
+    data = write_tables(tmp_path, baseline_exports=exports)
+    imported = baseline_results.import_baseline_csv(spark, data).collect()
+    expected = [(file_id, "s", ["a", "b"], ["c", "d"]) for file_id in [None, *[5] * 20]]
+    expected += [(4, "two\nlines", None, None), (4, None, [], [])]
+    assert Counter(repr(tuple(row)) for row in imported) == Counter(map(repr, expected))
+
+
 def test_a_long_number_is_ignored_and_a_byte_order_mark_never_is(spark, tmp_path):
     marked = '\ufeff{"sentence":"s","spans":[]}'
     lines = [marked, marked, '{"sentence":"long","spans":[],"n":%s}' % ("9" * 1_500)]
