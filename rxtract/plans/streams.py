@@ -12,7 +12,7 @@ from rxtract.sources.dataset import Dataset
 from rxtract.sources.partitioned import PARTITIONS
 from rxtract.sources.workspace import Workspace
 from rxtract.streaming import extraction, quality, training
-from rxtract.streaming.running import feed
+from rxtract.streaming.running import backlog, feed
 from rxtract.streaming.sinks import BATCH
 
 STREAM_LEXICON = "stream_lexicon"
@@ -24,7 +24,8 @@ def stream_clean_replies(
     """Clean replies as they arrive, and append each one exactly once to a table."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
     rows = feed(data, "model_replies", workspace)
-    extraction.clean_replies(workspace, rows, data.endpoints).drain()
+    waiting = backlog(data, "model_replies", workspace, extraction.CLEANED_REPLIES)
+    extraction.clean_replies(workspace, rows, data.endpoints, waiting).drain()
     return workspace.read(extraction.CLEANED_REPLIES).drop(BATCH)
 
 

@@ -1,15 +1,56 @@
 """Dropping the rows that a feed delivers more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rxtract.sources.storage import StoragePath
+from rxtract.sources.workspace import Workspace
 
-def first_deliveries(rows: DataFrame, row_id: str) -> DataFrame:
+MAX_HOT_IDS = 1024
+MIN_HOT_COPIES = 2_000
+
+_SPLIT_MARK = "_split_by_hot_ids"
+
+
+def first_deliveries(rows: DataFrame, row_id: str, hot: Column | None = None) -> DataFrame:
     """Each row of a stream once, however much later its copies come. The state holds only ids.
 
     Unlike in a batch query, Spark sends all copies of an id to one task without thinning them out
     first. So the copies that each reading task found are reduced apart, and only the survivors
-    meet.
+    meet. That takes a second shuffle and a second state entry per row. Given ``hot``, a condition
+    from :func:`hot_rows`, the other rows are spared both; the result does not depend on it.
     """
-    thinned = rows.withColumn("reader", F.spark_partition_id()).dropDuplicates([row_id, "reader"])
-    return thinned.drop("reader").dropDuplicates([row_id])
+
+    def thinned(copies: DataFrame) -> DataFrame:
+        by_reader = copies.withColumn("reader", F.spark_partition_id())
+        return by_reader.dropDuplicates([row_id, "reader"]).drop("reader")
+
+    if hot is None:
+        return thinned(rows).dropDuplicates([row_id])
+    return rows.where(~hot).unionByName(thinned(rows.where(hot))).dropDuplicates([row_id])
+
+
+def hot_rows(
+    workspace: Workspace, stream: str, row_id: str, waiting: DataFrame | None
+) -> Column | None:
+    """Whether a row's id is null or among the most repeated of the rows ``waiting`` for a stream.
+
+    If those are not known, as for a stream that keeps running, any row may be hot. Spark resumes a
+    stream only with a plan of the same shape, so one that began without them always gets None.
+    """
+    folder = workspace.checkpoint_folder(stream)
+    mark = StoragePath(workspace.spark, f"{folder}/{_SPLIT_MARK}")
+    if waiting is not None and not StoragePath(workspace.spark, folder).exists():
+        mark.touch()
+    if not mark.exists():
+        return None
+    if waiting is None:
+        return F.lit(True)
+    return F.isnull(row_id) | F.col(row_id).isin(_hot_ids(waiting, row_id))
+
+
+def _hot_ids(rows: DataFrame, row_id: str) -> list:
+    """The most repeated ids, from a sketch of fixed size, so that the ids are not shuffled."""
+    top = F.call_function("approx_top_k", F.col(row_id), F.lit(MAX_HOT_IDS))
+    counts = rows.where(F.isnotnull(row_id)).agg(F.inline(top))
+    return [row.item for row in counts.where(F.col("count") >= MIN_HOT_COPIES).collect()]

@@ -13,7 +13,7 @@ from rxtract.session import map_concurrently
 from rxtract.sources.annotation_files import parse_annotations
 from rxtract.sources.storage import Scratch
 from rxtract.sources.workspace import Workspace
-from rxtract.streaming.deliveries import first_deliveries
+from rxtract.streaming.deliveries import first_deliveries, hot_rows
 from rxtract.streaming.running import StreamJob
 from rxtract.streaming.sinks import AppendedTable
 
@@ -22,11 +22,17 @@ EXTRACTED_NAMES = "extracted_names"
 QUARANTINED_LINES = "quarantined_lines"
 
 
-def clean_replies(workspace: Workspace, replies: DataFrame, endpoints: DataFrame) -> StreamJob:
-    """Append each successful reply of a listed endpoint, cleaned, to ``cleaned_replies``."""
+def clean_replies(
+    workspace: Workspace, replies: DataFrame, endpoints: DataFrame, waiting: DataFrame | None = None
+) -> StreamJob:
+    """Append each successful reply of a listed endpoint, cleaned, to ``cleaned_replies``.
+
+    A job that is only to be drained drops copies more cheaply if given the ``waiting`` replies.
+    """
     columns = ["reply_id", "endpoint_name", "example_id"]
     calls = with_model_kind(replies.where(succeeded()).select(*columns, "reply"), endpoints)
-    cleaned = first_deliveries(calls, "reply_id").select(
+    hot = hot_rows(workspace, CLEANED_REPLIES, "reply_id", waiting)
+    cleaned = first_deliveries(calls, "reply_id", hot).select(
         *columns, list_for_kind("reply", "model_kind").alias("predicted")
     )
     table = AppendedTable(workspace, CLEANED_REPLIES, ["reply_id"])

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxtract.session import configured
@@ -86,6 +87,23 @@ def feed(
     return reader.parquet(folder)
 
 
+def backlog(dataset: Dataset, table: str, workspace: Workspace, stream: str) -> DataFrame:
+    """About the rows of an input table that a stream has yet to process, for planning its run.
+
+    Of a folder, they are those of the files that are no older than the stream's last batch, which
+    may have to be repeated. The files before it are not opened.
+    """
+    spark, rows = dataset.spark, dataset.table(table)
+    # Spark takes files oldest first, and lists each here with its batch and its time.
+    log = StoragePath(spark, f"{workspace.checkpoint_folder(stream)}/sources/0")
+    if not (log.exists() and StoragePath(spark, dataset.path(table)).is_folder()):
+        return rows
+    taken = spark.read.schema("batchId bigint, timestamp bigint").json(log.absolute()).dropna()
+    last = taken.orderBy(F.desc("batchId"), "timestamp").first()
+    since = F.timestamp_millis(F.lit(last.timestamp if last else 0))
+    return rows.where(F.col("_metadata.file_modification_time") >= since)
+
+
 def _deliveries(rows: DataFrame, workspace: Workspace, table: str) -> str:
     if not workspace.exists(table):
         rows_per_file = min(math.ceil(rows.count() / MIN_BATCHES), _MAX_ROWS_PER_DELIVERY)
