@@ -47,10 +47,12 @@ def predict(
     keep: Sequence[str],
     scratch: Scratch | None = None,
     small: bool | None = None,
+    gather_apart: bool = False,
 ) -> DataFrame:
     """The ``keep`` columns and ``predicted``: the sentence's lexicon tokens, as written, in order.
 
-    ``keep`` must identify a row. ``scratch`` and ``small`` are passed on to :func:`look_up`.
+    ``keep`` must identify a row. ``scratch`` and ``small`` are passed on to :func:`look_up`. With
+    ``gather_apart`` the hits are shuffled as they are, so no task both looks words up and sorts.
     """
     words = sentences.select(
         *keep, F.posexplode_outer(tokens("sentence")).alias("position", "written")
@@ -58,8 +60,9 @@ def predict(
     # The first token stays too, so that a sentence without hits needs no join back.
     wanted = F.col("listed") | (F.zeroifnull("position") == 0)
     mention = F.when(F.col("listed"), F.struct("position", "written"))
+    hits = look_up(words, lexicon.select("token"), "token", F.struct(*keep), wanted, scratch, small)
     return (
-        look_up(words, lexicon.select("token"), "token", F.struct(*keep), wanted, scratch, small)
+        (hits.repartition(*keep) if gather_apart else hits)
         .groupBy(*keep)
         .agg(F.sort_array(F.collect_list(mention))["written"].alias("predicted"))
     )

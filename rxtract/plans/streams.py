@@ -39,7 +39,8 @@ def stream_extract_entities(
     data, workspace = Dataset(spark, data_dir), Workspace(spark, namespace)
     workspace.create_if_missing(STREAM_LEXICON, lexicon.fit(data.train_examples))
     rows = feed(data, "incoming_sentences", workspace)
-    extraction.extract_names(workspace, rows, workspace.read(STREAM_LEXICON)).drain()
+    waiting = backlog(data, "incoming_sentences", workspace, extraction.EXTRACTED_NAMES)
+    extraction.extract_names(workspace, rows, workspace.read(STREAM_LEXICON), waiting).drain()
     return workspace.read(extraction.EXTRACTED_NAMES).drop(BATCH)
 
 

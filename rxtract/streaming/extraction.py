@@ -9,7 +9,7 @@ from rxtract.names import GROWING_CHAT_TABLES
 from rxtract.operators.chat import chat_rows
 from rxtract.operators.predictions import succeeded, with_model_kind
 from rxtract.relational.joins import fits_broadcast
-from rxtract.session import map_concurrently
+from rxtract.session import configured, map_concurrently
 from rxtract.sources.annotation_files import parse_annotations
 from rxtract.sources.storage import Scratch
 from rxtract.sources.workspace import Workspace
@@ -21,6 +21,9 @@ CLEANED_REPLIES = "cleaned_replies"
 EXTRACTED_NAMES = "extracted_names"
 QUARANTINED_LINES = "quarantined_lines"
 
+# With a group per sentence, each half of a hash aggregate would fall back to a sort of its own.
+_ONE_SORT = {"spark.sql.execution.useObjectHashAggregateExec": "false"}
+
 
 def clean_replies(
     workspace: Workspace, replies: DataFrame, endpoints: DataFrame, waiting: DataFrame | None = None
@@ -39,19 +42,26 @@ def clean_replies(
     return StreamJob(workspace, CLEANED_REPLIES, cleaned, table.append)
 
 
-def extract_names(workspace: Workspace, sentences: DataFrame, model: DataFrame) -> StreamJob:
-    """Append the names that a saved lexicon finds in each sentence to ``extracted_names``."""
+def extract_names(
+    workspace: Workspace, sentences: DataFrame, model: DataFrame, waiting: DataFrame | None = None
+) -> StreamJob:
+    """Append the names that a saved lexicon finds in each sentence to ``extracted_names``.
+
+    A job that is only to be drained drops copies more cheaply if given the ``waiting`` sentences.
+    """
     columns = ["sentence_id", "article_id", "published_at"]
     table = AppendedTable(workspace, EXTRACTED_NAMES, ["sentence_id"])
     one_pass = fits_broadcast(model)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(workspace.spark) as scratch:
+        with Scratch(workspace.spark) as scratch, configured(batch.sparkSession, _ONE_SORT):
             # A large lexicon takes two passes over the batch, and the state must be updated once.
             rows = batch if one_pass else scratch.save(batch)
-            table.append(lexicon.predict(rows, model, columns, scratch, one_pass), batch_id)
+            names = lexicon.predict(rows, model, columns, scratch, one_pass, gather_apart=one_pass)
+            table.append(names, batch_id)
 
-    fresh = first_deliveries(sentences.select(*columns, "sentence"), "sentence_id")
+    hot = hot_rows(workspace, EXTRACTED_NAMES, "sentence_id", waiting)
+    fresh = first_deliveries(sentences.select(*columns, "sentence"), "sentence_id", hot)
     return StreamJob(workspace, EXTRACTED_NAMES, fresh, write_batch)
 
 

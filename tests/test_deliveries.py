@@ -1,12 +1,15 @@
 """Streams drop every copy, and pay for thinning only where an id is hot. All rows are made up."""
 
 import os
+import re
 
 import pytest
 
+from rxtract.plans.streams import stream_extract_entities
 from rxtract.sources.dataset import Dataset
 from rxtract.streaming import deliveries, extraction
-from rxtract.streaming.running import backlog, feed
+from rxtract.streaming.running import StreamJob, backlog, feed
+from rxtract.streaming.sinks import AppendedTable
 from tests.awkward import START
 from tests.support import write_rows
 
@@ -20,6 +23,8 @@ def few_copies_are_hot(monkeypatch):
 def data(spark, tmp_path):
     endpoints = [("plain", "baseline", "model", None, None, False)]
     write_rows(tmp_path / "serving_endpoints.parquet", "serving_endpoints", endpoints)
+    examples = [(number, "train", "take zorin", [(0, "zorin", 5, 10)]) for number in range(3)]
+    write_rows(tmp_path / "annotated_sentences.parquet", "annotated_sentences", examples)
     return Dataset(spark, str(tmp_path))
 
 
@@ -40,8 +45,11 @@ def calls(ids, reply="[a, b]", status=200):
     return [(n, None, "plain", None, START, START, status, None, None, None, reply) for n in ids]
 
 
+def sentences(texts):
+    return [(sentence_id, None, None, START, text) for sentence_id, text in texts]
+
+
 def clean(data, workspace, *, look_ahead=True):
-    """Drains the replies in one batch, and returns the state entries added by each operator."""
     rows = feed(data, "model_replies", workspace, files_per_batch=100)
     waiting = backlog(data, "model_replies", workspace, extraction.CLEANED_REPLIES)
     job = extraction.clean_replies(workspace, rows, data.endpoints, waiting if look_ahead else None)
@@ -49,6 +57,7 @@ def clean(data, workspace, *, look_ahead=True):
 
 
 def state_entries(job):
+    """Drains the job, and returns the state entries that each operator added in the last batch."""
     query = job.start()
     query.awaitTermination()
     return sorted(operator.numRowsUpdated for operator in query.lastProgress.stateOperators)
@@ -86,3 +95,29 @@ def test_the_backlog_begins_at_the_last_batch(data, deliver, workspace):
     waiting = backlog(data, "model_replies", workspace, extraction.CLEANED_REPLIES)
     assert {row.reply_id for row in waiting.collect()} == {2, 3, 4}
     assert clean(data, workspace) == [1, 2]
+
+
+def test_a_sentence_takes_one_state_entry_and_its_names_one_sort(data, deliver, monkeypatch):
+    plans, entries, append = [], [], AppendedTable.append
+
+    def watched(table, rows, batch_id):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(table, rows, batch_id)
+
+    monkeypatch.setattr(AppendedTable, "append", watched)
+    monkeypatch.setattr(StreamJob, "drain", lambda job: entries.extend(state_entries(job)))
+    deliver("incoming_sentences", sentences([(1, "take Zorin")]))
+    assert stream_extract_entities(data.spark, data.folder).first().predicted == ["Zorin"]
+    (plan,) = plans
+    assert entries == [0, 1]
+    steps = re.findall(r"ObjectHashAggregate|Sort\b|Exchange hash|BroadcastHashJoin", plan)
+    assert steps == ["Sort", "Exchange hash", "BroadcastHashJoin"]
+
+
+def test_odd_hot_and_late_sentences_get_their_names_once(data, deliver):
+    texts = {None: "zorin", 1: None, 2: "", 3: " \t", 4: "no name", 5: "\nZORIN or\x0bzorin Zorin "}
+    deliver("incoming_sentences", sentences([*texts.items(), *[(5, texts[5])] * 30]))
+    deliver("incoming_sentences", sentences([*texts.items(), (6, "zorin\xa0zorin")]))
+    found = stream_extract_entities(data.spark, data.folder).orderBy("sentence_id").collect()
+    names = {None: ["zorin"], 5: ["ZORIN", "zorin", "Zorin"]}
+    assert found == [(n, None, None, names.get(n, [])) for n in (*texts, 6)]
